@@ -1,34 +1,35 @@
 """Removing the steps that a moved or replaced thermometer leaves in a temperature series.
 
 Nearby stations share their weather, so a step shows plainly in the difference between two of them.
-Which of the two is at fault shows in the vote: the culprit has the step against several neighbours,
-and each of those has it against the culprit only. This is the pairwise scheme of Menne and
-Williams, "Homogenization of temperature series via pairwise comparisons" (2009), on daily values.
+Which of the two is at fault shows in the vote: the culprit has the same step against all of its
+neighbours, and each of those has it against the culprit only. This follows the pairwise scheme of
+Menne and Williams, "Homogenization of temperature series via pairwise comparisons" (2009).
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinderwind.analytics.station_network import neighbour_days
+from cinderwind.analytics.station_network import neighbour_days, neighbour_links
 from cinderwind.functions.numbers import clamp
 from cinderwind.operators.records import in_metric, measured_days
-from cinderwind.operators.series import by_day
 from cinderwind.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _PAIR = ("station", "neighbour")
+_SHIFTS = "station string, obs_day date, shift double, is_shared boolean"
 
-# A day is a spike if it stands out from the days on both sides by this many typical day-to-day changes.
+# A day is a spike if it stands out from the days on both sides by this many typical daily changes.
 _SPIKE = 5
 
-# Thermometers are read to a tenth of a degree, so no difference series is taken to be quieter than that.
-_LEAST_VARIANCE = 0.01
+# Thermometers are read to a tenth of a degree, so no series is taken to be quieter than that.
+_RESOLUTION = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,36 +38,42 @@ class ShiftCriteria:
 
     Attributes:
         neighbours, radius_km: How many stations to compare with, and from how far.
-        min_days: The shared days needed on each side of a shift.
-        min_score: The squared t statistic from which a pair's best step counts.
+        min_days: The days that a pair must share on each side of a date to have a say about it.
+        vote_score: The squared t statistic from which a pair votes for a step. Two votes suffice.
+        lone_score: The statistic over all pairs that a step with fewer votes needs.
+        min_agreement: The share of all pairs' evidence that one common step must explain.
         min_shift: The smallest step worth adjusting, in degrees C.
-        min_votes, within_days: How many pairs must see the step, and how closely agree on its date.
         max_passes: A guard against series that never settle. A pass finds one shift per station.
     """
 
     neighbours: int = 8
-    radius_km: float = 150
+    radius_km: float = 100
     min_days: int = 20
-    min_score: float = 25
-    min_shift: float = 0.5
-    min_votes: int = 2
-    within_days: int = 15
-    max_passes: int = 25
+    vote_score: float = 25
+    lone_score: float = 60
+    min_agreement: float = 0.75
+    min_shift: float = 0.75
+    max_passes: int = 50
 
 
-def homogenize(reports: DataFrame, stations: DataFrame, criteria: ShiftCriteria = ShiftCriteria()) -> DataFrame:
+DEFAULT_CRITERIA = ShiftCriteria()
+
+
+def homogenize(
+    reports: DataFrame, stations: DataFrame, criteria: ShiftCriteria = DEFAULT_CRITERIA
+) -> DataFrame:
     """Every station day's mean temperature in degrees C, as measured and as adjusted.
 
     Earlier days are brought to the level of the station's latest ``segment``; ``level_shift`` is
     set on the first day of each new segment. Searching and adjusting repeat until no shift is left.
-    Stations with too few neighbours to vote stay as they are.
+    Where two stations have only each other to go by, nothing tells which one moved: each takes half
+    of the step, which is then marked ``is_shared``. Stations without neighbours stay as they are.
     """
     units = stations.select("station", "unit_system")
     measured = measured_days(reports, "mean_temp").join(units, "station", "left")
-    days = materialize(measured.select("station", "obs_day", in_metric("mean_temp").alias("mean_temp")), "days")
-    pairs = neighbour_days(days, stations, criteria.neighbours, criteria.radius_km).join(days, ["station", "obs_day"])
-    differences = pairs.select(*_PAIR, "obs_day", (F.col("mean_temp") - F.col("neighbour_temp")).alias("difference"))
-    shifts = _all_shifts(materialize(_without_spikes(differences), "differences"), criteria)
+    days = materialize(measured.withColumn("mean_temp", in_metric("mean_temp")).drop("unit_system"), "days")
+    links = neighbour_links(stations, criteria.neighbours, criteria.radius_km)
+    shifts = _all_shifts(materialize(_differences(days, links), "differences"), links, criteria)
 
     day = F.col("obs_day")
     return (
@@ -78,100 +85,133 @@ def homogenize(reports: DataFrame, stations: DataFrame, criteria: ShiftCriteria
             F.col("mean_temp").alias("mean_temp_c"),
             F.size(F.filter("shifts", lambda shift: shift["obs_day"] <= day)).alias("segment"),
             F.nullifzero(_sum_of_shifts("shifts", lambda starts: starts == day)).alias("level_shift"),
+            F.exists("shifts", lambda s: s["is_shared"] & (s["obs_day"] == day)).alias("is_shared"),
             "adjustment",
             (F.col("mean_temp") + F.col("adjustment")).alias("adjusted_temp_c"),
         )
     )
 
 
-def _all_shifts(differences: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """The ``station``, first ``obs_day`` and size of every ``shift``."""
-    day = F.col("obs_day")
-    shifts = found = materialize(_vote(_best_steps(differences, criteria), criteria), "shifts")
+def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
+    """Each station day minus each neighbour's; null where the neighbour lacks it or either has a spike."""
+    series, value = Window.partitionBy(*_PAIR).orderBy("obs_day"), F.col("difference")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rise, fall = F.col("rise"), F.col("fall")
+    typical = F.greatest(F.percentile_approx(F.abs(rise), 0.5, 100).over(whole), F.lit(_RESOLUTION))
+    is_spike = (rise * fall > 0) & (F.least(F.abs(rise), F.abs(fall)) > _SPIKE * typical)
+    return (
+        days.join(links, "station")
+        .join(neighbour_days(days, links), [*_PAIR, "obs_day"], "left")
+        .withColumn("difference", F.col("mean_temp") - F.col("neighbour_temp"))
+        .withColumns(
+            {
+                "rise": value - F.last(value, ignorenulls=True).over(series.rowsBetween(-3, -1)),
+                "fall": value - F.first(value, ignorenulls=True).over(series.rowsBetween(1, 3)),
+            }
+        )
+        .select(*_PAIR, "obs_day", F.when(is_spike, None).otherwise(value).alias("difference"))
+    )
+
+
+def _all_shifts(differences: DataFrame, links: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """The ``station``, first ``obs_day`` and size of every ``shift``.
+
+    After the first pass, only the stations that had a proposal or neighbour one are looked at again.
+    """
+    shifts = differences.sparkSession.createDataFrame([], _SHIFTS).limit(0)
+    unsettled = differences
     for _ in range(criteria.max_passes):
-        if found.isEmpty():
+        proposals = materialize(_proposals(_steps(unsettled, criteria.min_days), criteria), "proposals")
+        if proposals.isEmpty():
             return shifts
-        known = _with_shifts(_with_shifts(differences, shifts, "station", "own"), shifts, "neighbour", "theirs")
-        own, theirs = (_sum_of_shifts(whose, lambda starts: starts > day) for whose in ("own", "theirs"))
-        adjusted = known.select(*_PAIR, day, (F.col("difference") + own - theirs).alias("difference"))
-        found = materialize(_vote(_best_steps(adjusted, criteria), criteria), "shifts")
-        shifts = shifts.unionByName(found)
+        rivals = links.join(proposals.select(F.col("station").alias("neighbour"), "score"), "neighbour")
+        shifts = materialize(shifts.unionByName(_accepted(proposals, rivals)), "shifts")
+        affected = proposals.select("station").union(rivals.select("station"))
+        unsettled = _adjusted(differences.join(affected, "station", "semi"), shifts)
     log.warning("Some series may still have level shifts after %d passes.", criteria.max_passes)
     return shifts
 
 
-def _without_spikes(differences: DataFrame) -> DataFrame:
-    series, value = by_day(*_PAIR), F.col("difference")
-    rise, fall = F.col("rise"), F.col("fall")
-    typical = F.greatest(F.percentile_approx(F.abs(rise), 0.5, 100).over(Window.partitionBy(*_PAIR)), F.lit(0.1))
-    is_spike = (rise * fall > 0) & (F.least(F.abs(rise), F.abs(fall)) > _SPIKE * F.col("typical"))
-    return (
-        differences.withColumns({"rise": value - F.lag(value).over(series), "fall": value - F.lead(value).over(series)})
-        .withColumn("typical", typical)
-        .where(~is_spike.eqNullSafe(True))
-        .select(*differences.columns)
-    )
-
-
-def _best_steps(differences: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """Each pair's most marked step, if it is significant.
+def _steps(differences: DataFrame, min_days: int) -> DataFrame:
+    """For each pair and date: the ``step`` between the means before and from it, and its ``precision``.
 
-    Running sums give the means before and after every date at once. The score is discounted by the
-    series' autocorrelation, so that spells of different weather do not pass for steps.
+    Running sums give all dates at once. Precision is discounted by the series' autocorrelation, so
+    that spells of different weather do not pass for steps.
     """
-    series, value = by_day(*_PAIR), F.col("difference")
+    series, value = Window.partitionBy(*_PAIR).orderBy("obs_day"), F.col("difference")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n, n_before, sum_before = F.col("n"), F.col("n_before"), F.col("sum_before")
-    shift = F.try_divide(F.col("total") - sum_before, n - n_before) - F.try_divide(sum_before, n_before)
-    explained = F.when(F.least(n_before, n - n_before) >= criteria.min_days, shift**2 * n_before * (n - n_before) / n)
-    steps = (
-        differences.withColumns(
+    explained = F.max(F.col("leverage") * F.pow("step", 2)).over(whole) / n
+    persistence = clamp(1 - F.col("jitter") / (2 * F.col("noise")), 0.0, 0.99)
+    return (
+        differences.repartition("station")
+        .withColumns(
             {
                 "n": F.count(value).over(whole),
                 "total": F.sum(value).over(whole),
+                "variance": F.var_pop(value).over(whole),
                 "n_before": F.count(value).over(before),
                 "sum_before": F.sum(value).over(before),
                 "change": value - F.lag(value).over(series),
             }
         )
-        .withColumns({"shift": shift, "explained": explained})
-        .groupBy(*_PAIR)
+        .withColumn("jitter", F.avg(F.pow("change", 2)).over(whole))
+        .where(F.least(n_before, n - n_before) >= min_days)
+        .withColumn("step", (F.col("total") - sum_before) / (n - n_before) - sum_before / n_before)
+        .withColumn("leverage", n_before * (n - n_before) / n)
+        .withColumn("noise", F.greatest(F.col("variance") - explained, F.lit(_RESOLUTION**2)))
+        .withColumn("precision", F.col("leverage") / F.col("noise") * (1 - persistence) / (1 + persistence))
+    )
+
+
+def _proposals(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """For each station, the date on which its pairs most clearly agree on a step, if they do on any."""
+    step, precision = F.col("step"), F.col("precision")
+    return (
+        steps.groupBy("station", "obs_day")
         .agg(
-            *(F.max_by(name, "explained").alias(name) for name in ("obs_day", "shift", "explained")),
-            F.greatest(F.var_pop(value) - F.max("explained") / F.count("*"), F.lit(_LEAST_VARIANCE)).alias("noise"),
-            F.avg(F.pow("change", 2)).alias("jitter"),
+            (F.sum(precision * step) / F.sum(precision)).alias("shift"),
+            (F.sum(precision * step) ** 2 / F.sum(precision)).alias("score"),
+            F.sum(precision * step**2).alias("evidence"),
+            F.count_if(precision * step**2 >= criteria.vote_score).alias("votes"),
         )
+        .where((F.col("votes") >= 2) | (F.col("score") >= criteria.lone_score))
+        .where(F.col("score") >= criteria.min_agreement * F.col("evidence"))
+        .groupBy("station")
+        .agg(F.max(F.struct("score", "obs_day", "shift")).alias("best"))
+        .select("station", "best.*")
+        .where(F.abs("shift") >= criteria.min_shift)
     )
-    persistence = clamp(1 - F.col("jitter") / (2 * F.col("noise")), 0.0, 0.99)
-    score = F.col("explained") / F.col("noise") * (1 - persistence) / (1 + persistence)
-    significant = (F.col("score") >= criteria.min_score) & (F.abs("shift") >= criteria.min_shift)
-    return steps.withColumn("score", score).where(significant)
 
 
-def _vote(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """For each station, the step that most of its pairs agree on, if enough do."""
-    agreeing = by_day("station", "is_upward").rangeBetween(-criteria.within_days, criteria.within_days)
-    precision = F.col("score") / F.pow("shift", 2)
-    size = F.sum(precision * F.col("shift")).over(agreeing) / F.sum(precision).over(agreeing)
+def _accepted(proposals: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The proposals that no neighbour's outscores, so that no step is removed twice in one pass."""
+    strongest = rivals.groupBy("station").agg(F.max("score").alias("rival_score"))
+    lead = F.round(1 - F.coalesce("rival_score", F.lit(0.0)) / F.col("score"), 9)
+    shift = F.when(lead == 0, F.col("shift") / 2).otherwise(F.col("shift"))
     return (
-        steps.withColumn("is_upward", F.col("shift") > 0)
-        .withColumns({"votes": F.count("*").over(agreeing), "shift": size})
-        .where(F.col("votes") >= criteria.min_votes)
-        .groupBy("station")
-        .agg(F.max(F.struct("votes", "score", "obs_day", "shift")).alias("best"))
-        .select("station", "best.obs_day", "best.shift")
+        proposals.join(strongest, "station", "left")
+        .where(lead >= 0)
+        .select("station", "obs_day", shift.alias("shift"), (lead == 0).alias("is_shared"))
     )
 
 
+def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
+    known = _with_shifts(_with_shifts(differences, shifts, "station", "own"), shifts, "neighbour", "theirs")
+    day = F.col("obs_day")
+    own, theirs = (_sum_of_shifts(whose, lambda starts: starts > day) for whose in ("own", "theirs"))
+    return known.select(*_PAIR, day, (F.col("difference") + own - theirs).alias("difference"))
+
+
 def _with_shifts(rows: DataFrame, shifts: DataFrame, station: str, name: str) -> DataFrame:
     """Add the list of a station's shifts, which has at most one for each pass."""
-    listed = shifts.groupBy(F.col("station").alias(station)).agg(F.collect_list(F.struct("obs_day", "shift")).alias(name))
-    return rows.join(listed, station, "left").withColumn(name, F.coalesce(F.sort_array(name), F.array()))
+    in_order = F.sort_array(F.collect_list(F.struct("obs_day", "shift", "is_shared")))
+    listed = shifts.groupBy(F.col("station").alias(station)).agg(in_order.alias(name))
+    return rows.join(listed, station, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _sum_of_shifts(shifts: str, counts) -> Column:
+def _sum_of_shifts(shifts: str, counts: Callable[[Column], Column]) -> Column:
     """The total size of the listed shifts whose first day ``counts``."""
-    return F.aggregate(
-        shifts, F.lit(0.0), lambda total, shift: total + F.when(counts(shift["obs_day"]), shift["shift"]).otherwise(0.0)
-    )
+    chosen = F.filter(shifts, lambda shift: counts(shift["obs_day"]))
+    return F.aggregate(chosen, F.lit(0.0), lambda total, shift: total + shift["shift"])

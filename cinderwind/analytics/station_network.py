@@ -15,11 +15,16 @@ from cinderwind.workspace import materialize
 _LINKS_PER_TASK = 500
 
 
-def neighbour_days(days: DataFrame, stations: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """For each located ``station``, every day's ``neighbour_temp`` at each of its nearest neighbours."""
-    links = station_neighbours(located_stations(stations), count, radius_km).select("station", "neighbour")
-    theirs = days.select(F.col("station").alias("neighbour"), "obs_day", F.col("mean_temp").alias("neighbour_temp"))
-    return salted_join(materialize(links, "links"), theirs, ["neighbour"], ["station"], rows_per_task=_LINKS_PER_TASK)
+def neighbour_links(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
+    """Each located ``station`` with each ``neighbour`` among its ``count`` nearest within the radius."""
+    nearest = station_neighbours(located_stations(stations), count, radius_km)
+    return materialize(nearest.select("station", "neighbour"), "links")
+
+
+def neighbour_days(days: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link with the neighbour's ``mean_temp`` of every day, as ``neighbour_temp``."""
+    theirs = days.withColumnsRenamed({"station": "neighbour", "mean_temp": "neighbour_temp"})
+    return salted_join(links, theirs, ["neighbour"], spread_by=["station"], rows_per_task=_LINKS_PER_TASK)
 
 
 def neighbour_check(
@@ -30,9 +35,10 @@ def neighbour_check(
     A value is suspect if at least two neighbours reported and it is more than ``tolerance`` off.
     """
     days = measured_days(reports, "mean_temp").join(located_stations(stations), "station", "semi")
-    both = days.unionByName(neighbour_days(days, stations, count, radius_km), allowMissingColumns=True)
+    around = neighbour_days(days, neighbour_links(stations, count, radius_km))
     return (
-        both.groupBy("station", "obs_day")
+        days.unionByName(around, allowMissingColumns=True)
+        .groupBy("station", "obs_day")
         .agg(
             F.max("mean_temp").alias("mean_temp"),
             F.count("neighbour_temp").cast("int").alias("n_neighbours"),

@@ -35,16 +35,24 @@ def archive_layout(records: DataFrame, feed: Feed) -> list[str]:
     return [level for level in feed.partition_by if size >= _BYTES_WORTH_A_LEVEL[level]]
 
 
-def build_gold(feed: Feed, silver: Table, gold: Table, series_order: Sequence[str] = ()) -> None:
+def row_identity(rows: DataFrame) -> list[str]:
+    """What tells silver rows apart: the id of their archived record or message, or else every column."""
+    return [name for name in ("record_id", "message_id") if name in rows.columns] or rows.columns
+
+
+def build_gold(feed: Feed, silver: Table, gold: Table, with_series: bool = False) -> None:
     """Replace gold by a snapshot of silver with freshly computed features.
 
-    This is how a changed feature definition reaches old rows. With ``series_order``, weather also
-    gains the lag and rolling features, which a stream of single reports cannot supply.
+    This is how a changed feature definition reaches old rows. ``with_series`` gives weather the lag
+    and rolling features as well, which a stream of single reports cannot supply.
     """
     if silver.path == gold.path:
         raise ValueError("Gold needs a path of its own, or it would replace silver.")
     rows = feed.add_features(silver.read())
-    gold.overwrite(series_features(rows, series_order) if series_order else rows)
+    if with_series:
+        tiebreaks = [name for name in row_identity(rows) if name not in ("station", "date_ts")]
+        rows = series_features(rows, ["date_ts", *tiebreaks])
+    gold.overwrite(rows)
 
 
 def scan_dates(silver: Table, first: date, last: date) -> DataFrame:

@@ -16,6 +16,7 @@ ROWS_PER_TASK = 200_000
 
 _SAMPLED_PER_TASK = 16
 _MAX_HOT_KEYS = 10_000
+_LEAST_BYTES_PER_ROW = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -41,7 +42,8 @@ def salted_join(
     where rows meet, never which: the result is that of the plain join.
     """
     keys = list(keys)
-    hot = None if _will_broadcast(lookup) else _hot_keys(rows, keys, rows_per_task)
+    fits_one_task = estimated_bytes(rows) < rows_per_task * _LEAST_BYTES_PER_ROW
+    hot = None if fits_one_task or _will_broadcast(lookup) else _hot_keys(rows, keys, rows_per_task)
     if hot is not None:
         shards = F.coalesce("_shards", F.lit(1))
         rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*spread_by), shards))

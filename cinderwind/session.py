@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python call site of every column operation triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this type carries the statistics that filters are pushed down to.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Deduplication state grows with the topic, so it must be able to live on disk.

@@ -4,6 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinderwind.feeds import FIRE, WEATHER, Feed
+
+
+def _records(feed: Feed) -> str:
+    return ", ".join(["record_id long", *(f"{field.name} {field.kind}" for field in feed.message_fields)])
+
+
+_MESSAGES = "message_id long, msg_key binary, msg_value binary, msg_time timestamp"
+_FILES = "file_id long, file_name string, received_at timestamp, csv_text string"
+_POLLS = "poll_id long, polled_at timestamp, http_status int, response_body string, fallback_file_id long"
+
+# Ids, and the station code in the registry, are unique and never null. Any other value may be missing.
+SCHEMAS = {
+    "fire_detections": _records(FIRE),
+    "weather_observations": _records(WEATHER),
+    "fire_messages": _MESSAGES,
+    "weather_messages": _MESSAGES,
+    "fire_files": _FILES,
+    "weather_files": _FILES,
+    "fire_polls": _POLLS,
+    "weather_polls": _POLLS,
+    "weather_readings": (
+        "station string, obs_date string, datatype string, reading float, attr_flags string, "
+        "fetched_at timestamp"
+    ),
+    "stations": (
+        "station string, station_name string, latitude float, longitude float, elevation float, "
+        "unit_system string"
+    ),
+}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

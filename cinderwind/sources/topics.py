@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType, TimestampType
 
 from cinderwind.sources.parquet_table import ParquetTable
-from cinderwind.sources.tables import check_start
+from cinderwind.sources.tables import TableNotFoundError, check_start
 
 MESSAGE_SCHEMA = (
     StructType()
@@ -53,8 +53,10 @@ class FileTopic(Topic):
         self._log = ParquetTable(spark, path, max_rows_per_file=segment_messages)
 
     def publish(self, messages: DataFrame) -> None:
-        self._log.declare(MESSAGE_SCHEMA)
-        last_id = self.replay().agg(F.coalesce(F.max("message_id"), F.lit(0))).scalar()
+        try:
+            last_id = self.replay().agg(F.max("message_id")).first()[0] or 0
+        except TableNotFoundError:
+            last_id = 0
         message_id = last_id + 1 + F.monotonically_increasing_id()
         self.restore(messages.withColumns({"message_id": message_id, "msg_time": F.current_timestamp()}))
 

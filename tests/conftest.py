@@ -1,5 +1,6 @@
 import pytest
 
+from tests.awkward_data import write_awkward_data
 from tests.support import configured, local_session, sample_data
 
 
@@ -18,3 +19,10 @@ def without_broadcasts(spark):
     """Make joins behave as they do when both sides are large."""
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_data(spark, folder)
+    return folder

@@ -17,31 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinderwind.feeds import FIRE, WEATHER
 from cinderwind.session import build_session
+from cinderwind.sources.datasets import SCHEMAS
 
 SENT = datetime(2024, 12, 1, 12, tzinfo=timezone.utc)
 
-_MESSAGE = "message_id long, msg_key binary, msg_value binary, msg_time timestamp"
-_FILE = "file_id long, file_name string, received_at timestamp, csv_text string"
-_POLL = "poll_id long, polled_at timestamp, http_status int, response_body string, fallback_file_id long"
-SCHEMAS = {
-    "fire_detections": "record_id long, " + ", ".join(f"{f.name} {f.kind}" for f in FIRE.message_fields),
-    "weather_observations": "record_id long, " + ", ".join(f"{f.name} {f.kind}" for f in WEATHER.message_fields),
-    "fire_messages": _MESSAGE,
-    "weather_messages": _MESSAGE,
-    "fire_files": _FILE,
-    "weather_files": _FILE,
-    "fire_polls": _POLL,
-    "weather_polls": _POLL,
-    "weather_readings": (
-        "station string, obs_date string, datatype string, reading float, attr_flags string, fetched_at timestamp"
-    ),
-    "stations": (
-        "station string, station_name string, latitude float, longitude float, elevation float, unit_system string"
-    ),
-}
-
 
 def local_session() -> SparkSession:
     settings = {
@@ -106,7 +86,7 @@ def messages(spark: SparkSession, payloads: Iterable, first_id: int = 1, sent: d
     """One message per payload: a dict to send as JSON, or the exact text or bytes, or None."""
     texts = (json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads)
     values = (text.encode() if isinstance(text, str) else text for text in texts)
-    return frame(spark, _MESSAGE, [(n, None, value, sent) for n, value in enumerate(values, first_id)])
+    return frame(spark, "fire_messages", [(n, None, value, sent) for n, value in enumerate(values, first_id)])
 
 
 def values(df: DataFrame, *columns: str, by: str | None = None) -> list:
