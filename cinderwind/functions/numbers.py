@@ -12,6 +12,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator, so that a filter on the new column does not compute it a second time."""
+    return F.explode(F.array(value))
+
+
 def double(value: ColumnOrName) -> Column:
     return column(value).cast("double")
 

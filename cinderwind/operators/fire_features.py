@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.functions.dates import hhmm_minutes, parse_date, utc_date, utc_hour, utc_midnight
-from cinderwind.functions.numbers import finite, flag, floor_to_int, truncate_to_int
+from cinderwind.functions.numbers import computed_once, finite, flag, floor_to_int, truncate_to_int
 
 # From these values on, a detection counts as very bright (kelvin) or very powerful (megawatts).
 HIGH_BRIGHTNESS = 350
@@ -32,7 +32,7 @@ CLOCKS = {
 
 def fire_dates(records: DataFrame) -> DataFrame:
     """Turn the text ``acq_date`` into its UTC midnight and add ``year``, ``month`` and ``day``."""
-    return records.withColumn("acq_date", parse_date("acq_date")).withColumns(
+    return records.withColumn("acq_date", computed_once(parse_date("acq_date"))).withColumns(
         {
             "acq_date": utc_midnight("acq_date"),
             "year": F.year("acq_date"),

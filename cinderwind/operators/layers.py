@@ -19,7 +19,7 @@ from cinderwind.operators.weather_features import weather_dates, weather_feature
 from cinderwind.sources.tables import Table
 
 # How large an archive of a few years must be before partitions this fine hold files of a useful size.
-_BYTES_WORTH_A_LEVEL = {"year": 0, "month": 2**30, "day": 2**35}
+_BYTES_WORTH_A_LEVEL = {"year": 2**30, "month": 2**32, "day": 2**36}
 
 REVISED_MEASUREMENTS = ("mean_temp", "max_temp", "min_temp", "prcp")
 

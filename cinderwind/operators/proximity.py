@@ -22,12 +22,12 @@ _POINT_VECTOR = ("_x", "_y", "_z")
 _SITE_VECTOR = ("_site_x", "_site_y", "_site_z")
 _CUBE_INDEX = ("_cube_x", "_cube_y", "_cube_z")
 
-# At four radii, a site reaches into 3.4 cubes on average. Smaller cubes shuffle more copies of it,
+# At eight radii, a site reaches into two cubes on average. Smaller cubes shuffle more copies of it,
 # larger ones compare more pairs.
-_CUBE_RADII = 4
+_CUBE_RADII = 8
 _POINTS_PER_TASK = 5_000
 
-_CROWDED_CUBE = 1_000
+_CROWDED_CUBE = 2_000
 _SMALLEST_RADIUS_KM = 0.01
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinderwind.functions.dates import leading_date, parse_date, utc_date
 from cinderwind.functions.geo import on_globe
-from cinderwind.functions.numbers import double, finite
+from cinderwind.functions.numbers import computed_once, double, finite
 from cinderwind.operators.fire_features import geo_buckets
 
 CELL = ("lat_bucket", "lon_bucket")
@@ -34,7 +34,7 @@ def detections(fires: DataFrame) -> DataFrame:
     to_date = _TO_DATE[dict(fires.dtypes)["acq_date"]]
     return (
         fires.where(on_globe())
-        .withColumn("acq_date", to_date("acq_date"))
+        .withColumn("acq_date", computed_once(to_date("acq_date")))
         .where(F.col("acq_date").isNotNull())
         .transform(geo_buckets)
         .withColumns({"pixel_row": _pixel("latitude"), "pixel_col": _pixel("longitude")})
@@ -48,7 +48,7 @@ def located_stations(stations: DataFrame) -> DataFrame:
 
 def dated_reports(reports: DataFrame) -> DataFrame:
     """The reports that name a station and start with a valid date, which is added as ``obs_day``."""
-    dated = reports.withColumn("obs_day", leading_date("obs_date"))
+    dated = reports.withColumn("obs_day", computed_once(leading_date("obs_date")))
     return dated.where(F.col("station").isNotNull() & F.col("obs_day").isNotNull())
 
 

@@ -74,6 +74,10 @@ class Table(ABC):
         """Fold ``rows`` into their partitions; ``combine`` reduces stored and new rows to one per key."""
         self.rewrite(rows, lambda stored: combine(stored.unionByName(rows)), batch)
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        """Put ``rows`` in the place of those with the same keys, which must lie in the same partition."""
+        self.rewrite(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows), batch)
+
 
 def read_with_fallback(sources: Mapping[str, Table]) -> tuple[str, DataFrame]:
     """The name and rows of the first table that exists, even if it has no rows.

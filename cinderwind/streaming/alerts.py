@@ -15,7 +15,7 @@ from cinderwind.operators.weather_features import HEAT, HIGH_WIND
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
 from cinderwind.streaming.fires import live_detections
-from cinderwind.streaming.runner import CATCH_UP, Pace, cached, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, caching, for_each_batch
 
 # Partition columns for both the evidence table and the alert table.
 ALERTS_LAYOUT = ("week_start",)
@@ -43,14 +43,13 @@ def start_alerts(
     news = fires.unionByName(warnings, allowMissingColumns=True)
     news = news.withColumn("week_start", F.trunc("acq_date", "week"))
 
-    @cached
     def match(new: DataFrame, batch: Batch) -> None:
-        evidence.append(new, batch)
-        affected = new.select(*_PLACE_AND_DAY).distinct()
-        known = evidence.read(touched=new)
-        warned = _warned(known).join(affected, _PLACE_AND_DAY, "semi")
-        fresh = salted_join(_fires(known), warned, _PLACE_AND_DAY, spread_by=["message_id"])
-        alerts.rewrite(new, lambda stored: stored.join(affected, _PLACE_AND_DAY, "anti").unionByName(fresh), batch)
+        with caching() as keep:
+            evidence.append(keep(new), batch)
+            known = evidence.read(touched=new)
+            warned = _warned(known).join(new.select(*_PLACE_AND_DAY).distinct(), _PLACE_AND_DAY, "semi")
+            raised = salted_join(_fires(known), warned, _PLACE_AND_DAY, spread_by=["message_id"])
+            alerts.upsert(keep(raised), ["message_id"], batch)
 
     evidence.declare(news.schema)
     alerts.declare(_fires(news).join(_warned(news), _PLACE_AND_DAY).schema)

@@ -21,7 +21,7 @@ from cinderwind.operators.records import CELL, detections
 from cinderwind.operators.series import by_day
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, cached, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, caching, for_each_batch
 
 # Partition columns for the tables of the jobs below.
 WINDOWS_LAYOUT = ("start_month",)
@@ -67,10 +67,13 @@ def start_cell_windows(
         keys = ("window_start", "window_end", *CELL, "start_month")
         return windows.groupBy(*keys).agg(*sums, F.max("frp_max").alias("frp_max"))
 
-    merge = cached(lambda windows, batch: table.merge(windows, add_up, batch))
+    def update(rows: DataFrame, batch: Batch) -> None:
+        with caching() as keep:
+            table.merge(keep(windows_of(rows)), add_up, batch)
+
     detected = live_detections(topic, checkpoint, pace)
     table.declare(add_up(windows_of(detected)).schema)
-    return for_each_batch(detected, lambda rows, batch: merge(windows_of(rows), batch), checkpoint, pace)
+    return for_each_batch(detected, update, checkpoint, pace)
 
 
 def start_episodes(
@@ -86,16 +89,17 @@ def start_episodes(
         days = daily.withColumns({"end_date": F.col("start_date"), "end_month": F.trunc("start_date", "month")})
         return days.select(*CELL, "start_date", "end_date", "n_detections", "frp_max", "end_month")
 
-    @cached
-    def extend(new: DataFrame, batch: Batch) -> None:
-        # Episodes that ended well before a cell's earliest new detection cannot change.
-        reach = new.groupBy(*CELL).agg(F.date_sub(F.min("start_date"), max_step_days).alias("since"))
-        exposed = table.read().join(reach, list(CELL)).where(F.col("end_date") >= F.col("since"))
-        table.rewrite(exposed, lambda stored: _join_episodes(stored.unionByName(new), max_step_days), batch)
+    def extend(rows: DataFrame, batch: Batch) -> None:
+        with caching() as keep:
+            new = keep(one_day_episodes(rows))
+            # Episodes that ended well before a cell's earliest new detection cannot change.
+            reach = new.groupBy(*CELL).agg(F.date_sub(F.min("start_date"), max_step_days).alias("since"))
+            exposed = table.read().join(reach, list(CELL)).where(F.col("end_date") >= F.col("since"))
+            table.rewrite(exposed, lambda old: _join_episodes(old.unionByName(new), max_step_days), batch)
 
     detected = live_detections(topic, checkpoint, pace)
     table.declare(one_day_episodes(detected).schema)
-    return for_each_batch(detected, lambda rows, batch: extend(one_day_episodes(rows), batch), checkpoint, pace)
+    return for_each_batch(detected, extend, checkpoint, pace)
 
 
 def start_closed_days(

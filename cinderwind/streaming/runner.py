@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -58,17 +59,16 @@ def for_each_batch(rows: DataFrame, handle: BatchHandler, checkpoint: str, pace:
     return paced(rows, checkpoint, pace).foreachBatch(identify).start()
 
 
-def cached(handle: BatchHandler) -> BatchHandler:
-    """The handler with its batch cached, for handlers that go over the rows more than once."""
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that caches what a batch uses more than once, until the block ends."""
+    with ExitStack() as releases:
 
-    def handle_cached(rows: DataFrame, batch: Batch) -> None:
-        rows.persist()
-        try:
-            handle(rows, batch)
-        finally:
-            rows.unpersist()
+        def keep(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist)
+            return rows.persist()
 
-    return handle_cached
+        yield keep
 
 
 def append_to(table: Table, rows: DataFrame, checkpoint: str, pace: Pace) -> StreamingQuery:

@@ -17,7 +17,7 @@ from cinderwind.operators.series import PRECEDING, over_trailing_rows, series_co
 from cinderwind.operators.skew import salted_join
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, cached, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, caching, for_each_batch
 
 SERIES_LAYOUT = ("month_start",)
 
@@ -51,17 +51,14 @@ def start_series_features(topic: Topic, table: Table, checkpoint: str, pace: Pac
         near_news = F.bool_or("is_new").over(window.rowsBetween(-PRECEDING, 0))
         return {**series_columns(window), "is_revised": near_news}
 
-    @cached
-    def store(revised: DataFrame, batch: Batch) -> None:
-        table.rewrite(revised, lambda old: old.join(revised, "message_id", "anti").unionByName(revised), batch)
-
-    @cached
     def revise(new: DataFrame, batch: Batch) -> None:
-        stored = table.read().select(*new.columns)
-        context = salted_join(stored, _months_in_reach(stored, new), _STATION_MONTH, spread_by=["message_id"])
-        rows = _marked(context, new)
-        featured = over_trailing_rows(rows, "station", _SERIES_ORDER, PRECEDING, with_news)
-        store(featured.where("is_revised").drop("is_new", "is_revised"), batch)
+        with caching() as keep:
+            months = keep(_months_in_reach(table.read(), keep(new)))
+            context = salted_join(table.read(touched=months), months, _STATION_MONTH, ["message_id"])
+            rows = keep(_marked(context, new))
+            featured = over_trailing_rows(rows, "station", _SERIES_ORDER, PRECEDING, with_news)
+            revised = keep(featured.where("is_revised").drop("is_new", "is_revised"))
+            table.upsert(revised, ["message_id"], batch)
 
     reports = _timed_reports(topic, checkpoint, pace, ["mean_temp", "prcp"]).withColumns(
         {"mean_temp": finite("mean_temp"), "prcp": finite("prcp"), "month_start": F.trunc(utc_date("date_ts"), "month")}
@@ -80,7 +77,8 @@ def _timed_reports(topic: Topic, checkpoint: str, pace: Pace, measurements: Sequ
 
 
 def _marked(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    earlier = stored.select(*new.columns, F.lit(False).alias("is_new"))
+    return earlier.unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def _months_in_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
