@@ -120,10 +120,11 @@ def rate_fire_weather(days: DataFrame) -> DataFrame:
     buildup = F.when(dmc <= 0.4 * dc, dmc * deep_share).otherwise(shallow_buildup)
     fuel = F.when(bui <= 80, 0.626 * bui**0.809 + 2).otherwise(1000 / (25 + 108.64 * F.exp(-0.023 * bui)))
     intensity = 0.1 * F.col("isi") * fuel
+    on_log_scale = F.exp(2.72 * (0.434 * F.log(intensity)) ** 0.647)
     return (
         carried.drop(*terms)
         .withColumns({"isi": spread, "bui": buildup})
-        .withColumn("fwi", F.when(intensity > 1, F.exp(2.72 * (0.434 * F.log(intensity)) ** 0.647)).otherwise(intensity))
+        .withColumn("fwi", F.when(intensity > 1, on_log_scale).otherwise(intensity))
         .withColumn("dsr", 0.0272 * F.col("fwi") ** 1.77)
     )
 
@@ -186,7 +187,8 @@ def _next_fine_fuel_code(code: np.ndarray, day: Arrays) -> np.ndarray:
 
 def _duff_code_after(code: np.ndarray, rain: np.ndarray) -> np.ndarray:
     soaking = 0.92 * rain - 1.27
-    slope = np.select([code <= 33, code <= 65], [100 / (0.5 + 0.3 * code), 14 - 1.3 * np.log(code)], 6.2 * np.log(code) - 17.2)
+    high_slope = np.where(code <= 65, 14 - 1.3 * np.log(code), 6.2 * np.log(code) - 17.2)
+    slope = np.where(code <= 33, 100 / (0.5 + 0.3 * code), high_slope)
     free_moisture = np.exp(5.6348 - code / 43.43) + 1000 * soaking / (48.77 + slope * soaking)
     return np.where(rain > 1.5, np.maximum(244.72 - 43.43 * np.log(free_moisture), 0), code)
 

@@ -31,6 +31,9 @@ _SPIKE = 5
 # Thermometers are read to a tenth of a degree, so no series is taken to be quieter than that.
 _RESOLUTION = 0.1
 
+# A stretch shorter than this does not tell its own variance well enough to be weighed by it.
+_FEW_DAYS = 10
+
 
 @dataclass(frozen=True)
 class ShiftCriteria:
@@ -72,7 +75,7 @@ def homogenize(
     units = stations.select("station", "unit_system")
     measured = measured_days(reports, "mean_temp").join(units, "station", "left")
     days = materialize(measured.withColumn("mean_temp", in_metric("mean_temp")).drop("unit_system"), "days")
-    links = neighbour_links(stations, criteria.neighbours, criteria.radius_km)
+    links = neighbour_links(stations, criteria.neighbours, criteria.radius_km).drop("rank")
     shifts = _all_shifts(materialize(_differences(days, links), "differences"), links, criteria)
 
     day = F.col("obs_day")
@@ -83,7 +86,7 @@ def homogenize(
             "station",
             "obs_day",
             F.col("mean_temp").alias("mean_temp_c"),
-            F.size(F.filter("shifts", lambda shift: shift["obs_day"] <= day)).alias("segment"),
+            _segment("shifts").alias("segment"),
             F.nullifzero(_sum_of_shifts("shifts", lambda starts: starts == day)).alias("level_shift"),
             F.exists("shifts", lambda s: s["is_shared"] & (s["obs_day"] == day)).alias("is_shared"),
             "adjustment",
@@ -126,6 +129,7 @@ def _all_shifts(differences: DataFrame, links: DataFrame, criteria: ShiftCriteri
             return shifts
         rivals = links.join(proposals.select(F.col("station").alias("neighbour"), "score"), "neighbour")
         shifts = materialize(shifts.unionByName(_accepted(proposals, rivals)), "shifts")
+        shifts = materialize(_resized(shifts, differences), "shifts")
         affected = proposals.select("station").union(rivals.select("station"))
         unsettled = _adjusted(differences.join(affected, "station", "semi"), shifts)
     log.warning("Some series may still have level shifts after %d passes.", criteria.max_passes)
@@ -197,9 +201,41 @@ def _accepted(proposals: DataFrame, rivals: DataFrame) -> DataFrame:
     )
 
 
+def _resized(shifts: DataFrame, differences: DataFrame) -> DataFrame:
+    """The shifts, each measured anew between the stretches just before and after it that have no other.
+
+    The size at which a shift is found is biased by any that have not been found yet.
+    """
+    value, stretches = F.col("difference"), Window.partitionBy(*_PAIR).orderBy("segment", "their_segment")
+
+    def change_of(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(stretches)
+
+    mean_error = F.greatest(F.var_samp(value), F.lit(_RESOLUTION**2)) / F.count(value)
+    steps = (
+        _with_both_shifts(differences.join(shifts, "station", "semi").where(value.isNotNull()), shifts)
+        .groupBy(*_PAIR, _segment("own").alias("segment"), _segment("theirs").alias("their_segment"))
+        .agg(F.avg(value).alias("level"), F.when(F.count(value) >= _FEW_DAYS, mean_error).alias("error"))
+        .withColumns(
+            {
+                "step": change_of("level"),
+                "weight": 1 / (F.col("error") + F.lag("error").over(stretches)),
+                "is_own": (change_of("segment") == 1) & (change_of("their_segment") == 0),
+            }
+        )
+    )
+    mean_step = F.sum(F.col("weight") * F.col("step")) / F.sum("weight")
+    sizes = steps.where("is_own").groupBy("station", "segment").agg(mean_step.alias("size"))
+    return (
+        shifts.withColumn("segment", F.row_number().over(Window.partitionBy("station").orderBy("obs_day")))
+        .join(sizes, ["station", "segment"], "left")
+        .withColumn("shift", F.coalesce("size", "shift"))
+        .select(*shifts.columns)
+    )
+
+
 def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
-    known = _with_shifts(_with_shifts(differences, shifts, "station", "own"), shifts, "neighbour", "theirs")
-    day = F.col("obs_day")
+    known, day = _with_both_shifts(differences, shifts), F.col("obs_day")
     own, theirs = (_sum_of_shifts(whose, lambda starts: starts > day) for whose in ("own", "theirs"))
     return known.select(*_PAIR, day, (F.col("difference") + own - theirs).alias("difference"))
 
@@ -211,6 +247,15 @@ def _with_shifts(rows: DataFrame, shifts: DataFrame, station: str, name: str) ->
     return rows.join(listed, station, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def _with_both_shifts(differences: DataFrame, shifts: DataFrame) -> DataFrame:
+    return _with_shifts(_with_shifts(differences, shifts, "station", "own"), shifts, "neighbour", "theirs")
+
+
+def _segment(shifts: str) -> Column:
+    """How many of the listed shifts have happened by the row's day."""
+    return F.size(F.filter(shifts, lambda shift: shift["obs_day"] <= F.col("obs_day")))
+
+
 def _sum_of_shifts(shifts: str, counts: Callable[[Column], Column]) -> Column:
     """The total size of the listed shifts whose first day ``counts``."""
     chosen = F.filter(shifts, lambda shift: counts(shift["obs_day"]))

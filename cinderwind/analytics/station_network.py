@@ -18,7 +18,7 @@ _LINKS_PER_TASK = 500
 def neighbour_links(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
     """Each located ``station`` with each ``neighbour`` among its ``count`` nearest within the radius."""
     nearest = station_neighbours(located_stations(stations), count, radius_km)
-    return materialize(nearest.select("station", "neighbour"), "links")
+    return materialize(nearest.select("station", "neighbour", "rank"), "links")
 
 
 def neighbour_days(days: DataFrame, links: DataFrame) -> DataFrame:
@@ -36,15 +36,19 @@ def neighbour_check(
     """
     days = measured_days(reports, "mean_temp").join(located_stations(stations), "station", "semi")
     around = neighbour_days(days, neighbour_links(stations, count, radius_km))
+    by_rank = [F.max(F.when(F.col("rank") == rank + 1, double("neighbour_temp"))) for rank in range(count)]
+    middle = [F.get("warmest_first", F.shiftright(F.col("n_neighbours") - less, 1)) for less in (0, 1)]
     return (
         days.unionByName(around, allowMissingColumns=True)
         .groupBy("station", "obs_day")
         .agg(
             F.max("mean_temp").alias("mean_temp"),
             F.count("neighbour_temp").cast("int").alias("n_neighbours"),
-            F.median("neighbour_temp").alias("neighbour_median"),
+            F.sort_array(F.array(*by_rank), asc=False).alias("warmest_first"),
         )
         .where(F.col("mean_temp").isNotNull())
+        .withColumn("neighbour_median", sum(middle) / 2)
+        .drop("warmest_first")
         .withColumn("difference", F.col("mean_temp") - F.col("neighbour_median"))
         .withColumn("is_suspect", (F.col("n_neighbours") >= 2) & (F.abs("difference") > tolerance))
     )

@@ -32,7 +32,8 @@ def climate_zones(reports: DataFrame, zones: int = 5, min_days: int = 30, seed:
     axes = range(len(PROFILE))
     centres = zoned.groupBy("zone").agg(F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre"))
     distance = F.sqrt(sum(F.pow(F.col("point")[axis] - F.col("centre")[axis], 2) for axis in axes))
-    return zoned.join(F.broadcast(centres), "zone").select("station", *PROFILE, "zone", distance.alias("center_distance"))
+    with_centres = zoned.join(F.broadcast(centres), "zone")
+    return with_centres.select("station", *PROFILE, "zone", distance.alias("center_distance"))
 
 
 def _profiles(reports: DataFrame, min_days: int) -> DataFrame:

@@ -25,8 +25,11 @@ from cinderwind.workspace import materialize
 _TOP_ROWS = 8
 _FINEST_LEVEL = 7
 
-# Cutting a cell pays only if it holds enough points for one of them to be in a sample of this share.
-_BUSY_SHARE = 0.02
+# A cell is cut if its list is longer than this and a sample of this share finds points in it, as long
+# as all such cells together would take more comparisons than another level costs.
+_SHORT_LIST = 12
+_BUSY_SHARE = 0.005
+_COMPARISONS_WORTH_A_LEVEL = 10_000_000
 
 _ROUNDING_SLACK = 1e-14
 
@@ -35,7 +38,7 @@ _POINT, _SITE, _ANCHOR, _CENTRE = (
 )
 
 
-def nearest_station(points: DataFrame, stations: DataFrame, point_id: str, short_list: int = 64) -> DataFrame:
+def nearest_station(points: DataFrame, stations: DataFrame, point_id: str) -> DataFrame:
     """One row per point: its id, the nearest ``station`` and ``distance_km``; null without stations.
 
     Both sides must lie on the globe. Ties go to the lowest station code.
@@ -43,7 +46,7 @@ def nearest_station(points: DataFrame, stations: DataFrame, point_id: str, short
     spots = stations.groupBy(*POSITION).agg(F.min("station").alias("station"))
     sites = as_sites(spots, "station").withColumns(dict(zip(_SITE, unit_vector(*SITE_POSITION))))
     points = _with_finest_cell(points.select(point_id, *POSITION))
-    short_lists, cut_cells = _short_lists(sites, points, short_list)
+    short_lists, cut_cells = _short_lists(sites, points)
 
     located = points.withColumn("_cell", _cell_of_point(0))
     for level, cut in enumerate(cut_cells):
@@ -65,7 +68,7 @@ def nearest_station(points: DataFrame, stations: DataFrame, point_id: str, short
     )
 
 
-def _short_lists(sites: DataFrame, points: DataFrame, short_list: int) -> tuple[DataFrame, list[DataFrame]]:
+def _short_lists(sites: DataFrame, points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The candidate sites of every cell, and for each level the cells that were cut further."""
     sampled = points.select("_finest_row", "_finest_col").sample(_BUSY_SHARE, seed=0)
     busy = materialize(sampled, "busy-spots")
@@ -75,11 +78,13 @@ def _short_lists(sites: DataFrame, points: DataFrame, short_list: int) -> tuple[
     for level in range(_FINEST_LEVEL + 1):
         kept = materialize(_drop_hopeless(candidates, level), "short-lists")
         lists.append(kept.drop("_row", "_col"))
-        long_lists = kept.groupBy("_cell").count().where(F.col("count") > short_list).select("_cell")
-        cut = long_lists.join(busy.select(_cell_of_point(level).alias("_cell")).distinct(), "_cell", "semi")
-        if level == _FINEST_LEVEL or (cut := materialize(cut, "cut-cells")).isEmpty():
+        long_lists = kept.groupBy("_cell").agg(F.count("*").alias("length")).where(F.col("length") > _SHORT_LIST)
+        busy_cells = busy.groupBy(_cell_of_point(level).alias("_cell")).count()
+        cut = materialize(long_lists.join(busy_cells, "_cell"), "cut-cells")
+        comparisons = cut.agg(F.sum(F.col("length") * F.col("count") / _BUSY_SHARE)).first()[0] or 0
+        if level == _FINEST_LEVEL or comparisons < _COMPARISONS_WORTH_A_LEVEL:
             break
-        cut_cells.append(cut)
+        cut_cells.append(cut.select("_cell"))
         candidates = _cut(kept.join(cut, "_cell", "semi").drop(*_ANCHOR), 4, 4)
     return reduce(DataFrame.unionByName, lists), cut_cells
 

@@ -68,7 +68,7 @@ def pairs_within(
 
 
 def station_neighbours(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """Each located ``station`` with up to ``count`` nearest others, as ``neighbour``, within the radius.
+    """Each located ``station`` with up to ``count`` nearest others within the radius: ``neighbour``, ``rank``.
 
     Ties go to the lowest code. Stations on one spot share a single search, and only the lowest few
     of them can be anyone's neighbour.
@@ -110,8 +110,9 @@ def _search_radii(sites: DataFrame, radius_km: float) -> list[float]:
 
 
 def _first(rows: DataFrame, count: int, per: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
-    return ranked.where(F.col("_rank") <= count).drop("_rank")
+    """The first rows of each group with their ``rank``. Spark drops the rest before it shuffles."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count)
 
 
 def _cube_index(coordinate: Column, reach: float) -> Column:

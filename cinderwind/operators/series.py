@@ -58,13 +58,14 @@ def over_trailing_rows(
     borrows the last ``reach`` rows of the one before it, so the blocks run side by side and give the
     same result. ``order`` must be unique within a key; nulls sort first.
     """
-    cuts = _cuts(rows, key, order, max(reach + 1, _SAMPLED_PER_BLOCK), min_block_rows)
+    max_cuts = 8 * task_slots(rows.sparkSession)
+    cuts = _cuts(rows, key, order, max(reach + 1, _SAMPLED_PER_BLOCK), min_block_rows, max_cuts)
     if cuts is None:
         return rows.withColumns(columns(Window.partitionBy(key).orderBy(*order)))
-    own = _with_block(rows.join(cuts, key, "left"), order)
+    own = _with_block(rows.join(cuts, key, "left"), order, max_cuts)
     from_the_end = Window.partitionBy(key, "_block").orderBy(*map(F.desc, order))
     borrowed = (
-        _with_block(rows.join(cuts, key), order)
+        _with_block(rows.join(cuts, key), order, max_cuts)
         .withColumn("_borrowed", F.row_number().over(from_the_end))
         .where(F.col("_borrowed") <= reach)
         .withColumn("_block", F.col("_block") + 1)
@@ -88,18 +89,16 @@ def run_of_days(window: WindowSpec, day: str = "obs_day") -> Column:
     return F.date_sub(day, F.row_number().over(window))
 
 
-def _max_blocks(rows: DataFrame) -> int:
-    return 4 * task_slots(rows.sparkSession)
-
-
-def _cuts(rows: DataFrame, key: str, order: Sequence[str], stride: int, min_block_rows: int) -> DataFrame | None:
+def _cuts(
+    rows: DataFrame, key: str, order: Sequence[str], stride: int, min_block_rows: int, max_cuts: int
+) -> DataFrame | None:
     """For each long series, the places where a new block starts; None if no series is long.
 
     Every ``stride``-th row of a sample is a cut, so each block has enough rows to lend. The sample
-    is sized to give about ``_max_blocks`` cuts in all, whatever the size of the data.
+    is sized to give about half of ``max_cuts`` in all, whatever the size of the data.
     """
     total = rows.count()
-    block_rows = max(min_block_rows, total // _max_blocks(rows), stride)
+    block_rows = max(min_block_rows, 2 * total // max_cuts, stride)
     if total <= 2 * block_rows:
         return None
     cuts = (
@@ -107,7 +106,7 @@ def _cuts(rows: DataFrame, key: str, order: Sequence[str], stride: int, min_bloc
         .sample(stride / block_rows, seed=0)
         .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
         .where(F.col("_place") % stride == 0)
-        .limit(2 * _max_blocks(rows))
+        .limit(max_cuts)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .toArrow()
@@ -115,11 +114,11 @@ def _cuts(rows: DataFrame, key: str, order: Sequence[str], stride: int, min_bloc
     return F.broadcast(rows.sparkSession.createDataFrame(cuts)) if cuts.num_rows else None
 
 
-def _with_block(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_block(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFrame:
     """Replace ``_cuts`` by ``_block``: how many of them the row has reached, by binary search."""
     block = F.col("_block")
     rows = rows.withColumn("_block", F.lit(0))
-    for bit in reversed(range((2 * _max_blocks(rows)).bit_length())):
+    for bit in reversed(range(max_cuts.bit_length())):
         reached = F.get("_cuts", block + (2**bit - 1)) <= F.struct(*order)
         rows = rows.withColumn("_block", F.when(reached, block + 2**bit).otherwise(block))
     return rows.drop("_cuts")

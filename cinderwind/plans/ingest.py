@@ -13,6 +13,7 @@ from cinderwind.feeds import FEEDS, FIRE, FIRE_COLUMNS, WEATHER, Feed
 from cinderwind.operators.cleaning import cap_records
 from cinderwind.operators.messages import inspect_messages, parse_messages, utf8_text, with_fields
 from cinderwind.operators.publishing import file_records, poll_records, publish_records
+from cinderwind.operators.skew import spread_out
 from cinderwind.sources.datasets import load
 from cinderwind.sources.topics import FileTopic
 from cinderwind.workspace import scratch_path
@@ -58,7 +59,7 @@ def topic_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and kinds of value in each topic, to reveal drift and fields that decoding drops."""
-    return for_both_feeds(lambda feed: feed_health.field_census(messages_of(feed, spark, data_dir), feed))
+    return for_both_feeds(lambda feed: feed_health.field_census(spread_out(messages_of(feed, spark, data_dir)), feed))
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

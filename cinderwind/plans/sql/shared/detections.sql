@@ -1,5 +1,5 @@
 -- The valid fire records that lie on the globe.
-SELECT * REPLACE (acq_date::DATE AS acq_date, epoch(ingested_at) AS ingested_at),
+SELECT * EXCLUDE (ingested_at) REPLACE (acq_date::DATE AS acq_date),
        trunc(latitude)::INT AS lat_bucket, trunc(longitude)::INT AS lon_bucket,
        floor(latitude::DOUBLE * 128)::INT AS pixel_row, floor(longitude::DOUBLE * 128)::INT AS pixel_col,
        CASE WHEN isfinite(frp) THEN frp END AS finite_frp,

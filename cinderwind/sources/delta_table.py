@@ -18,6 +18,7 @@ from cinderwind.sources.tables import (
     balanced,
     check_start,
 )
+from cinderwind.workspace import caching
 
 _ABSENT = {"PATH_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST", "DELTA_MISSING_DELTA_TABLE", "DELTA_TABLE_NOT_FOUND"}
 
@@ -44,7 +45,10 @@ class DeltaTable(Table):
         self.append(self.spark.createDataFrame([], schema))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._save(rows, "append", batch, mergeSchema="true")
+        with caching() as keep:
+            if batch:
+                keep(rows).count()
+            self._save(rows, "append", batch, mergeSchema="true")
 
     def overwrite(self, rows: DataFrame) -> None:
         self._save(rows, "overwrite", None, overwriteSchema="true")
@@ -70,8 +74,8 @@ class DeltaTable(Table):
     def _save(self, rows: DataFrame, mode: str, batch: Batch | None, **options: str) -> None:
         if batch:
             options |= {"txnAppId": batch.stream_id, "txnVersion": str(batch.number)}
-        writer = balanced(rows, self.partition_by).write
-        writer.save(self.path, "delta", mode, list(self.partition_by) or None, **options)
+        writer = balanced(rows, self.partition_by).write.format("delta").mode(mode).options(**options)
+        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).save(self.path)
 
 
 def partition_predicate(partitions: Iterable[Row]) -> str:

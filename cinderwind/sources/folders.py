@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 VERSION = "_version"

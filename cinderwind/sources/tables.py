@@ -53,7 +53,10 @@ class Table(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. They may bring new columns, which older rows then read as null."""
+        """Add rows. They may bring new columns, which older rows then read as null.
+
+        The rows of a repeated batch are still computed, because that is what rebuilds a stream's state.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:

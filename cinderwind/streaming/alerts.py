@@ -15,7 +15,8 @@ from cinderwind.operators.weather_features import HEAT, HIGH_WIND
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
 from cinderwind.streaming.fires import live_detections
-from cinderwind.streaming.runner import CATCH_UP, Pace, caching, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, for_each_batch
+from cinderwind.workspace import caching
 
 # Partition columns for both the evidence table and the alert table.
 ALERTS_LAYOUT = ("week_start",)

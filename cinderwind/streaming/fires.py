@@ -21,7 +21,8 @@ from cinderwind.operators.records import CELL, detections
 from cinderwind.operators.series import by_day
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, caching, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, for_each_batch
+from cinderwind.workspace import caching
 
 # Partition columns for the tables of the jobs below.
 WINDOWS_LAYOUT = ("start_month",)
@@ -42,8 +43,11 @@ def start_dedup(topic: Topic, table: Table, checkpoint: str, pace: Pace = CATCH_
     """
     records = decode_messages(topic.stream(checkpoint, max_messages=pace.max_messages), FIRE, FIRE_COLUMNS)
     valid = records.where(all_present(["latitude", "longitude"]) & parse_date("acq_date").isNotNull())
-    distinct = valid.select(*FIRE_COLUMNS, "message_id").dropDuplicates(FIRE_COLUMNS)
-    return append_to(table, distinct, checkpoint, pace)
+    # State keys are compared as bytes, so -0.0 has to become 0.0, which adding zero does.
+    zero = F.lit(0).cast("float")
+    identity = F.struct(*(F.col(f.name) + zero if f.kind == "float" else f.name for f in FIRE.fields))
+    distinct = valid.select(*FIRE_COLUMNS, "message_id", identity.alias("identity")).dropDuplicates(["identity"])
+    return append_to(table, distinct.drop("identity"), checkpoint, pace)
 
 
 def start_cell_windows(

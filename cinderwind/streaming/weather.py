@@ -17,7 +17,8 @@ from cinderwind.operators.series import PRECEDING, over_trailing_rows, series_co
 from cinderwind.operators.skew import salted_join
 from cinderwind.sources.tables import Batch, Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, caching, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, for_each_batch
+from cinderwind.workspace import caching
 
 SERIES_LAYOUT = ("month_start",)
 

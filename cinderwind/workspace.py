@@ -6,6 +6,8 @@ import atexit
 import shutil
 import sys
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark import cloudpickle
@@ -28,9 +30,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that caches what is used more than once, until the block ends."""
+    with ExitStack() as releases:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist)
+            return rows.persist()
+
+        yield keep
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks are needed to keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the cluster busy, even if it is yet to scale up its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ship_code_with_tasks() -> None:

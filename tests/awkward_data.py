@@ -31,6 +31,9 @@ _STATIONS = {
     "lost": (-999.0, -999.0),
     "nowhere": (None, NAN),
 }
+_UNITS = ["metric", "imperial", None]
+_STATUSES = [200, 399, 400, None]
+_FALLBACKS = [1, 2, 5, 99, None]
 _BAD_DATES = [None, "", "2024-2-3", "2024-02-30", "2024/12/20", " 2024-12-20", "0000-01-01"]
 _TIMES = ["0000", "30.0", "0100", "2359", "2330", "2400", "1275.0", "-5.0", "7.5", "13:30", "", "NaN", None]
 
@@ -41,15 +44,15 @@ def write_awkward_data(spark: SparkSession, folder: str) -> None:
         "fire_detections": [{"record_id": 3 * n - 50, **_fire(draw)} for n in range(1500)],
         "weather_observations": [{"record_id": 3 * n - 50, **_report(draw)} for n in range(1500)],
         "weather_readings": [_reading(draw) for _ in range(600)],
-        "stations": [(code, None, *at, None, draw.choice(["metric", "imperial", None])) for code, at in _STATIONS.items()],
+        "stations": [(code, None, *at, None, draw.choice(_UNITS)) for code, at in _STATIONS.items()],
     }
     for feed, record in ((FIRE, _fire), (WEATHER, _report)):
         tables[f"{feed.name}_messages"] = [
             (2 * n, draw.choice([None, b"", b"key"]), _payload(draw, feed, record), _moment(draw)) for n in range(500)
         ]
-        tables[f"{feed.name}_files"] = [(n, "same.csv", _moment(draw), _csv(draw, feed, record, True)) for n in range(20)]
+        tables[f"{feed.name}_files"] = [(n, "a.csv", _moment(draw), _csv(draw, feed, record, True)) for n in range(20)]
         tables[f"{feed.name}_polls"] = [
-            (n, _moment(draw), draw.choice([200, 399, 400, None]), _csv(draw, feed, record, False), draw.choice([1, 2, 5, 99, None]))
+            (n, _moment(draw), draw.choice(_STATUSES), _csv(draw, feed, record, False), draw.choice(_FALLBACKS))
             for n in range(40)
         ]
     for name, rows in tables.items():
