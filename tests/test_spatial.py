@@ -49,7 +49,7 @@ def test_nearest_station_near_and_far(spark, monkeypatch, cuts_deeply):
     network = network[abs(network[:, 0]) < 90]
     network = np.concatenate([network, network[:20]])
     fires = np.concatenate([scatter(5, 3000, 0.3), scatter(6, 3000, 50), [(0, 180), (0, -180), (-45, -173)]])
-    found = nearest_station(points_at(spark, fires), stations_at(spark, network), "id", short_list)
+    found = nearest_station(points_at(spark, fires), stations_at(spark, network), "id")
     names, kilometres = zip(*values(found, "station", "distance_km", by="id"))
     assert kilometres == pytest.approx(distances(fires, network).min(axis=1), abs=1e-6)
     off_the_poles = abs(fires[:, 0]) < 90
