@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import os
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -135,18 +134,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
-        if actual[name].equals(expected[name]):
-            continue
-        tolerance = 1e-8 if actual[name].type == pa.float64() else 0
-        for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            if not _same(got, wanted, tolerance):
-                raise AssertionError(f"{name} is {got!r}, not {wanted!r}, in {expected.slice(place, 1).to_pylist()}")
-
-
-def _same(a, b, tolerance: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
-    return a == b
+        if not actual[name].equals(expected[name]):
+            for place in np.flatnonzero(~_agree(actual[name], expected[name]))[:1]:
+                raise AssertionError(f"{name} is {actual[name][place]} in {expected.slice(place, 1).to_pylist()}")
+
+
+def _agree(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    if not pa.types.is_floating(a.type):
+        return np.array([x == y for x, y in zip(a.to_pylist(), b.to_pylist())])
+    tolerance = 1e-8 if a.type == pa.float64() else 0
+    close = np.isclose(a.to_numpy(), b.to_numpy(), rtol=tolerance, atol=tolerance, equal_nan=True)
+    return close & (a.is_null().to_numpy() == b.is_null().to_numpy())
 
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
