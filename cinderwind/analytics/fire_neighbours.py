@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.functions.dates import hhmm_minutes
-from cinderwind.functions.geo import chord_of, unit_vector
+from cinderwind.functions.geo import chord_of, distance_km, unit_vector
+from cinderwind.functions.numbers import computed_once
 from cinderwind.operators.cleaning import all_present
 from cinderwind.operators.graph import connected_components
-from cinderwind.operators.proximity import POSITION, as_sites, pairs_within
+from cinderwind.operators.proximity import POSITION, SITE_POSITION, as_sites, box_of, weights_within
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
 
@@ -25,7 +26,7 @@ def cross_satellite_matches(detected: DataFrame, radius_km: float = 1.0, max_min
     """For each timed detection, how many of other satellites confirm it, and the closest in time."""
     keys = (*POSITION, "minute", "satellite")
     minute = F.unix_date("acq_date").cast("long") * 1440 + hhmm_minutes("acq_time")
-    timed = detected.withColumn("minute", minute).where(all_present(keys)).select("record_id", *keys)
+    timed = detected.withColumn("minute", computed_once(minute)).where(all_present(keys)).select("record_id", *keys)
     points = _weighted_points(timed, keys)
 
     def period(minutes):
@@ -34,23 +35,32 @@ def cross_satellite_matches(detected: DataFrame, radius_km: float = 1.0, max_min
     site_minute = F.col("site_minute")
     reached = F.sequence(period(site_minute - max_minutes), period(site_minute + max_minutes))
     sites = as_sites(points, "minute", "satellite", "point", "copies").withColumn("period", F.explode(reached))
-    apart = F.abs(F.col("minute") - site_minute)
-    confirms = (apart <= max_minutes) & (F.col("satellite") != F.col("site_satellite"))
+    apart = F.abs(F.col("minute") - site_minute).cast("int")
+    is_bundle = F.col("bundle").isNotNull()
+    may_confirm = (is_bundle | (apart <= max_minutes)) & (F.col("satellite") != F.col("site_satellite"))
+    probes = points.withColumn("period", period(F.col("minute")))
+    near = weights_within(probes, sites, radius_km, ["period"], ["site_satellite"], may_confirm)
+
+    singles = near.pairs.where(~is_bundle).withColumn("minutes_apart", apart)
+    bundles = near.pairs.select(*keys, "bundle").join(_by_minute(near.members, max_minutes), ["bundle", "minute"])
     matches = (
-        pairs_within(points.withColumn("period", period(F.col("minute"))), sites, radius_km, ["period"], confirms)
-        .groupBy(*keys, apart.cast("int").alias("minutes_apart"))
+        singles.select(*bundles.columns)
+        .unionByName(bundles)
+        .groupBy(*keys, "minutes_apart")
         .agg(
             F.sum("site_copies").alias("n_matches"),
             F.min("site_point").alias("match_record_id"),
-            F.min_by("distance_km", "site_point").alias("distance_km"),
+            *(F.min_by(name, "site_point").alias(name) for name in SITE_POSITION),
         )
         .groupBy(*keys)
         .agg(
             F.sum("n_matches").alias("n_matches"),
             F.min_by("match_record_id", "minutes_apart").alias("match_record_id"),
             F.min("minutes_apart").alias("minutes_apart"),
-            F.min_by("distance_km", "minutes_apart").alias("distance_km"),
+            *(F.min_by(name, "minutes_apart").alias(name) for name in SITE_POSITION),
         )
+        .withColumn("distance_km", distance_km(*POSITION, *SITE_POSITION))
+        .drop(*SITE_POSITION)
     )
     return salted_join(timed, matches, keys, ["record_id"], "left").drop(*keys).fillna({"n_matches": 0})
 
@@ -70,7 +80,8 @@ def density_clusters(detected: DataFrame, radius_km: float = 1.0, min_neighbours
     # Core points act through their knot; any other has few neighbours and acts alone.
     member = F.when(F.col("is_core"), F.col("knot")).otherwise(F.col("point")).alias("member")
     region = F.xxhash64("acq_date", *(F.floor(name) for name in POSITION)).alias("region")
-    reach = pairs_within(counted, as_sites(cores, "knot", keep=["acq_date"]), radius_km, ["acq_date"])
+    core_sites = as_sites(cores, "point", "copies", "knot", keep=["acq_date"])
+    reach = weights_within(counted, core_sites, radius_km, ["acq_date"], ["site_knot"]).pairs
     reach = reach.select("is_core", member, F.col("site_knot").alias("knot"), region)
     reach = materialize(reach.where(~F.col("is_core") | (F.col("member") < F.col("knot"))).distinct(), "reach")
 
@@ -97,14 +108,30 @@ def _weighted_points(detected: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(points, "points")
 
 
+def _by_minute(members: DataFrame, max_minutes: int) -> DataFrame:
+    """For each bundle and ``minute``: the weight of its members that are close in time, and the closest."""
+    offset = F.col("offset")
+    return (
+        members.groupBy("bundle", "site_minute")
+        .agg(F.sum("site_copies").alias("copies"), F.min(F.struct("site_point", *SITE_POSITION)).alias("site"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-max_minutes), F.lit(max_minutes))))
+        .groupBy("bundle", (F.col("site_minute") + offset).alias("minute"))
+        .agg(
+            F.sum("copies").alias("site_copies"),
+            F.min(F.struct(F.abs(offset).alias("minutes_apart"), "site")).alias("closest"),
+        )
+        .select("bundle", "minute", "site_copies", "closest.minutes_apart", "closest.site.*")
+    )
+
+
 def _count_neighbours(points: DataFrame, radius_km: float) -> DataFrame:
     """Add each point's ``n_neighbours`` and its ``knot``, which is named by the lowest point in it."""
     side = chord_of(radius_km) / math.sqrt(3) * 0.999
-    boxed = points.withColumn("box", F.xxhash64(*(F.floor(axis / side) for axis in unit_vector(*POSITION))))
+    boxed = points.withColumn("box", box_of(unit_vector(*POSITION), side))
     sites = as_sites(boxed, "point", "copies", "box", keep=["acq_date"])
     return (
-        pairs_within(boxed, sites, radius_km, ["acq_date"])
-        .groupBy("point", "acq_date", *POSITION)
+        weights_within(boxed, sites, radius_km, ["acq_date"], ["site_box"])
+        .pairs.groupBy("point", "copies", "acq_date", *POSITION)
         .agg(
             F.sum("site_copies").alias("n_neighbours"),
             F.min(F.when(F.col("box") == F.col("site_box"), F.col("site_point"))).alias("knot"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderwind.analytics.fire_activity import daily_counts
-from cinderwind.operators.proximity import POSITION, as_sites, pairs_within
+from cinderwind.operators.proximity import POSITION, as_sites, nearest_within
 from cinderwind.operators.records import CELL, located_stations, station_days
 from cinderwind.operators.series import by_day
 from cinderwind.operators.weather_features import EXTREME_FLAGS, weather_extremes
+from cinderwind.workspace import materialize
 
 _ATTACHED = ("max_temp", "dewp", "wdsp", "prcp")
 
@@ -32,20 +33,10 @@ def freshest_weather(
         .withColumn("acq_date", F.date_add("obs_day", "age"))
     )
     points = detected.select("record_id", "acq_date", *POSITION)
-    sites = as_sites(in_force, keep=["acq_date", "age", "report"])
-    return (
-        pairs_within(points, sites, radius_km, ["acq_date"], how="left")
-        .groupBy("record_id", "acq_date")
-        .agg(F.min(F.struct("age", "distance_km", "report")).alias("best"))
-        .select(
-            "record_id",
-            "acq_date",
-            "best.report.station",
-            F.date_sub("acq_date", "best.age").alias("obs_day"),
-            "best.distance_km",
-            *(f"best.report.{name}" for name in _ATTACHED),
-        )
-    )
+    sites = materialize(as_sites(in_force, keep=["acq_date", "age", "obs_day", "report.*"]), "reports-in-force")
+    chosen = nearest_within(points, sites, radius_km, "station", on=["acq_date"], prefer=["age"])
+    weather = chosen.select("record_id", "station", "obs_day", "distance_km", *_ATTACHED)
+    return points.select("record_id", "acq_date").join(weather, "record_id", "left")
 
 
 def fire_risk_features(detected: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,12 +1,21 @@
 """Joining points to the sites within a given distance of them.
 
-Points have ``latitude`` and ``longitude``; sites have ``site_latitude`` and ``site_longitude``.
+Points have ``latitude`` and ``longitude``; sites have ``site_latitude`` and ``site_longitude``. The
+space around the globe is cut into cubes, so the poles and longitude 180 need no special care. A
+point lies in one cube, a site is copied to each cube that it reaches into, and the two meet in an
+equi-join in which crowded cubes are shared out over several tasks.
+
+Where very many sites stand close together, pairing each with each point would be quadratic. So
+crowded boxes are tied into bundles, which take part as one of their sites with a ``_slack`` that
+covers the others. A bundle is opened, into smaller ones, only for the points whose answer depends
+on what is inside. Results are exact either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,44 +36,75 @@ _CUBE_INDEX = ("_cube_x", "_cube_y", "_cube_z")
 _CUBE_RADII = 8
 _POINTS_PER_TASK = 5_000
 
-_CROWDED_CUBE = 2_000
-_SMALLEST_RADIUS_KM = 0.01
+# A box with this many sites is crowded. Opening it gives boxes a sixth as wide, down to the smallest.
+_CROWD = 64
+_OPENING = 6
+_SMALLEST_BOX = chord_of(0.002)
+_ROUNDING_SLACK = 1e-13
+
+
+class Found(NamedTuple):
+    """``pairs`` of a point and a site or a whole ``bundle``, and the sites that are ``members`` of each bundle."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def as_sites(points: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
     """The position and ``columns`` with the prefix ``site_``, and the columns to ``keep`` as they are."""
-    return points.select(*keep, *(F.col(name).alias(f"site_{name}") for name in (*POSITION, *columns)))
+    return points.select(*keep, *(F.col(name).alias(f"site_{name}") for name in (*columns, *POSITION)))
+
+
+def box_of(vector: Sequence[Column], side: float) -> Column:
+    """A label for the cube, of this side length, that a unit vector lies in."""
+    return F.xxhash64(*(F.floor(coordinate / side) for coordinate in vector))
+
 
+def pairs_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Every point with every site within the radius, and their ``distance_km``. For points that are sparse."""
+    return _finished(_meet(_with_vector(points), _unbundled(sites), chord_of(radius_km), (), None)).drop("bundle")
 
-def pairs_within(
+
+def weights_within(
     points: DataFrame,
     sites: DataFrame,
     radius_km: float,
     on: Sequence[str] = (),
+    alike: Sequence[str] = (),
     condition: Column | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join each point to the sites within ``radius_km`` that equal it ``on`` some columns.
+) -> Found:
+    """Every point with the sites within the radius that equal it ``on`` some columns, for adding up.
 
-    The space around the globe is cut into cubes, so the poles and longitude 180 need no special
-    care. A point lies in one cube, a site is copied to each cube that its radius reaches into, and
-    the two meet in an equi-join in which crowded cubes are shared out over several tasks. Adds
-    ``distance_km``. Callers collapse copies of a position first, so that copies are never paired.
+    Sites have an id, ``site_point``, and a weight, ``site_copies``. Those that agree in ``alike`` may
+    come as one ``bundle``, with their total weight and otherwise the columns of their lowest id.
     """
     reach = chord_of(radius_km)
-    points = points.withColumns(dict(zip(_POINT_VECTOR, unit_vector(*POSITION))))
-    points = points.withColumn("_cube", _cube([F.col(axis) for axis in _POINT_VECTOR], reach))
-    sites = sites.withColumns(dict(zip(_SITE_VECTOR, unit_vector(*SITE_POSITION))))
-    for index, axis in zip(_CUBE_INDEX, map(F.col, _SITE_VECTOR)):
-        span = F.sequence(_cube_index(axis - reach, reach), _cube_index(axis + reach, reach))
-        sites = sites.withColumn(index, F.explode(span))
-    sites = sites.withColumn("_cube", F.xxhash64(*_CUBE_INDEX)).drop(*_CUBE_INDEX)
+    tie_up = partial(_bundle, alike=[*on, *alike], site_id="site_point", sums=["site_copies"])
+    crosses_the_radius = _chord() + F.col("_slack") > reach
+    return _search(points, sites, reach, on, condition, tie_up, reach / 4, crosses_the_radius)
 
-    near = squared_chord(_POINT_VECTOR, _SITE_VECTOR) <= reach * reach
-    wanted = near if condition is None else condition & near
-    pairs = salted_join(points, sites, ["_cube", *on], points.columns, how, wanted, rows_per_task=_POINTS_PER_TASK)
-    pairs = pairs.drop("_cube", *_POINT_VECTOR, *_SITE_VECTOR)
-    return pairs.withColumn("distance_km", distance_km(*POSITION, *SITE_POSITION))
+
+def nearest_within(
+    points: DataFrame,
+    sites: DataFrame,
+    radius_km: float,
+    site_id: str,
+    count: int = 1,
+    on: Sequence[str] = (),
+    prefer: Sequence[str] = (),
+) -> DataFrame:
+    """Each distinct point's first ``count`` sites within the radius, with their ``rank``.
+
+    Sites must equal the point ``on`` some columns. They are ranked by the ``prefer`` columns, then
+    by ``distance_km``, then by ``site_id``.
+    """
+    reach = chord_of(radius_km)
+    rivals = Window.partitionBy(*points.columns, *prefer).orderBy(_chord())
+    bar = F.nth_value(_chord(), count).over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    may_hold_a_winner = _chord() - F.col("_slack") <= F.coalesce(bar, F.lit(reach))
+    tie_up = partial(_bundle, alike=[*on, *prefer], site_id=site_id)
+    pairs = _search(points, sites, reach, on, None, tie_up, reach, may_hold_a_winner).pairs.drop("bundle")
+    return _first(pairs, count, points.columns, [*prefer, "distance_km", site_id])
 
 
 def station_neighbours(stations: DataFrame, count: int, radius_km: float) -> DataFrame:
@@ -73,51 +113,115 @@ def station_neighbours(stations: DataFrame, count: int, radius_km: float) -> Dat
     Ties go to the lowest code. Stations on one spot share a single search, and only the lowest few
     of them can be anyone's neighbour.
     """
-    wanted = count + 1
-    eligible = _first(stations.select("station", *POSITION), wanted, POSITION, ["station"])
-    spots = stations.select(*POSITION).distinct()
-    nearest = _nearest_within(spots, as_sites(eligible, "station"), wanted, radius_km)
+    stations = stations.select("station", *POSITION)
+    eligible = as_sites(_first(stations, count + 1, POSITION, ["station"]), "station")
+    nearest = nearest_within(stations.select(*POSITION).distinct(), eligible, radius_km, "site_station", count + 1)
     others = (
-        salted_join(stations.select("station", *POSITION), nearest, POSITION, spread_by=["station"])
+        salted_join(stations, nearest, POSITION, spread_by=["station"])
         .where(F.col("station") != F.col("site_station"))
         .select("station", F.col("site_station").alias("neighbour"), "distance_km")
     )
     return _first(others, count, ["station"], ["distance_km", "neighbour"])
 
 
-def _nearest_within(spots: DataFrame, sites: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """Each spot's ``count`` nearest sites. Spots in dense networks find theirs within a small radius."""
-    found = []
-    for radius in _search_radii(sites, radius_km):
-        nearest = _first(pairs_within(spots, sites, radius), count, POSITION, ["distance_km", "site_station"])
-        if radius < radius_km:
-            sized = nearest.withColumn("_found", F.count("*").over(Window.partitionBy(*POSITION)))
-            nearest = materialize(sized.where(F.col("_found") == count).drop("_found"), "neighbours")
-            spots = materialize(spots.join(nearest, list(POSITION), "anti"), "open-spots")
-        found.append(nearest)
-    return reduce(DataFrame.unionByName, found)
+def _search(
+    points: DataFrame,
+    sites: DataFrame,
+    reach: float,
+    on: Sequence[str],
+    condition: Column | None,
+    tie_up: Callable[[DataFrame, float, int], tuple[DataFrame, DataFrame | None]],
+    side: float,
+    worth_opening: Column,
+) -> Found:
+    """Pair points with the largest bundles, then open those worth it until none is left to open."""
+    points, members = _with_vector(points), _unbundled(sites).limit(0)
+    outermost, inside = tie_up(_unbundled(sites), side, 0)
+    pairs, settled = _meet(points, outermost, reach, on, condition), []
+    while inside is not None:
+        members = members.unionByName(inside)
+        judged = pairs.withColumn("_opens", F.col("bundle").isNotNull() & worth_opening)
+        settled.append(judged.where(~F.col("_opens") & (_chord() <= reach)).drop("_opens"))
+        opened = judged.where("_opens").select(*points.columns, F.col("bundle").alias("_parent"))
+        side /= _OPENING
+        contents, inside = tie_up(inside, side, len(settled))
+        pairs = _join_in_reach(materialize(opened, "opened"), contents.drop(*on), ["_parent"], reach, condition)
+    members = members.select(F.col("_parent").alias("bundle"), *sites.columns)
+    return Found(_finished(reduce(DataFrame.unionByName, settled, pairs)), members)
+
+
+def _meet(points: DataFrame, sites: DataFrame, reach: float, on: Sequence[str], condition: Column | None) -> DataFrame:
+    side, extent = _CUBE_RADII * reach, reach + F.col("_slack")
+    for index, axis in zip(_CUBE_INDEX, map(F.col, _SITE_VECTOR)):
+        span = F.sequence(F.floor((axis - extent) / side), F.floor((axis + extent) / side))
+        sites = sites.withColumn(index, F.explode(span))
+    sites = sites.withColumn("_cube", F.xxhash64(*_CUBE_INDEX)).drop(*_CUBE_INDEX)
+    points = points.withColumn("_cube", box_of([F.col(axis) for axis in _POINT_VECTOR], side))
+    return _join_in_reach(points, sites, ["_cube", *on], reach, condition).drop("_cube")
 
 
-def _search_radii(sites: DataFrame, radius_km: float) -> list[float]:
-    """Radii that grow fourfold up to ``radius_km``, from one at which no cube is crowded."""
-    radii = [radius_km]
-    while radii[0] > _SMALLEST_RADIUS_KM:
-        cubes = sites.groupBy(_cube(unit_vector(*SITE_POSITION), chord_of(radii[0]))).count()
-        if cubes.where(F.col("count") > _CROWDED_CUBE).isEmpty():
-            break
-        radii.insert(0, radii[0] / 4)
-    return radii
+def _join_in_reach(
+    points: DataFrame, sites: DataFrame, keys: Sequence[str], reach: float, condition: Column | None
+) -> DataFrame:
+    in_reach = _chord() <= reach + F.col("_slack")
+    wanted = in_reach if condition is None else condition & in_reach
+    return salted_join(points, sites, keys, points.columns, condition=wanted, rows_per_task=_POINTS_PER_TASK)
+
+
+def _bundle(
+    sites: DataFrame, side: float, depth: int, alike: Sequence[str], site_id: str, sums: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The sites with each crowded box as one bundle; and the sites inside those, or None if none is crowded."""
+    boxed = sites.withColumn("_box", box_of([F.col(axis) for axis in _SITE_VECTOR], side)).drop("bundle")
+    keys = [*alike, "_parent", "_box"]
+    if side < _SMALLEST_BOX or not _looks_crowded(boxed.select(*keys)):
+        return sites, None
+
+    own = [name for name in sites.columns if name not in (*keys, *sums, site_id, "bundle", "_slack")]
+    diagonal = F.sqrt(squared_chord([F.min(axis) for axis in _SITE_VECTOR], [F.max(axis) for axis in _SITE_VECTOR]))
+    boxes = boxed.groupBy(*keys).agg(
+        F.count("*").alias("_size"),
+        F.min(F.struct(site_id, *own)).alias("_lowest"),
+        (diagonal + _ROUNDING_SLACK).alias("_slack"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    crowded = boxes.where(F.col("_size") >= _CROWD).select(*keys, "_lowest.*", "_slack", *sums)
+    unique_at_any_depth = F.shiftleft(F.monotonically_increasing_id(), 4) + depth
+    bundles = materialize(crowded.withColumn("bundle", unique_at_any_depth), "bundles")
+    marked = salted_join(boxed, bundles.select(*keys, "bundle"), keys, SITE_POSITION, "left", null_safe=True)
+    marked = materialize(marked.drop("_box"), "bundled-sites")
+    inside = marked.where(F.col("bundle").isNotNull()).withColumn("_parent", F.col("bundle"))
+    loose = marked.where(F.col("bundle").isNull())
+    return loose.unionByName(bundles.drop("_box")), inside.withColumn("bundle", F.lit(None).cast("long"))
 
 
-def _first(rows: DataFrame, count: int, per: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first rows of each group with their ``rank``. Spark drops the rest before it shuffles."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
+def _looks_crowded(boxes: DataFrame) -> bool:
+    """Whether a sample shows some box with twice a crowd, which makes bundling worth its extra stages."""
+    share = min(1.0, 8 / _CROWD)
+    sizes = boxes.sample(share, seed=0).groupBy(*boxes.columns).count()
+    return not sizes.where(F.col("count") >= 2 * _CROWD * share).isEmpty()
 
 
-def _cube_index(coordinate: Column, reach: float) -> Column:
-    return F.floor(coordinate / (_CUBE_RADII * reach))
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumns(dict(zip(_POINT_VECTOR, unit_vector(*POSITION))))
 
 
-def _cube(vector: Sequence[Column], reach: float) -> Column:
-    return F.xxhash64(*(_cube_index(coordinate, reach) for coordinate in vector))
+def _unbundled(sites: DataFrame) -> DataFrame:
+    none = F.lit(None).cast("long")
+    vector = dict(zip(_SITE_VECTOR, unit_vector(*SITE_POSITION)))
+    return sites.withColumns({**vector, "_slack": F.lit(0.0), "bundle": none, "_parent": none})
+
+
+def _chord() -> Column:
+    return F.sqrt(squared_chord(_POINT_VECTOR, _SITE_VECTOR))
+
+
+def _finished(pairs: DataFrame) -> DataFrame:
+    bare = pairs.drop(*_POINT_VECTOR, *_SITE_VECTOR, "_slack", "_parent")
+    return bare.withColumn("distance_km", distance_km(*POSITION, *SITE_POSITION))
+
+
+def _first(rows: DataFrame, count: int, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first rows of each group with their ``rank``. Spark drops the rest before it shuffles."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count)

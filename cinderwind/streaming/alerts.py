@@ -40,31 +40,35 @@ def start_alerts(
     batch looks again at just the cells and days that it brings news about.
     """
     fires = live_detections(fire_topic, f"{checkpoint}/fire", pace).select(*_PLACE_AND_DAY, "message_id", "frp")
-    warnings = _live_warnings(weather_topic, stations, f"{checkpoint}/weather", pace)
-    news = fires.unionByName(warnings, allowMissingColumns=True)
-    news = news.withColumn("week_start", F.trunc("acq_date", "week"))
+    news = fires.unionByName(_live_warnings(weather_topic, f"{checkpoint}/weather", pace), allowMissingColumns=True)
 
-    def match(new: DataFrame, batch: Batch) -> None:
+    def match(rows: DataFrame, batch: Batch) -> None:
         with caching() as keep:
-            evidence.append(keep(new), batch)
+            new = keep(_as_evidence(keep(rows), stations))
+            evidence.append(new, batch)
             known = evidence.read(touched=new)
             warned = _warned(known).join(new.select(*_PLACE_AND_DAY).distinct(), _PLACE_AND_DAY, "semi")
             raised = salted_join(_fires(known), warned, _PLACE_AND_DAY, spread_by=["message_id"])
             alerts.upsert(keep(raised), ["message_id"], batch)
 
-    evidence.declare(news.schema)
-    alerts.declare(_fires(news).join(_warned(news), _PLACE_AND_DAY).schema)
+    evidence.declare(_as_evidence(news, stations).schema)
+    stored = evidence.read()
+    alerts.declare(_fires(stored).join(_warned(stored), _PLACE_AND_DAY).schema)
     return for_each_batch(news, match, checkpoint, pace)
 
 
-def _live_warnings(topic: Topic, stations: DataFrame, checkpoint: str, pace: Pace) -> DataFrame:
+def _live_warnings(topic: Topic, checkpoint: str, pace: Pace) -> DataFrame:
     messages = topic.stream(checkpoint, max_messages=pace.max_messages)
     reports = dated_reports(decode_messages(messages, WEATHER, ["station", "obs_date", "max_temp", "mxspd"]))
-    return (
-        reports.where((finite("max_temp") >= HEAT) | (finite("mxspd") >= HIGH_WIND))
-        .join(located_stations(stations), "station")
-        .select(F.col("obs_day").alias("acq_date"), *CELL, "station")
-    )
+    extreme = reports.where((finite("max_temp") >= HEAT) | (finite("mxspd") >= HIGH_WIND))
+    return extreme.select(F.col("obs_day").alias("acq_date"), "station")
+
+
+def _as_evidence(news: DataFrame, stations: DataFrame) -> DataFrame:
+    """The fires, and one warning per station and day, placed in the station's cell."""
+    warnings = news.select("station", "acq_date").distinct().join(located_stations(stations), "station")
+    both = _fires(news).unionByName(warnings.select(*_PLACE_AND_DAY, "station"), allowMissingColumns=True)
+    return both.withColumn("week_start", F.trunc("acq_date", "week"))
 
 
 def _fires(evidence: DataFrame) -> DataFrame:

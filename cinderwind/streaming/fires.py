@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinderwind.feeds import FIRE, FIRE_COLUMNS
 from cinderwind.functions.dates import parse_date, utc_date, utc_midnight
 from cinderwind.functions.numbers import finite
+from cinderwind.operators.chunks import drop_nearby_copies
 from cinderwind.operators.cleaning import all_present
 from cinderwind.operators.fire_features import HIGH_FRP
 from cinderwind.operators.messages import decode_messages
@@ -46,7 +47,8 @@ def start_dedup(topic: Topic, table: Table, checkpoint: str, pace: Pace = CATCH_
     # State keys are compared as bytes, so -0.0 has to become 0.0, which adding zero does.
     zero = F.lit(0).cast("float")
     identity = F.struct(*(F.col(f.name) + zero if f.kind == "float" else f.name for f in FIRE.fields))
-    distinct = valid.select(*FIRE_COLUMNS, "message_id", identity.alias("identity")).dropDuplicates(["identity"])
+    thinned = drop_nearby_copies(valid.select(*FIRE_COLUMNS, "message_id"), "message_id")
+    distinct = thinned.withColumn("identity", identity).dropDuplicates(["identity"])
     return append_to(table, distinct.drop("identity"), checkpoint, pace)
 
 

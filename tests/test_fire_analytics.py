@@ -2,7 +2,7 @@
 
 import math
 import re
-from itertools import pairwise, product
+from itertools import cycle, pairwise, product
 
 import numpy as np
 import pytest
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cinderwind.analytics import fire_activity
 from cinderwind.analytics.fire_events import fire_events
-from cinderwind.analytics.fire_neighbours import density_clusters
+from cinderwind.analytics.fire_neighbours import cross_satellite_matches, density_clusters
 from cinderwind.analytics.fire_perimeters import daily_perimeters
+from cinderwind.operators import proximity
 from cinderwind.operators.records import PIXEL, detections
 from cinderwind.plans import fires as jobs
 from cinderwind.sources.datasets import load
-from tests.support import day, fire, fires, great_circle_km, groups_of, values
+from tests.support import assert_same_rows, day, fire, fires, great_circle_km, groups_of, values
 
 PIXEL_KM = 6371 * math.pi / 180 / 128
 
@@ -80,6 +81,19 @@ def test_density_clusters_equal_textbook_dbscan(spark, folder, detected):
     assert values(found, "record_id", "n_neighbours", "point_kind", "cluster_id") == sorted(expected)
 
 
+@pytest.mark.parametrize("analysis", [density_clusters, cross_satellite_matches])
+def test_bundling_crowded_detections_changes_no_result(spark, monkeypatch, analysis):
+    draw = np.random.default_rng(4)
+    spreads = (0.0002, 0.0002, 0.03)
+    spots = np.concatenate([draw.normal((5, 0.009 * n), spread, (300, 2)) for n, spread in enumerate(spreads)])
+    passes = [("A", "0100"), ("B", "0130"), ("B", "0300")]
+    rows = [fire(latitude=y, longitude=x, satellite=s, acq_time=t) for (y, x), (s, t) in zip(spots, cycle(passes))]
+    monkeypatch.setattr(proximity, "_CROWD", 10**6)
+    plain = analysis(detections(fires(spark, rows))).toArrow()
+    monkeypatch.setattr(proximity, "_CROWD", 16)
+    assert_same_rows(analysis(detections(fires(spark, rows))), plain)
+
+
 def test_a_border_point_does_not_join_two_clusters(spark):
     longitudes = [0.0, 0.008, -0.008] + [0.012] * 4 + [-0.012] * 4
     clustered = density_clusters(detections(fires(spark, [fire(latitude=0.0, longitude=at) for at in longitudes])))

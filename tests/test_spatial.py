@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinderwind.operators import nearest, proximity
 from cinderwind.operators.nearest import nearest_station
@@ -39,6 +40,33 @@ def test_pairs_within_finds_each_pair_once(spark, without_broadcasts, monkeypatc
     assert values(pairs, "id", "site_id") == [tuple(pair) for pair in np.argwhere(distances(a, b) <= radius_km)]
 
 
+def test_bundled_weights_add_up_exactly_with_far_fewer_rows(spark):
+    spots = np.unique(np.concatenate([scatter(9, 3000, 0.0004), scatter(10, 500, 0.008)]), axis=0)
+    points = points_at(spark, spots).withColumns({"point": F.col("id"), "copies": F.col("id").cast("long") % 3 + 1})
+    pairs = proximity.weights_within(points, proximity.as_sites(points, "point", "copies"), 1).pairs
+    totals = pairs.groupBy("id").agg(F.sum("site_copies"), F.min("site_point"), F.count("*"))
+    weights, lowest, n_rows = zip(*values(totals, *totals.columns[1:], by="id"))
+    near = distances(spots, spots) <= 1
+    assert list(weights) == list(near @ (np.arange(len(spots)) % 3 + 1)) and list(lowest) == list(near.argmax(axis=1))
+    assert sum(n_rows) < near.sum() / 4
+
+
+def test_nearest_within_keeps_to_its_group_and_preference_among_bundles(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_CROWD", 4)
+    a, b = scatter(11, 300, 0.4), np.concatenate([scatter(12, 900, 0.01), scatter(13, 60, 0.4)])
+    a, b = a[abs(a[:, 0]) < 90], b[abs(b[:, 0]) < 90]
+    points = points_at(spark, a).withColumn("group", F.col("id") % 2)
+    sites = points_at(spark, b).withColumns({"group": F.col("id") % 2, "age": F.col("id") % 3})
+    found = proximity.nearest_within(
+        points, proximity.as_sites(sites, "id", keep=["group", "age"]), 50, "site_id", on=["group"], prefer=["age"]
+    )
+    candidates = {
+        own: [(other % 3, km, other) for other, km in enumerate(row) if km <= 50 and other % 2 == own % 2]
+        for own, row in enumerate(distances(a, b))
+    }
+    assert values(found, "id", "site_id") == [(own, min(among)[2]) for own, among in candidates.items() if among]
+
+
 @pytest.mark.parametrize("cuts_deeply", [False, True])
 def test_nearest_station_near_and_far(spark, monkeypatch, cuts_deeply):
     if cuts_deeply:
@@ -65,9 +93,9 @@ def test_nearest_station_ties_antipodes_and_no_stations(spark):
     assert values(nearest_station(point, stations(spark, {}), "id"), "station", "distance_km") == [(None, None)]
 
 
-@pytest.mark.parametrize("crowded_from", [40, 2000])
+@pytest.mark.parametrize("crowded_from", [4, 2000])
 def test_neighbours_in_dense_and_sparse_networks(spark, monkeypatch, crowded_from):
-    monkeypatch.setattr(proximity, "_CROWDED_CUBE", crowded_from)
+    monkeypatch.setattr(proximity, "_CROWD", crowded_from)
     network = np.concatenate([scatter(7, 300, 0.2), scatter(8, 100, 2), [(45, 7)] * 30])
     network = network[abs(network[:, 0]) < 90]
     apart = distances(network, network) + np.diag([np.inf] * len(network))
