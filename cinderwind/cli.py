@@ -13,7 +13,7 @@ from cinderwind.ml.forests import FORESTS, LEAKY_FEATURES, train_forest
 from cinderwind.ml.store import load_model
 from cinderwind.operators import layers, publishing
 from cinderwind.operators.cleaning import OWN_SENTINELS, cap_records
-from cinderwind.operators.messages import inspect_messages, parse_messages
+from cinderwind.operators.messages import decode_messages, inspect_messages, parse_messages
 from cinderwind.plans.catalog import JOBS
 from cinderwind.session import DELTA_SETTINGS, build_session
 from cinderwind.sources.delta_table import DeltaTable
@@ -25,6 +25,7 @@ from cinderwind.streaming.alerts import ALERTS_LAYOUT, start_alerts
 from cinderwind.streaming.runner import CATCH_UP, Pace, paced
 from cinderwind.streaming.scoring import start_scoring
 from cinderwind.streaming.silver import SilverStream, records_to_gold, run_streams, tail_table
+from cinderwind.workspace import temporary_scratch
 
 TABLE_FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
 
@@ -133,6 +134,21 @@ class Commands:
         """Move date-only weather reports from silver's null partition to their months."""
         layers.backfill_dates(self._table(self.args.silver, WEATHER.partition_by))
 
+    def upsert_reports(self) -> None:
+        """Merge a weather topic into a table of one current report per station and day."""
+        table = self._table(self.args.table, WEATHER.partition_by)
+        if self.args.archive:
+            layers.load_current_reports(table, self.spark.read.parquet(self.args.archive))
+        layers.upsert_current_reports(table, decode_messages(self.topic.replay(), WEATHER))
+
+    def summarize_fires(self) -> None:
+        """Build the daily fire summary from a table, or refresh the dates that new arrivals touch."""
+        summary, history = self._table(self.args.summary, ["year"]), self._table(self.args.history).read()
+        if self.args.arrivals:
+            layers.refresh_fire_summary(summary, history, self._table(self.args.arrivals).read())
+        else:
+            layers.build_fire_summary(summary, history)
+
     def train(self) -> None:
         """Train, test and save a feed's forest, from silver or else gold."""
         forest = FORESTS[self.feed.name].without(*(LEAKY_FEATURES if self.args.leak_free else ()))
@@ -153,7 +169,8 @@ class Commands:
 
     def run(self) -> None:
         """Run a ready-made job over a folder of input data sets."""
-        self._deliver(JOBS[self.args.job](self.spark, self.args.data))
+        with temporary_scratch(self.spark):
+            self._deliver(JOBS[self.args.job](self.spark, self.args.data))
 
     def _table(self, path: str, partition_by: Sequence[str] = ()) -> Table:
         return TABLE_FORMATS[self.args.format](self.spark, path, partition_by)
@@ -241,6 +258,10 @@ def _parser() -> ArgumentParser:
     command(Commands.files_to_gold, "topic silver gold checkpoint", feed, csv, cleaning)
     command(Commands.compact, "table")
     command(Commands.backfill, "silver")
+    upsert = command(Commands.upsert_reports, "topic table")
+    upsert.add_argument("--archive", help="first replace the table by the archived records in this Parquet")
+    summarize = command(Commands.summarize_fires, "history summary")
+    summarize.add_argument("--arrivals", help="a table of records that the history does not hold yet")
     train = command(Commands.train, "silver gold model predictions", feed)
     train.add_argument("--leak-free", action="store_true", help="omit the features computed from the label")
     command(Commands.score, "table model predictions", feed)

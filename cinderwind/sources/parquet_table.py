@@ -7,7 +7,8 @@ that lists the folders still in use::
     _version=7/_manifest.json
     _version=7/_change=append/year=2024/month=12/part-....parquet
 
-The file system must rename folders atomically, as HDFS, NFS and local disks do.
+The file system must rename folders atomically, as HDFS, NFS and local disks do. Parquet that
+other tools wrote can be read as a table too, but is never written to.
 """
 
 from __future__ import annotations
@@ -88,6 +89,8 @@ class ParquetTable(Table):
         super().__init__(spark, self._folder.path, partition_by)
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
+        if not self._folder.latest() and self._folder.has_plain_data():
+            return self.spark.read.option("mergeSchema", True).parquet(self.path)
         manifest = self._existing_manifest()
         return self._scan(manifest, manifest.live if touched is None else _pieces_of(manifest, touched))
 
@@ -167,9 +170,11 @@ class ParquetTable(Table):
     def _manifest(self) -> _Manifest:
         folder = self._folder
         version = folder.latest()
-        if not version:
-            return _Manifest(list(self.partition_by))
-        return _Manifest(**json.loads(folder.read_text(f"{folder.version_name(version)}/{_MANIFEST}")))
+        if version:
+            return _Manifest(**json.loads(folder.read_text(f"{folder.version_name(version)}/{_MANIFEST}")))
+        if folder.has_plain_data():
+            raise FileExistsError(f"{self.path} holds files of another writer, so it can only be read as a batch.")
+        return _Manifest(list(self.partition_by))
 
     def _existing_manifest(self) -> _Manifest:
         manifest = self._manifest()

@@ -8,15 +8,34 @@ import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the folder named by ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{_run_folder.get() or _shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch data in one new folder, and remove that folder when the block ends.
+
+    Results are lazy and may read scratch data, so they have to be written out inside the block.
+    """
+    own_folder = scratch_path(spark, "run")
+    outer = _run_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _run_folder.reset(outer)
+        made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own_folder)
+        made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

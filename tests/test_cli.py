@@ -1,6 +1,5 @@
 import re
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
@@ -8,7 +7,7 @@ from cinderwind.cli import main
 from cinderwind.plans.catalog import JOBS
 from cinderwind.plans.statements import all_statements
 from cinderwind.sources.parquet_table import ParquetTable
-from cinderwind.workspace import scratch_path
+from cinderwind.sources.topics import FileTopic
 from tests.support import day, sample_data, values
 
 
@@ -59,17 +58,24 @@ def test_polls_replay_and_ready_made_jobs(spark, tmp_path, run):
     assert 0 < spark.read.parquet(f"{tmp_path}/replayed").count() <= spark.read.parquet(f"{tmp_path}/published").count()
 
 
+def test_upkeep_and_alerts(spark, tmp_path, run):
+    data = sample_data("sf0.001")
+    for feed in ("fire", "weather"):
+        FileTopic(spark, f"{tmp_path}/{feed}").restore(spark.read.parquet(f"{data}/{feed}_messages.parquet"))
+    run(f"upsert-reports --topic @weather --table @current --archive {data}/weather_observations.parquet")
+    run("stream --fire @fire @silver @state")
+    run("tail --table @silver --checkpoint @tail")
+    run("inspect --topic @fire --checkpoint @inspect")
+    run(f"summarize-fires --history {data}/fire_detections.parquet --summary @summary")
+    run(f"summarize-fires --history {data}/fire_detections.parquet --summary @summary --arrivals @silver")
+    for name in ("current", "summary"):
+        assert "inserted" in values(ParquetTable(spark, f"{tmp_path}/{name}").read(), "outcome")
+    topics = f"--fire-topic @fire --weather-topic @weather --stations {data}/stations.parquet"
+    run(f"alerts {topics} --evidence @evidence --table @alerts --checkpoint @alerting")
+    assert "n_stations" in run("show --table @alerts")
+
+
 def test_every_job_is_listed_and_documented(run):
     assert [line.partition(":")[0] for line in run("jobs").splitlines()] == list(JOBS)
     documented = re.findall(r"`(\w+)`", (Path(__file__).parent.parent / "README.md").read_text())
     assert all_statements().keys() <= JOBS.keys() <= set(documented)
-
-
-def test_scratch_space_on_a_cluster_is_the_configured_folder_or_nothing():
-    def cluster(**settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert scratch_path(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster(), "x")

@@ -145,6 +145,13 @@ def test_fallback_takes_the_first_table_that_exists(spark, tmp_path):
         read_with_fallback({"silver": missing, "gold": ParquetTable(spark, str(tmp_path))})
 
 
+def test_parquet_of_other_writers_is_read_but_never_written_to(spark, table):
+    rows(spark, ("a", 1)).write.partitionBy("part").parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.overwrite(rows(spark, ("b", 2)))
+    assert content(table) == [("a", 1)]
+
+
 def test_gold_can_be_rebuilt_and_leaves_silver_alone(spark, tmp_path):
     silver = ParquetTable(spark, f"{tmp_path}/silver", WEATHER.partition_by)
     gold = ParquetTable(spark, f"{tmp_path}/gold")
