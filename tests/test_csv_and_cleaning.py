@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cinderwind.feeds import FIRE, WEATHER, Field
 from cinderwind.operators.cleaning import OWN_SENTINELS, SENTINELS, cap_records, stamp_ingestion
+from cinderwind.operators.messages import encode_messages
 from cinderwind.operators.publishing import file_records, folder_records, poll_records
 from cinderwind.sources.csv_text import document_cells
+from cinderwind.sources.datasets import load
 from tests.support import SENT, configured, fires, frame, utc, values
 
 AB = [Field("A", "a", "string"), Field("B", "b", "string")]
@@ -88,6 +91,12 @@ def test_a_folder_is_read_in_splits_with_each_files_header(spark, tmp_path):
     assert found == [("a", n, n) for n in range(1, 901)] + [("b", n, n) for n in range(1, 4)]
 
 
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        encode_messages(file_records(load(spark, data_dir, "weather_files"), WEATHER), WEATHER).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_only_failed_polls_fall_back(spark):
     calls = [(200, "frp\n1", 0), (200, "frp", 0), (399, "frp\n2", 0), (400, "frp\n3", 0), (None, "frp\n4", 0)]
     calls += [(200, None, 0), (500, "error", None), (500, "error", 99)]
