@@ -103,12 +103,12 @@ def refresh_fire_summary(table: Table, earlier: DataFrame, arrivals: DataFrame)
     Distinct cell counts cannot be added up, so those dates are computed anew, together with their
     ``earlier`` records. ``outcome`` tells what the last refresh that touched a date did to it.
     """
-    new = detections(arrivals).withColumn("is_earlier", F.lit(False))
+    new, old = (detections(fires).select("acq_date", *CELL, "frp") for fires in (arrivals, earlier))
     # Bounded by the calendar, however many records arrive.
     dates = F.broadcast(new.select("acq_date", F.year("acq_date").alias("year")).distinct())
-    old = detections(earlier).join(dates, "acq_date", "semi").withColumn("is_earlier", F.lit(True))
+    old = old.join(dates, "acq_date", "semi").withColumn("is_earlier", F.lit(True))
     outcome = F.when(F.bool_or("is_earlier"), "updated").otherwise("inserted")
-    fresh = _daily_totals(new.unionByName(old), outcome.alias("outcome"))
+    fresh = _daily_totals(new.unionByName(old, allowMissingColumns=True), outcome.alias("outcome"))
     table.rewrite(dates, lambda stored: stored.join(dates, "acq_date", "anti").unionByName(fresh))
 
 

@@ -36,9 +36,8 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n")]
 
-    def has_plain_data(self) -> bool:
-        """Whether the path is a file, or a folder with entries that do not start with ``_`` or ``.``."""
-        return self._files.isFile(self._child("")) or bool(self.glob("[^_.]*"))
+    def is_file(self) -> bool:
+        return self._files.isFile(self._child(""))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

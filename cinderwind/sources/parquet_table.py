@@ -89,7 +89,7 @@ class ParquetTable(Table):
         super().__init__(spark, self._folder.path, partition_by)
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
-        if not self._folder.latest() and self._folder.has_plain_data():
+        if not self._folder.latest() and self._is_plain_parquet():
             return self.spark.read.option("mergeSchema", True).parquet(self.path)
         manifest = self._existing_manifest()
         return self._scan(manifest, manifest.live if touched is None else _pieces_of(manifest, touched))
@@ -167,12 +167,15 @@ class ParquetTable(Table):
         unused = set(written).difference(_folders(manifest.live))
         return sorted(f"{folder.path}/{name}" for name in unused if name.partition("/")[0] in settled)
 
+    def _is_plain_parquet(self) -> bool:
+        return self._folder.is_file() or bool(self._folder.glob("{*.parquet,[^_.]*=*}"))
+
     def _manifest(self) -> _Manifest:
         folder = self._folder
         version = folder.latest()
         if version:
             return _Manifest(**json.loads(folder.read_text(f"{folder.version_name(version)}/{_MANIFEST}")))
-        if folder.has_plain_data():
+        if self._is_plain_parquet():
             raise FileExistsError(f"{self.path} holds files of another writer, so it can only be read as a batch.")
         return _Manifest(list(self.partition_by))
 
