@@ -114,4 +114,4 @@ def _touching(burns: DataFrame, min_gap_days: int) -> DataFrame:
         later = later.withColumn(block, F.shiftright(own, _BLOCK_BITS))
         earlier = earlier.withColumn(block, F.explode(reached))
         touches &= (own - other).between(low, high)
-    return later.join(earlier, blocks).where(touches).select("burn", "earlier")
+    return later.join(earlier.hint("merge"), blocks).where(touches).select("burn", "earlier")

@@ -9,7 +9,6 @@ from cinderwind.analytics.fire_events import labelled_burns
 from cinderwind.functions.geo import KM_PER_DEGREE
 from cinderwind.operators.records import PIXEL, PIXELS_PER_DEGREE
 from cinderwind.operators.series import by_day
-from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
 
 _PIXEL_KM = KM_PER_DEGREE / PIXELS_PER_DEGREE
@@ -53,7 +52,7 @@ def daily_perimeters(detected: DataFrame) -> DataFrame:
     ]
     days_passed = F.datediff("acq_date", F.lag("acq_date").over(so_far))
     outlined = grown.withColumns({"spread_km_per_day": F.greatest(*advances) / days_passed, "outline": _outline()})
-    return salted_join(outlined, names, ["component"], spread_by=["acq_date"]).select(
+    return outlined.join(names, "component").select(
         "event_id",
         "acq_date",
         "n_active_pixels",

@@ -29,7 +29,7 @@ _FINEST_LEVEL = 7
 # as all such cells together would take more comparisons than another level costs.
 _SHORT_LIST = 12
 _BUSY_SHARE = 0.005
-_COMPARISONS_WORTH_A_LEVEL = 10_000_000
+_COMPARISONS_WORTH_A_LEVEL = 40_000_000
 
 _ROUNDING_SLACK = 1e-14
 
@@ -80,11 +80,12 @@ def _short_lists(sites: DataFrame, points: DataFrame) -> tuple[DataFrame, list[D
         lists.append(kept.drop("_row", "_col"))
         long_lists = kept.groupBy("_cell").agg(F.count("*").alias("length")).where(F.col("length") > _SHORT_LIST)
         busy_cells = busy.groupBy(_cell_of_point(level).alias("_cell")).count()
-        cut = materialize(long_lists.join(busy_cells, "_cell"), "cut-cells")
-        comparisons = cut.agg(F.sum(F.col("length") * F.col("count") / _BUSY_SHARE)).first()[0] or 0
+        costly = long_lists.join(busy_cells, "_cell")
+        comparisons = costly.agg(F.sum(F.col("length") * F.col("count") / _BUSY_SHARE)).first()[0] or 0
         if level == _FINEST_LEVEL or comparisons < _COMPARISONS_WORTH_A_LEVEL:
             break
-        cut_cells.append(cut.select("_cell"))
+        cut = materialize(costly.select("_cell"), "cut-cells")
+        cut_cells.append(cut)
         candidates = _cut(kept.join(cut, "_cell", "semi").drop(*_ANCHOR), 4, 4)
     return reduce(DataFrame.unionByName, lists), cut_cells
 

@@ -165,7 +165,9 @@ def _join_in_reach(
 ) -> DataFrame:
     in_reach = _chord() <= reach + F.col("_slack")
     wanted = in_reach if condition is None else condition & in_reach
-    return salted_join(points, sites, keys, points.columns, condition=wanted, rows_per_task=_POINTS_PER_TASK)
+    return salted_join(
+        points, sites, keys, points.columns, condition=wanted, rows_per_task=_POINTS_PER_TASK, may_broadcast=False
+    )
 
 
 def _bundle(

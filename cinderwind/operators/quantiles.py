@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinderwind.workspace import materialize
+
 _BANDS_PER_OCTAVE = 128
 _FLOAT_OCTAVES_BELOW_ONE = 150
 
@@ -37,6 +39,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .groupBy(*keys, value)
         .count()
         .withColumn("band", F.floor(F.signum(value) * octave * _BANDS_PER_OCTAVE))
+        .transform(materialize, "value-counts")
     )
     lower, upper = F.floor((F.col("n_total") + 1) / 2), F.floor(F.col("n_total") / 2) + 1
     holds_the_middle = (F.col("n_so_far") >= lower) & (F.col("n_so_far") - F.col("count") < upper)

@@ -45,6 +45,7 @@ def salted_join(
     condition: Column | None = None,
     null_safe: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join on ``keys`` in which any key of ``rows`` may be hot.
 
@@ -52,10 +53,13 @@ def salted_join(
     sample finds the keys with more than ``rows_per_task`` rows; those rows are dealt into shards by
     a hash of ``spread_by``, and only their lookup rows are copied to each shard. The sample decides
     where rows meet, never which: the result is that of the plain join.
+
+    Turn ``may_broadcast`` off for a lookup that was exploded, which Spark's size estimate overlooks.
     """
     keys = list(keys)
     fits_one_task = estimated_bytes(rows) < rows_per_task * _LEAST_BYTES_PER_ROW
-    hot = None if fits_one_task or _will_broadcast(lookup) else _hot_keys(rows, keys, rows_per_task)
+    needs_no_salt = fits_one_task or (may_broadcast and _will_broadcast(lookup))
+    hot = None if needs_no_salt else _hot_keys(rows, keys, rows_per_task)
     if hot is not None:
         shards = F.coalesce("_shards", F.lit(1))
         rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*spread_by), shards))
@@ -65,6 +69,7 @@ def salted_join(
     equal = (lambda a, b: a.eqNullSafe(b)) if null_safe else operator.eq
     matches = reduce(operator.and_, (equal(F.col(key), F.col(twin)) for key, twin in twins.items()))
     matches = matches if condition is None else matches & condition
+    lookup = lookup if may_broadcast else lookup.hint("merge")
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 

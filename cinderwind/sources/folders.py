@@ -30,8 +30,8 @@ class Folder:
         if not found:
             return []
         # Joined in the JVM, because each element fetched from Python is a round trip.
-        paths = self._gateway.new_array(self._jvm.Object, len(found))
-        self._jvm.System.arraycopy(self._hadoop.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
+        paths = self._gateway.new_array(self._jvm.java.lang.Object, len(found))
+        self._jvm.java.lang.System.arraycopy(self._hadoop.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
         joined = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
         depth = pattern.count("/") + 1
         return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n")]
