@@ -9,11 +9,14 @@ from cinderwind.functions.dates import hhmm_minutes
 from cinderwind.functions.numbers import double, finite, is_finite
 from cinderwind.operators.fire_features import HIGH_BRIGHTNESS, HIGH_FRP, fire_intensity, fire_night_flag
 from cinderwind.operators.quantiles import exact_median, first_reaching, with_running_count
-from cinderwind.operators.records import CELL, PIXEL
+from cinderwind.operators.records import CELL, PIXEL, PIXELS_PER_DEGREE, timed_detections
 from cinderwind.operators.series import by_day
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
 
+# Dry biomass burned per unit of radiated energy (Wooster et al., 2005).
+_BIOMASS_KG_PER_MJ = 0.368
+
 
 def daily_cell_summary(detected: DataFrame) -> DataFrame:
     """Fire activity per day and one-degree cell."""
@@ -152,6 +155,36 @@ def activity_surges(detected: DataFrame, days: int = 30, factor: int = 5, at_lea
     )
 
 
+def radiative_energy(detected: DataFrame, max_gap_hours: int = 24) -> DataFrame:
+    """The energy that fires radiated and the dry biomass that this took, per month and one-degree square.
+
+    Each pixel's power is integrated by the trapezoid rule between sightings at most ``max_gap_hours``
+    apart, so the result is a lower bound: a pixel seen only once adds nothing. The strongest
+    reading of a minute stands for it, which makes resends harmless.
+    """
+    sightings = Window.partitionBy(*PIXEL).orderBy("minute")
+    row, col = (F.floor(F.col(name) / PIXELS_PER_DEGREE).cast("int") for name in PIXEL)
+    return (
+        timed_detections(detected.where(finite("frp") >= 0))
+        .groupBy(*PIXEL, "acq_date", "minute")
+        .agg(double(F.max("frp")).alias("power"))
+        .withColumns(
+            {
+                "seconds": 60 * (F.lead("minute").over(sightings) - F.col("minute")),
+                "mean_power": (F.col("power") + F.lead("power").over(sightings)) / 2,
+            }
+        )
+        .where(F.col("seconds") <= max_gap_hours * 3600)
+        .transform(_with_month)
+        .groupBy("year", "month", row.alias("grid_row"), col.alias("grid_col"))
+        .agg(
+            (F.sum("seconds") / 3600).alias("pixel_hours"),
+            F.sum(F.col("seconds") * F.col("mean_power")).alias("energy_mj"),
+        )
+        .withColumn("biomass_tonnes", F.col("energy_mj") * _BIOMASS_KG_PER_MJ / 1000)
+    )
+
+
 def daily_counts(detected: DataFrame) -> DataFrame:
     """``n_detections`` per cell and date; its size is bounded by the grid and the calendar."""
     return detected.groupBy(*CELL, "acq_date").agg(F.count("*").alias("n_detections"))

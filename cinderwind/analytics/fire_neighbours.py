@@ -9,13 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwind.functions.dates import hhmm_minutes
 from cinderwind.functions.geo import chord_of, distance_km, unit_vector
-from cinderwind.functions.numbers import computed_once
-from cinderwind.operators.cleaning import all_present
 from cinderwind.operators.graph import connected_components
 from cinderwind.operators.proximity import POSITION, SITE_POSITION, as_sites, box_of, weights_within
 from cinderwind.operators.skew import salted_join
@@ -25,13 +22,13 @@ from cinderwind.workspace import materialize
 def cross_satellite_matches(detected: DataFrame, radius_km: float = 1.0, max_minutes: int = 60) -> DataFrame:
     """For each timed detection, how many of other satellites confirm it, and the closest in time."""
     keys = (*POSITION, "minute", "satellite")
-    minute = F.unix_date("acq_date").cast("long") * 1440 + hhmm_minutes("acq_time")
-    timed = detected.withColumn("minute", computed_once(minute)).where(all_present(keys)).select("record_id", *keys)
+    timed = timed_detections(detected.where(F.col("satellite").isNotNull())).select("record_id", *keys)
     points = _weighted_points(timed, keys)
 
-    def period(minutes):
+    def period(minutes: Column) -> Column:
         return F.floor(minutes / (6 * max_minutes + 1))
 
+    # Time is joined like space: a point lies in one period, and a site is copied to those it reaches.
     site_minute = F.col("site_minute")
     reached = F.sequence(period(site_minute - max_minutes), period(site_minute + max_minutes))
     sites = as_sites(points, "minute", "satellite", "point", "copies").withColumn("period", F.explode(reached))
@@ -41,6 +38,7 @@ def cross_satellite_matches(detected: DataFrame, radius_km: float = 1.0, max_min
     probes = points.withColumn("period", period(F.col("minute")))
     near = weights_within(probes, sites, radius_km, ["period"], ["site_satellite"], may_confirm)
 
+    # A bundle is near as a whole, but which of its members are close in time depends on the minute.
     singles = near.pairs.where(~is_bundle).withColumn("minutes_apart", apart)
     bundles = near.pairs.select(*keys, "bundle").join(_by_minute(near.members, max_minutes), ["bundle", "minute"])
     matches = (

@@ -5,12 +5,13 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.feeds import FIRE_COLUMNS, MEASUREMENTS
 from cinderwind.functions.dates import leading_date, parse_timestamp, season_of
 from cinderwind.functions.numbers import clamp, double, finite, is_finite
+from cinderwind.functions.text import strip
 from cinderwind.operators.records import dated_reports, in_metric
 from cinderwind.operators.skew import salted_join
 from cinderwind.operators.weather_features import EXTREME_FLAGS, weather_extremes
@@ -36,7 +37,7 @@ def column_profile(reports: DataFrame) -> DataFrame:
     )
     value, weight, n = finite("value"), F.col("count"), F.col("n_finite")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, weight).otherwise(0))
 
     scatter = clamp(F.col("squares") - n * F.pow("mean_value", 2), 0.0, float("inf"))
@@ -79,6 +80,27 @@ def broken_rules(reports: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def station_code_repairs(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each reported code that is not in the registry, with the ``registered_station`` it was meant to be.
+
+    Codes get padded, lower-cased, or passed through a float, which costs their leading zeros. The
+    match is null unless exactly one registered code fits.
+    """
+    tidy = F.upper(strip("station"))
+    was_a_float = tidy.rlike(r"\A(?:\d+\.0|\d\.\d+E\+?\d+)\z")
+    digits = F.when(was_a_float, tidy.try_cast("decimal(38, 0)").cast("string")).otherwise(tidy)
+    essence = F.nullif(F.ltrim(digits, F.lit("0")), F.lit("")).alias("essence")
+    only_fit = F.when(F.count("*") == 1, F.min("station")).alias("registered_station")
+    return (
+        reports.where(F.col("station").isNotNull())
+        .groupBy("station")
+        .agg(F.count("*").alias("n_reports"), essence)
+        .join(stations, "station", "anti")
+        .join(stations.groupBy(essence).agg(only_fit), "essence", "left")
+        .drop("essence")
+    )
+
+
 def first_arrivals(fires: DataFrame) -> DataFrame:
     """One row for each set of resent fire records: the first to arrive, and how many there were."""
     clock = F.col("ingested_at")

@@ -23,17 +23,19 @@ def connected_components(edges: DataFrame, region: Column, chunk_rows: int = CHU
 
     ``region`` should be equal for edges that lie close together; it affects only the speed.
     """
-    return _components(_by_region(edges, region).select("a", "b"), 0, chunk_rows)
+    return _components(_by_region(edges, region, "a", "b"), 0, chunk_rows)
 
 
 def tree_roots(links: DataFrame, region: Column, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each ``node`` that has a ``parent``, the ``root`` of its tree and the ``steps`` up to it."""
-    hops = _by_region(links, region).select("node", "parent", F.lit(1).cast("long").alias("steps"))
+    hops = _by_region(links, region, "node", "parent").withColumn("steps", F.lit(1).cast("long"))
     return _roots(hops, chunk_rows).withColumnRenamed("parent", "root")
 
 
-def _by_region(rows: DataFrame, region: Column) -> DataFrame:
-    return rows.withColumn("_region", region).repartition("_region").sortWithinPartitions("_region")
+def _by_region(edges: DataFrame, region: Column, *ends: str) -> DataFrame:
+    """Each region's edges together. The order is total, so a task that is run again forms the same chunks."""
+    placed = edges.select(*ends, region.alias("_region")).repartition("_region")
+    return placed.sortWithinPartitions("_region", *ends).drop("_region")
 
 
 def _components(edges: DataFrame, depth: int, chunk_rows: int, is_last: bool = False) -> DataFrame:
@@ -59,7 +61,8 @@ def _components(edges: DataFrame, depth: int, chunk_rows: int, is_last: bool = F
         F.when(falls, F.col("component")).otherwise(F.col("first")).alias("a"),
         F.when(falls, F.col("first")).otherwise(F.col("component")).alias("b"),
     )
-    merged = _components(bridges.distinct().repartitionByRange(tasks, "a", "b"), depth + 1, chunk_rows, tasks == 1)
+    arranged = bridges.distinct().repartitionByRange(tasks, "a", "b").sortWithinPartitions("a", "b")
+    merged = _components(arranged, depth + 1, chunk_rows, is_last=tasks == 1)
     relabelled = salted_join(labels, merged.toDF("component", "merged"), ["component"], ["node"], "left")
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
@@ -97,7 +100,7 @@ def _roots(hops: DataFrame, chunk_rows: int, is_last: bool = False) -> DataFrame
     if tasks > 1:
         # Halving every path bounds the number of passes even if no chunk holds two linked relays.
         relays = _extend(relays, relays)
-    return _extend(hops, _roots(relays.repartitionByRange(tasks, "node"), chunk_rows, tasks == 1))
+    return _extend(hops, _roots(relays.repartitionByRange(tasks, "node"), chunk_rows, is_last=tasks == 1))
 
 
 def _extend(hops: DataFrame, onward: DataFrame) -> DataFrame:

@@ -140,9 +140,9 @@ def _search(
     pairs, settled = _meet(points, outermost, reach, on, condition), []
     while inside is not None:
         members = members.unionByName(inside)
-        judged = pairs.withColumn("_opens", F.col("bundle").isNotNull() & worth_opening)
-        settled.append(judged.where(~F.col("_opens") & (_chord() <= reach)).drop("_opens"))
-        opened = judged.where("_opens").select(*points.columns, F.col("bundle").alias("_parent"))
+        marked = pairs.withColumn("_opens", F.col("bundle").isNotNull() & worth_opening)
+        settled.append(marked.where(~F.col("_opens") & (_chord() <= reach)).drop("_opens"))
+        opened = marked.where("_opens").select(*points.columns, F.col("bundle").alias("_parent"))
         side /= _OPENING
         contents, inside = tie_up(inside, side, len(settled))
         pairs = _join_in_reach(materialize(opened, "opened"), contents.drop(*on), ["_parent"], reach, condition)

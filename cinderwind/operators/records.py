@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwind.functions.dates import leading_date, parse_date, utc_date
+from cinderwind.functions.dates import hhmm_minutes, leading_date, parse_date, utc_date
 from cinderwind.functions.geo import on_globe
 from cinderwind.functions.numbers import computed_once, double, finite
 from cinderwind.operators.fire_features import geo_buckets
@@ -41,6 +41,12 @@ def detections(fires: DataFrame) -> DataFrame:
     )
 
 
+def timed_detections(detected: DataFrame) -> DataFrame:
+    """The detections whose ``acq_time`` is a clock reading, with their ``minute`` since 1970."""
+    minute = F.unix_date("acq_date").cast("long") * 1440 + hhmm_minutes("acq_time")
+    return detected.withColumn("minute", computed_once(minute)).where(F.col("minute").isNotNull())
+
+
 def located_stations(stations: DataFrame) -> DataFrame:
     """The registered stations that have a position on the globe, with their one-degree ``CELL``."""
     return geo_buckets(stations.where(on_globe()).select("station", "latitude", "longitude"))

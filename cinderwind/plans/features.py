@@ -57,6 +57,12 @@ def weather_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.broken_rules(load(spark, data_dir, "weather_observations"), load(spark, data_dir, "stations"))
 
 
+def station_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mangled station codes matched back to the registry, so that their reports can rejoin their series."""
+    reports, stations = load(spark, data_dir, "weather_observations"), load(spark, data_dir, "stations")
+    return quality.station_code_repairs(reports, stations)
+
+
 def _series(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
     reports = validate(load(spark, data_dir, "weather_observations"), WEATHER)
     return series_features(reports).select("record_id", "station", "date_ts", *features)

@@ -44,6 +44,11 @@ def fire_activity_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return fire_activity.activity_surges(_detections(spark, data_dir))
 
 
+def fire_radiative_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radiated energy and burned biomass per month and one-degree square, the basis of emission estimates."""
+    return fire_activity.radiative_energy(_detections(spark, data_dir))
+
+
 def fire_distinct_pixels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated extent of burning, in distinct pixels, per month, per year and overall."""
     return fire_activity.burned_extent(_detections(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +48,7 @@ def start_series_features(topic: Topic, table: Table, checkpoint: str, pace: Pac
     only the partitions in which a row changed.
     """
 
-    def with_news(window):
+    def with_news(window: WindowSpec) -> dict[str, Column]:
         near_news = F.bool_or("is_new").over(window.rowsBetween(-PRECEDING, 0))
         return {**series_columns(window), "is_revised": near_news}
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from cinderwind.analytics.feed_health import field_census
 from cinderwind.feeds import FIRE, WEATHER, Field
 from cinderwind.operators.messages import decode_messages, encode_messages, inspect_messages, with_fields
-from cinderwind.streaming.silver import judge_messages
+from cinderwind.streaming.silver import screen_messages
 from tests.support import assert_same_rows, fire, fires, messages, physical_plan, reports, values
 
 NUMBERS = st.none() | st.floats(width=32)
@@ -46,7 +46,7 @@ def test_the_first_reason_to_reject_is_given(spark):
     cases += [(fire(latitude="1", acq_date=None), "no_coordinates"), (fire(acq_date="2024-02-30"), "bad_date")]
     cases += [(fire(latitude=math.nan), None)]
     payloads, reasons = zip(*cases)
-    assert values(judge_messages(messages(spark, payloads), FIRE), "reason", by="message_id") == list(reasons)
+    assert values(screen_messages(messages(spark, payloads), FIRE), "reason", by="message_id") == list(reasons)
 
 
 def test_inspection_marks_bytes_that_are_not_text(spark):

@@ -9,6 +9,7 @@ import pytest
 from cinderwind.analytics.climate import temperature_trend
 from cinderwind.analytics.fire_danger import fire_weather_indices, rate_fire_weather
 from cinderwind.analytics.homogenization import homogenize
+from cinderwind.analytics.quality import station_code_repairs
 from cinderwind.operators.records import measured_days
 from cinderwind.plans import stations as jobs
 from cinderwind.sources.datasets import load
@@ -17,6 +18,14 @@ from tests.support import day, frame, report, reports, stations, values
 CODES = ("ffmc", "dmc", "dc", "isi", "bui", "fwi")
 
 
+def test_mangled_codes_are_matched_only_where_one_station_fits(spark):
+    registry = stations(spark, dict.fromkeys(["04217000017", "081765X8442", "007", "07"], (0.0, 0.0)))
+    meant = dict.fromkeys(["4217000017.0", "4.217000017E9", "\t04217000017 "], "04217000017")
+    meant |= {"081765x8442": "081765X8442", "7.0": None, "": None, "4217000017.5": None}
+    sent = reports(spark, [report(code, 0) for code in [*meant, "007", None]])
+    assert dict(values(station_code_repairs(sent, registry), "station", "registered_station")) == meant
+
+
 def test_trend_equals_least_squares(spark, data_dir):
     days = measured_days(load(spark, data_dir, "weather_observations"), "mean_temp").toPandas()
     long_enough = {station: series for station, series in days.groupby("station") if len(series) >= 365}

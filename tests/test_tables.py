@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cinderwind.analytics.table_health import compact_with_report, fallback_report
 from cinderwind.feeds import FIRE, WEATHER
 from cinderwind.operators import layers
 from cinderwind.operators.messages import decode_messages
@@ -166,6 +167,16 @@ def test_gold_can_be_rebuilt_and_leaves_silver_alone(spark, tmp_path):
         layers.build_gold(WEATHER, silver, ParquetTable(spark, f"file:{tmp_path}/silver/"))
 
 
+def test_reports_on_compaction_and_fallback(spark, tmp_path):
+    silver = ParquetTable(spark, f"{tmp_path}/silver", WEATHER.partition_by)
+    for first_id in (1, 3):
+        sent = [{**report("a", 0), "record_id": first_id}, {"station": str(first_id), "record_id": first_id + 1}]
+        silver.append(layers.silver_rows(reports(spark, sent), WEATHER))
+    compacted = compact_with_report(silver)
+    assert values(compacted, *compacted.columns) == [(None, None, 2, 2, 2, 4, 2, 1), (2024, 1, 2, 1, 1, 3, 2, 1)]
+    assert tuple(fallback_report({"silver": silver}).first()) == ("silver", 4, 3, 4)
+
+
 def test_a_date_scan_opens_no_other_dates(spark, tmp_path):
     silver = ParquetTable(spark, str(tmp_path), FIRE.partition_by)
     dates = ["2024-12-30", "2024-12-31", "2025-01-01", "2025-01-31"]
