@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinderwind.functions.geo import chord_of, distance_km, unit_vector
 from cinderwind.operators.graph import connected_components
 from cinderwind.operators.proximity import POSITION, SITE_POSITION, as_sites, box_of, weights_within
+from cinderwind.operators.records import timed_detections
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
 

@@ -22,7 +22,7 @@ from cinderwind.sources.tables import Table
 from cinderwind.sources.topics import open_topic
 from cinderwind.streaming import fires, weather
 from cinderwind.streaming.alerts import ALERTS_LAYOUT, start_alerts
-from cinderwind.streaming.runner import CATCH_UP, Pace, paced
+from cinderwind.streaming.runner import Pace, paced
 from cinderwind.streaming.scoring import start_scoring
 from cinderwind.streaming.silver import SilverStream, records_to_gold, run_streams, tail_table
 from cinderwind.workspace import temporary_scratch
@@ -236,7 +236,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--files", help="a Parquet table of file_id, received_at and csv_text")
     pace.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
     pace.add_argument("--interval", help="follow with this time between batches, such as '10 seconds'")
-    pace.add_argument("--max-messages", type=int, default=CATCH_UP.max_messages, help="per batch and topic")
+    pace.add_argument("--max-messages", type=int, help="per batch and topic")
     output.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
     output.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -88,7 +88,7 @@ def fire_stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, table = FileTopic(spark, f"{folder}/topic"), ParquetTable(spark, f"{folder}/table")
     for span in in_order_of_sending(messages_of(FIRE, spark, data_dir), parts=2):
         topic.restore(span)
-        fires.start_closed_days(topic, table, f"{folder}/checkpoint", Pace(max_messages=None)).awaitTermination()
+        fires.start_closed_days(topic, table, f"{folder}/checkpoint", Pace(max_messages=0)).awaitTermination()
     return table.read()
 
 

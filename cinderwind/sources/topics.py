@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType, TimestampType
 
 from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.tables import TableNotFoundError, check_start
+from cinderwind.workspace import task_slots
 
 MESSAGE_SCHEMA = (
     StructType()
@@ -22,6 +23,7 @@ MESSAGE_SCHEMA = (
 
 SEGMENT_MESSAGES = 250_000
 
+_MESSAGES_PER_SLOT = 1_000_000
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
@@ -39,7 +41,10 @@ class Topic(ABC):
 
     @abstractmethod
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
-        """The topic as a stream. ``start`` matters only the first time that ``checkpoint`` is used."""
+        """The topic as a stream. ``start`` matters only the first time that ``checkpoint`` is used.
+
+        A batch takes at most ``max_messages``: by default a million per task slot, and with 0 all there are.
+        """
 
 
 class FileTopic(Topic):
@@ -69,8 +74,8 @@ class FileTopic(Topic):
 
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
         self._log.declare(MESSAGE_SCHEMA)
-        max_files = max(1, max_messages // self.segment_messages) if max_messages else None
-        return self._log.stream(checkpoint, start, max_files)
+        limit = _batch_limit(self._log.spark, max_messages)
+        return self._log.stream(checkpoint, start, max(1, limit // self.segment_messages) if limit else None)
 
 
 class KafkaTopic(Topic):
@@ -90,7 +95,8 @@ class KafkaTopic(Topic):
         return self._load(self.spark.read, startingOffsets="earliest", endingOffsets="latest")
 
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
-        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
+        most = _batch_limit(self.spark, max_messages)
+        limit = {"maxOffsetsPerTrigger": str(most)} if most else {}
         # A stream that was down for longer than the topic's retention carries on with what is left.
         return self._load(
             self.spark.readStream, startingOffsets=check_start(start), failOnDataLoss="false", **limit
@@ -114,3 +120,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if not (servers and name):
         raise ValueError(f"Expected kafka://host:port/name, got {address!r}.")
     return KafkaTopic(spark, servers, name)
+
+
+def _batch_limit(spark: SparkSession, max_messages: int | None) -> int:
+    return task_slots(spark) * _MESSAGES_PER_SLOT if max_messages is None else max_messages

@@ -24,12 +24,13 @@ class Pace:
     """How fast a stream goes. No result depends on it.
 
     Attributes:
-        max_messages: The most messages that one batch takes from a topic; None for no limit.
+        max_messages: The most messages that one batch takes from a topic; 0 for no limit. By
+            default, the limit grows with the cluster.
         interval: The time between batches of a stream that runs for good, such as ``30 seconds``.
             Without one, the stream handles what is there and stops.
     """
 
-    max_messages: int | None = 10_000_000
+    max_messages: int | None = None
     interval: str | None = None
 
 
