@@ -1,6 +1,6 @@
 """Detections seen beside those close by. Every public function takes ``records.detections``.
 
-Copies of a detection are first collapsed into one weighted point, named by their lowest
+Copies of a detection are first collapsed into one weighted ``point``, named by their lowest
 ``record_id``, so resends cost nothing in the search and get their answers back at the end.
 """
 
@@ -21,40 +21,19 @@ from cinderwind.workspace import materialize
 
 
 def cross_satellite_matches(detected: DataFrame, radius_km: float = 1.0, max_minutes: int = 60) -> DataFrame:
-    """For each timed detection, how many of other satellites confirm it, and the closest in time."""
+    """For each timed detection, how many detections of other satellites confirm it, and the closest in time."""
     keys = (*POSITION, "minute", "satellite")
     timed = timed_detections(detected.where(F.col("satellite").isNotNull())).select("record_id", *keys)
-    points = _weighted_points(timed, keys)
-
-    def period(minutes: Column) -> Column:
-        return F.floor(minutes / (6 * max_minutes + 1))
-
-    # Time is joined like space: a point lies in one period, and a site is copied to those it reaches.
-    site_minute = F.col("site_minute")
-    reached = F.sequence(period(site_minute - max_minutes), period(site_minute + max_minutes))
-    sites = as_sites(points, "minute", "satellite", "point", "copies").withColumn("period", F.explode(reached))
-    apart = F.abs(F.col("minute") - site_minute).cast("int")
-    is_bundle = F.col("bundle").isNotNull()
-    may_confirm = (is_bundle | (apart <= max_minutes)) & (F.col("satellite") != F.col("site_satellite"))
-    probes = points.withColumn("period", period(F.col("minute")))
-    near = weights_within(probes, sites, radius_km, ["period"], ["site_satellite"], may_confirm)
-
-    # A bundle is near as a whole, but which of its members are close in time depends on the minute.
-    singles = near.pairs.where(~is_bundle).withColumn("minutes_apart", apart)
-    bundles = near.pairs.select(*keys, "bundle").join(_by_minute(near.members, max_minutes), ["bundle", "minute"])
+    match = ("site_point", *SITE_POSITION)
+    # Choosing first the id and then the time keeps both steps hash aggregations, which sort no pairs.
     matches = (
-        singles.select(*bundles.columns)
-        .unionByName(bundles)
+        _confirmations(_weighted_points(timed, keys), radius_km, max_minutes)
         .groupBy(*keys, "minutes_apart")
-        .agg(
-            F.sum("site_copies").alias("n_matches"),
-            F.min("site_point").alias("match_record_id"),
-            *(F.min_by(name, "site_point").alias(name) for name in SITE_POSITION),
-        )
+        .agg(F.sum("site_copies").alias("n_matches"), *(F.min_by(name, "site_point").alias(name) for name in match))
         .groupBy(*keys)
         .agg(
             F.sum("n_matches").alias("n_matches"),
-            F.min_by("match_record_id", "minutes_apart").alias("match_record_id"),
+            F.min_by("site_point", "minutes_apart").alias("match_record_id"),
             F.min("minutes_apart").alias("minutes_apart"),
             *(F.min_by(name, "minutes_apart").alias(name) for name in SITE_POSITION),
         )
@@ -72,32 +51,16 @@ def density_clusters(detected: DataFrame, radius_km: float = 1.0, min_neighbours
     however dense the front is. A cluster is named by its lowest core ``record_id``.
     """
     keys = ("acq_date", *POSITION)
+    is_core = F.col("n_neighbours") >= min_neighbours
+    # Core points act through their knot; any other has few neighbours and acts alone.
+    member = F.when(is_core, F.col("knot")).otherwise(F.col("point"))
     counted = materialize(_count_neighbours(_weighted_points(detected, keys), radius_km), "neighbour-counts")
-    counted = counted.withColumn("is_core", F.col("n_neighbours") >= min_neighbours)
-    cores = counted.where("is_core")
+    counted = counted.withColumns({"is_core": is_core, "member": member})
 
-    # Core points act through their knot; any other has few neighbours and acts alone.
-    member = F.when(F.col("is_core"), F.col("knot")).otherwise(F.col("point")).alias("member")
-    region = F.xxhash64("acq_date", *(F.floor(name) for name in POSITION)).alias("region")
-    core_sites = as_sites(cores, "point", "copies", "knot", keep=["acq_date"])
-    reach = weights_within(counted, core_sites, radius_km, ["acq_date"], ["site_knot"]).pairs
-    reach = reach.select("is_core", member, F.col("site_knot").alias("knot"), region)
-    reach = materialize(reach.where(~F.col("is_core") | (F.col("member") < F.col("knot"))).distinct(), "reach")
-
-    links = reach.where("is_core").select(F.col("member").alias("a"), F.col("knot").alias("b"), "region")
-    of_knots = materialize(_name_clusters(cores, connected_components(links, F.col("region"))), "clusters")
-    of_borders = (
-        reach.where(~F.col("is_core"))
-        .join(of_knots, "knot")
-        .groupBy("is_core", "member")
-        .agg(F.min("cluster_id").alias("cluster_id"))
-    )
-    of_members = of_borders.union(of_knots.select(F.lit(True), "knot", "cluster_id"))
-    kind = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    points = (
-        counted.select("*", member)
-        .transform(salted_join, of_members, ["is_core", "member"], ["point"], "left")
-        .select(*keys, "n_neighbours", kind.alias("point_kind"), "cluster_id")
+    clusters = _clusters_of_members(counted, _knots_in_reach(counted, radius_km))
+    kind = F.when(is_core, "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
+    points = salted_join(counted, clusters, ["is_core", "member"], ["point"], "left").select(
+        *keys, "n_neighbours", kind.alias("point_kind"), "cluster_id"
     )
     return salted_join(detected.select("record_id", *keys), points, keys, ["record_id"]).drop(*POSITION)
 
@@ -107,6 +70,28 @@ def _weighted_points(detected: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(points, "points")
 
 
+def _confirmations(points: DataFrame, radius_km: float, max_minutes: int) -> DataFrame:
+    """Each point with those of other satellites that are near in space and time, and their ``minutes_apart``."""
+
+    def period(minutes: Column) -> Column:
+        return F.floor(minutes / (6 * max_minutes + 1))
+
+    # Time is joined like space: a point lies in one period, and a site is copied to those it reaches.
+    site_minute = F.col("site_minute")
+    reached = F.sequence(period(site_minute - max_minutes), period(site_minute + max_minutes))
+    sites = as_sites(points, "minute", "satellite", "point", "copies").withColumn("period", F.explode(reached))
+    probes = points.withColumn("period", period(F.col("minute")))
+    apart, is_bundle = F.abs(F.col("minute") - site_minute).cast("int"), F.col("bundle").isNotNull()
+    may_confirm = (is_bundle | (apart <= max_minutes)) & (F.col("satellite") != F.col("site_satellite"))
+    near = weights_within(probes, sites, radius_km, on=["period"], alike=["site_satellite"], condition=may_confirm)
+
+    # A bundle is near as a whole, but which of its members are close in time depends on the minute.
+    whole = near.pairs.select(*points.columns, "bundle")
+    from_bundles = whole.join(_by_minute(near.members, max_minutes), ["bundle", "minute"])
+    singles = near.pairs.where(~is_bundle).withColumn("minutes_apart", apart)
+    return singles.select(*from_bundles.columns).unionByName(from_bundles)
+
+
 def _by_minute(members: DataFrame, max_minutes: int) -> DataFrame:
     """For each bundle and ``minute``: the weight of its members that are close in time, and the closest."""
     offset = F.col("offset")
@@ -128,23 +113,39 @@ def _count_neighbours(points: DataFrame, radius_km: float) -> DataFrame:
     side = chord_of(radius_km) / math.sqrt(3) * 0.999
     boxed = points.withColumn("box", box_of(unit_vector(*POSITION), side))
     sites = as_sites(boxed, "point", "copies", "box", keep=["acq_date"])
-    return (
-        weights_within(boxed, sites, radius_km, ["acq_date"], ["site_box"])
-        .pairs.groupBy("point", "copies", "acq_date", *POSITION)
-        .agg(
-            F.sum("site_copies").alias("n_neighbours"),
-            F.min(F.when(F.col("box") == F.col("site_box"), F.col("site_point"))).alias("knot"),
-        )
+    near = weights_within(boxed, sites, radius_km, on=["acq_date"], alike=["site_box"])
+    return near.pairs.groupBy(*points.columns).agg(
+        F.sum("site_copies").alias("n_neighbours"),
+        F.min(F.when(F.col("box") == F.col("site_box"), F.col("site_point"))).alias("knot"),
     )
 
 
-def _name_clusters(cores: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``cluster_id`` of each knot that has core points."""
+def _knots_in_reach(counted: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``member`` with each ``knot`` in which it has a core neighbour; two knots are paired once."""
+    cores = as_sites(counted.where("is_core"), "point", "copies", "knot", keep=["acq_date"])
+    near = weights_within(counted, cores, radius_km, on=["acq_date"], alike=["site_knot"])
+    region = F.xxhash64("acq_date", *(F.floor(name) for name in POSITION))
+    reach = near.pairs.select("is_core", "member", F.col("site_knot").alias("knot"), region.alias("region"))
+    return materialize(reach.where(~F.col("is_core") | (F.col("member") < F.col("knot"))).distinct(), "reach")
+
+
+def _clusters_of_members(counted: DataFrame, reach: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of each knot of core points, and of each other point that borders on one."""
+    links = reach.where("is_core").withColumnsRenamed({"member": "a", "knot": "b"})
     knots = (
-        cores.groupBy("knot")
+        counted.where("is_core")
+        .groupBy("knot")
         .agg(F.min("point").alias("first_core"))
-        .join(components.withColumnRenamed("node", "knot"), "knot", "left")
+        .join(connected_components(links, F.col("region")).withColumnRenamed("node", "knot"), "knot", "left")
         .withColumn("component", F.coalesce("component", "knot"))
+        .transform(materialize, "knots")
     )
     names = knots.groupBy("component").agg(F.min("first_core").alias("cluster_id"))
-    return salted_join(knots, names, ["component"], spread_by=["knot"]).select("knot", "cluster_id")
+    of_knots = salted_join(knots, names, ["component"], spread_by=["knot"]).select("knot", "cluster_id")
+    of_borders = (
+        reach.where(~F.col("is_core"))
+        .join(of_knots, "knot")
+        .groupBy("is_core", "member")
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+    return of_borders.union(of_knots.select(F.lit(True), "knot", "cluster_id"))

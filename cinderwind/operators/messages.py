@@ -53,11 +53,11 @@ def with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     a number belongs. Numbers in text fields give their text.
     """
     kind = "struct<" + ", ".join(f"`{f.source}` {f.kind}" for f in fields) + ">"
-    text = _replace_quoted_nan(F.col("msg_value").cast("string"), fields, "$1null")
-    payload = F.col("_payload")
+    text, payload = F.col("msg_value").cast("string"), F.col("_payload")
+    values = {f.name: _as_written(payload[f.source], text, f) for f in fields}
     return (
-        with_json_object(messages, text, kind, "_payload")
-        .withColumns({"is_object": payload.isNotNull(), **{f.name: payload[f.source] for f in fields}})
+        with_json_object(messages, _replace_quoted_nan(text, fields, "$1null"), kind, "_payload")
+        .withColumns({"is_object": payload.isNotNull(), **values})
         .drop("_payload")
     )
 
@@ -86,6 +86,15 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _as_written(value: Column, json: Column, field: Field) -> Column:
+    """Undo the E notation in which Spark gives a long number, such as a station code, to a text field."""
+    if field.kind != "string":
+        return value
+    written = F.regexp_extract(json, rf'"{re.escape(field.source)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    restored = F.when(written.try_cast("double").cast("string") == value, written).otherwise(value)
+    return F.when(value.contains("E"), restored).otherwise(value)
+
+
 def _replace_quoted_nan(json: Column, fields: Sequence[Field], replacement: str) -> Column:
     """Rewrite ``"NaN"`` and ``"Infinity"`` in number fields: group 1 is the field name, group 2 the word.
 

@@ -81,8 +81,7 @@ def fire_cross_satellite_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dense fire fronts, told apart from scattered detections."""
-    clustered = fire_neighbours.density_clusters(_detections(spark, data_dir))
-    return clustered.select("record_id", "acq_date", "n_neighbours", "point_kind", "cluster_id")
+    return fire_neighbours.density_clusters(_detections(spark, data_dir))
 
 
 def fire_event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

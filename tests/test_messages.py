@@ -39,6 +39,12 @@ def test_a_bad_field_costs_only_itself(spark):
     assert values(decoded, "frp", "acq_time") == [(None, "130.0")] * 7
 
 
+def test_numbers_in_text_fields_give_their_text(spark):
+    codes = [4217000017.0, 4217000017, 10000.0, 1e-05, "1.0E7", "E"]
+    decoded = decode_messages(messages(spark, [{"STATION": code} for code in codes]), WEATHER)
+    assert values(decoded, "station", by="message_id") == list(map(str, codes))
+
+
 def test_the_first_reason_to_reject_is_given(spark):
     sound = json.dumps(fire())
     cases = [(None, "empty_value"), ("", "empty_value"), ("{}", "no_coordinates"), (sound, None)]
