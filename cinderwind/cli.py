@@ -21,7 +21,7 @@ from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.tables import Table
 from cinderwind.sources.topics import open_topic
 from cinderwind.streaming import fires, weather
-from cinderwind.streaming.alerts import ALERTS_LAYOUT, start_alerts
+from cinderwind.streaming.alerts import LIVE_LAYOUT, start_alerts
 from cinderwind.streaming.runner import Pace, paced
 from cinderwind.streaming.scoring import start_scoring
 from cinderwind.streaming.silver import SilverStream, records_to_gold, run_streams, tail_table
@@ -103,7 +103,7 @@ class Commands:
         """Alert on fires near stations that report extreme heat or wind."""
         args = self.args
         topics = [open_topic(self.spark, address) for address in (args.fire_topic, args.weather_topic)]
-        tables = [self._table(path, ALERTS_LAYOUT) for path in (args.evidence, args.table)]
+        tables = [self._table(path, LIVE_LAYOUT) for path in (args.evidence, args.table)]
         stations = self.spark.read.parquet(args.stations)
         start_alerts(*topics, stations, *tables, args.checkpoint, self._pace()).awaitTermination()
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,6 +17,8 @@ PROFILE = ("temp_avg", "temp_std", "prcp_avg", "wdsp_avg")
 # this many decimal places are not climate.
 _DECIMALS = 10
 
+_ATTEMPTS = 10
+
 
 def climate_zones(reports: DataFrame, zones: int = 5, min_days: int = 30, seed: int = SEED) -> DataFrame:
     """Each station's climate profile, its k-means ``zone``, and its distance from that zone's mean.
@@ -63,12 +63,16 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 
 def _assign_zones(placed: DataFrame, zones: int, seed: int) -> DataFrame:
-    """Run k-means to convergence, starting anew in the rare case that it leaves a zone empty."""
+    """Run k-means to convergence, starting anew in the rare case that it leaves a zone empty.
+
+    If it keeps doing so, some profiles are too close to tell apart, and fewer zones are asked for.
+    """
     if zones < 2:
         return placed.withColumn("zone", F.lit(0))
     placed = placed.withColumn("features", array_to_vector(F.col("point")))
-    for attempt in count():
+    for attempt in range(_ATTEMPTS):
         learner = KMeans(predictionCol="zone", k=zones, maxIter=300, tol=1e-6)
         model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(placed)
         if sum(size > 0 for size in model.summary.clusterSizes) == zones:
             return model.transform(placed)
+    return _assign_zones(placed, zones - 1, seed)

@@ -17,7 +17,7 @@ from cinderwind.sources.datasets import load
 from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.topics import FileTopic
 from cinderwind.streaming import fires, weather
-from cinderwind.streaming.alerts import ALERTS_LAYOUT, start_alerts
+from cinderwind.streaming.alerts import REPLAY_LAYOUT, start_alerts
 from cinderwind.streaming.archive import in_order_of_sending, restore_topic
 from cinderwind.streaming.runner import Pace
 from cinderwind.streaming.silver import SilverStream, run_streams
@@ -109,7 +109,7 @@ def fire_weather_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "alerts")
     fire_topic, pace = restore_topic(messages_of(FIRE, spark, data_dir), f"{folder}/fire", _STATEFUL_BATCHES)
     weather_topic, _ = restore_topic(messages_of(WEATHER, spark, data_dir), f"{folder}/weather", _STATEFUL_BATCHES)
-    evidence, alerts = (ParquetTable(spark, f"{folder}/{name}", ALERTS_LAYOUT) for name in ("evidence", "alerts"))
+    evidence, alerts = (ParquetTable(spark, f"{folder}/{name}", REPLAY_LAYOUT) for name in ("evidence", "alerts"))
     stations = load(spark, data_dir, "stations")
     start_alerts(fire_topic, weather_topic, stations, evidence, alerts, f"{folder}/checkpoint", pace).awaitTermination()
     return alerts.read().select("message_id", "acq_date", *CELL, "frp", "n_stations", "station")

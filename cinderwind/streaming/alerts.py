@@ -18,8 +18,10 @@ from cinderwind.streaming.fires import live_detections
 from cinderwind.streaming.runner import CATCH_UP, Pace, for_each_batch
 from cinderwind.workspace import caching
 
-# Partition columns for both the evidence table and the alert table.
-ALERTS_LAYOUT = ("week_start",)
+# Partition columns for the evidence and alert tables. A live batch is about a day or two, and should
+# read and rewrite no more than those; a batch of a replayed archive is about many, and wants fewer files.
+LIVE_LAYOUT = ("acq_date",)
+REPLAY_LAYOUT = ("week_start",)
 
 _PLACE_AND_DAY = ["acq_date", *CELL]
 

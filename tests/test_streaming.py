@@ -1,3 +1,4 @@
+import random
 from dataclasses import replace
 from datetime import datetime, time, timezone
 
@@ -13,7 +14,7 @@ from cinderwind.plans.streams import fire_stream_dedup
 from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.topics import FileTopic
 from cinderwind.streaming import fires, weather
-from cinderwind.streaming.alerts import ALERTS_LAYOUT, start_alerts
+from cinderwind.streaming.alerts import LIVE_LAYOUT, REPLAY_LAYOUT, start_alerts
 from cinderwind.streaming.runner import Pace
 from cinderwind.streaming.silver import SilverStream, run_streams, tail_table
 from tests.support import assert_same_rows, day, fire, frame, messages, run_sql, stations, values
@@ -68,6 +69,11 @@ def reported(offset, station="a", **fields):
     return {"STATION": station, "DATE": f"{day(offset)}T00:00:00", **fields}
 
 
+def assert_equals_batch_features(table, topic):
+    at_once = series_features(validate(decode_messages(topic.replay(), WEATHER), WEATHER), ["date_ts", "message_id"])
+    assert_same_rows(table.select("message_id", *SERIES_FEATURES), at_once.select("message_id", *SERIES_FEATURES))
+
+
 def test_published_messages_get_rising_ids(spark, topic):
     for text in ("first", "second"):
         topic.publish(messages(spark, [text] * 20).repartition(3))
@@ -208,8 +214,17 @@ def test_late_reports_revise_the_series_across_sparse_months(deliver, topic):
     for offsets, crash in ((range(0, 900, 25), False), ([410, 410, -5], True), ([412, 2000], False)):
         payloads = [reported(offset, TEMP=float(offset % 17), PRCP=float(offset)) for offset in offsets]
         table = deliver(weather.start_series_features, weather.SERIES_LAYOUT, payloads, crash)
-    at_once = series_features(validate(decode_messages(topic.replay(), WEATHER), WEATHER), ["date_ts", "message_id"])
-    assert_same_rows(table.select("message_id", *SERIES_FEATURES), at_once.select("message_id", *SERIES_FEATURES))
+    assert_equals_batch_features(table, topic)
+
+
+def test_series_features_do_not_depend_on_the_order_of_arrival(deliver, topic):
+    draw = random.Random(11)
+    for _ in range(3):
+        # From several reports a day down to one every few months.
+        spans = [draw.choice([3, 60, 2000]) for _ in range(60)]
+        payloads = [reported(draw.randrange(span), str(span), TEMP=draw.choice([None, 1.5, 7.0])) for span in spans]
+        table = deliver(weather.start_series_features, weather.SERIES_LAYOUT, payloads)
+    assert_equals_batch_features(table, topic)
 
 
 def test_a_late_report_counts_but_does_not_become_current(deliver):
@@ -218,14 +233,18 @@ def test_a_late_report_counts_but_does_not_become_current(deliver):
     assert values(table, "station", "mean_temp", "n_reports") == [("a", 1.0, 2), ("b", None, 2)]
 
 
-def test_alerts_match_in_either_order_and_are_kept_current(spark, tmp_path, topic, checkpoint):
+@pytest.mark.parametrize("layout", [LIVE_LAYOUT, REPLAY_LAYOUT])
+def test_alerts_match_in_either_order_and_survive_crashes(spark, tmp_path, topic, checkpoint, layout):
     weather_topic = FileTopic(spark, f"{tmp_path}/weather")
-    evidence, alerts = (ParquetTable(spark, f"{tmp_path}/{name}", ALERTS_LAYOUT) for name in ("evidence", "alerts"))
+    evidence, alerts = (ParquetTable(spark, f"{tmp_path}/{name}", layout) for name in ("evidence", "alerts"))
     registry = stations(spark, {"a": (10.1, 20.1), "b": (10.9, 20.9), "far": (11.0, 20.5)})
 
     def after(fire_payloads, weather_payloads, first_id):
         topic.restore(messages(spark, fire_payloads, first_id))
         weather_topic.restore(messages(spark, weather_payloads, first_id))
+        with pytest.raises(StreamingQueryException):
+            fragile = CrashesAfterWriting(spark, evidence.path, layout)
+            start_alerts(topic, weather_topic, registry, fragile, alerts, checkpoint).awaitTermination()
         start_alerts(topic, weather_topic, registry, evidence, alerts, checkpoint).awaitTermination()
         return values(alerts.read(), "message_id", "n_stations", "station")
 
