@@ -32,6 +32,18 @@ def tree_roots(links: DataFrame, region: Column, chunk_rows: int = CHUNK_ROWS) -
     return _roots(hops, chunk_rows).withColumnRenamed("parent", "root")
 
 
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that each is connected to. ``ends`` has a column for each edge."""
+    label = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(label[label], label):
+            label = label[label]
+        ends = label[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return label
+
+
 def _by_region(edges: DataFrame, region: Column, *ends: str) -> DataFrame:
     """Each region's edges together. The order is total, so a task that is run again forms the same chunks."""
     placed = edges.select(*ends, region.alias("_region")).repartition("_region")
@@ -77,14 +89,7 @@ def _label_chunk(a: np.ndarray, b: np.ndarray, rank_a: np.ndarray, rank_b: np.nd
     nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first_seen])
     nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-    label = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(label[label], label):
-            label = label[label]
-        ends = label[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return {"node": nodes, "component": nodes[label]}
+    return {"node": nodes, "component": nodes[lowest_connected(len(nodes), ends)]}
 
 
 def _roots(hops: DataFrame, chunk_rows: int, is_last: bool = False) -> DataFrame:
