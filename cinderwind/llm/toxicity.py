@@ -29,13 +29,19 @@ _SLICE_BYTES = 2**19
 # A stem counts in full once it makes up this share of the words, as if every text had some more of them.
 _FULL_SHARE, _EXTRA_WORDS = 0.01, 20
 _LEVELS = 255
+# A second feature has this level wherever the stem occurs at all, so a long text cannot dilute a toxic passage.
+_PRESENT = 128
 
 _LEAST_EVIDENCE = 2.0
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.2, 0.001
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.2, 0.005
+# The share by which the prior may be too low. Without this slack, the fit would call the surplus of toxic texts clean.
+_PRIOR_SLACK = 0.06
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """Hashed ``stems``, and the ``weights`` of their shares followed by those of their presence."""
+
     stems: tuple[int, ...]
     weights: tuple[float, ...]
     bias: float
@@ -45,7 +51,8 @@ class ToxicityModel:
 
         def scores(texts: pa.Array) -> pa.Array:
             owner, feature, level = _levels(texts, self.stems)
-            margins = np.bincount(owner, np.array(self.weights)[feature] * level / _LEVELS, len(texts))
+            of_share, of_presence = np.reshape(self.weights, (2, len(self.stems)))[:, feature]
+            margins = np.bincount(owner, (of_share * level + of_presence * _PRESENT) / _LEVELS, len(texts))
             return pa.array(_sigmoid(self.bias + margins))
 
         return over_texts(text, scores, "double", _SLICE_BYTES)
@@ -78,11 +85,8 @@ def train_toxicity(
     stems = _telling_stems(positives, docs, n_positives / n_docs, max_stems) if n_positives else ()
     if not stems:
         return ToxicityModel((), (), math.log(prior / (1 - prior)))
-    weights, bias = fit_non_negative_pu(
-        _sampled_features(positives, n_positives, max_confirmed, stems),
-        _sampled_features(docs, n_docs, max_unlabelled, stems),
-        prior,
-    )
+    samples = _sampled_features(positives, max_confirmed, stems), _sampled_features(docs, max_unlabelled, stems)
+    weights, bias = fit_non_negative_pu(*samples, prior)
     return ToxicityModel(stems, tuple(weights.tolist()), bias)
 
 
@@ -90,7 +94,7 @@ def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: flo
     """The weights and bias of a linear classifier under the sigmoid loss, by full-batch Adam.
 
     The risk on clean text is estimated as that on unlabelled text less the prior's share of that on toxic text.
-    A true risk is never negative, so when the estimate is, the model is overfitting, and the step climbs back.
+    A true risk is never negative, so once the estimate nearly is, the model is overfitting and the step climbs back.
     """
     weights = np.zeros(positive.shape[1] + 1, np.float32)
     weights[-1] = math.log(prior / (1 - prior))
@@ -105,7 +109,7 @@ def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: flo
     for step in range(1, _STEPS + 1):
         (toxic, toxic_gradient), (unknown, unknown_gradient) = mean_score(positive), mean_score(unlabelled)
         clean_risk, clean_gradient = unknown - prior * toxic, unknown_gradient - prior * toxic_gradient
-        gradient = -clean_gradient if clean_risk < 0 else clean_gradient - prior * toxic_gradient
+        gradient = -clean_gradient if clean_risk < _PRIOR_SLACK * prior else clean_gradient - prior * toxic_gradient
         gradient[:-1] += _WEIGHT_DECAY / len(positive) * weights[:-1]
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-4)
@@ -139,18 +143,19 @@ def _stem_totals(docs: DataFrame) -> DataFrame:
     return partial.repartition("stem").groupBy("stem").agg(F.sum("total").alias("total"))
 
 
-def _sampled_features(docs: DataFrame, n_docs: int, max_docs: int, stems: tuple[int, ...]) -> np.ndarray:
+def _sampled_features(docs: DataFrame, max_docs: int, stems: tuple[int, ...]) -> np.ndarray:
     def rows(texts: pa.Array) -> pa.Array:
         owner, feature, level = _levels(texts, stems)
         dense = np.zeros((len(texts), len(stems)), np.uint8)
         dense[owner, feature] = level
         return pa.array(map(bytes, dense), pa.binary())
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), n_docs)
-    drawn = docs.where(draw < max_docs).select(draw, over_texts("text", rows, "binary", _SLICE_BYTES))
+    draw = F.xxhash64("doc_id", "text")
+    cutoff = docs.select(draw.alias("draw")).orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
+    drawn = docs.where(draw <= cutoff).select(draw, over_texts("text", rows, "binary", _SLICE_BYTES))
     sample = materialize(drawn.toDF("draw", "levels"), "toxicity-sample").orderBy("draw", "levels").limit(max_docs)
-    levels = np.frombuffer(b"".join(sample.toArrow()["levels"].to_pylist()), np.uint8)
-    return levels.reshape(-1, len(stems)) / np.float32(_LEVELS)
+    levels = np.frombuffer(b"".join(sample.toArrow()["levels"].to_pylist()), np.uint8).reshape(-1, len(stems))
+    return np.hstack([levels, (levels > 0) * np.uint8(_PRESENT)]) / np.float32(_LEVELS)
 
 
 def _levels(texts: pa.Array, only: tuple[int, ...] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,6 +21,7 @@ def rude(seed: int, endings=("", "ish", "er", "ling")) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(n, rude(n) if n % 10 == 0 else prose(n, 120)) for n in range(1500)]
+    rows = [(n, f"{prose(-n, 1500)} {text}" if n % 7 == 3 else text) for n, text in rows]
     odd = [(2000 + n, text) for n, text in enumerate(ODD_TEXTS)]
     return with_clashing_columns(documents(spark, [*rows, *odd, rows[0], (None, "no id")]))
 
@@ -31,7 +32,7 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_left(spark, docs):
     scores = values(docs.withColumn("score", model.score("text")), "doc_id", "score")
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
     assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(0, 1500, 10))
-    unseen = documents(spark, [rude(1, endings=["oid"]), f"{prose(2, 300)} {rude(3)}"])
+    unseen = documents(spark, [rude(1, endings=["oid"]), f"{prose(2, 5000)} {rude(3)}"])
     assert min(values(unseen.withColumn("score", model.score("text")), "score")) >= 0.5
     assert train_toxicity(docs.repartition(5), confirmed, 0.1, max_confirmed=60, max_unlabelled=1200) == model
 
@@ -39,8 +40,9 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_left(spark, docs):
 def test_the_clean_risk_stays_near_zero_under_too_high_a_prior():
     positive, unlabelled = np.ones((50, 1), np.float32), (np.arange(1000) < 100).astype(np.float32)[:, None]
     (weight,), bias = fit_non_negative_pu(positive, unlabelled, prior=0.3)
-    clean_risk = np.logaddexp(0, unlabelled * weight + bias).mean() - 0.3 * np.logaddexp(0, weight + bias)
-    assert clean_risk > -0.02 and bias < 0 < weight + bias
+    toxic, clean = 1 / (1 + np.exp([-weight - bias, -bias]))
+    # Left to itself, the estimate would fall to -0.2.
+    assert 0.1 * toxic + 0.9 * clean - 0.3 * toxic == pytest.approx(0.015, abs=0.015) and clean < 0.5 < toxic
 
 
 def test_held_out_labels_have_no_effect(docs):
