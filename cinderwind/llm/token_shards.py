@@ -93,14 +93,21 @@ class TokenShards:
         return _map_shards(self._shards(), unpack, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each distinct ``position``; one outside the corpus gives no row."""
-        wanted = np.unique(np.array(positions, np.int64))
+        """The ``token_id`` at each distinct ``position``; one outside the corpus gives no row.
+
+        The planes are read only of shards that hold one, of which there are no more than positions.
+        """
+        wanted, shards = np.unique(np.array(positions, np.int64)), self._shards()
+        asked = F.from_json(F.lit(str(wanted.tolist())), "array<long>")
+        holds_one = F.exists(asked, lambda position: (position - F.col("start")).between(0, F.col("n_tokens") - 1))
+        parts, starts = shards.where(holds_one).agg(F.collect_set("part"), F.collect_set("start_in_part")).first()
+        holders = shards.where(F.col("part").isin(parts) & F.col("start_in_part").isin(starts))
 
         def access(shard: _Shard) -> Iterator[Mapping]:
             own = wanted[(wanted >= shard.start) & (wanted < shard.start + shard.matrix.length)]
             yield {"position": own, "token_id": shard.matrix.access(own - shard.start)}
 
-        return _map_shards(self._shards(), access, "position long, token_id long")
+        return _map_shards(holders, access, "position long, token_id long")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``n_occurrences`` of each distinct ``token_id``."""
@@ -132,8 +139,7 @@ class TokenShards:
 
     def _shards(self) -> DataFrame:
         shards = with_part_starts(self.spark.read.schema(_SCHEMA).parquet(self.path), F.col("n_tokens"))
-        start = F.col("part_start") + F.col("start_in_part")
-        return shards.select(start, "n_tokens", "doc_ids", "doc_ends", "planes")
+        return shards.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
 class TokenEncoder:
@@ -183,7 +189,7 @@ def _map_shards(shards: DataFrame, function: Callable[[_Shard], Iterator[Mapping
             for stored in zip(*batch.columns):
                 yield from map(pa.record_batch, function(_Shard(*stored)))
 
-    return shards.mapInArrow(each_partition, schema)
+    return shards.select("start", "n_tokens", "doc_ids", "doc_ends", "planes").mapInArrow(each_partition, schema)
 
 
 def _encoded_rows(batches: Iterable[pa.RecordBatch], encoder: TokenEncoder) -> Iterator[tuple]:
