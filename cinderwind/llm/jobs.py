@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderwind.llm.fingerprints import fingerprint
 from cinderwind.llm.line_dedup import remove_repeated_lines
 from cinderwind.llm.mixing import plan_mix
 from cinderwind.llm.ordering import numbered_rows
@@ -28,6 +29,11 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's similarity digest, to compare later versions of it with."""
+    return load_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a short context."""
     counted = load_documents(spark, data_dir).select(
@@ -91,6 +97,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_fingerprints,
+        token_counts,
+        simhash_groups,
+        source_mix,
+        packed_sequences,
+        token_shard_index,
+        toxicity_scores,
+        shuffled_shards,
+        quality_verdicts,
+        deduplicated_lines,
+    )
+}
+
+
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, ... for the sources in order of their code points, null last."""
     numbered, _ = numbered_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
