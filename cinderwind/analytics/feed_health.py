@@ -9,12 +9,15 @@ from cinderwind.feeds import WEATHER, Feed
 from cinderwind.functions.dates import leading_date, utc_date
 from cinderwind.functions.text import strip
 from cinderwind.operators.cleaning import OWN_MARKERS, SENTINELS
-from cinderwind.operators.messages import decode_messages, with_json_object
+from cinderwind.operators.messages import JSON_STRING, decode_messages, with_json_object
 from cinderwind.operators.quantiles import first_reaching, with_running_count
 from cinderwind.sources.csv_text import document_cells
 
-# How the type of a parsed JSON value begins, and what that kind is called. All others are numbers.
-_JSON_KINDS = {"VOID": "null", "STRING": "text", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+# Read as texts, numbers and strings look alike, so every string is given this first letter before parsing.
+_STRING_MARK = "s"
+
+# How a JSON value then begins, and what that kind is called. All others are numbers.
+_JSON_KINDS = {_STRING_MARK: "text", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -23,14 +26,15 @@ def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
     Fields that are not ``is_declared`` are the ones that decoding drops. Of a name given twice in
     one message the last counts, as it does in decoding.
     """
-    parsed = with_json_object(messages, F.col("msg_value").cast("string"), "map<string, variant>", "members")
+    marked = F.regexp_replace(F.col("msg_value").cast("string"), f'"({JSON_STRING[1:]})', f'"{_STRING_MARK}$1')
+    parsed = with_json_object(messages, marked, "members")
     names = F.map_keys("members")
     comes_again = F.array_contains(F.slice("names", F.col("place") + 2, F.size("names")), F.col("field"))
     return (
         parsed.withColumn("names", F.when(F.size(F.array_distinct(names)) < F.size(names), names))
         .select("msg_time", "names", F.posexplode("members").alias("place", "field", "value"))
         .where(F.col("names").isNull() | ~comes_again)
-        .groupBy("field", _json_kind(F.col("value")).alias("kind"))
+        .groupBy(F.substr("field", F.lit(2)).alias("field"), _json_kind(F.col("value")).alias("kind"))
         .agg(
             F.count("*").alias("n_messages"),
             F.min("msg_time").alias("first_seen"),
@@ -93,4 +97,4 @@ def sentinel_audit(weather_files: DataFrame) -> DataFrame:
 
 def _json_kind(value: Column) -> Column:
     kinds = F.create_map(*(F.lit(part) for entry in _JSON_KINDS.items() for part in entry))
-    return F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+    return F.coalesce(F.when(value.isNull(), "null"), kinds[F.substring(value, 1, 1)], F.lit("number"))

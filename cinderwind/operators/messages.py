@@ -16,7 +16,11 @@ from cinderwind.feeds import Feed, Field
 from cinderwind.functions.numbers import ColumnOrName, column
 from cinderwind.operators.cleaning import validate
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_SEAL = "_seal"
+_MAX_NESTING = 32
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -35,15 +39,24 @@ def encode_messages(records: DataFrame, feed: Feed) -> DataFrame:
     return encoded.withColumn("msg_value", with_bare_nan.cast("binary"))
 
 
-def with_json_object(rows: DataFrame, text: Column, kind: str, name: str) -> DataFrame:
-    """Add ``text`` parsed as a struct or map ``kind``; null unless it is one well-formed JSON object.
+def with_json_object(rows: DataFrame, text: Column, name: str, fields: Sequence[Field] | None = None) -> DataFrame:
+    """Add ``text`` as a struct of ``fields``, or else a map of texts; null unless it is one well-formed JSON object.
 
-    Parsing it as the only element of an array rejects trailing rubbish, which ``from_json`` would
-    ignore. Unpacking it with a generator keeps later filters from each repeating the parse.
+    ``from_json`` ignores whatever follows a value, so the text is parsed inside an array, ahead of a seal with
+    its hash. The seal comes back only if the parser read the whole text as one element. Unpacking the object
+    with a generator keeps later filters from each repeating the parse.
     """
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", _STRICT_JSON)
-    only_object = F.explode_outer(F.when(F.size("_objects") == 1, F.col("_objects")))
-    return rows.withColumn("_objects", objects).withColumn(name, only_object).drop("_objects")
+    members = "".join(f"`{f.source}` {f.kind}, " for f in fields or ())
+    kind = "map<string, string>" if fields is None else f"struct<{members}{_SEAL} string>"
+    sealed = F.concat(F.lit("["), "_text", F.lit(f',{{"{_SEAL}":"'), "_hash", F.lit('"}]'))
+    is_whole = F.get("_objects", 1)[_SEAL] == F.col("_hash")
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_hash", F.xxhash64("_text").cast("string"))
+        .withColumn("_objects", F.from_json(sealed, f"array<{kind}>", _STRICT_JSON))
+        .withColumn(name, F.explode_outer(F.when(is_whole, F.slice("_objects", 1, 1))))
+        .drop("_text", "_hash", "_objects")
+    )
 
 
 def with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -52,11 +65,10 @@ def with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Names are case-sensitive. A field is null if the payload is broken, lacks it, or has text where
     a number belongs. Numbers in text fields give their text.
     """
-    kind = "struct<" + ", ".join(f"`{f.source}` {f.kind}" for f in fields) + ">"
     text, payload = F.col("msg_value").cast("string"), F.col("_payload")
     values = {f.name: _as_written(payload[f.source], text, f) for f in fields}
     return (
-        with_json_object(messages, _replace_quoted_nan(text, fields, "$1null"), kind, "_payload")
+        with_json_object(messages, _replace_quoted_nan(text, fields, "$1null"), "_payload", fields)
         .withColumns({"is_object": payload.isNotNull(), **values})
         .drop("_payload")
     )
@@ -87,12 +99,17 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 
 def _as_written(value: Column, json: Column, field: Field) -> Column:
-    """Undo the E notation in which Spark gives a long number, such as a station code, to a text field."""
+    """Give a text field its number as it was written. Spark prints anew all but integers, so 85.50 becomes 85.5."""
     if field.kind != "string":
         return value
-    written = F.regexp_extract(json, rf'"{re.escape(field.source)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    restored = F.when(written.try_cast("double").cast("string") == value, written).otherwise(value)
-    return F.when(value.contains("E"), restored).otherwise(value)
+    name, other = rf'"{re.escape(field.source)}"\s*:\s*', rf'{JSON_STRING}|[^"{{}}\[\]]++'
+    skipped = other
+    for _ in range(_MAX_NESTING):
+        skipped = rf"{other}|[{{\[](?:{skipped})*+[}}\]]"
+    # Walks the object's own members, so the group is left with the last value of that name if it is a number.
+    written = F.regexp_extract(json, rf"\A\s*\{{(?:{name}(-?\d[\d.eE+-]*+|)|{skipped})*+", 1)
+    may_be_reprinted = value.rlike(r'\A(?:-?\d+\.|0\z|"?-?Infinity)') & json.rlike(rf"{name}-?\d")
+    return F.coalesce(F.when(may_be_reprinted, F.nullif(written, F.lit(""))), value)
 
 
 def _replace_quoted_nan(json: Column, fields: Sequence[Field], replacement: str) -> Column:

@@ -45,10 +45,21 @@ def test_numbers_in_text_fields_give_their_text(spark):
     assert values(decoded, "station", by="message_id") == list(map(str, codes))
 
 
+def test_a_number_keeps_the_very_text_of_its_own_field(spark):
+    written = ["85.50", "1e3", "-0", "0", "1E+400", "0.10000000000000000001"]
+    cases = {f'{{"confidence" : {number}}}': number for number in written}
+    cases['{"x": {"confidence": 1.5000}, "confidence": 1.50, "y": [{"confidence": 1.500}, "]"]}'] = "1.50"
+    cases['{"x": {"confidence": 1.50}, "confidence": "1.5"}'] = "1.5"
+    cases['{"confidence": 2.00, "confidence": "2.0"}'] = "2.0"
+    cases['{"confidence": 2.00, "note": "\\"{", "confidence": 3.00}'] = "3.00"
+    assert values(decode_messages(messages(spark, cases), FIRE), "confidence", by="message_id") == list(cases.values())
+
+
 def test_the_first_reason_to_reject_is_given(spark):
     sound = json.dumps(fire())
     cases = [(None, "empty_value"), ("", "empty_value"), ("{}", "no_coordinates"), (sound, None)]
     cases += [(text, "bad_json") for text in (" ", "null", f"[{sound}]", sound[:-1], sound + sound, "{'a': 1}")]
+    cases += [(sound + rest, "bad_json") for rest in ("]", "]junk", ",", ",{}", ',{"_seal":"0"}]')]
     cases += [(fire(latitude="1", acq_date=None), "no_coordinates"), (fire(acq_date="2024-02-30"), "bad_date")]
     cases += [(fire(latitude=math.nan), None)]
     payloads, reasons = zip(*cases)
@@ -67,6 +78,12 @@ def test_census_counts_the_last_of_a_repeated_name(spark):
     assert values(census, "field", "kind", "n_messages", "is_declared") == expected
 
 
+def test_census_ignores_what_is_nested_and_what_is_broken(spark):
+    sound = '{"a":1,"x":{"b":1,"b":2},"":"true","q\\"":"[","t":false,"n":null,"l":["{"]}'
+    census = dict(values(field_census(messages(spark, [sound, '{"z":1}]']), FIRE), "field", "kind"))
+    assert census == {"a": "number", "x": "object", "": "text", 'q"': "text", "t": "boolean", "n": "null", "l": "array"}
+
+
 def test_filters_do_not_repeat_the_parse(spark, data_dir):
     decoded = decode_messages(spark.read.parquet(f"{data_dir}/fire_messages.parquet"), FIRE)
     assert physical_plan(decoded.where("latitude > 0 AND frp > 0")).count("from_json") == 1
