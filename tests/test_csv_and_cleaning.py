@@ -13,6 +13,7 @@ from cinderwind.feeds import FIRE, WEATHER, Field
 from cinderwind.operators.cleaning import OWN_SENTINELS, SENTINELS, cap_records, stamp_ingestion
 from cinderwind.operators.messages import encode_messages
 from cinderwind.operators.publishing import file_records, folder_records, poll_records
+from cinderwind.sources import csv_text
 from cinderwind.sources.csv_text import document_cells
 from cinderwind.sources.datasets import load
 from tests.support import SENT, configured, fires, frame, utc, values
@@ -58,8 +59,15 @@ def test_a_very_long_quoted_cell_comes_through_whole(spark):
     assert cells(spark, 'A,B\n"{}",end'.format(long_text.replace('"', '""'))) == [(0, 1, long_text, "end")]
 
 
+def test_short_documents_are_parsed_by_the_task_that_read_them(spark):
+    text = F.concat(F.lit("A,B\n"), F.repeat(F.concat("id", F.lit(",2\n")), 5000))
+    found = document_cells(spark.range(3, numPartitions=3).withColumn("text", text), "text", AB)
+    per_task = found.groupBy("id", F.spark_partition_id().alias("task")).count()
+    assert values(per_task, "id", "task", "count") == [(n, n, 5000) for n in range(3)]
+
+
 def test_one_huge_document_is_parsed_by_many_tasks(spark):
-    documents = frame(spark, "id int, text string", [(1, "A,B\n" + "1,2\n" * 50_000)])
+    documents = frame(spark, "id int, text string", [(1, "A,B\n" + f"1,{'2' * 90}\n" * 50_000)])
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = values(document_cells(documents, "text", AB).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 50_000 and max(per_task) < 15_000
@@ -82,9 +90,11 @@ def test_number_fields_take_only_decimal_numbers(spark):
     assert values(records, "frp", by="record_no") == list(cases.values())
 
 
-def test_a_folder_is_read_in_splits_with_each_files_header(spark, tmp_path):
+@pytest.mark.parametrize("long_from", [0, 100, csv_text.LONG_DOCUMENT_BYTES])
+def test_a_folder_is_read_alike_whole_or_in_splits_with_each_files_header(spark, tmp_path, monkeypatch, long_from):
+    monkeypatch.setattr(csv_text, "LONG_DOCUMENT_BYTES", long_from)
     (tmp_path / "a.csv").write_text("\nfrp,satellite\n" + "".join(f"{n},a\n\n" for n in range(1, 901)))
-    (tmp_path / "b c.csv").write_text("satellite,frp\r\n" + "".join(f'"b",{n}\r\n' for n in range(1, 4)))
+    (tmp_path / "b c.csv").write_text("\ufeffsatellite,frp\r" + "".join(f'"b",{n}\r\n' for n in range(1, 4)))
     (tmp_path / "empty.csv").write_text("")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = values(folder_records(spark, str(tmp_path), FIRE), "satellite", "record_no", "frp")
