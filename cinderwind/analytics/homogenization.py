@@ -8,7 +8,6 @@ Menne and Williams, "Homogenization of temperature series via pairwise compariso
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,8 +19,6 @@ from cinderwind.functions.numbers import clamp
 from cinderwind.operators.records import in_metric, measured_days
 from cinderwind.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _PAIR = ("station", "neighbour")
 _SHIFTS = "station string, obs_day date, shift double, is_shared boolean"
 
@@ -34,6 +31,9 @@ _RESOLUTION = 0.1
 # A stretch shorter than this does not tell its own variance well enough to be weighed by it.
 _FEW_DAYS = 10
 
+# Weather lasts for about this many days, so only one in so many is an independent measurement.
+_SPELL_DAYS = 5
+
 
 @dataclass(frozen=True)
 class ShiftCriteria:
@@ -46,7 +46,6 @@ class ShiftCriteria:
         lone_score: The statistic over all pairs that a step with fewer votes needs.
         min_agreement: The share of all pairs' evidence that one common step must explain.
         min_shift: The smallest step worth adjusting, in degrees C.
-        max_passes: A guard against series that never settle. A pass finds one shift per station.
     """
 
     neighbours: int = 8
@@ -56,7 +55,6 @@ class ShiftCriteria:
     lone_score: float = 60
     min_agreement: float = 0.75
     min_shift: float = 0.75
-    max_passes: int = 50
 
 
 DEFAULT_CRITERIA = ShiftCriteria()
@@ -69,14 +67,16 @@ def homogenize(
 
     Earlier days are brought to the level of the station's latest ``segment``; ``level_shift`` is
     set on the first day of each new segment. Searching and adjusting repeat until no shift is left.
-    Where two stations have only each other to go by, nothing tells which one moved: each takes half
-    of the step, which is then marked ``is_shared``. Stations without neighbours stay as they are.
+    Where two stations have only each other to go by, their own series must tell which one moved; if
+    they cannot, both are marked ``is_unresolved`` on that day and neither is adjusted. Stations without
+    neighbours stay as they are.
     """
     units = stations.select("station", "unit_system")
     measured = measured_days(reports, "mean_temp").join(units, "station", "left")
     days = materialize(measured.withColumn("mean_temp", in_metric("mean_temp")).drop("unit_system"), "days")
     links = neighbour_links(stations, criteria.neighbours, criteria.radius_km).drop("rank")
-    shifts = _all_shifts(materialize(_differences(days, links), "differences"), links, criteria)
+    found = _all_shifts(materialize(_differences(days, links), "differences"), links, criteria)
+    shifts = materialize(_attributed(found, days), "shifts")
 
     day = F.col("obs_day")
     return (
@@ -88,7 +88,7 @@ def homogenize(
             F.col("mean_temp").alias("mean_temp_c"),
             _segment("shifts").alias("segment"),
             F.nullifzero(_sum_of_shifts("shifts", lambda starts: starts == day)).alias("level_shift"),
-            F.exists("shifts", lambda s: s["is_shared"] & (s["obs_day"] == day)).alias("is_shared"),
+            F.exists("shifts", lambda s: s["is_shared"] & (s["obs_day"] == day)).alias("is_unresolved"),
             "adjustment",
             (F.col("mean_temp") + F.col("adjustment")).alias("adjusted_temp_c"),
         )
@@ -119,12 +119,14 @@ def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
 def _all_shifts(differences: DataFrame, links: DataFrame, criteria: ShiftCriteria) -> DataFrame:
     """The ``station``, first ``obs_day`` and size of every ``shift``.
 
-    After the first pass, only the stations that had a proposal or neighbour one are looked at again.
+    Every pass adds a shift on a day that had none, so the search ends. After the first, only the stations
+    that had a proposal or neighbour one are looked at again. A step that two stations show equally is
+    entered in halves, as ``is_shared``, which levels their difference for the rest of the search.
     """
     shifts = differences.sparkSession.createDataFrame([], _SHIFTS).limit(0)
     unsettled = differences
-    for _ in range(criteria.max_passes):
-        proposals = materialize(_proposals(_steps(unsettled, criteria.min_days), criteria), "proposals")
+    while True:
+        proposals = materialize(_proposals(_steps(unsettled, criteria.min_days), shifts, criteria), "proposals")
         if proposals.isEmpty():
             return shifts
         rivals = links.join(proposals.select(F.col("station").alias("neighbour"), "score"), "neighbour")
@@ -132,8 +134,37 @@ def _all_shifts(differences: DataFrame, links: DataFrame, criteria: ShiftCriteri
         shifts = materialize(_resized(shifts, differences), "shifts")
         affected = proposals.select("station").union(rivals.select("station"))
         unsettled = _adjusted(differences.join(affected, "station", "semi"), shifts)
-    log.warning("Some series may still have level shifts after %d passes.", criteria.max_passes)
-    return shifts
+
+
+def _attributed(shifts: DataFrame, days: DataFrame) -> DataFrame:
+    """Give each shared step whole to the station whose own series has it, or leave it as a mark of size 0.
+
+    A series is freed of its seasons by comparing each day after the step with the same day a year earlier.
+    """
+    shared = shifts.where("is_shared")
+    since = F.datediff("day", "obs_day")
+    rise = F.sum(F.when(since >= 0, F.col("mean_temp"))) - F.sum(F.when(since < 0, F.col("mean_temp")))
+    error = F.stddev_samp("rise") * F.sqrt(F.try_divide(F.lit(_SPELL_DAYS), F.count("rise")))
+    own_steps = (
+        shared.join(days.withColumnRenamed("obs_day", "day"), "station")
+        .where(since.between(-365, 364))
+        .groupBy("station", "obs_day", F.pmod(since, 365))
+        .agg(rise.alias("rise"))
+        .groupBy("station", "obs_day")
+        .agg(F.avg("rise").alias("own_step"), F.when(F.count("rise") >= _FEW_DAYS, error).alias("error"))
+    )
+    step = 2 * F.col("shift")
+
+    def own_series_has(size: Column) -> Column:
+        margin = F.abs(step) / 3
+        return ((F.col("error") <= margin) & (F.abs(F.col("own_step") - size) <= margin)).eqNullSafe(True)
+
+    decided = (
+        shared.join(own_steps, ["station", "obs_day"], "left")
+        .where(~own_series_has(F.lit(0.0)))
+        .select("station", "obs_day", F.when(own_series_has(step), step).otherwise(0.0), ~own_series_has(step))
+    )
+    return shifts.where(~F.col("is_shared")).union(decided)
 
 
 def _steps(differences: DataFrame, min_days: int) -> DataFrame:
@@ -169,8 +200,8 @@ def _steps(differences: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _proposals(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """For each station, the date on which its pairs most clearly agree on a step, if they do on any."""
+def _proposals(steps: DataFrame, known: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """For each station, the new date on which its pairs most clearly agree on a step, if they do on any."""
     step, precision = F.col("step"), F.col("precision")
     return (
         steps.groupBy("station", "obs_day")
@@ -182,6 +213,7 @@ def _proposals(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
         )
         .where((F.col("votes") >= 2) | (F.col("score") >= criteria.lone_score))
         .where(F.col("score") >= criteria.min_agreement * F.col("evidence"))
+        .join(known, ["station", "obs_day"], "anti")
         .groupBy("station")
         .agg(F.max(F.struct("score", "obs_day", "shift")).alias("best"))
         .select("station", "best.*")

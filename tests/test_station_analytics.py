@@ -103,16 +103,25 @@ def test_planted_level_shifts_are_found_and_removed(spark):
     result = homogenize(reports(spark, rows), stations(spark, positions, e="imperial")).toPandas()
     assert len(result) == len(rows)
     shifts = result.dropna(subset="level_shift").sort_values(["station", "obs_day"])
-    assert list(shifts.station) == ["a", "a", "c", "pair1", "pair2"]
-    assert list(shifts.is_shared) == [False, False, False, True, True]
-    assert [(start - day(0)).days for start in shifts.obs_day] == pytest.approx([200, 480, 350, 300, 300], abs=4)
-    assert list(shifts.level_shift) == pytest.approx([3, -1.5, -2, 1.5, -1.5], abs=0.2)
+    assert list(shifts.station) == ["a", "a", "c", "pair1"] and not result.is_unresolved.any()
+    assert set(result.station[result.adjustment != 0]) == {"a", "c", "pair1"}
+    assert [(start - day(0)).days for start in shifts.obs_day] == pytest.approx([200, 480, 350, 300], abs=4)
+    assert list(shifts.level_shift) == pytest.approx([3, -1.5, -2, 3], abs=0.2)
     adjusted = result.pivot(index="obs_day", columns="station", values="adjusted_temp_c")
     for one, other in ("ab", "cd", ("pair1", "pair2")):
         offsets = [(adjusted[one] - adjusted[other]).iloc[start : start + 100].median() for start in range(0, 700, 100)]
         assert np.ptp(offsets) < 0.4
 
 
+def test_a_step_that_nothing_attributes_is_flagged_and_left(spark):
+    draw = np.random.default_rng(6)
+    series = draw.normal(0, 3, 200) + draw.normal(0, 0.3, (2, 200))
+    series[0, 100:] += 3
+    rows = [report(name, n, mean_temp=value) for name, own in zip("ab", series) for n, value in enumerate(own)]
+    result = homogenize(reports(spark, rows), stations(spark, {"a": (50.0, 0.0), "b": (50.1, 0.0)}))
+    assert values(result.where("is_unresolved OR adjustment != 0"), "station", "obs_day") == [(n, day(100)) for n in "ab"]
+
+
 def test_homogenization_keeps_every_measured_day_of_the_edge_cases(spark, awkward_dir):
     adjusted = jobs.station_series_homogenization(spark, awkward_dir).where("adjusted_temp_c = mean_temp_c")
     assert adjusted.count() == measured_days(load(spark, awkward_dir, "weather_observations"), "mean_temp").count()
