@@ -17,9 +17,10 @@ from cinderwind.workspace import materialize
 
 MAX_GAP_DAYS = 2
 
-# Burns meet in blocks of 4 x 4 pixels and 4 days, and graphs are shrunk in regions one degree wide.
+# Burns meet in blocks of 4 x 4 pixels and 4 days, and graphs are shrunk in regions one degree wide and 32 days
+# long. A region thus has at most half a million burns, however many years its cell has been burning.
 _BLOCK_BITS = 2
-_REGION_BITS = 7
+_REGION_BITS = (7, 7, 5)
 
 # A burn's id packs its date, counted backwards, above its row and column, which take 16 bits each.
 # So the lowest id is the latest burn, then the southernmost, then the westernmost.
@@ -96,8 +97,7 @@ def _unpack(burn: Column) -> tuple[Column, Column, Column]:
 
 
 def _region(burn: Column) -> Column:
-    row, col, _ = _unpack(burn)
-    return F.xxhash64(F.shiftright(row, _REGION_BITS), F.shiftright(col, _REGION_BITS))
+    return F.xxhash64(*map(F.shiftright, _unpack(burn), _REGION_BITS))
 
 
 def _touching(burns: DataFrame, min_gap_days: int) -> DataFrame:

@@ -12,11 +12,11 @@ from cinderwind.analytics import fire_activity
 from cinderwind.analytics.fire_events import fire_events
 from cinderwind.analytics.fire_neighbours import cross_satellite_matches, density_clusters
 from cinderwind.analytics.fire_perimeters import daily_perimeters
-from cinderwind.operators import proximity
+from cinderwind.operators import graph, proximity
 from cinderwind.operators.records import PIXEL, detections
 from cinderwind.plans import fires as jobs
 from cinderwind.sources.datasets import load
-from tests.support import assert_same_rows, day, fire, fires, great_circle_km, groups_of, values
+from tests.support import assert_same_rows, configured, day, fire, fires, great_circle_km, groups_of, values
 
 PIXEL_KM = 6371 * math.pi / 180 / 128
 
@@ -64,6 +64,20 @@ def test_a_long_fire_is_one_event_until_it_pauses_for_three_days(spark):
     assert values(fire_events(burns(spark, *crawling, (200, 200, 801))), "event_id", "n_pixels") == [(1, 400), (401, 1)]
 
 
+def test_a_cell_that_burns_for_years_is_one_event_shared_by_many_tasks(spark, monkeypatch):
+    edges_per_task, by_region = [], graph._by_region
+
+    def counted(*args):
+        placed = by_region(*args)
+        edges_per_task.extend(values(placed.groupBy(F.spark_partition_id()).count(), "count"))
+        return placed
+
+    monkeypatch.setattr(graph, "_by_region", counted)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        events = values(fire_events(burns(spark, *((5, 5, n) for n in range(2000)))), "event_id", "n_detections")
+    assert events == [(1, 2000)] and max(edges_per_task) < sum(edges_per_task) / 3
+
+
 def test_density_clusters_equal_textbook_dbscan(spark, folder, detected):
     expected = []
     for _, same_day in detected.groupby("acq_date"):
