@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cinderwind.feeds import FIRE_COLUMNS, MEASUREMENTS
 from cinderwind.functions.dates import leading_date, parse_timestamp, season_of
-from cinderwind.functions.numbers import clamp, double, finite, is_finite
+from cinderwind.functions.numbers import double, finite, is_finite
 from cinderwind.functions.text import strip
-from cinderwind.operators.records import dated_reports, in_metric
+from cinderwind.operators.records import dated_reports, in_metric, station_days
 from cinderwind.operators.skew import salted_join
 from cinderwind.operators.weather_features import EXTREME_FLAGS, weather_extremes
 
@@ -40,10 +40,14 @@ def column_profile(reports: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, weight).otherwise(0))
 
-    scatter = clamp(F.col("squares") - n * F.pow("mean_value", 2), 0.0, float("inf"))
-    spread = F.when(F.col("n_distinct") == 1, 0.0).otherwise(F.sqrt(F.try_divide(scatter, n - 1)))
+    # Deviations are taken from the mean, as a difference of large sums would lose a small spread. The calendar and
+    # the list of measurements bound the number of means.
+    mean = F.try_divide(F.sum(double(value) * weight), rows_where(is_finite("value")))
+    means = counts.groupBy(F.struct("year", "field").alias("profile")).agg(mean.alias("mean_value"))
+    spread = F.when(F.col("n_distinct") == 1, 0.0).otherwise(F.sqrt(F.try_divide("scatter", n - 1)))
     return (
-        counts.groupBy("year", "field")
+        counts.join(F.broadcast(means), F.struct("year", "field") == F.col("profile"))
+        .groupBy("year", "field")
         .agg(
             rows_where(F.col("value").isNull()).alias("n_null"),
             rows_where(~is_finite("value")).alias("n_not_finite"),
@@ -51,11 +55,11 @@ def column_profile(reports: DataFrame) -> DataFrame:
             F.count(value).alias("n_distinct"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.try_divide(F.sum(double(value) * weight), rows_where(is_finite("value"))).alias("mean_value"),
-            F.sum(F.pow(value, 2) * weight).alias("squares"),
+            F.max("mean_value").alias("mean_value"),
+            F.sum(F.pow(double(value) - F.col("mean_value"), 2) * weight).alias("scatter"),
         )
         .withColumns({"field": F.get(F.lit(list(MEASUREMENTS)), "field"), "std_value": F.when(n > 1, spread)})
-        .drop("squares")
+        .drop("scatter")
     )
 
 
@@ -134,6 +138,35 @@ def pivot_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_sources(readings: DataFrame, reports: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Per station, month and datatype: the days that the API or the archive lacks, and how far the others differ.
+
+    A difference is API minus archive, in whatever units each has, and a conflict if it exceeds ``tolerance``.
+    """
+    names, key = list(_DATATYPES.values()), ["station", "obs_day"]
+    from_api = pivot_readings(readings).select(*key, F.array(*names).alias("api"))
+    archived = station_days(reports, *names).select(*key, F.array(*names).alias("archive"))
+    pairs = (
+        F.struct(F.lit(code).alias("datatype"), F.col("api")[n].alias("api"), F.col("archive")[n].alias("archive"))
+        for n, code in enumerate(_DATATYPES)
+    )
+    difference = double("api") - double("archive")
+    return (
+        from_api.join(archived, key, "full")
+        .select("station", F.trunc("obs_day", "month").alias("month_start"), F.inline(F.array(*pairs)))
+        .where(F.coalesce("api", "archive").isNotNull())
+        .groupBy("station", "month_start", "datatype")
+        .agg(
+            F.count(difference).alias("n_both"),
+            F.count_if(F.isnull("archive")).alias("n_api_only"),
+            F.count_if(F.isnull("api")).alias("n_archive_only"),
+            F.count_if(F.abs(difference) > tolerance).alias("n_conflicts"),
+            F.avg(difference).alias("bias"),
+            F.sqrt(F.avg(difference * difference)).alias("rmse"),
+        )
+    )
+
+
 def comparable_features(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Weather features that mean the same worldwide: flags from metric values, seasons by hemisphere."""
     is_southern = (F.col("latitude") >= -90) & (F.col("latitude") < 0)

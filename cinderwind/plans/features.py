@@ -42,6 +42,12 @@ def weather_readings_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pivot_readings(load(spark, data_dir, "weather_readings"))
 
 
+def weather_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that the weather API or the archive lacks, and how far they disagree, before the two are mixed."""
+    readings, reports = (load(spark, data_dir, name) for name in ("weather_readings", "weather_observations"))
+    return quality.reconcile_sources(readings, reports)
+
+
 def fire_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fire history without the copies that repeated publishing runs left in it."""
     return quality.first_arrivals(load(spark, data_dir, "fire_detections"))
