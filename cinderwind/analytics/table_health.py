@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.tables import Table, read_with_fallback
+from cinderwind.workspace import materialize
 
 
 def compact_with_report(silver: ParquetTable) -> DataFrame:
     """Compact archived weather silver; returns each partition's rows as read back, and its file counts."""
-    before = silver.files().withColumnRenamed("path", "old_file")
+    before = materialize(silver.files(), "files").withColumnRenamed("path", "old_file")
     silver.compact()
     files = before.unionByName(silver.files().withColumnRenamed("path", "new_file"), allowMissingColumns=True)
     return (

@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinderwind.feeds import FEEDS, WEATHER, Feed
 from cinderwind.ml.forests import FORESTS, LEAKY_FEATURES, train_forest
@@ -19,10 +20,10 @@ from cinderwind.session import DELTA_SETTINGS, build_session
 from cinderwind.sources.delta_table import DeltaTable
 from cinderwind.sources.parquet_table import ParquetTable
 from cinderwind.sources.tables import Table
-from cinderwind.sources.topics import open_topic
+from cinderwind.sources.topics import Topic, open_topic
 from cinderwind.streaming import fires, weather
 from cinderwind.streaming.alerts import LIVE_LAYOUT, start_alerts
-from cinderwind.streaming.runner import Pace, paced
+from cinderwind.streaming.runner import SHOWN_ROWS, Pace, to_console
 from cinderwind.streaming.scoring import start_scoring
 from cinderwind.streaming.silver import SilverStream, records_to_gold, run_streams, tail_table
 from cinderwind.workspace import temporary_scratch
@@ -31,7 +32,7 @@ TABLE_FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
 
 # For each live view, the function that starts it and the partition columns of its table.
 LIVE_VIEWS = {
-    "dedup": (fires.start_dedup, ()),
+    "dedup": (fires.start_dedup, fires.DEDUP_LAYOUT),
     "cell-windows": (fires.start_cell_windows, fires.WINDOWS_LAYOUT),
     "episodes": (fires.start_episodes, fires.EPISODES_LAYOUT),
     "closed-days": (fires.start_closed_days, ()),
@@ -61,17 +62,17 @@ class Commands:
         self.spark = spark
         self.args = args
         self.feed = FEEDS.get(getattr(args, "feed", None))
-        self.topic = open_topic(spark, args.topic) if "topic" in args else None
+        self.topic = self._topic(args.topic) if "topic" in args else None
 
     def publish_files(self) -> None:
         """Clean CSV files and publish their records."""
-        publishing.publish_records(self._file_records(), self.feed, self.topic)
+        self._publish(self._file_records())
 
     def publish_polls(self) -> None:
         """Publish the records of API polls, or of their fallback files."""
         polls, files = self.spark.read.parquet(self.args.polls), self.spark.read.parquet(self.args.files)
         records = publishing.poll_records(polls, files, self.feed, self.args.sentinels)
-        publishing.publish_records(self._capped(records, "poll_id"), self.feed, self.topic)
+        self._publish(self._capped(records, "poll_id"))
 
     def inspect(self) -> None:
         """Show a topic's keys and values as text; with a checkpoint, as a stream."""
@@ -80,7 +81,7 @@ class Commands:
             self._deliver(inspect_messages(self.topic.replay()))
             return
         texts = inspect_messages(self.topic.stream(checkpoint, max_messages=pace.max_messages))
-        paced(texts, checkpoint, pace).format("console").option("truncate", False).start().awaitTermination()
+        to_console(texts, checkpoint, pace, self.args.rows).awaitTermination()
 
     def replay(self) -> None:
         """Read a whole topic as one batch of valid records."""
@@ -102,7 +103,7 @@ class Commands:
     def alerts(self) -> None:
         """Alert on fires near stations that report extreme heat or wind."""
         args = self.args
-        topics = [open_topic(self.spark, address) for address in (args.fire_topic, args.weather_topic)]
+        topics = [self._topic(address) for address in (args.fire_topic, args.weather_topic)]
         tables = [self._table(path, LIVE_LAYOUT) for path in (args.evidence, args.table)]
         stations = self.spark.read.parquet(args.stations)
         start_alerts(*topics, stations, *tables, args.checkpoint, self._pace()).awaitTermination()
@@ -124,11 +125,18 @@ class Commands:
     def files_to_gold(self) -> None:
         """Take CSV files through topic, silver and gold in one run."""
         silver, gold = self._silver(), self._table(self.args.gold)
-        records_to_gold(self._file_records(), self.feed, self.topic, silver, gold, self.args.checkpoint)
+        n_sent = records_to_gold(self._file_records(), self.feed, self.topic, silver, gold, self.args.checkpoint)
+        print(f"Sent {n_sent} records.")
 
     def compact(self) -> None:
-        """Merge a table's small files."""
-        self._table(self.args.table).compact()
+        """Merge a table's small files, in place or into a copy."""
+        table = self._table(self.args.table)
+        if self.args.into:
+            original, table = table, self._table(self.args.into, table.partition_by)
+            if table.path == original.path:
+                raise SystemExit("The copy needs a path of its own.")
+            table.overwrite(original.read())
+        table.compact()
 
     def backfill(self) -> None:
         """Move date-only weather reports from silver's null partition to their months."""
@@ -139,15 +147,19 @@ class Commands:
         table = self._table(self.args.table, WEATHER.partition_by)
         if self.args.archive:
             layers.load_current_reports(table, self.spark.read.parquet(self.args.archive))
-        layers.upsert_current_reports(table, decode_messages(self.topic.replay(), WEATHER))
+        if self.args.checkpoint:
+            weather.start_revisions(self.topic, table, self.args.checkpoint, self._pace()).awaitTermination()
+        else:
+            layers.upsert_current_reports(table, decode_messages(self.topic.replay(), WEATHER))
 
     def summarize_fires(self) -> None:
         """Build the daily fire summary from a table, or refresh the dates that new arrivals touch."""
-        summary, history = self._table(self.args.summary, ["year"]), self._table(self.args.history).read()
+        summary, history = self._table(self.args.summary, ["year"]), self._table(self.args.history)
         if self.args.arrivals:
-            layers.refresh_fire_summary(summary, history, self._table(self.args.arrivals).read())
+            arrivals = self._table(self.args.arrivals).read()
+            layers.refresh_fire_summary(summary, layers.scan_dates_of(history, arrivals), arrivals)
         else:
-            layers.build_fire_summary(summary, history)
+            layers.build_fire_summary(summary, history.read())
 
     def train(self) -> None:
         """Train, test and save a feed's forest, from silver or else gold."""
@@ -172,6 +184,13 @@ class Commands:
         with temporary_scratch(self.spark):
             self._deliver(JOBS[self.args.job](self.spark, self.args.data))
 
+    def _topic(self, address: str) -> Topic:
+        return open_topic(self.spark, address, dict(self.args.topic_option))
+
+    def _publish(self, records: DataFrame) -> None:
+        _, n_sent = publishing.publish_records(records, self.feed, self.topic)
+        print(f"Sent {n_sent} records.")
+
     def _table(self, path: str, partition_by: Sequence[str] = ()) -> Table:
         return TABLE_FORMATS[self.args.format](self.spark, path, partition_by)
 
@@ -180,13 +199,14 @@ class Commands:
 
     def _silver_stream(self, feed: Feed) -> SilverStream:
         address, path, checkpoint = getattr(self.args, feed.name)
-        topic, table = open_topic(self.spark, address), self._table(path, feed.partition_by)
-        rejects = self._table(self.args.quarantine, ["feed"]) if self.args.quarantine else None
-        return SilverStream(feed, topic, table, checkpoint, self._pace(feed.interval), self.args.start, rejects)
+        topic, table = self._topic(address), self._table(path, feed.partition_by)
+        rejects = self._table(f"{self.args.quarantine}/{feed.name}") if self.args.quarantine else None
+        pace = self._pace(feed.interval, getattr(self.args, f"{feed.name}_max_messages"))
+        return SilverStream(feed, topic, table, checkpoint, pace, self.args.start, rejects)
 
-    def _pace(self, usual_interval: str = _DEFAULT_INTERVAL) -> Pace:
+    def _pace(self, usual_interval: str = _DEFAULT_INTERVAL, own_limit: int | None = None) -> Pace:
         interval = self.args.interval or (usual_interval if self.args.follow else None)
-        return Pace(self.args.max_messages, interval)
+        return Pace(own_limit or self.args.max_messages, interval)
 
     def _file_records(self) -> DataFrame:
         args, feed = self.args, self.feed
@@ -198,7 +218,9 @@ class Commands:
     def _capped(self, records: DataFrame, origin: str) -> DataFrame:
         if self.args.cap is None:
             return records
-        return cap_records(records, [origin, "record_no"], self.args.cap).select(*records.columns)
+        capped = cap_records(records, [origin, "record_no"], self.args.cap)
+        print(f"The cap leaves out {capped.agg(F.max('n_left_out')).first()[0] or 0} records.")
+        return capped.select(*records.columns)
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -210,6 +232,14 @@ class Commands:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cinderwind", description=__doc__)
     parser.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="how tables are stored")
+    parser.add_argument(
+        "--topic-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option for Spark's Kafka connector; may be repeated",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the ready-made jobs.")
 
@@ -238,7 +268,7 @@ def _parser() -> ArgumentParser:
     pace.add_argument("--interval", help="follow with this time between batches, such as '10 seconds'")
     pace.add_argument("--max-messages", type=int, help="per batch and topic")
     output.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
-    output.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    output.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show")
 
     command(Commands.publish_files, "topic", feed, csv, cleaning)
     command(Commands.publish_polls, "polls files topic", feed, cleaning)
@@ -247,8 +277,9 @@ def _parser() -> ArgumentParser:
     stream = command(Commands.stream, "", pace)
     for name in FEEDS:
         stream.add_argument(f"--{name}", nargs=3, metavar=("TOPIC", "TABLE", "CHECKPOINT"))
+        stream.add_argument(f"--{name}-max-messages", type=int, help="per batch of this feed alone")
     stream.add_argument("--start", choices=("earliest", "latest"), default="earliest")
-    stream.add_argument("--quarantine", help="a table for rejected messages")
+    stream.add_argument("--quarantine", help="a folder for each feed's table of rejected messages")
     command(Commands.live, "topic table checkpoint", pace).add_argument("view", choices=LIVE_VIEWS)
     command(Commands.alerts, "fire-topic weather-topic stations evidence table checkpoint", pace)
     command(Commands.tail, "table checkpoint", pace)
@@ -256,9 +287,10 @@ def _parser() -> ArgumentParser:
     gold = command(Commands.gold, "silver gold", feed)
     gold.add_argument("--series", action="store_true", help="add the lag and rolling weather features")
     command(Commands.files_to_gold, "topic silver gold checkpoint", feed, csv, cleaning)
-    command(Commands.compact, "table")
+    command(Commands.compact, "table").add_argument("--into", help="replace this other table by the compact copy")
     command(Commands.backfill, "silver")
-    upsert = command(Commands.upsert_reports, "topic table")
+    upsert = command(Commands.upsert_reports, "topic table", pace).add_mutually_exclusive_group()
+    upsert.add_argument("--checkpoint", help="merge only the messages that came since the last run with it")
     upsert.add_argument("--archive", help="first replace the table by the archived records in this Parquet")
     summarize = command(Commands.summarize_fires, "history summary")
     summarize.add_argument("--arrivals", help="a table of records that the history does not hold yet")

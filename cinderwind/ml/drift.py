@@ -12,12 +12,17 @@ from cinderwind.functions.numbers import clamp, double, finite
 # Bins are half a training standard deviation wide, and this many lie on each side of the middle one.
 _BINS_PER_SIDE = 5
 
+_ALARM_LEVEL = 0.25
 
-def feature_drift(trained_on: DataFrame, live: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's mean on both sides, and its population ``stability_index``.
 
-    By convention, an index under 0.1 is stable and one over 0.25 calls for training anew. Missing
-    values form a bin of their own, and each bin gets half a row more so that none is empty.
+def feature_drift(
+    trained_on: DataFrame, live: DataFrame, features: Sequence[str], calendar: Sequence[str] = ()
+) -> DataFrame:
+    """Each feature's mean on both sides, its population ``stability_index``, and whether it ``has_drifted``.
+
+    By convention, an index under 0.1 is stable and one over 0.25 calls for training anew. The ``calendar``
+    features never do, since any short live window differs from the archive in them. Missing values form a bin
+    of their own, and each bin gets half a row more so that none is empty.
     """
     scales = trained_on.agg(*(F.struct(F.avg(finite(name)), F.stddev_pop(finite(name))) for name in features)).first()
 
@@ -45,4 +50,9 @@ def feature_drift(trained_on: DataFrame, live: DataFrame, features: Sequence[str
         return F.try_divide(F.sum(f"{side}_sum"), n_values).alias(f"{side}_mean")
 
     shifted = bins.withColumn("shift", (share("live") - share("training")) * F.log(share("live") / share("training")))
-    return shifted.groupBy("feature").agg(mean("training"), mean("live"), F.sum("shift").alias("stability_index"))
+    return (
+        shifted.groupBy("feature")
+        .agg(mean("training"), mean("live"), F.sum("shift").alias("stability_index"))
+        .withColumn("is_calendar", F.col("feature").isin(*calendar))
+        .withColumn("has_drifted", (F.col("stability_index") > _ALARM_LEVEL) & ~F.col("is_calendar"))
+    )

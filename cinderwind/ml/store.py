@@ -1,25 +1,23 @@
-"""Saved models. A new one replaces the last in a single step, so scoring never loads half of one."""
+"""Saved models, in the form that ``PipelineModel.load`` reads."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from cinderwind.sources.folders import VersionedFolder
+from cinderwind.sources.folders import Folder
+
+_PARTS_OF_A_MODEL = {"metadata", "stages"}
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Make ``model``, fill values included, the one that ``load_model`` finds at ``path``."""
-    folder = VersionedFolder(spark, path)
-    staged = folder.staging_name()
-    model.write().session(spark).save(f"{folder.path}/{staged}")
-    while not folder.claim(staged, folder.version_name(folder.latest() + 1)):
-        continue
+    """Save ``model``, fill values included, in the place of an earlier one. Anything else at ``path`` is an error."""
+    if not _PARTS_OF_A_MODEL.issuperset(Folder(spark, path).glob("*")):
+        raise FileExistsError(f"{path} holds something other than a model.")
+    model.write().session(spark).overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    folder = VersionedFolder(spark, path)
-    version = folder.latest()
-    if not version:
-        raise FileNotFoundError(f"There is no model at {folder.path}.")
-    return PipelineModel.read().session(spark).load(f"{folder.path}/{folder.version_name(version)}")
+    if not Folder(spark, path).exists("metadata"):
+        raise FileNotFoundError(f"There is no model at {path}.")
+    return PipelineModel.read().session(spark).load(path)

@@ -38,18 +38,3 @@ def map_chunks(
             yield pa.record_batch(function(*(values.to_numpy() for values in chunk.columns)))
 
     return df.mapInArrow(each_partition, schema)
-
-
-def drop_nearby_copies(df: DataFrame, row_id: str) -> DataFrame:
-    """Within each Arrow batch, keep only the lowest id of the rows that are otherwise equal.
-
-    This is the map-side step that a batch aggregation has and a stream's ``dropDuplicates`` lacks.
-    """
-    keys = [name for name in df.columns if name != row_id]
-
-    def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = pa.table(batch).group_by(keys, use_threads=False).aggregate([(row_id, "min")])
-            yield from firsts.rename_columns({f"{row_id}_min": row_id}).select(batch.schema.names).to_batches()
-
-    return df.mapInArrow(each_partition, df.schema)

@@ -13,27 +13,21 @@ from cinderwind.functions.numbers import finite
 from cinderwind.operators.cleaning import validate
 from cinderwind.operators.records import CELL, dated_reports, detections
 from cinderwind.operators.series import series_features
-from cinderwind.operators.skew import estimated_bytes
 from cinderwind.operators.weather_features import weather_dates, weather_features
 from cinderwind.sources.tables import Table
-
-# How large an archive of a few years must be before partitions this fine hold files of a useful size.
-_BYTES_WORTH_A_LEVEL = {"year": 2**30, "month": 2**32, "day": 2**36}
+from cinderwind.workspace import caching
 
 REVISED_MEASUREMENTS = ("mean_temp", "max_temp", "min_temp", "prcp")
 
+_REPORT_KEY = ["station", "obs_day", "year", "month"]
+_PRECEDENCE = ("ingested_at", "from_topic", "source_id")
+
 
 def silver_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The valid records with all their features, from a batch or a stream."""
     return feed.add_features(validate(records, feed))
 
 
-def archive_layout(records: DataFrame, feed: Feed) -> list[str]:
-    """As many of the feed's partition columns as an archive of this size can fill."""
-    size = estimated_bytes(records)
-    return [level for level in feed.partition_by if size >= _BYTES_WORTH_A_LEVEL[level]]
-
-
 def row_identity(rows: DataFrame) -> list[str]:
     """What tells silver rows apart: the id of their archived record or message, or else every column."""
     return [name for name in ("record_id", "message_id") if name in rows.columns] or rows.columns
@@ -55,11 +49,14 @@ def build_gold(feed: Feed, silver: Table, gold: Table, with_series: bool = False
 
 
 def scan_dates(silver: Table, first: date, last: date) -> DataFrame:
-    """The rows dated from ``first`` to ``last``, both included.
+    """The rows dated from ``first`` to ``last``, both included. No file of another date is opened."""
+    dates = silver.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")))
+    return silver.read(touched=_day_partitions(dates.toDF("acq_date")))
 
-    The test is on the partition columns, because a test on the timestamp would open every file.
-    """
-    return silver.read().where(F.make_date("year", "month", "day").between(first, last))
+
+def scan_dates_of(history: Table, fires: DataFrame) -> DataFrame:
+    """The partitions of ``history`` that hold the dates on which ``fires`` has detections."""
+    return history.read(touched=_day_partitions(detections(fires)))
 
 
 def backfill_dates(silver: Table) -> None:
@@ -67,6 +64,7 @@ def backfill_dates(silver: Table) -> None:
 
     They are marked ``repaired``. Only the null partition is rewritten; the months just gain rows.
     """
+    silver.recover()
     date_only = parse_date("obs_date").isNotNull()
     stranded = silver.read().where(F.col("year").isNull() & date_only)
     if not stranded.isEmpty():
@@ -84,12 +82,20 @@ def load_current_reports(table: Table, archive: DataFrame) -> None:
 
 
 def upsert_current_reports(table: Table, decoded: DataFrame) -> None:
-    """Merge decoded weather messages into that table, rewriting only the months that they are about.
+    """Merge decoded weather messages into that table, rewriting only the months in which one of them wins.
 
     The report ingested last wins; ties go to a message, then to the highest id. So merging the same
     messages again changes nothing.
     """
-    table.merge(_revisions(decoded, "message_id", from_topic=True), _latest_revisions)
+    table.recover()
+    with caching() as keep:
+        news = keep(_latest_revisions(_revisions(decoded, "message_id", from_topic=True)))
+        table.declare(news.schema)
+        standing = table.read(touched=news).select(*_REPORT_KEY, F.struct(*_PRECEDENCE).alias("standing"))
+        wins = F.isnull("standing") | (F.struct(*_PRECEDENCE) > F.col("standing"))
+        winners = keep(news.join(standing, _REPORT_KEY, "left").where(wins).drop("standing"))
+        if not winners.isEmpty():
+            table.rewrite(winners, lambda stored: _latest_revisions(stored.unionByName(winners)))
 
 
 def build_fire_summary(table: Table, fires: DataFrame) -> None:
@@ -103,13 +109,25 @@ def refresh_fire_summary(table: Table, earlier: DataFrame, arrivals: DataFrame)
     Distinct cell counts cannot be added up, so those dates are computed anew, together with their
     ``earlier`` records. ``outcome`` tells what the last refresh that touched a date did to it.
     """
-    new, old = (detections(fires).select("acq_date", *CELL, "frp") for fires in (arrivals, earlier))
+    new = detections(arrivals).select("acq_date", *CELL, "frp")
     # Bounded by the calendar, however many records arrive.
-    dates = F.broadcast(new.select("acq_date", F.year("acq_date").alias("year")).distinct())
-    old = old.join(dates, "acq_date", "semi").withColumn("is_earlier", F.lit(True))
+    touched = [row[0] for row in new.select(F.col("acq_date").cast("string")).distinct().collect()]
+    old = detections(_on_dates(earlier, touched)).select(*new.columns, F.lit(True).alias("is_earlier"))
     outcome = F.when(F.bool_or("is_earlier"), "updated").otherwise("inserted")
     fresh = _daily_totals(new.unionByName(old, allowMissingColumns=True), outcome.alias("outcome"))
-    table.rewrite(dates, lambda stored: stored.join(dates, "acq_date", "anti").unionByName(fresh))
+    with caching() as keep:
+        table.upsert(keep(fresh), ["acq_date"])
+
+
+def _on_dates(fires: DataFrame, dates: list[str]) -> DataFrame:
+    """Silver rows are tested by their partition columns and raw records by their text; both tests reach the scan."""
+    if "day" in fires.columns:
+        return fires.where(F.make_date("year", "month", "day").cast("string").isin(dates))
+    return fires.where(F.col("acq_date").isin(dates))
+
+
+def _day_partitions(dated: DataFrame) -> DataFrame:
+    return dated.select(F.year("acq_date"), F.month("acq_date"), F.day("acq_date")).toDF("year", "month", "day")
 
 
 def _revisions(reports: DataFrame, source_id: str, from_topic: bool) -> DataFrame:
@@ -128,13 +146,12 @@ def _revisions(reports: DataFrame, source_id: str, from_topic: bool) -> DataFram
 
 def _latest_revisions(revisions: DataFrame) -> DataFrame:
     """The winner per station and day; ``outcome`` tells whether the topic inserted or updated it."""
-    keys = ("station", "obs_day", "year", "month")
-    winner = F.max(F.struct("ingested_at", "from_topic", "source_id", *REVISED_MEASUREMENTS))
+    winner = F.max(F.struct(*_PRECEDENCE, *REVISED_MEASUREMENTS))
     outcome = F.when(F.col("is_new"), "inserted").when(F.col("winner.from_topic"), "updated").otherwise("kept")
     return (
-        revisions.groupBy(*keys)
+        revisions.groupBy(*_REPORT_KEY)
         .agg(winner.alias("winner"), F.bool_and(F.col("outcome") == "inserted").alias("is_new"))
-        .select(*keys, "winner.*", outcome.alias("outcome"))
+        .select(*_REPORT_KEY, "winner.*", outcome.alias("outcome"))
     )
 
 

@@ -12,7 +12,7 @@ from cinderwind.analytics import feed_health
 from cinderwind.feeds import FEEDS, FIRE, FIRE_COLUMNS, WEATHER, Feed
 from cinderwind.operators.cleaning import cap_records
 from cinderwind.operators.messages import inspect_messages, parse_messages, utf8_text, with_fields
-from cinderwind.operators.publishing import file_records, poll_records, publish_records
+from cinderwind.operators.publishing import file_records, poll_records, publish_records, run_report
 from cinderwind.operators.skew import spread_out
 from cinderwind.sources.datasets import load
 from cinderwind.sources.topics import FileTopic
@@ -41,6 +41,18 @@ def weather_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(poll_records(polls, files, WEATHER), WEATHER)
 
 
+def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both feeds' polls, and log for every run which source it used and how much reached the topic."""
+
+    def report(feed: Feed) -> DataFrame:
+        polls, files = load(spark, data_dir, f"{feed.name}_polls"), load(spark, data_dir, f"{feed.name}_files")
+        topic = FileTopic(spark, scratch_path(spark, f"{feed.name}-topic"))
+        publish_records(poll_records(polls, files, feed), feed, topic)
+        return run_report(polls, files, topic.replay())
+
+    return for_both_feeds(report)
+
+
 def fire_record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10,000 records of a publishing run, repeatably, and how many the cap left out."""
     capped = cap_records(load(spark, data_dir, "fire_detections"), ["record_id"])
@@ -84,7 +96,7 @@ def for_both_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
 
 def _published(records: DataFrame, feed: Feed) -> DataFrame:
     topic = FileTopic(records.sparkSession, scratch_path(records.sparkSession, f"{feed.name}-topic"))
-    traced = publish_records(records, feed, topic)
+    traced, _ = publish_records(records, feed, topic)
     origin = [field.name for field in traced.fields if field not in feed.fields]
     return with_fields(topic.replay(), traced.message_fields).select(
         *origin, utf8_text("msg_key").alias("msg_key"), *(field.name for field in feed.message_fields)

@@ -25,6 +25,7 @@ WITH features AS (
     FROM bins
     WINDOW own AS (PARTITION BY feature)
 )
-SELECT feature, training_mean, live_mean, sum((seen - expected) * ln(seen / expected)) AS stability_index
+SELECT feature, training_mean, live_mean, sum((seen - expected) * ln(seen / expected)) AS stability_index,
+       feature IN ('month', 'year') AS is_calendar, stability_index > 0.25 AND NOT is_calendar AS has_drifted
 FROM shares JOIN scales USING (feature)
-GROUP BY ALL
+GROUP BY feature, training_mean, live_mean

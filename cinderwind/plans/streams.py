@@ -19,7 +19,7 @@ from cinderwind.sources.topics import FileTopic
 from cinderwind.streaming import fires, weather
 from cinderwind.streaming.alerts import REPLAY_LAYOUT, start_alerts
 from cinderwind.streaming.archive import in_order_of_sending, restore_topic
-from cinderwind.streaming.runner import Pace
+from cinderwind.streaming.runner import BATCH
 from cinderwind.streaming.silver import SilverStream, run_streams
 from cinderwind.workspace import scratch_path
 
@@ -62,14 +62,14 @@ def both_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that the silver streams reject, with the reason, so that none vanishes unseen."""
-    quarantine = ParquetTable(spark, scratch_path(spark, "quarantine"), ["feed"])
-    run_streams([replace(_silver_stream(feed, spark, data_dir), quarantine=quarantine) for feed in FEEDS.values()])
-    return quarantine.read().drop("msg_key", "msg_value")
+    rejects = {name: ParquetTable(spark, scratch_path(spark, f"{name}-quarantine")) for name in FEEDS}
+    run_streams([replace(_silver_stream(FEEDS[name], spark, data_dir), quarantine=rejects[name]) for name in FEEDS])
+    return for_both_feeds(lambda feed: rejects[feed.name].read().drop("feed", "msg_key", "msg_value"))
 
 
 def fire_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent fire records while streaming, so that each detection reaches the table once."""
-    return _caught_up(fires.start_dedup, messages_of(FIRE, spark, data_dir))
+    return _caught_up(fires.start_dedup, messages_of(FIRE, spark, data_dir), fires.DEDUP_LAYOUT)
 
 
 def fire_stream_cell_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,9 @@ def fire_stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each cell's daily fire totals once, two days after the day, so that state stays bounded."""
     folder = scratch_path(spark, "closed-days")
     topic, table = FileTopic(spark, f"{folder}/topic"), ParquetTable(spark, f"{folder}/table")
-    for span in in_order_of_sending(messages_of(FIRE, spark, data_dir), parts=2):
+    for span in in_order_of_sending(messages_of(FIRE, spark, data_dir), _STATEFUL_BATCHES):
         topic.restore(span)
-        fires.start_closed_days(topic, table, f"{folder}/checkpoint", Pace(max_messages=0)).awaitTermination()
+        fires.start_closed_days(topic, table, f"{folder}/checkpoint").awaitTermination()
     return table.read()
 
 
@@ -123,9 +123,9 @@ def _silver_stream(feed: Feed, spark: SparkSession, data_dir: str) -> SilverStre
 
 
 def _caught_up(start: Callable[..., StreamingQuery], messages: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
-    """The table that a job has built once it has seen all the messages, without its partition columns."""
+    """The table that a job has built once it has seen all the messages, without its bookkeeping columns."""
     folder = scratch_path(messages.sparkSession, "stream")
     topic, pace = restore_topic(messages, f"{folder}/topic", _STATEFUL_BATCHES)
     table = ParquetTable(messages.sparkSession, f"{folder}/table", layout)
     start(topic, table, f"{folder}/checkpoint", pace).awaitTermination()
-    return table.read().drop(*layout)
+    return table.read().drop(*layout, BATCH)

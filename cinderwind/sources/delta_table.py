@@ -7,76 +7,49 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cinderwind.sources.tables import (
-    TARGET_FILE_BYTES,
-    Batch,
-    Change,
-    Table,
-    TableNotFoundError,
-    balanced,
-    check_start,
-)
-from cinderwind.workspace import caching
+
+from cinderwind.sources.tables import TARGET_FILE_BYTES, Change, Table
 
 _ABSENT = {"PATH_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST", "DELTA_MISSING_DELTA_TABLE", "DELTA_TABLE_NOT_FOUND"}
 
 
 class DeltaTable(Table):
+    format = "delta"
+
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         try:
-            rows = self.spark.read.format("delta").load(self.path)
+            rows = self.spark.read.format(self.format).load(self.path)
         except AnalysisException as error:
-            if error.getCondition() in _ABSENT:
-                raise TableNotFoundError(f"There is no table at {self.path}.") from error
-            raise
+            if error.getCondition() not in _ABSENT:
+                raise
+            return self._no_rows(self.declared)
         return rows if touched is None else rows.where(partition_predicate(self._partitions_of(touched)))
 
-    def stream(self, checkpoint: str, start: str = "earliest", max_files: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("delta").option("skipChangeCommits", True)
-        if check_start(start) == "latest":
-            reader = reader.option("startingVersion", "latest")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(self.path)
-
-    def declare(self, schema: StructType) -> None:
-        self.append(self.spark.createDataFrame([], schema))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        with caching() as keep:
-            if batch:
-                keep(rows).count()
-            self._save(rows, "append", batch, mergeSchema="true")
+    def stream(self, max_bytes: int) -> DataFrame:
+        reader = self.spark.readStream.format(self.format)
+        return reader.options(skipChangeCommits=True, maxBytesPerTrigger=max_bytes).load(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._save(rows, "overwrite", None, overwriteSchema="true")
-
-    def rewrite(self, touched: DataFrame, change: Change, batch: Batch | None = None) -> None:
+    def rewrite(self, touched: DataFrame, change: Change) -> None:
         stored, replaced = self.read(), self._partitions_of(touched)
         rows = change(stored.where(partition_predicate(replaced)))
         # Delta writes only to partitions that it replaces, so those that gain rows are carried along.
         gaining = self._partitions_of(rows) - replaced
         rows = rows.unionByName(stored.where(partition_predicate(gaining)), allowMissingColumns=True)
         predicate = partition_predicate(replaced | gaining)
-        self._save(rows, "overwrite", batch, mergeSchema="true", replaceWhere=predicate)
+        self._writer(rows).options(mergeSchema=True, replaceWhere=predicate).save(self.path, mode="overwrite")
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         session = self.spark.newSession()
         session.conf.set("spark.databricks.delta.optimize.maxFileSize", target_bytes)
         session.sql(f"OPTIMIZE delta.`{self.path.replace('`', '``')}`")
 
+    def recover(self) -> None:
+        """Delta commits atomically, so nothing is ever left halfway."""
+
     def _partitions_of(self, rows: DataFrame) -> set[Row]:
         values = [F.col(name).cast("string") for name in self.partition_by]
         return set(rows.select(*values).distinct().collect())
 
-    def _save(self, rows: DataFrame, mode: str, batch: Batch | None, **options: str) -> None:
-        if batch:
-            options |= {"txnAppId": batch.stream_id, "txnVersion": str(batch.number)}
-        writer = balanced(rows, self.partition_by).write.format("delta").mode(mode).options(**options)
-        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).save(self.path)
-
 
 def partition_predicate(partitions: Iterable[Row]) -> str:
     """SQL that is true for the rows of these partitions, each given as a row of texts and nulls."""

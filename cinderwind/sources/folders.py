@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-VERSION = "_version"
-
 
 class Folder:
     """A folder on local disk, HDFS or any other file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._jvm = self._gateway.jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         root = self._hadoop.Path(str(path))
-        self._files = root.getFileSystem(self._settings)
+        self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
-        """The matching paths, relative to this folder."""
+        """The matching paths, relative to this folder and in order."""
         found = self._files.globStatus(self._child(pattern))
         if not found:
             return []
@@ -34,10 +34,7 @@ class Folder:
         self._jvm.java.lang.System.arraycopy(self._hadoop.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
         joined = self._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
         depth = pattern.count("/") + 1
-        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n")]
-
-    def is_file(self) -> bool:
-        return self._files.isFile(self._child(""))
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -47,44 +44,33 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._child(name))
+        """Write a new file, which appears whole or not at all."""
+        draft = f".{uuid4().hex}"
+        stream = self._files.create(self._child(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def claim(self, name: str, new_name: str) -> bool:
-        """Rename a subfolder in one step, unless ``new_name`` is taken; returns whether it happened."""
-        moved = not self.exists(new_name) and self._files.rename(self._child(name), self._child(new_name))
-        if not self.exists(new_name):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
-        # If another writer got there in between, Hadoop has moved this folder inside the other's.
-        inside = f"{new_name}/{name.rpartition('/')[2]}"
-        if moved and self.exists(inside):
-            if not self._files.rename(self._child(inside), self._child(name)):
-                raise OSError(f"Could not take {inside} back to {name} in {self.path}.")
-            return False
-        return moved
+        self.move(draft, self, name)
+
+    def move(self, name: str, other: Folder, new_name: str) -> None:
+        target = other._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {other.path}/{new_name}.")
+
+    @contextmanager
+    def new_subfolder(self, keep_after_error_if: str) -> Iterator[Folder]:
+        """A subfolder made for the block and removed after it, unless the block fails once that file is in it."""
+        own, is_needed = Folder(self._spark, f"{self.path}/{uuid4().hex}"), False
+        try:
+            yield own
+        except BaseException:
+            is_needed = True
+            raise
+        finally:
+            if not (is_needed and own.exists(keep_after_error_if)):
+                self._files.delete(own._child(""), True)
 
     def _child(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")
-
-
-class VersionedFolder(Folder):
-    """A folder whose content is written out of sight and then renamed to ``_version=1``, 2 and so on.
-
-    Readers never see half a write, and nothing is ever deleted.
-    """
-
-    def latest(self) -> int:
-        """The newest version, or 0 if there is none."""
-        return max((int(name.partition("=")[2]) for name in self.glob(f"{VERSION}=*")), default=0)
-
-    @staticmethod
-    def version_name(version: int) -> str:
-        return f"{VERSION}={version}"
-
-    @staticmethod
-    def staging_name() -> str:
-        """A new subfolder to write in. Spark's readers skip names that start with an underscore."""
-        return f"_staging/_{uuid4().hex}"

@@ -1,274 +1,206 @@
-"""Tables as ordinary partitioned Parquet, for clusters without Delta Lake.
+"""Tables as ordinary partitioned Parquet, which Spark's own writers and streaming sink fill and anything can read.
 
-Spark's own Parquet overwrite deletes before it writes, so a job that stops halfway loses rows.
-Instead, each write goes to a new folder, which one rename makes visible together with a manifest
-that lists the folders still in use::
-
-    _version=7/_manifest.json
-    _version=7/_change=append/year=2024/month=12/part-....parquet
-
-The file system must rename folders atomically, as HDFS, NFS and local disks do. Parquet that
-other tools wrote can be read as a table too, but is never written to.
+Spark overwrites by deleting first, so rows that exist nowhere else need care: a rewrite stages the new partitions
+beside the table before any is replaced, and the next run finishes one that was stopped. The streaming sink lists
+its files in a log, which hides all others, so a table that a stream writes takes no other writes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cinderwind.sources.folders import VERSION, Folder, VersionedFolder
-from cinderwind.sources.tables import (
-    TARGET_FILE_BYTES,
-    Batch,
-    Change,
-    Table,
-    TableNotFoundError,
-    balanced,
-    check_start,
-)
-
-_CHANGE = "_change"
-_MANIFEST = "_manifest.json"
-_START = "start"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# For the folder of each write, some of its partition folders. An unpartitioned write has one: "".
-Pieces = dict[str, list[str]]
-
-
-class ConcurrentRewriteError(RuntimeError):
-    """Another job replaced the same rows first. The table is intact; run the job again."""
-
+from cinderwind.sources.folders import Folder
+from cinderwind.sources.tables import TARGET_FILE_BYTES, Change, Table
 
-@dataclass
-class _Manifest:
-    partition_by: list[str]
-    version: int = 0
-    fields: list[dict] = field(default_factory=list)
-    live: Pieces = field(default_factory=dict)
-    partly_replaced: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson({"fields": self.fields})
+_SINK_LOG = "_spark_metadata"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.stream_id, -1)
+# Files in a staging folder. The first says that it is complete and which partitions it replaces, the second that
+# it has been swapped in.
+_READY, _FINISHED = "_READY", "_FINISHED"
 
-    def widen(self, schema: StructType) -> None:
-        known = {f.name: f.dataType for f in self.schema}
-        for new in schema.toNullable():
-            if new.name not in known:
-                self.fields.append(new.jsonValue())
-            elif known[new.name] != new.dataType:
-                raise TypeError(f"Column {new.name} is {known[new.name]} and cannot take {new.dataType}.")
 
-    def retire(self, pieces: Pieces) -> None:
-        for write, partitions in pieces.items():
-            in_use = set(self.live.pop(write, ()))
-            if not in_use.issuperset(partitions):
-                raise ConcurrentRewriteError(f"Rows of {write} were replaced by another job.")
-            if remaining := in_use.difference(partitions):
-                self.live[write] = sorted(remaining)
-        self.partly_replaced = sorted({*self.partly_replaced, *pieces} & self.live.keys())
+class WriterConflictError(RuntimeError):
+    """The write would be lost or hide rows, because of who else has written to the table."""
 
 
 class ParquetTable(Table):
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), max_rows_per_file: int = 0
-    ):
-        self._folder = VersionedFolder(spark, path)
-        self._max_rows_per_file = max_rows_per_file
-        super().__init__(spark, self._folder.path, partition_by)
+    format = "parquet"
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self._folder = Folder(spark, path)
+        self._staging = Folder(spark, f"{self._folder.path}.staged")
+        # A partitioned write of no rows leaves no file to take the columns from.
+        self._last_written: StructType | None = None
+        super().__init__(spark, self._folder.path, _layout_of(self._folder, partition_by))
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
-        if not self._folder.latest() and self._is_plain_parquet():
-            return self.spark.read.option("mergeSchema", True).parquet(self.path)
-        manifest = self._existing_manifest()
-        return self._scan(manifest, manifest.live if touched is None else _pieces_of(manifest, touched))
-
-    def stream(self, checkpoint: str, start: str = "earliest", max_files: int | None = None) -> DataFrame:
-        manifest = self._existing_manifest()
-        first = self._manifest_at_first_start(checkpoint, manifest, check_start(start))
-        schema, layout = manifest.schema, manifest.partition_by
+        if touched is None or not self.partition_by:
+            return self._scan([""])
+        partitions = self._partitions_of(touched)
+        if self._folder.exists(_SINK_LOG):
+            return self._scan([""]).where(self._partition_name().isin(list(map(unquote, partitions))))
+        return self._scan(partitions)
+
+    def stream(self, max_bytes: int) -> DataFrame:
+        schema = self.read().schema
         # The file source expects partition columns last, in the order of the folders.
-        stored = StructType([f for f in schema if f.name not in layout])
-        stored.add(VERSION, "long").add(_CHANGE, "string")
-        reader = self.spark.readStream.schema(StructType([*stored, *(schema[name] for name in layout)]))
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        existing = _folder_name([VERSION, _CHANGE, *layout]).isin(list(map(unquote, _folders(first.live))))
-        appended = (F.col(VERSION) > first.version) & (F.col(_CHANGE) == "append")
-        return reader.parquet(self.path).where(existing | appended).select(*schema.names)
-
-    def declare(self, schema: StructType) -> None:
-        if not set(schema.names) <= set(self._manifest().schema.names):
-            self._publish(VersionedFolder.staging_name(), schema, "append", written=[], retired={})
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        manifest = self._manifest()
-        self._write(balanced(rows, manifest.partition_by), manifest, "append", {}, batch)
+        stored = [*(f for f in schema if f.name not in self.partition_by), *(schema[n] for n in self.partition_by)]
+        reader = self.spark.readStream.schema(StructType(stored)).option("maxBytesPerTrigger", max_bytes)
+        return reader.parquet(self.path).select(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        manifest = self._manifest()
-        self._write(balanced(rows, manifest.partition_by), manifest, "overwrite", {})
-
-    def rewrite(self, touched: DataFrame, change: Change, batch: Batch | None = None) -> None:
-        manifest = self._existing_manifest()
-        if not manifest.holds(batch):
-            pieces = _pieces_of(manifest, touched)
-            rows = change(self._scan(manifest, pieces))
-            self._write(balanced(rows, manifest.partition_by), manifest, "rewrite", pieces, batch)
+        if any("=" not in name and not name.endswith(".parquet") for name in self._folder.glob("[^_.]*")):
+            raise FileExistsError(f"{self.path} holds something other than a table.")
+        super().overwrite(rows)
+
+    def sink(self, rows: DataFrame, last_batch: int) -> DataStreamWriter:
+        logged = [int(name.split("/")[1].split(".")[0]) for name in self._folder.glob(f"{_SINK_LOG}/[0-9]*")]
+        if max(logged, default=-1) > last_batch:
+            raise WriterConflictError(f"{self.path} belongs to another checkpoint, so batches would be skipped.")
+        if not self._folder.exists(_SINK_LOG) and self._partitions():
+            raise WriterConflictError(f"{self.path} holds rows of batch jobs, which a stream's log would hide.")
+        self._last_written = rows.schema.toNullable()
+        return super().sink(rows, last_batch)
+
+    def rewrite(self, touched: DataFrame, change: Change) -> None:
+        self.recover()
+        replaced = self._partitions_of(touched)
+        self._replace(replaced, change(self._scan(replaced)))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the partitions that have at least half again as many files as their size calls for."""
-        manifest = self._existing_manifest()
-        layout = manifest.partition_by
-        # One row per partition, as in the manifest.
+        self.recover()
+        # One row for each partition folder, all of which Spark lists in one place anyway.
         fragmented = (
-            self._files(manifest)
-            .groupBy(*layout)
+            self.files()
+            .groupBy(*self.partition_by)
             .agg(F.count("*").alias("_files"), F.ceil(F.sum("length") / target_bytes).alias("_needed"))
             .where(F.col("_files") >= 1.5 * F.col("_needed"))
-            .withColumn("_partition", _folder_name(layout))
+            .withColumn("_partition", self._partition_name())
             .withColumn("_last_task", F.sum("_needed").over(Window.orderBy("_partition")) - 1)
             .toArrow()
         )
         if not fragmented.num_rows:
             return
         plan = self.spark.createDataFrame(fragmented)
-        pieces = _pieces_of(manifest, plan)
-        task = F.col("_last_task") - F.monotonically_increasing_id() % F.col("_needed")
-        rows = (
-            self._scan(manifest, pieces)
-            .join(F.broadcast(plan.drop(*layout)), _folder_name(layout) == F.col("_partition"))
-            .withColumn("_task", task.cast("int"))
-            .repartitionById(sum(fragmented["_needed"].to_pylist()), "_task")
-            .select(*manifest.schema.names)
-        )
-        self._write(rows, manifest, "rewrite", pieces)
+
+        def one_task_per_file(rows: DataFrame) -> DataFrame:
+            task = F.col("_last_task") - F.monotonically_increasing_id() % F.col("_needed")
+            return (
+                rows.join(F.broadcast(plan.drop(*self.partition_by)), self._partition_name() == F.col("_partition"))
+                .withColumn("_task", task.cast("int"))
+                .repartitionById(sum(fragmented["_needed"].to_pylist()), "_task")
+                .select(*rows.columns)
+            )
+
+        replaced = self._partitions_of(plan)
+        self._replace(replaced, self._scan(replaced), one_task_per_file)
+
+    def recover(self) -> None:
+        """Swap in what a stopped run had staged. Its folder is then marked as finished, and is left to the user."""
+        if self._folder.exists(_SINK_LOG):
+            raise WriterConflictError(f"A stream writes {self.path}; copy it to a table of its own to change it.")
+        for marker in self._staging.glob(f"*/{_READY}"):
+            name = marker.partition("/")[0]
+            if not self._staging.exists(f"{name}/{_FINISHED}"):
+                self._swap_in(ParquetTable(self.spark, f"{self._staging.path}/{name}", self.partition_by))
+                self._staging.write_text(f"{name}/{_FINISHED}", "")
 
     def files(self) -> DataFrame:
-        """The ``path``, ``length`` and partition of each data file in use, without opening any."""
-        return self._files(self._existing_manifest())
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that no longer belong to the table, for a retention job to clear away."""
-        manifest, folder = self._existing_manifest(), self._folder
-        written = folder.glob("/".join(f"{name}=*" for name in (VERSION, _CHANGE, *manifest.partition_by)))
-        settled = {folder.version_name(version + 1) for version in range(manifest.version)}
-        unused = set(written).difference(_folders(manifest.live))
-        return sorted(f"{folder.path}/{name}" for name in unused if name.partition("/")[0] in settled)
-
-    def _is_plain_parquet(self) -> bool:
-        return self._folder.is_file() or bool(self._folder.glob("{*.parquet,[^_.]*=*}"))
-
-    def _manifest(self) -> _Manifest:
-        folder = self._folder
-        version = folder.latest()
-        if version:
-            return _Manifest(**json.loads(folder.read_text(f"{folder.version_name(version)}/{_MANIFEST}")))
-        if self._is_plain_parquet():
-            raise FileExistsError(f"{self.path} holds files of another writer, so it can only be read as a batch.")
-        return _Manifest(list(self.partition_by))
-
-    def _existing_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if not manifest.version:
-            raise TableNotFoundError(f"There is no table at {self.path}.")
-        return manifest
-
-    def _manifest_at_first_start(self, checkpoint: str, current: _Manifest, start: str) -> _Manifest:
-        """What a stream has to read of the past, noted in its checkpoint so that restarts agree."""
-        notes = Folder(self.spark, checkpoint)
-        if not notes.exists(_START):
-            backlog = current.live if start == "earliest" else {}
-            draft = VersionedFolder.staging_name()
-            notes.write_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(current) | {"live": backlog}))
-            notes.claim(draft, _START)
-        return _Manifest(**json.loads(notes.read_text(f"{_START}/{_MANIFEST}")))
-
-    def _paths(self, manifest: _Manifest, pieces: Pieces) -> list[str]:
-        """The fewest paths that cover the pieces; each path costs Spark a listing task."""
-        intact = manifest.live.keys() - manifest.partly_replaced
-        whole = {write: [""] for write in intact if pieces.get(write) == manifest.live[write]}
-        return [f"{self.path}/{name}" for name in _folders(pieces | whole)]
-
-    def _scan(self, manifest: _Manifest, pieces: Pieces) -> DataFrame:
-        schema = manifest.schema
-        if not pieces:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._paths(manifest, pieces)).select(*schema.names)
-
-    def _files(self, manifest: _Manifest) -> DataFrame:
-        if manifest.live:
-            reader = self.spark.read.format("binaryFile").option("basePath", self.path)
-            listing = reader.load(self._paths(manifest, manifest.live))
-        else:
-            listing = self._scan(manifest, {}).withColumns({"path": F.lit(""), "length": F.lit(0)})
-        partition = [F.col(name).cast(manifest.schema[name].dataType) for name in manifest.partition_by]
-        return listing.select(*partition, "path", "length")
-
-    def _write(
-        self, rows: DataFrame, manifest: _Manifest, change: str, retired: Pieces, batch: Batch | None = None
-    ) -> None:
-        staged = VersionedFolder.staging_name()
-        data = Folder(self.spark, f"{self.path}/{staged}/{_CHANGE}={change}")
-        writer = rows.write.option("maxRecordsPerFile", self._max_rows_per_file)
-        writer.partitionBy(*manifest.partition_by).parquet(data.path)
-        pattern = "/".join(f"{name}=*" for name in manifest.partition_by)
-        self._publish(staged, rows.schema, change, data.glob(pattern) if pattern else [""], retired, batch)
-
-    def _publish(
-        self,
-        staged: str,
-        schema: StructType,
-        change: str,
-        written: list[str],
-        retired: Pieces,
-        batch: Batch | None = None,
-    ) -> None:
-        """Make a staged write the next version, on top of whatever other jobs published meanwhile."""
-        folder = self._folder
-        while not (manifest := self._manifest()).holds(batch):
-            manifest.version += 1
-            name = folder.version_name(manifest.version)
-            if change == "overwrite":
-                manifest.fields, manifest.live = [], {}
-            manifest.widen(schema)
-            manifest.retire(retired)
-            if written:
-                manifest.live[f"{name}/{_CHANGE}={change}"] = written
-            if batch:
-                manifest.last_batches[batch.stream_id] = batch.number
-            folder.write_text(f"{staged}/{_MANIFEST}", json.dumps(asdict(manifest)))
-            if folder.claim(staged, name):
-                return
-
-
-def _folder_name(columns: list[str]) -> Column:
-    """The partition folder that a row belongs in, before Spark escapes it for the file system."""
-    values = [F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(_NULL_PARTITION)) for c in columns]
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(columns, values)))
-
-
-def _folders(pieces: Pieces) -> list[str]:
-    return [f"{write}/{partition}".rstrip("/") for write in pieces for partition in pieces[write]]
-
-
-def _pieces_of(manifest: _Manifest, touched: DataFrame) -> Pieces:
-    """The pieces in use of the partitions that ``touched`` falls into."""
-    if not (manifest.partition_by and manifest.live):
-        return manifest.live
-    names = touched.select(*manifest.partition_by).distinct().select(_folder_name(manifest.partition_by))
-    wanted = {row[0] for row in names.collect()}
-    pieces = {write: [p for p in manifest.live[write] if unquote(p) in wanted] for write in manifest.live}
-    return {write: partitions for write, partitions in pieces.items() if partitions}
+        """The partition, ``path`` and ``length`` of each data file, without opening any."""
+        if not self._partitions():
+            return self.read().select(*self.partition_by, F.lit("").alias("path"), F.lit(0).alias("length"))
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        return self._with_partition_types(listing).select(*self.partition_by, "path", "length")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.recover()
+        self._last_written = rows.schema.toNullable()
+        return super()._writer(rows)
+
+    def _replace(self, replaced: list[str], rows: DataFrame, arrange: Change | None = None) -> None:
+        with self._staging.new_subfolder(keep_after_error_if=_READY) as folder:
+            self._writer(rows).save(folder.path)
+            folder.write_text(_READY, json.dumps({"replaced": replaced, "schema": rows.schema.jsonValue()}))
+            self._swap_in(ParquetTable(self.spark, folder.path, self.partition_by), arrange)
+            folder.write_text(_FINISHED, "")
+
+    def _swap_in(self, staged: ParquetTable, arrange: Change | None = None) -> None:
+        """Overwrite the replaced partitions and move the files of all others in. Every step can be repeated."""
+        note = json.loads(staged._folder.read_text(_READY))
+        staged.declare(StructType.fromJson(note["schema"]))
+        replaced, filled, layout = set(note["replaced"]), set(staged._partitions()), staged.partition_by
+        if replaced & filled:
+            rows = staged._scan(replaced & filled)
+            writer = (arrange(rows) if arrange else rows).write.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*layout).parquet(self.path, mode="overwrite")
+        for emptied in replaced - filled:
+            staged._scan([]).drop(*layout).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
+        for gaining in filled - replaced:
+            for name in staged._folder.glob(f"{gaining}/part-*".lstrip("/")):
+                staged._folder.move(name, self._folder, name)
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        """The rows under these folders, with every column that any file there has."""
+        if not partitions:
+            return self._no_rows(self.declared or self._scan(self._partitions()[-1:] or [""]).schema)
+        reader = self.spark.read.options(mergeSchema=True)
+        reader = reader.option("basePath", self.path) if self.partition_by else reader
+        reader = reader.schema(self.declared) if self.declared else reader
+        try:
+            rows = reader.parquet(*(f"{self.path}/{name}".rstrip("/") for name in partitions))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" and "Unable to infer schema" not in str(error):
+                raise
+            return self._no_rows(self.declared or self._last_written)
+        known = [name for name in (self.declared or self._last_written or rows.schema).names if name in rows.columns]
+        return self._with_partition_types(rows).select(*dict.fromkeys([*known, *rows.columns]))
+
+    def _with_partition_types(self, rows: DataFrame) -> DataFrame:
+        """Spark guesses these types from folder names. A column that is null throughout is a calendar number."""
+        types = {name: "int" for name, kind in rows.dtypes if kind == "void"}
+        types |= {field.name: field.dataType for field in self.declared or self._last_written or ()}
+        return rows.withColumns({name: F.col(name).cast(types[name]) for name in self.partition_by if name in types})
+
+    def _partitions(self) -> list[str]:
+        """The partition folders. A table without partition columns has one, its own folder, once it has a file."""
+        if self.partition_by:
+            return self._folder.glob("/".join(f"{name}=*" for name in self.partition_by))
+        return [""] if self._folder.glob("*.parquet") else []
+
+    def _partitions_of(self, touched: DataFrame) -> list[str]:
+        existing = self._partitions()
+        if not (self.partition_by and existing):
+            return existing
+        names = touched.select(*self.partition_by).distinct().select(self._partition_name())
+        wanted = {row[0] for row in names.collect()}
+        return [name for name in existing if unquote(name) in wanted]
+
+    def _partition_name(self) -> Column:
+        """The folder that a row belongs in, before Spark escapes its name for the file system."""
+
+        def level(name: str) -> Column:
+            value = F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
+            return F.concat(F.lit(f"{name}="), value)
+
+        return F.concat_ws("/", *map(level, self.partition_by))
+
+
+def _layout_of(folder: Folder, if_new: Sequence[str]) -> Sequence[str]:
+    """An existing table keeps its partition columns, which the names of its folders tell."""
+    branch = ""
+    while deeper := folder.glob(f"{branch}[^_.]*=*"):
+        branch = f"{deeper[0]}/"
+    found = [level.partition("=")[0] for level in branch.split("/")[:-1]]
+    # A swap that was stopped may have left a branch without its last level.
+    is_as_asked = found == list(if_new[: len(found)]) and not folder.glob(f"{branch}*.parquet")
+    return if_new if is_as_asked else found

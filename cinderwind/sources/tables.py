@@ -1,12 +1,13 @@
-"""What jobs ask of a table, whichever format holds it."""
+"""What jobs ask of a table, whichever of Spark's formats holds it."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -18,68 +19,79 @@ class TableNotFoundError(LookupError):
     """The path does not exist or holds no table."""
 
 
-class Batch(NamedTuple):
-    """A micro-batch of one stream. A table ignores a write from a batch that it already holds."""
-
-    stream_id: str
-    number: int
-
-
 class Table(ABC):
-    """A table addressed by path. Every write happens entirely or not at all.
+    """A table addressed by path, with one writer at a time. ``partition_by`` is the layout to create it with."""
 
-    ``partition_by`` is the layout to create the table with; an existing table keeps its own.
-    """
+    format: str
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
         self.partition_by = tuple(partition_by)
+        self.declared: StructType | None = None
 
     @abstractmethod
     def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """A snapshot of the table, or of just the partitions that the rows of ``touched`` fall into."""
+        """The table's rows, or those of just the partitions that the rows of ``touched`` fall into."""
 
     @abstractmethod
-    def stream(self, checkpoint: str, start: str = "earliest", max_files: int | None = None) -> DataFrame:
-        """Follow the table: its present rows unless ``start`` is ``latest``, then every append.
+    def stream(self, max_bytes: int) -> DataFrame:
+        """Follow the table: its present rows, then every append, in batches of ``max_bytes`` or one file."""
 
-        Later rewrites are not delivered, so compacting a table repeats nothing downstream.
+    @abstractmethod
+    def rewrite(self, touched: DataFrame, change: Change) -> None:
+        """Replace the partitions that ``touched`` falls into by ``change`` of their rows.
+
+        Resulting rows that belong to other partitions are added to those.
         """
 
     @abstractmethod
-    def declare(self, schema: StructType) -> None:
-        """Make sure that the table exists and has at least these columns."""
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge small files, changing no row."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. They may bring new columns, which older rows then read as null.
+    def recover(self) -> None:
+        """Finish a rewrite or compaction that was stopped halfway. A writer calls this before it reads."""
 
-        The rows of a repeated batch are still computed, because that is what rebuilds a stream's state.
-        """
+    def declare(self, schema: StructType) -> None:
+        """From now on, take the table to have these columns, and to be empty for as long as it does not exist."""
+        self.declared = schema.toNullable()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. They may bring new columns, which older rows then read as null."""
+        self._writer(rows).option("mergeSchema", True).save(self.path, mode="append")
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys their partition does not hold yet; null equals null. Safe to stop and repeat."""
+        stored = self.read(touched=rows).select(F.struct(*keys).alias("_stored_key"))
+        self.append(rows.join(stored, F.struct(*keys) == F.col("_stored_key"), "anti"))
 
-    @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
+        """Replace all rows and the schema by ``rows``, which must come from elsewhere."""
+        options = {"overwriteSchema": True, "partitionOverwriteMode": "static"}
+        self._writer(rows).options(**options).save(self.path, mode="overwrite")
 
-    @abstractmethod
-    def rewrite(self, touched: DataFrame, change: Change, batch: Batch | None = None) -> None:
-        """Replace the partitions that ``touched`` falls into by ``change`` of their rows.
+    def sink(self, rows: DataFrame, last_batch: int) -> DataStreamWriter:
+        """A writer that appends a stream exactly once. ``last_batch`` is the last that its checkpoint knows, or -1."""
+        writer = self._balanced(rows).writeStream.format(self.format).partitionBy(*self.partition_by)
+        return writer.options(path=self.path, mergeSchema=True)
 
-        Resulting rows that belong to other partitions are added to those.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in the place of those with the same keys, which must lie in the same partition."""
+        self.rewrite(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows))
 
-    @abstractmethod
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge small files, changing no row."""
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = self._balanced(rows).write.format(self.format)
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def merge(self, rows: DataFrame, combine: Change, batch: Batch | None = None) -> None:
-        """Fold ``rows`` into their partitions; ``combine`` reduces stored and new rows to one per key."""
-        self.rewrite(rows, lambda stored: combine(stored.unionByName(rows)), batch)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing: few files per partition, with large partitions split over tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Put ``rows`` in the place of those with the same keys, which must lie in the same partition."""
-        self.rewrite(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows), batch)
+    def _no_rows(self, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            raise TableNotFoundError(f"There is no table at {self.path}.")
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 def read_with_fallback(sources: Mapping[str, Table]) -> tuple[str, DataFrame]:
@@ -95,14 +107,3 @@ def read_with_fallback(sources: Mapping[str, Table]) -> tuple[str, DataFrame]:
             continue
     tried = ", ".join(f"{name} ({table.path})" for name, table in sources.items())
     raise TableNotFoundError(f"No source could be loaded; tried {tried}.")
-
-
-def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for writing: few files per partition, with large partitions split over tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def check_start(start: str) -> str:
-    if start not in ("earliest", "latest"):
-        raise ValueError(f"A stream starts at 'earliest' or 'latest', not at {start!r}.")
-    return start

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType, TimestampType
 
-from cinderwind.sources.parquet_table import ParquetTable
-from cinderwind.sources.tables import TableNotFoundError, check_start
-from cinderwind.workspace import task_slots
+from cinderwind.sources.folders import Folder
+from cinderwind.workspace import caching, task_slots
 
 MESSAGE_SCHEMA = (
     StructType()
@@ -24,6 +23,8 @@ MESSAGE_SCHEMA = (
 SEGMENT_MESSAGES = 250_000
 
 _MESSAGES_PER_SLOT = 1_000_000
+_DELIVERY_DIGITS = 10
+_START = "start"
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 
@@ -32,8 +33,8 @@ class Topic(ABC):
     """Readers get rows of ``MESSAGE_SCHEMA``; ``message_id`` is unique within the topic."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame) -> None:
-        """Append rows of ``msg_key`` and ``msg_value``. All are written, or the call fails."""
+    def publish(self, messages: DataFrame) -> int:
+        """Append rows of ``msg_key`` and ``msg_value``, and return how many. All are written, or the call fails."""
 
     @abstractmethod
     def replay(self) -> DataFrame:
@@ -43,39 +44,70 @@ class Topic(ABC):
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
         """The topic as a stream. ``start`` matters only the first time that ``checkpoint`` is used.
 
-        A batch takes at most ``max_messages``: by default a million per task slot, and with 0 all there are.
+        A batch takes at most ``max_messages``, by default a million per task slot.
         """
 
 
 class FileTopic(Topic):
     """A topic kept as Parquet segments of at most ``segment_messages`` each, with one publisher at a time.
 
-    Streams take whole segments, so a batch is never smaller than one.
+    Each delivery is a subfolder, named by its number and the highest id before it, so publishing reads only the
+    newest one. Streams take whole segments, so a batch is never smaller than one.
     """
 
     def __init__(self, spark: SparkSession, path: str, segment_messages: int = SEGMENT_MESSAGES):
+        self.spark = spark
         self.segment_messages = segment_messages
-        self._log = ParquetTable(spark, path, max_rows_per_file=segment_messages)
+        self._folder = Folder(spark, path)
 
-    def publish(self, messages: DataFrame) -> None:
-        try:
-            last_id = self.replay().agg(F.max("message_id")).first()[0] or 0
-        except TableNotFoundError:
-            last_id = 0
+    def publish(self, messages: DataFrame) -> int:
+        path, last_id = self._next_delivery()
         message_id = last_id + 1 + F.monotonically_increasing_id()
-        self.restore(messages.withColumns({"message_id": message_id, "msg_time": F.current_timestamp()}))
+        self._write(messages.withColumns({"message_id": message_id, "msg_time": F.current_timestamp()}), path)
+        return self._read(path).count()
 
     def restore(self, messages: DataFrame) -> None:
         """Append archived messages, keeping their ids and times."""
-        self._log.append(messages.select(*MESSAGE_SCHEMA.names))
+        self._write(messages, self._next_delivery()[0])
 
     def replay(self) -> DataFrame:
-        return self._log.read()
+        return self._read(self._deliveries_after(0))
 
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
-        self._log.declare(MESSAGE_SCHEMA)
-        limit = _batch_limit(self._log.spark, max_messages)
-        return self._log.stream(checkpoint, start, max(1, limit // self.segment_messages) if limit else None)
+        notes = Folder(self.spark, checkpoint)
+        if not notes.exists(_START):
+            notes.write_text(_START, str(self._newest()[0] if _checked_start(start) == "latest" else 0))
+        max_segments = max(1, batch_limit(self.spark, max_messages) // self.segment_messages)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_segments)
+        return reader.parquet(self._deliveries_after(int(notes.read_text(_START))))
+
+    def _newest(self) -> tuple[int, int]:
+        """The number of the newest delivery, counted from 1, and the highest id before it."""
+        number, id_before = max(self._folder.glob("[0-9]*_*"), default="0_0").split("_")
+        return int(number), int(id_before)
+
+    def _next_delivery(self) -> tuple[str, int]:
+        """Where the next delivery goes, and the highest id so far."""
+        number, last_id = self._newest()
+        if number:
+            highest = F.greatest(F.max("message_id"), F.lit(last_id))
+            last_id = self._read(self._delivery(number, last_id)).agg(highest).first()[0]
+        return self._delivery(number + 1, last_id), last_id
+
+    def _delivery(self, number: int, id_before: int) -> str:
+        return f"{self._folder.path}/{number:0{_DELIVERY_DIGITS}}_{id_before}"
+
+    def _deliveries_after(self, number: int) -> str:
+        """A glob for all higher numbers: those that agree up to some digit and have a higher one there."""
+        digits = f"{number:0{_DELIVERY_DIGITS}}"
+        higher = (f"{digits[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(digits) if digit != "9")
+        return f"{self._folder.path}/{{{','.join(higher)}}}*"
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+
+    def _write(self, messages: DataFrame, path: str) -> None:
+        messages.select(*MESSAGE_SCHEMA.names).write.option("maxRecordsPerFile", self.segment_messages).parquet(path)
 
 
 class KafkaTopic(Topic):
@@ -86,21 +118,21 @@ class KafkaTopic(Topic):
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame) -> int:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = {"topic": self.name, "kafka.acks": "all", **self.options}
-        records.write.format("kafka").mode("append").options(**options).save()
+        with caching() as keep:
+            keep(records).write.format("kafka").mode("append").options(**options).save()
+            return records.count()
 
     def replay(self) -> DataFrame:
         return self._load(self.spark.read, startingOffsets="earliest", endingOffsets="latest")
 
     def stream(self, checkpoint: str, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
-        most = _batch_limit(self.spark, max_messages)
-        limit = {"maxOffsetsPerTrigger": str(most)} if most else {}
+        limit = str(batch_limit(self.spark, max_messages))
         # A stream that was down for longer than the topic's retention carries on with what is left.
-        return self._load(
-            self.spark.readStream, startingOffsets=check_start(start), failOnDataLoss="false", **limit
-        )
+        options = {"startingOffsets": _checked_start(start), "failOnDataLoss": "false", "maxOffsetsPerTrigger": limit}
+        return self._load(self.spark.readStream, **options)
 
     def _load(self, reader, **options: str) -> DataFrame:
         records = reader.format("kafka").options(**{"subscribe": self.name, **options, **self.options}).load()
@@ -112,15 +144,23 @@ class KafkaTopic(Topic):
         )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else at a folder path."""
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at ``kafka://host:port/name``, whose connector gets the ``options``, or else at a folder path."""
     if not address.startswith(_KAFKA_SCHEME):
         return FileTopic(spark, address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"Expected kafka://host:port/name, got {address!r}.")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, options)
+
+
+def batch_limit(spark: SparkSession, max_messages: int | None) -> int:
+    if max_messages is not None and max_messages < 1:
+        raise ValueError("A batch must be allowed at least one message.")
+    return max_messages or task_slots(spark) * _MESSAGES_PER_SLOT
 
 
-def _batch_limit(spark: SparkSession, max_messages: int | None) -> int:
-    return task_slots(spark) * _MESSAGES_PER_SLOT if max_messages is None else max_messages
+def _checked_start(start: str) -> str:
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"A stream starts at 'earliest' or 'latest', not at {start!r}.")
+    return start

@@ -12,10 +12,10 @@ from cinderwind.operators.messages import decode_messages
 from cinderwind.operators.records import CELL, dated_reports, located_stations
 from cinderwind.operators.skew import salted_join
 from cinderwind.operators.weather_features import HEAT, HIGH_WIND
-from cinderwind.sources.tables import Batch, Table
+from cinderwind.sources.tables import Table
 from cinderwind.sources.topics import Topic
 from cinderwind.streaming.fires import live_detections
-from cinderwind.streaming.runner import CATCH_UP, Pace, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, maintain
 from cinderwind.workspace import caching
 
 # Partition columns for the evidence and alert tables. A live batch is about a day or two, and should
@@ -44,19 +44,20 @@ def start_alerts(
     fires = live_detections(fire_topic, f"{checkpoint}/fire", pace).select(*_PLACE_AND_DAY, "message_id", "frp")
     news = fires.unionByName(_live_warnings(weather_topic, f"{checkpoint}/weather", pace), allowMissingColumns=True)
 
-    def match(rows: DataFrame, batch: Batch) -> None:
+    def match(rows: DataFrame, _: int) -> None:
         with caching() as keep:
             new = keep(_as_evidence(keep(rows), stations))
-            evidence.append(new, batch)
+            evidence.append_missing(new, [*_PLACE_AND_DAY, "station", "message_id"])
             known = evidence.read(touched=new)
             warned = _warned(known).join(new.select(*_PLACE_AND_DAY).distinct(), _PLACE_AND_DAY, "semi")
             raised = salted_join(_fires(known), warned, _PLACE_AND_DAY, spread_by=["message_id"])
-            alerts.upsert(keep(raised), ["message_id"], batch)
+            alerts.upsert(keep(raised), ["message_id"])
 
     evidence.declare(_as_evidence(news, stations).schema)
+    evidence.recover()
     stored = evidence.read()
     alerts.declare(_fires(stored).join(_warned(stored), _PLACE_AND_DAY).schema)
-    return for_each_batch(news, match, checkpoint, pace)
+    return maintain(alerts, news, match, checkpoint, pace)
 
 
 def _live_warnings(topic: Topic, checkpoint: str, pace: Pace) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.sources.topics import SEGMENT_MESSAGES, FileTopic
 from cinderwind.streaming.runner import Pace
-from cinderwind.workspace import task_slots
+from cinderwind.workspace import scratch_path, task_slots
 
 _SMALLEST_USEFUL_SEGMENT = 5_000
 
@@ -27,10 +28,16 @@ def restore_topic(messages: DataFrame, path: str, min_batches: int = 1) -> tuple
     return topic, Pace(max_messages=segments * topic.segment_messages)
 
 
-def in_order_of_sending(messages: DataFrame, parts: int) -> list[DataFrame]:
-    """The messages in consecutive spans of ``msg_time``, for jobs to which arrival order matters."""
-    sent = F.unix_micros("msg_time")
-    shares = [part / parts for part in range(1, parts)]
-    cuts = messages.agg(F.percentile_approx(sent, shares)).first()[0] or []
-    span = sum(((sent > cut).cast("int") for cut in cuts), F.lit(0))
-    return [messages.where(span == number) for number in range(len(cuts) + 1)]
+def in_order_of_sending(messages: DataFrame, min_spans: int) -> Iterator[DataFrame]:
+    """The messages in consecutive spans of ``msg_time``, for jobs to which arrival order matters.
+
+    A span has about one full segment for each task slot at most, so it fits one batch at the default pace.
+    """
+    spark = messages.sparkSession
+    n_spans = max(min_spans, math.ceil(messages.count() / (task_slots(spark) * SEGMENT_MESSAGES)))
+    ranges = messages.repartitionByRange(n_spans * task_slots(spark), "msg_time", "message_id")
+    spans = ranges.withColumn("span", (F.spark_partition_id() / task_slots(spark)).cast("int"))
+    path = scratch_path(spark, "spans")
+    spans.write.partitionBy("span").parquet(path)
+    stored = spark.read.schema(spans.schema).parquet(path)
+    return (stored.where(F.col("span") == number) for number in range(n_spans))

@@ -14,18 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cinderwind.feeds import FIRE, FIRE_COLUMNS
 from cinderwind.functions.dates import parse_date, utc_date, utc_midnight
 from cinderwind.functions.numbers import finite
-from cinderwind.operators.chunks import drop_nearby_copies
 from cinderwind.operators.cleaning import all_present
 from cinderwind.operators.fire_features import HIGH_FRP
 from cinderwind.operators.messages import decode_messages
 from cinderwind.operators.records import CELL, detections
 from cinderwind.operators.series import by_day
-from cinderwind.sources.tables import Batch, Table
+from cinderwind.sources.tables import Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, for_each_batch
+from cinderwind.streaming.runner import CATCH_UP, Pace, append_to, fold_once, maintain, with_batch
 from cinderwind.workspace import caching
 
 # Partition columns for the tables of the jobs below.
+DEDUP_LAYOUT = ("acq_day",)
 WINDOWS_LAYOUT = ("start_month",)
 EPISODES_LAYOUT = ("end_month",)
 
@@ -39,17 +39,22 @@ def live_detections(topic: Topic, checkpoint: str, pace: Pace) -> DataFrame:
 def start_dedup(topic: Topic, table: Table, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each distinct valid record once, however long after the first a resend arrives.
 
-    That promise takes one state entry per record for good, so on a cluster this job wants the
-    RocksDB state store that ``session.SETTINGS`` selects.
+    A copy has the date of its original, so a batch is checked against just the dates that it is about. The
+    same check makes a repeated batch add nothing.
     """
-    records = decode_messages(topic.stream(checkpoint, max_messages=pace.max_messages), FIRE, FIRE_COLUMNS)
-    valid = records.where(all_present(["latitude", "longitude"]) & parse_date("acq_date").isNotNull())
-    # State keys are compared as bytes, so -0.0 has to become 0.0, which adding zero does.
-    zero = F.lit(0).cast("float")
-    identity = F.struct(*(F.col(f.name) + zero if f.kind == "float" else f.name for f in FIRE.fields))
-    thinned = drop_nearby_copies(valid.select(*FIRE_COLUMNS, "message_id"), "message_id")
-    distinct = thinned.withColumn("identity", identity).dropDuplicates(["identity"])
-    return append_to(table, distinct.drop("identity"), checkpoint, pace)
+
+    def add_unseen(rows: DataFrame, _: int) -> None:
+        with caching() as keep:
+            firsts = keep(rows.groupBy(*FIRE_COLUMNS, "acq_day").agg(F.min("message_id").alias("message_id")))
+            table.append_missing(firsts, FIRE_COLUMNS)
+
+    valid = (
+        decode_messages(topic.stream(checkpoint, max_messages=pace.max_messages), FIRE, FIRE_COLUMNS)
+        .select(*FIRE_COLUMNS, "message_id", parse_date("acq_date").alias("acq_day"))
+        .where(all_present(["latitude", "longitude", "acq_day"]))
+    )
+    table.declare(valid.schema)
+    return maintain(table, valid, add_unseen, checkpoint, pace)
 
 
 def start_cell_windows(
@@ -73,13 +78,14 @@ def start_cell_windows(
         keys = ("window_start", "window_end", *CELL, "start_month")
         return windows.groupBy(*keys).agg(*sums, F.max("frp_max").alias("frp_max"))
 
-    def update(rows: DataFrame, batch: Batch) -> None:
+    def update(rows: DataFrame, batch_no: int) -> None:
         with caching() as keep:
-            table.merge(keep(windows_of(rows)), add_up, batch)
+            new = keep(windows_of(rows))
+            fold_once(table, new, lambda stored: add_up(stored.unionByName(new)), batch_no)
 
     detected = live_detections(topic, checkpoint, pace)
-    table.declare(add_up(windows_of(detected)).schema)
-    return for_each_batch(detected, update, checkpoint, pace)
+    table.declare(with_batch(add_up(windows_of(detected))).schema)
+    return maintain(table, detected, update, checkpoint, pace)
 
 
 def start_episodes(
@@ -95,17 +101,19 @@ def start_episodes(
         days = daily.withColumns({"end_date": F.col("start_date"), "end_month": F.trunc("start_date", "month")})
         return days.select(*CELL, "start_date", "end_date", "n_detections", "frp_max", "end_month")
 
-    def extend(rows: DataFrame, batch: Batch) -> None:
+    def extend(rows: DataFrame, batch_no: int) -> None:
         with caching() as keep:
             new = keep(one_day_episodes(rows))
             # Episodes that ended well before a cell's earliest new detection cannot change.
             reach = new.groupBy(*CELL).agg(F.date_sub(F.min("start_date"), max_step_days).alias("since"))
-            exposed = table.read().join(reach, list(CELL)).where(F.col("end_date") >= F.col("since"))
-            table.rewrite(exposed, lambda old: _join_episodes(old.unionByName(new), max_step_days), batch)
+            first_month = reach.agg(F.trunc(F.min("since"), "month").cast("string")).first()[0]
+            recent = table.read().where(F.col("end_month") >= F.lit(first_month).cast("date"))
+            exposed = keep(recent.join(reach, list(CELL)).where(F.col("end_date") >= F.col("since")))
+            fold_once(table, exposed, lambda stored: _join_episodes(stored.unionByName(new), max_step_days), batch_no)
 
     detected = live_detections(topic, checkpoint, pace)
-    table.declare(one_day_episodes(detected).schema)
-    return for_each_batch(detected, extend, checkpoint, pace)
+    table.declare(with_batch(one_day_episodes(detected)).schema)
+    return maintain(table, detected, extend, checkpoint, pace)
 
 
 def start_closed_days(
@@ -113,19 +121,21 @@ def start_closed_days(
 ) -> StreamingQuery:
     """Append each cell's totals for a day once, when ``late_days`` more days have passed in the feed.
 
-    A watermark then frees the day's state. Messages sent more than ``late_days`` after their date
-    are dropped even if the day is still open, so the totals do not depend on where batches end as
-    long as messages arrive in the order they were sent. Messages dated after their own sending are
-    dropped too, since one wrong date would otherwise close every day up to it.
+    A watermark then frees the day's state. A message that was sent more than ``late_days`` after its date, or
+    before it, is left out of the totals and counted in ``n_dropped`` on the day of its sending. So nothing
+    depends on where batches end while messages arrive in the order they were sent. One that is overtaken by the
+    closing of its day is lost to the watermark, and shows in the stream's ``numRowsDroppedByWatermark``.
     """
-    lag = F.datediff(utc_date("kafka_timestamp"), "acq_date")
+    sent_on = utc_date("kafka_timestamp")
+    is_timely = F.datediff(sent_on, "acq_date").between(0, late_days)
     closed = (
         live_detections(topic, checkpoint, pace)
-        .where(lag.between(0, late_days))
-        .withColumn("event_time", utc_midnight("acq_date"))
+        .withColumn("event_time", utc_midnight(F.when(is_timely, F.col("acq_date")).otherwise(sent_on)))
+        .withColumn("frp", F.when(is_timely, F.col("frp")))
         .withWatermark("event_time", f"{late_days} days")
         .groupBy(F.window("event_time", "1 day"), *CELL)
-        .agg(*_totals())
+        .agg(*_totals(), F.count_if(~is_timely).alias("n_dropped"))
+        .withColumn("n_detections", F.col("n_detections") - F.col("n_dropped"))
     )
     days = closed.select(utc_date("window.start").alias("acq_date"), *closed.columns[1:])
     return append_to(table, days, checkpoint, pace)

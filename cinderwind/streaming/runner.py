@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinderwind.sources.folders import Folder
-from cinderwind.sources.tables import Batch, Table
+from cinderwind.sources.tables import Change, Table
 
 log = logging.getLogger(__name__)
 
-BatchHandler = Callable[[DataFrame, Batch], None]
+# In a table of running totals, the number of the batch that wrote a row.
+BATCH = "batch_no"
+
+SHOWN_ROWS = 20
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How fast a stream goes. No result depends on it.
+    """How fast a stream goes. No result depends on it, but for that of a watermark on messages out of order.
 
     Attributes:
-        max_messages: The most messages that one batch takes from a topic; 0 for no limit. By
-            default, the limit grows with the cluster.
+        max_messages: The most messages that one batch takes from a topic. By default, the limit
+            grows with the cluster.
         interval: The time between batches of a stream that runs for good, such as ``30 seconds``.
             Without one, the stream handles what is there and stops.
     """
@@ -37,32 +41,45 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def paced(rows: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+def append_to(table: Table, rows: DataFrame, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Start appending a stream to a table, which gains any columns that it lacks."""
+    return _start(table.sink(rows, _last_batch(rows, checkpoint)), checkpoint, pace)
 
 
 def for_each_batch(rows: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a stream that calls ``handle`` with the rows and identity of each batch.
+    """Start a stream that calls ``handle`` with each batch and its number.
 
-    After a crash Spark repeats the unfinished batch under the same identity, which is how tables
-    know to skip a write they already hold. A new checkpoint is a new identity.
+    After a crash Spark repeats the unfinished batch, so a second call with the same one must change nothing.
     """
+    return _start(rows.writeStream.foreachBatch(handle), checkpoint, pace)
 
-    @cache
-    def stream_id() -> str:
-        return json.loads(Folder(rows.sparkSession, checkpoint).read_text("metadata"))["id"]
 
-    def identify(batch_rows: DataFrame, number: int) -> None:
-        handle(batch_rows, Batch(stream_id(), number))
+def maintain(table: Table, rows: DataFrame, update: BatchHandler, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Start ``for_each_batch`` for a declared table that this stream alone builds."""
+    table.recover()
+    if _last_batch(rows, checkpoint) < 0 and not table.read().isEmpty():
+        raise ValueError(f"{table.path} was built from another checkpoint, so messages would count twice.")
+    return for_each_batch(rows, update, checkpoint, pace)
 
-    return paced(rows, checkpoint, pace).foreachBatch(identify).start()
 
+def fold_once(table: Table, touched: DataFrame, change: Change, batch_no: int) -> None:
+    """Rewrite partitions of running totals, unless their rows show that this batch is in them already."""
+    if table.read(touched).where(F.col(BATCH) == batch_no).isEmpty():
+        table.rewrite(touched, lambda stored: with_batch(change(stored.drop(BATCH)), batch_no))
+
+
+def with_batch(rows: DataFrame, batch_no: int = 0) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_no).cast("long"))
 
-def append_to(table: Table, rows: DataFrame, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start appending a stream to a table, which gains any columns that it lacks."""
-    table.declare(rows.schema)
-    return for_each_batch(rows, table.append, checkpoint, pace)
+
+def to_console(rows: DataFrame, checkpoint: str, pace: Pace, shown_rows: int = SHOWN_ROWS) -> StreamingQuery:
+    """Start printing each batch's size and first rows. Spark's console sink would collect the whole batch."""
+
+    def show(batch: DataFrame, batch_no: int) -> None:
+        print(f"Batch {batch_no}: {batch.count()} rows")
+        batch.show(shown_rows, truncate=False)
+
+    return for_each_batch(rows, show, checkpoint, pace)
 
 
 def supervise(starters: Mapping[str, Callable[[], StreamingQuery]]) -> dict[str, dict]:
@@ -83,3 +100,13 @@ def supervise(starters: Mapping[str, Callable[[], StreamingQuery]]) -> dict[str,
             stream.stop()
             log.info("Stream %s ended: %s", name, stream.status["message"])
     return {name: stream.status for name, stream in streams.items()}
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _last_batch(rows: DataFrame, checkpoint: str) -> int:
+    """The last batch that a stream has begun from this checkpoint, or -1."""
+    return max(map(int, Folder(rows.sparkSession, f"{checkpoint}/offsets").glob("[0-9]*")), default=-1)

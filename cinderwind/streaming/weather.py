@@ -12,13 +12,15 @@ from cinderwind.feeds import WEATHER
 from cinderwind.functions.dates import parse_timestamp, utc_date
 from cinderwind.functions.numbers import finite
 from cinderwind.operators.cleaning import all_present
+from cinderwind.operators.layers import upsert_current_reports
 from cinderwind.operators.messages import decode_messages
 from cinderwind.operators.series import PRECEDING, over_trailing_rows, series_columns
 from cinderwind.operators.skew import salted_join
-from cinderwind.sources.tables import Batch, Table
+from cinderwind.sources.parquet_table import ParquetTable
+from cinderwind.sources.tables import Table
 from cinderwind.sources.topics import Topic
-from cinderwind.streaming.runner import CATCH_UP, Pace, for_each_batch
-from cinderwind.workspace import caching
+from cinderwind.streaming.runner import CATCH_UP, Pace, fold_once, for_each_batch, maintain, with_batch
+from cinderwind.workspace import caching, materialize, temporary_scratch
 
 SERIES_LAYOUT = ("month_start",)
 
@@ -35,9 +37,18 @@ def start_current_conditions(topic: Topic, table: Table, checkpoint: str, pace:
         merged = reports.groupBy("station").agg(F.max(report).alias("report"), F.sum("n_reports").alias("n_reports"))
         return merged.select("station", "report.*", "n_reports")
 
+    def update(new: DataFrame, batch_no: int) -> None:
+        fold_once(table, new, lambda stored: newest(stored.unionByName(new)), batch_no)
+
     reports = _timed_reports(topic, checkpoint, pace, _CONDITIONS).withColumn("n_reports", F.lit(1).cast("long"))
-    table.declare(reports.schema)
-    return for_each_batch(reports, lambda new, batch: table.merge(new, newest, batch), checkpoint, pace)
+    table.declare(with_batch(reports).schema)
+    return maintain(table, reports, update, checkpoint, pace)
+
+
+def start_revisions(topic: Topic, table: Table, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Merge each batch into a table of one current report per station and day."""
+    decoded = decode_messages(topic.stream(checkpoint, max_messages=pace.max_messages), WEATHER)
+    return for_each_batch(decoded, lambda new, _: upsert_current_reports(table, new), checkpoint, pace)
 
 
 def start_series_features(topic: Topic, table: Table, checkpoint: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -45,27 +56,35 @@ def start_series_features(topic: Topic, table: Table, checkpoint: str, pace: Pac
 
     A late report takes its place in the series and changes the seven rows after it. Each batch
     recomputes only the months of a station that lie within seven rows of a new report, and rewrites
-    only the partitions in which a row changed.
+    only the partitions in which a row changed. It finds those months from a small table of row
+    counts, kept with the checkpoint, and opens no others.
     """
+    counts = ParquetTable(table.spark, f"{checkpoint}/station-months", SERIES_LAYOUT)
 
     def with_news(window: WindowSpec) -> dict[str, Column]:
         near_news = F.bool_or("is_new").over(window.rowsBetween(-PRECEDING, 0))
         return {**series_columns(window), "is_revised": near_news}
 
-    def revise(new: DataFrame, batch: Batch) -> None:
+    def revise(new: DataFrame, _: int) -> None:
         with caching() as keep:
-            months = keep(_months_in_reach(table.read(), keep(new)))
+            months = keep(_months_in_reach(counts.read(), keep(new)))
             context = salted_join(table.read(touched=months), months, _STATION_MONTH, ["message_id"])
-            rows = keep(_marked(context, new))
+            # A batch that is repeated finds its own rows stored already.
+            rows = keep(_marked(context.join(new, "message_id", "anti"), new))
             featured = over_trailing_rows(rows, "station", _SERIES_ORDER, PRECEDING, with_news)
-            revised = keep(featured.where("is_revised").drop("is_new", "is_revised"))
-            table.upsert(revised, ["message_id"], batch)
+            with temporary_scratch(table.spark):
+                recounted = materialize(_row_counts(rows).where("has_news").drop("has_news"), "counts")
+                revised = materialize(featured.where("is_revised").drop("is_new", "is_revised"), "revised")
+                counts.upsert(recounted, _STATION_MONTH)
+                table.upsert(revised, ["message_id"])
 
     reports = _timed_reports(topic, checkpoint, pace, ["mean_temp", "prcp"]).withColumns(
         {"mean_temp": finite("mean_temp"), "prcp": finite("prcp"), "month_start": F.trunc(utc_date("date_ts"), "month")}
     )
     table.declare(reports.withColumns(series_columns(Window.partitionBy("station").orderBy("date_ts"))).schema)
-    return for_each_batch(reports, revise, checkpoint, pace)
+    counts.declare(_row_counts(_marked(reports, reports)).drop("has_news").schema)
+    counts.recover()
+    return maintain(table, reports, revise, checkpoint, pace)
 
 
 def _timed_reports(topic: Topic, checkpoint: str, pace: Pace, measurements: Sequence[str]) -> DataFrame:
@@ -82,16 +101,21 @@ def _marked(stored: DataFrame, new: DataFrame) -> DataFrame:
     return earlier.unionByName(new.withColumn("is_new", F.lit(True)))
 
 
-def _months_in_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _row_counts(marked: DataFrame) -> DataFrame:
+    return marked.groupBy(*_STATION_MONTH).agg(F.count("*").alias("n_rows"), F.bool_or("is_new").alias("has_news"))
+
+
+def _months_in_reach(counts: DataFrame, new: DataFrame) -> DataFrame:
     """The station months that have new rows, or fewer than ``PRECEDING`` rows between them and one that has."""
     forward = Window.partitionBy("station").orderBy("month_start")
     backward = Window.partitionBy("station").orderBy(F.desc("month_start"))
     news_ends = F.max(F.when(F.col("has_news"), F.col("end"))).over(forward)
     news_starts = F.min(F.when(F.col("has_news"), F.col("start"))).over(backward)
     return (
-        _marked(stored, new)
+        counts.withColumn("is_new", F.lit(False))
+        .unionByName(new.select(*_STATION_MONTH, F.lit(1).alias("n_rows"), F.lit(True).alias("is_new")))
         .groupBy(*_STATION_MONTH)
-        .agg(F.count("*").alias("n_rows"), F.bool_or("is_new").alias("has_news"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("is_new").alias("has_news"))
         .withColumn("end", F.sum("n_rows").over(forward))
         .withColumn("start", F.col("end") - F.col("n_rows"))
         .withColumn("rows_between", F.least(F.col("start") - news_ends, news_starts - F.col("end")))

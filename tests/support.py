@@ -35,9 +35,24 @@ def local_session() -> SparkSession:
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def unreadable(folder: str, partitions: str):
+    """Fill the files of some partitions with made-up damage, so that the block fails if it opens or replaces any."""
+    originals = {file: file.read_bytes() for file in Path(folder.removeprefix("file:")).glob(f"{partitions}/*.parquet")}
+    assert originals
+    for file in originals:
+        file.write_text("not Parquet")
+    yield
+    for file, content in originals.items():
+        assert file.read_text() == "not Parquet"
+        file.write_bytes(content)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

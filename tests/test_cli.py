@@ -32,13 +32,15 @@ def test_from_a_folder_of_csv_files_to_predictions(spark, tmp_path, run):
 
     run("files-to-gold weather --csv @csv --topic @topic --silver @silver --gold @gold --checkpoint @state")
     assert table("gold").count() == 61
-    run("publish-files weather --csv @csv --topic @topic --cap 2")
+    published = run("publish-files weather --csv @csv --topic @topic --cap 2")
+    assert published.splitlines() == ["The cap leaves out 60 records.", "Sent 2 records."]
     run("stream --weather @topic @silver @state --quarantine @rejects")
-    assert '"STATION":"007"' in run("inspect --topic @topic --rows 1")
-    run("backfill --silver @silver")
-    run("compact --table @silver")
-    assert values(table("silver").groupBy("month").count(), "month", "count") == [(1, 33), (2, 29), (6, 1)]
-    run("gold weather --silver @silver --gold @gold --series")
+    assert values(table("rejects/weather"), "reason") == ["no_station"]
+    assert '"STATION":"007"' in run("inspect --topic @topic --rows 2")
+    run("compact --table @silver --into @archive")
+    run("backfill --silver @archive")
+    assert values(table("archive").groupBy("month").count(), "month", "count") == [(1, 33), (2, 29), (6, 1)]
+    run("gold weather --silver @archive --gold @gold --series")
     assert "temp_lag_7" in run("show --table @gold")
 
     trained = run("train weather --silver @silver --gold @gold --model @model --predictions @tested --leak-free")
@@ -63,6 +65,7 @@ def test_upkeep_and_alerts(spark, tmp_path, run):
     for feed in ("fire", "weather"):
         FileTopic(spark, f"{tmp_path}/{feed}").restore(spark.read.parquet(f"{data}/{feed}_messages.parquet"))
     run(f"upsert-reports --topic @weather --table @current --archive {data}/weather_observations.parquet")
+    run("upsert-reports --topic @weather --table @current --checkpoint @merging")
     run("stream --fire @fire @silver @state")
     run("tail --table @silver --checkpoint @tail")
     run("inspect --topic @fire --checkpoint @inspect")
@@ -75,6 +78,13 @@ def test_upkeep_and_alerts(spark, tmp_path, run):
     assert "n_stations" in run("show --table @alerts")
 
 
+def test_each_feed_can_have_its_own_batch_limit(run, monkeypatch):
+    started = []
+    monkeypatch.setattr("cinderwind.cli.run_streams", started.extend)
+    run("stream --fire @a @b @c --weather @d @e @f --max-messages 1000 --weather-max-messages 500")
+    assert [stream.pace.max_messages for stream in started] == [1000, 500]
+
+
 def test_every_job_is_listed_and_documented(run):
     assert [line.partition(":")[0] for line in run("jobs").splitlines()] == list(JOBS)
     documented = re.findall(r"`(\w+)`", (Path(__file__).parent.parent / "README.md").read_text())

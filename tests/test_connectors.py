@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from cinderwind.cli import main
 from cinderwind.feeds import FIRE
 from cinderwind.operators.publishing import publish_records
 from cinderwind.sources.delta_table import DeltaTable, partition_predicate
-from cinderwind.sources.tables import Batch
 from cinderwind.sources.topics import MESSAGE_SCHEMA, FileTopic, open_topic
 from tests.support import SENT, fire, fires, frame, values
 
@@ -31,7 +31,10 @@ class Connector:
         for kind in (DataFrameReader, DataStreamReader):
             monkeypatch.setattr(kind, "load", lambda *_: self.rows)
         monkeypatch.setattr(DataFrameWriter, "mode", lambda caller, mode: self.note(caller, mode=mode))
-        monkeypatch.setattr(DataFrameWriter, "save", lambda writer, *_: setattr(self, "written", writer._df))
+        monkeypatch.setattr(DataFrameWriter, "save", lambda writer, *_, **options: self.save(writer, **options))
+
+    def save(self, writer, **options):
+        self.written = self.note(writer, **options)._df
 
     def note(self, caller, **options):
         self.asked |= options
@@ -72,10 +75,15 @@ def test_kafka_gets_keys_and_values(spark, connector):
     assert (connector.asked["topic"], connector.asked["kafka.acks"]) == ("fires", "all")
 
 
-def test_delta_appends_are_idempotent_and_may_add_columns(spark, connector):
-    DeltaTable(spark, "table", ["part"]).append(frame(spark, "part int, n int", [(1, 1)]), Batch("stream", 4))
-    expected = {"format": "delta", "mode": "append", "mergeSchema": "true", "txnAppId": "stream", "txnVersion": "4"}
-    assert connector.asked == expected
+def test_the_command_line_passes_options_on_to_kafka(spark, connector):
+    connector.rows = frame(spark, "key binary, value binary, partition int, offset long, timestamp timestamp", [])
+    main(["--topic-option", "kafka.security.protocol", "SSL", "inspect", "--topic", ADDRESS])
+    assert connector.asked["kafka.security.protocol"] == "SSL"
+
+
+def test_delta_appends_may_add_columns(spark, connector):
+    DeltaTable(spark, "table", ["part"]).append(frame(spark, "part int, n int", [(1, 1)]))
+    assert connector.asked == {"format": "delta", "mode": "append", "mergeSchema": True}
 
 
 def test_delta_rewrites_carry_along_the_partitions_that_gain_rows(spark, connector):

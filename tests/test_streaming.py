@@ -1,9 +1,11 @@
 import random
 from dataclasses import replace
 from datetime import datetime, time, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cinderwind.feeds import FIRE, WEATHER, Field
 from cinderwind.operators.cleaning import validate
@@ -11,21 +13,21 @@ from cinderwind.operators.messages import decode_messages
 from cinderwind.operators.series import SERIES_FEATURES, series_features
 from cinderwind.plans.statements import with_shared_views
 from cinderwind.plans.streams import fire_stream_dedup
-from cinderwind.sources.parquet_table import ParquetTable
+from cinderwind.sources.parquet_table import ParquetTable, WriterConflictError
 from cinderwind.sources.topics import FileTopic
 from cinderwind.streaming import fires, weather
 from cinderwind.streaming.alerts import LIVE_LAYOUT, REPLAY_LAYOUT, start_alerts
 from cinderwind.streaming.runner import Pace
 from cinderwind.streaming.silver import SilverStream, run_streams, tail_table
-from tests.support import assert_same_rows, day, fire, frame, messages, run_sql, stations, values
+from tests.support import assert_same_rows, day, fire, frame, messages, run_sql, stations, unreadable, values
 
 
-class CrashesAfterWriting(ParquetTable):
-    """Fails between the table's commit and the checkpoint's, the worst moment there is."""
-
-    def _write(self, *args):
-        super()._write(*args)
-        raise OSError("The machine went down.")
+def lose_last_commit(checkpoint):
+    """Leave a checkpoint as a crash does between a batch's writes and its commit, the worst moment there is."""
+    commits = Path(checkpoint, "commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    for file in (last, commits / f".{last.name}.crc"):
+        file.unlink(missing_ok=True)
 
 
 @pytest.fixture
@@ -53,8 +55,8 @@ def deliver(spark, tmp_path, topic, checkpoint):
         sent.extend(payloads)
         table = ParquetTable(spark, f"{tmp_path}/view", layout)
         if crash:
-            with pytest.raises(StreamingQueryException):
-                start(topic, CrashesAfterWriting(spark, table.path, layout), checkpoint).awaitTermination()
+            start(topic, table, checkpoint).awaitTermination()
+            lose_last_commit(checkpoint)
         start(topic, table, checkpoint).awaitTermination()
         return table.read()
 
@@ -76,11 +78,22 @@ def assert_equals_batch_features(table, topic):
 
 def test_published_messages_get_rising_ids(spark, topic):
     for text in ("first", "second"):
-        topic.publish(messages(spark, [text] * 20).repartition(3))
+        assert topic.publish(messages(spark, [text] * 20).repartition(3)) == 20
     found = values(topic.replay(), "message_id", "msg_value")
     assert len(dict(found)) == 40 and [value for _, value in found] == [b"first"] * 20 + [b"second"] * 20
 
 
+def test_publishing_and_late_subscribers_open_no_earlier_delivery(spark, tmp_path, stream):
+    for first_id in (500, *range(1, 10)):
+        stream.topic.restore(messages(spark, burning(0), first_id))
+    from_latest = replace(stream, start_at="latest")
+    with unreadable(f"{tmp_path}/topic", "000000000?_*"):
+        from_latest.run()
+        stream.topic.publish(messages(spark, burning(0)))
+        from_latest.run()
+    assert values(stream.table.read(), "message_id") == [501]
+
+
 def test_batches_are_bounded_by_the_pace(spark, tmp_path, stream):
     topic = FileTopic(spark, f"{tmp_path}/small", segment_messages=2)
     topic.restore(messages(spark, burning(*range(10))).coalesce(1))
@@ -103,19 +116,32 @@ def test_a_live_stream_can_start_before_its_topic_has_messages(spark, stream):
 
 def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, stream):
     stream.topic.restore(messages(spark, burning(0, 0)))
-    with pytest.raises(StreamingQueryException):
-        replace(stream, table=CrashesAfterWriting(spark, stream.table.path, FIRE.partition_by), labels={"run": 1}).run()
+    replace(stream, labels={"run": 1}).run()
+    lose_last_commit(stream.checkpoint)
     stream.topic.restore(messages(spark, burning(0), first_id=9))
     for run in (2, 3):
         replace(stream, labels={"run": run}).run()
     assert values(stream.table.read(), "message_id", "run") == [(1, 1), (2, 1), (9, 2)]
 
 
-def test_a_new_checkpoint_on_an_old_table_skips_nothing(spark, tmp_path, stream):
+def test_writes_that_the_sinks_log_would_lose_or_hide_are_refused(spark, tmp_path, stream):
     stream.topic.restore(messages(spark, burning(0)))
     stream.run()
-    replace(stream, checkpoint=f"{tmp_path}/another").run()
-    assert values(stream.table.read(), "message_id") == [1, 1]
+    copy = ParquetTable(spark, f"{tmp_path}/copy", FIRE.partition_by)
+    copy.append(stream.table.read())
+    with pytest.raises(WriterConflictError, match="another checkpoint"):
+        replace(stream, checkpoint=f"{tmp_path}/another").run()
+    with pytest.raises(WriterConflictError, match="rows of batch jobs"):
+        replace(stream, table=copy).run()
+    with pytest.raises(WriterConflictError, match="A stream writes"):
+        stream.table.append(copy.read())
+    assert values(spark.read.parquet(stream.table.path), "message_id") == [1]
+
+
+def test_a_live_view_refuses_a_new_checkpoint(spark, tmp_path, topic, deliver):
+    deliver(weather.start_current_conditions, (), [reported(5)])
+    with pytest.raises(ValueError, match="count twice"):
+        weather.start_current_conditions(topic, ParquetTable(spark, f"{tmp_path}/view"), f"{tmp_path}/another")
 
 
 def test_the_end_of_the_topic_is_fixed_at_the_first_start(spark, stream):
@@ -140,17 +166,19 @@ def test_a_failing_stream_stops_the_other_and_raises(spark, tmp_path, stream):
     table = ParquetTable(spark, f"{tmp_path}/weather")
     quiet = FileTopic(spark, f"{tmp_path}/quiet")
     healthy = SilverStream(WEATHER, quiet, table, f"{tmp_path}/other", Pace(interval="1 second"))
+    faulty = replace(FIRE, add_features=lambda rows: rows.withColumn("frp", F.raise_error("went down").cast("float")))
     with pytest.raises(StreamingQueryException, match="went down"):
-        run_streams([healthy, replace(stream, table=CrashesAfterWriting(spark, stream.table.path))])
+        run_streams([healthy, replace(stream, feed=faulty)])
     assert not spark.streams.active
 
 
 def test_every_message_ends_in_exactly_one_table(spark, tmp_path, stream):
     # Payloads made up for the test; the second is deliberately damaged.
     stream.topic.restore(messages(spark, [fire(), b"{\xff", None, fire(acq_date="soon")]))
-    guarded = replace(stream, quarantine=ParquetTable(spark, f"{tmp_path}/quarantine", ["feed"]))
-    with pytest.raises(StreamingQueryException):
-        replace(guarded, table=CrashesAfterWriting(spark, stream.table.path)).run()
+    guarded = replace(stream, quarantine=ParquetTable(spark, f"{tmp_path}/quarantine"))
+    guarded.run()
+    for checkpoint in (stream.checkpoint, f"{stream.checkpoint}/quarantine"):
+        lose_last_commit(checkpoint)
     guarded.run()
     assert values(stream.table.read(), "message_id") == [1]
     rejected = guarded.quarantine.read()
@@ -158,23 +186,50 @@ def test_every_message_ends_in_exactly_one_table(spark, tmp_path, stream):
     assert values(rejected, "msg_value", by="message_id")[0] == b"{\xff"
 
 
-def test_a_tail_gets_the_present_rows_and_later_appends_but_no_rewrites(spark, tmp_path, checkpoint):
+def test_a_tail_gets_the_present_rows_and_later_appends_in_bounded_batches(spark, tmp_path, checkpoint):
     table, sink = ParquetTable(spark, f"{tmp_path}/table", ["part"]), ParquetTable(spark, f"{tmp_path}/sink")
-    for numbers in ((1, 2), (3, 4)):
-        for n in numbers:
-            table.append(frame(spark, "part int, n int", [(None, n), (7, -n)]))
-        table.compact()
-        tail_table(table, checkpoint, sink=sink).awaitTermination()
+    for n in (1, 2):
+        table.append(frame(spark, "part int, n int", [(None, n), (7, -n)]))
+        query = tail_table(table, checkpoint, Pace(max_messages=1), sink)
+        query.awaitTermination()
+        assert [progress["numInputRows"] for progress in query.recentProgress] == [1, 1]
         assert_same_rows(sink.read(), table.read())
 
 
+def test_the_console_shows_only_the_first_rows_of_a_batch(spark, tmp_path, checkpoint, capsys):
+    table = ParquetTable(spark, f"{tmp_path}/table")
+    table.append(spark.range(5000))
+    tail_table(table, checkpoint).awaitTermination()
+    shown = capsys.readouterr().out
+    assert "Batch 0: 5000 rows" in shown and len(shown.splitlines()) < 30
+
+
 def test_dedup_remembers_across_restarts(deliver):
-    deliver(fires.start_dedup, (), [fire(frp=float("nan")), fire(frp=0.0), fire(ingested_at=1.0)])
+    deliver(fires.start_dedup, fires.DEDUP_LAYOUT, [fire(frp=float("nan")), fire(frp=0.0), fire(ingested_at=1.0)])
     copies = [fire(frp=float("nan")), fire(frp=-0.0), fire(ingested_at=2.0)]
-    table = deliver(fires.start_dedup, (), [*copies, fire(satellite=" "), *burning(-9000)], crash=True)
+    table = deliver(fires.start_dedup, fires.DEDUP_LAYOUT, [*copies, fire(satellite=" "), *burning(-9000)], crash=True)
     assert values(table, "message_id") == [1, 2, 3, 7, 8]
 
 
+@pytest.mark.parametrize(
+    ("start", "layout", "n_rows"),
+    [
+        (fires.start_dedup, fires.DEDUP_LAYOUT, 12),
+        (fires.start_cell_windows, fires.WINDOWS_LAYOUT, 30),
+        (fires.start_episodes, fires.EPISODES_LAYOUT, 3),
+        (weather.start_series_features, weather.SERIES_LAYOUT, 12),
+    ],
+)
+def test_a_batch_neither_opens_nor_rewrites_distant_history(tmp_path, deliver, start, layout, n_rows):
+    def on(*offsets):
+        return [{**burning(offset)[0], **reported(offset)} for offset in offsets]
+
+    deliver(start, layout, on(-200, *range(60, 70)))
+    with unreadable(f"{tmp_path}/view", "*=2023-*"):
+        deliver(start, layout, on(110))
+    assert deliver(start, layout, []).count() == n_rows
+
+
 def test_dedup_keeps_one_message_for_each_distinct_record(spark, data_dir):
     valid = """
         SELECT * EXCLUDE (ingested_at, kafka_timestamp)
@@ -200,14 +255,28 @@ def test_a_late_detection_joins_episodes_across_months(deliver):
     assert values(table, "start_date", "end_date", "n_detections") == expected
 
 
-def test_a_day_is_appended_once_after_it_has_closed(deliver):
-    def on(offset, payloads):
+@pytest.fixture
+def closed_after(deliver):
+    """Sends detections on the day with this offset, and returns the closed days."""
+
+    def send(offset, payloads):
         sent = datetime.combine(day(offset), time(12), timezone.utc)
-        return values(deliver(fires.start_closed_days, (), payloads, sent=sent), "acq_date", "n_detections")
+        return values(deliver(fires.start_closed_days, (), payloads, sent=sent), "acq_date", "n_detections", "n_dropped")
+
+    return send
 
-    assert on(2, burning(0, 0, 2, 500)) == []
-    assert on(3, burning(0, 1, 3)) == [(day(0), 2)]
-    assert on(4, burning(0, 4)) == [(day(0), 2), (day(1), 1)]
+
+def test_a_day_is_appended_once_after_it_has_closed_with_the_count_of_untimely_messages(closed_after):
+    assert closed_after(2, burning(0, 0, 2, 500)) == []
+    assert closed_after(3, burning(0, 1, 3)) == [(day(0), 2, 0)]
+    assert closed_after(6, burning(6)) == [(day(0), 2, 0), (day(1), 1, 0), (day(2), 1, 1), (day(3), 1, 1)]
+
+
+def test_a_message_that_arrives_out_of_order_counts_only_while_its_day_is_open(closed_after):
+    closed_after(1, burning(0))
+    assert closed_after(3, burning(3)) == [(day(0), 1, 0)]
+    closed_after(1, burning(0, 1))
+    assert closed_after(4, burning(4)) == [(day(0), 1, 0), (day(1), 1, 0)]
 
 
 def test_late_reports_revise_the_series_across_sparse_months(deliver, topic):
@@ -242,9 +311,8 @@ def test_alerts_match_in_either_order_and_survive_crashes(spark, tmp_path, topic
     def after(fire_payloads, weather_payloads, first_id):
         topic.restore(messages(spark, fire_payloads, first_id))
         weather_topic.restore(messages(spark, weather_payloads, first_id))
-        with pytest.raises(StreamingQueryException):
-            fragile = CrashesAfterWriting(spark, evidence.path, layout)
-            start_alerts(topic, weather_topic, registry, fragile, alerts, checkpoint).awaitTermination()
+        start_alerts(topic, weather_topic, registry, evidence, alerts, checkpoint).awaitTermination()
+        lose_last_commit(checkpoint)
         start_alerts(topic, weather_topic, registry, evidence, alerts, checkpoint).awaitTermination()
         return values(alerts.read(), "message_id", "n_stations", "station")
 

@@ -1,7 +1,5 @@
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +9,11 @@ from cinderwind.analytics.table_health import compact_with_report, fallback_repo
 from cinderwind.feeds import FIRE, WEATHER
 from cinderwind.operators import layers
 from cinderwind.operators.messages import decode_messages
+from cinderwind.plans import models, tables
 from cinderwind.sources.folders import Folder
-from cinderwind.sources.parquet_table import ConcurrentRewriteError, ParquetTable
-from cinderwind.sources.tables import Batch, TableNotFoundError, read_with_fallback
-from tests.support import assert_same_rows, fire, fires, frame, messages, report, reports, values
+from cinderwind.sources.parquet_table import ParquetTable
+from cinderwind.sources.tables import TableNotFoundError, read_with_fallback
+from tests.support import assert_same_rows, fire, fires, frame, messages, report, reports, unreadable, values
 
 
 @pytest.fixture
@@ -30,8 +29,19 @@ def content(table):
     return values(table.read(), "part", "n")
 
 
-def crash(*_):
-    raise OSError("The machine went down.")
+@contextmanager
+def stopped_in_the_swap(after_it: bool = False):
+    """Expects the block to be stopped just before its staged partitions are swapped in, or just after."""
+    swap_in = ParquetTable._swap_in
+
+    def crash(*args):
+        if after_it:
+            swap_in(*args)
+        raise OSError("The machine went down.")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "_swap_in", crash)
+        yield
 
 
 def test_rewrite_replaces_only_touched_partitions(spark, table):
@@ -40,88 +50,62 @@ def test_rewrite_replaces_only_touched_partitions(spark, table):
     table.rewrite(rows(spark, ("b/c: d%", 0), (None, 0)), lambda old: old.withColumn("part", F.lit("a")))
     assert content(table) == [("a", 1), ("a", 2), ("a", 3), ("e", 4)]
     assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
-    assert len(table.superseded_folders()) == 2
+    assert spark.read.parquet(table.path).count() == 4 and not Folder(spark, f"{table.path}.staged").glob("*")
 
 
-def test_appends_may_add_columns_but_not_retype_them(spark, table):
+def test_appends_may_add_columns(spark, table):
     table.append(rows(spark, ("a", 1)))
     table.append(rows(spark, ("a", 2)).withColumn("extra", F.lit("x")))
     table.append(rows(spark, ("a", 3)))
-    with pytest.raises(TypeError, match="Column n"):
-        table.append(rows(spark, ("a", 4)).withColumn("n", F.lit("four")))
-    assert values(table.read(), "n", "extra") == [(1, None), (2, "x"), (3, None)]
+    assert values(ParquetTable(spark, table.path).read(), "n", "extra") == [(1, None), (2, "x"), (3, None)]
 
 
-def test_overwrite_leaves_earlier_snapshots_readable(spark, table):
+def test_overwrite_replaces_rows_and_columns_but_nothing_that_is_no_table(spark, tmp_path, table):
     table.append(rows(spark, ("a", 1)).withColumn("old", F.lit(0)))
-    snapshot = table.read()
     table.overwrite(rows(spark, ("b", 2)))
+    with pytest.raises(FileExistsError):
+        ParquetTable(spark, str(tmp_path)).overwrite(rows(spark))
     assert table.read().columns == ["part", "n"] and content(table) == [("b", 2)]
-    assert values(snapshot, "n") == [1]
 
 
-def test_a_repeated_batch_is_written_once(spark, table):
-    for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1)):
-        table.append(rows(spark, (batch.stream_id, batch.number)), batch)
-    table.merge(rows(spark, ("one", 9)), lambda both: both, Batch("one", 1))
-    assert content(table) == [("one", 0), ("one", 1), ("other", 0)]
+def test_only_missing_rows_are_appended(spark, table):
+    table.append(rows(spark, ("a", 1), (None, None)))
+    table.append_missing(rows(spark, ("a", 1), ("a", 2), (None, None), ("b", 1)), ["part", "n"])
+    assert content(table) == [(None, None), ("a", 1), ("a", 2), ("b", 1)]
 
 
-def test_a_write_that_fails_in_a_task_changes_nothing(spark, table):
+def test_a_rewrite_that_fails_in_a_task_changes_nothing(spark, table):
     table.append(rows(spark, ("a", 1), ("b", 2)))
+    failing = F.when(F.col("n") == 2, F.raise_error("lost")).otherwise(5)
     with pytest.raises(PySparkException):
-        table.overwrite(table.read().withColumn("n", F.when(F.col("n") == 2, F.raise_error("lost")).otherwise(5)))
+        table.rewrite(table.read(), lambda old: old.withColumn("n", failing))
+    table.recover()
     assert content(table) == [("a", 1), ("b", 2)]
 
 
-def test_concurrent_appends_all_arrive(spark, table):
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(lambda n: table.append(rows(spark, ("a", n))), range(12)))
-    assert content(table) == [("a", n) for n in range(12)]
-
-
-def test_losing_a_race_for_a_name_moves_nothing(spark, tmp_path, monkeypatch):
-    folder = Folder(spark, str(tmp_path))
-    folder.write_text("mine/file", "mine")
-    folder.write_text("taken/file", "theirs")
-    too_early, exists = iter([True]), folder.exists
-    monkeypatch.setattr(folder, "exists", lambda name: not next(too_early, False) and exists(name))
-    assert not folder.claim("mine", "taken")
-    assert sorted(folder.glob("*/*")) == ["mine/file", "taken/file"] and folder.read_text("taken/file") == "theirs"
-
-
-def test_an_append_during_a_rewrite_survives_it(spark, table):
-    def double(old):
-        table.append(rows(spark, ("a", 5)))
-        return old.withColumn("n", F.col("n") * 2)
-
-    table.append(rows(spark, ("a", 1)))
-    table.rewrite(table.read(), double)
-    assert content(table) == [("a", 2), ("a", 5)]
-
-
-def test_two_rewrites_of_the_same_rows_cannot_both_win(spark, table):
-    def lose(old):
-        table.rewrite(old, lambda same: same)
-        return old
-
-    table.append(rows(spark, ("a", 1)))
-    with pytest.raises(ConcurrentRewriteError):
-        table.rewrite(table.read(), lose)
-    assert content(table) == [("a", 1)]
+@pytest.mark.parametrize("layout", [["part"], []])
+def test_the_next_writer_finishes_a_swap_that_had_destroyed_the_old_files(spark, tmp_path, layout):
+    table = ParquetTable(spark, f"{tmp_path}/table", layout)
+    table.append(rows(spark, ("a", 1), ("b", 2)))
+    with stopped_in_the_swap():
+        table.rewrite(table.read(), lambda old: old.withColumn("n", F.col("n") * 10))
+    for file in (tmp_path / "table").rglob("*.parquet"):
+        file.unlink()
+    for n in (3, 4):
+        ParquetTable(spark, table.path, layout).append(rows(spark, ("a", n)))
+    assert content(table) == [("a", 3), ("a", 4), ("a", 10), ("b", 20)]
 
 
-def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_crash(spark, table, monkeypatch):
+def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_crash(spark, table):
     table.append(rows(spark, ("tidy", 0)))
     for n in range(3):
         table.append(rows(spark, ("a", n), (None, n)))
     before, tidy = content(table), values(table.files().where("part = 'tidy'"), "path")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "claim", crash)
+    with stopped_in_the_swap():
         table.compact()
     assert content(table) == before and table.files().count() == 7
 
-    table.compact()
+    ParquetTable(spark, table.path).compact()
     assert content(table) == before and values(table.files(), "part") == [None, "a", "tidy"]
     compacted = values(table.files(), "path")
     table.compact()
@@ -129,7 +113,7 @@ def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_crash(spa
 
 
 def test_compaction_splits_a_large_partition_evenly(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path))
+    table = ParquetTable(spark, f"{tmp_path}/table")
     table.append(spark.range(60_000, numPartitions=12).select(F.xxhash64("id").alias("n")))
     table.compact(target_bytes=sum(values(table.files(), "length")) // 3 + 1)
     sizes = values(table.files(), "length")
@@ -142,15 +126,24 @@ def test_fallback_takes_the_first_table_that_exists(spark, tmp_path):
     empty.append(rows(spark))
     assert read_with_fallback({"silver": missing, "gold": full})[0] == "gold"
     assert read_with_fallback({"silver": empty, "gold": full})[0] == "silver"
+    (tmp_path / "bare").mkdir()
     with pytest.raises(TableNotFoundError, match="silver .* gold"):
-        read_with_fallback({"silver": missing, "gold": ParquetTable(spark, str(tmp_path))})
+        read_with_fallback({"silver": missing, "gold": ParquetTable(spark, f"{tmp_path}/bare")})
 
 
-def test_parquet_of_other_writers_is_read_but_never_written_to(spark, table):
-    rows(spark, ("a", 1)).write.partitionBy("part").parquet(table.path)
-    with pytest.raises(FileExistsError):
-        table.overwrite(rows(spark, ("b", 2)))
-    assert content(table) == [("a", 1)]
+def test_parquet_of_other_writers_is_a_table_with_its_own_layout(spark, table):
+    rows(spark, ("a", 1)).write.partitionBy("n").parquet(table.path)
+    theirs = ParquetTable(spark, table.path, ["part"])
+    theirs.append(rows(spark, ("b", 2)))
+    assert theirs.partition_by == ("n",) and content(theirs) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize(("module", "job"), [(tables, "fire_gold_build"), (models, "fire_power_model")])
+def test_even_a_tiny_archive_gets_the_full_silver_layout(spark, tmp_path, monkeypatch, module, job):
+    fires(spark, [fire(frp=float(n)) for n in range(20)]).write.parquet(f"{tmp_path}/fire_detections.parquet")
+    monkeypatch.setattr(module, "scratch_path", lambda *_: f"{tmp_path}/work")
+    assert getattr(module, job)(spark, str(tmp_path)).count() == 20
+    assert list(tmp_path.glob("work/silver/year=2024/month=12/day=1/*.parquet"))
 
 
 def test_gold_can_be_rebuilt_and_leaves_silver_alone(spark, tmp_path):
@@ -161,7 +154,7 @@ def test_gold_can_be_rebuilt_and_leaves_silver_alone(spark, tmp_path):
     layers.build_gold(WEATHER, silver, gold, with_series=True)
     assert values(gold.read(), "temp_lag_1", by="record_id") == [None, 0, 1]
     layers.build_gold(WEATHER, silver, gold)
-    assert_same_rows(gold.read(), silver.read())
+    assert_same_rows(spark.read.parquet(gold.path), silver.read())
     assert silver.read().inputFiles() == files
     with pytest.raises(ValueError, match="path of its own"):
         layers.build_gold(WEATHER, silver, ParquetTable(spark, f"file:{tmp_path}/silver/"))
@@ -181,21 +174,18 @@ def test_a_date_scan_opens_no_other_dates(spark, tmp_path):
     silver = ParquetTable(spark, str(tmp_path), FIRE.partition_by)
     dates = ["2024-12-30", "2024-12-31", "2025-01-01", "2025-01-31"]
     silver.append(layers.silver_rows(fires(spark, [fire(acq_date=text) for text in dates]), FIRE))
-    for url in silver.read().inputFiles():
-        if "month=12/day=30" in url or "month=1/day=31" in url:
-            # Damage made up for the test: reading this file would now fail.
-            Path(unquote(urlparse(url).path)).write_text("not Parquet")
-    assert values(layers.scan_dates(silver, date(2024, 12, 31), date(2025, 1, 1)), "record_id") == [2, 3]
+    with unreadable(silver.path, "*/month=12/day=30"), unreadable(silver.path, "*/month=1/day=31"):
+        assert values(layers.scan_dates(silver, date(2024, 12, 31), date(2025, 1, 1)), "record_id") == [2, 3]
 
 
-def test_backfill_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
-    silver = ParquetTable(spark, str(tmp_path), WEATHER.partition_by)
+@pytest.mark.parametrize(("after_the_swap", "month"), [(False, None), (True, 7)])
+def test_backfill_can_be_stopped_and_repeated(spark, tmp_path, after_the_swap, month):
+    silver = ParquetTable(spark, f"{tmp_path}/silver", WEATHER.partition_by)
     dates = ["2024-07-01T06:00:00", "2024-07-02", "2024-02-30"]
     silver.append(layers.silver_rows(reports(spark, [{"station": "a", "obs_date": text} for text in dates]), WEATHER))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "claim", crash)
+    with stopped_in_the_swap(after_the_swap):
         layers.backfill_dates(silver)
-    assert values(silver.read(), "record_id", "month") == [(1, 7), (2, None), (3, None)]
+    assert values(silver.read(), "record_id", "month") == [(1, 7), (2, month), (3, None)]
 
     layers.backfill_dates(silver)
     files = sorted(silver.read().inputFiles())
@@ -205,7 +195,7 @@ def test_backfill_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
 
 
 def test_upserting_twice_equals_upserting_once(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), WEATHER.partition_by)
+    table = ParquetTable(spark, f"{tmp_path}/table", WEATHER.partition_by)
     layers.load_current_reports(table, reports(spark, [report(name, 0, ingested_at=5.0) for name in "abc"]))
     clocks = {"a": 4.0, "b": 5.0, "d": None}
     news = messages(spark, [{"STATION": name, "DATE": "2024-01-01", "ingested_at": at} for name, at in clocks.items()])
@@ -214,6 +204,29 @@ def test_upserting_twice_equals_upserting_once(spark, tmp_path):
         assert values(table.read(), "outcome", by="station") == ["kept", "updated", "kept", "inserted"]
 
 
+def test_an_upsert_rewrites_only_the_months_in_which_a_message_wins(spark, tmp_path):
+    table = ParquetTable(spark, f"{tmp_path}/table", WEATHER.partition_by)
+    layers.load_current_reports(table, reports(spark, [report("a", offset, ingested_at=5.0) for offset in (0, 31, 60)]))
+    stale_month = list(tmp_path.glob("table/*/month=2/*.parquet"))
+    news = [{"STATION": "a", "DATE": f"2024-0{month}-01", "ingested_at": at} for month, at in [(2, 4.0), (3, 6.0)]]
+    with unreadable(table.path, "*/month=1"):
+        layers.upsert_current_reports(table, decode_messages(messages(spark, news), WEATHER))
+    assert values(table.read(), "outcome", by="obs_day") == ["kept", "kept", "updated"]
+    assert list(tmp_path.glob("table/*/month=2/*.parquet")) == stale_month
+
+
+def test_a_refresh_opens_no_other_dates_of_the_history_or_years_of_the_summary(spark, tmp_path):
+    history = ParquetTable(spark, f"{tmp_path}/history", FIRE.partition_by)
+    summary = ParquetTable(spark, f"{tmp_path}/summary", ["year"])
+    history.append(layers.silver_rows(fires(spark, [fire(acq_date="2023-05-05"), fire()]), FIRE))
+    everything, arrivals = history.read(), fires(spark, [fire()])
+    layers.build_fire_summary(summary, everything)
+    with unreadable(history.path, "year=2023/*/*"), unreadable(summary.path, "year=2023"):
+        for earlier in (everything, layers.scan_dates_of(history, arrivals)):
+            layers.refresh_fire_summary(summary, earlier, arrivals)
+    assert values(summary.read(), "n_detections", by="acq_date") == [1, 2]
+
+
 def test_a_refreshed_summary_equals_a_rebuilt_one(spark, tmp_path):
     refreshed, rebuilt = (ParquetTable(spark, f"{tmp_path}/{name}", ["year"]) for name in ("refreshed", "rebuilt"))
     earlier = fires(spark, [fire(acq_date=text, frp=1.0) for text in ("2023-05-05", "2024-01-01", "2024-12-01")])
