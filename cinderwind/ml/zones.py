@@ -63,10 +63,7 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 
 def _assign_zones(placed: DataFrame, zones: int, seed: int) -> DataFrame:
-    """Run k-means to convergence, starting anew in the rare case that it leaves a zone empty.
-
-    If it keeps doing so, some profiles are too close to tell apart, and fewer zones are asked for.
-    """
+    """Run k-means to convergence, starting anew in the rare case that it leaves a zone empty."""
     if zones < 2:
         return placed.withColumn("zone", F.lit(0))
     placed = placed.withColumn("features", array_to_vector(F.col("point")))
@@ -75,4 +72,4 @@ def _assign_zones(placed: DataFrame, zones: int, seed: int) -> DataFrame:
         model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(placed)
         if sum(size > 0 for size in model.summary.clusterSizes) == zones:
             return model.transform(placed)
-    return _assign_zones(placed, zones - 1, seed)
+    raise RuntimeError(f"K-means left one of {zones} zones empty in each of {_ATTEMPTS} attempts.")

@@ -5,12 +5,14 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 
 from cinderwind.feeds import WEATHER
 from cinderwind.ml import preparation
 from cinderwind.ml.forecasts import forecast_max_temp
 from cinderwind.ml.forests import MAX_TEMP, Forest, train_forest
-from cinderwind.ml.store import load_model
+from cinderwind.ml.store import load_model, save_model
 from cinderwind.ml.studies import cross_validate_by_cell
 from cinderwind.ml.zones import PROFILE, climate_zones
 from cinderwind.operators.layers import silver_rows
@@ -80,7 +82,9 @@ def test_training_falls_back_to_gold_and_replaces_its_outputs(spark, tmp_path):
     for trees in (2, 3):
         forest = replace(MAX_TEMP, num_trees=trees)
         run = train_forest(forest, {"silver": silver, "gold": gold}, f"{tmp_path}/model", predictions)
-    model, stored = load_model(spark, f"{tmp_path}/model"), predictions.read()
+    model, stored = PipelineModel.load(f"{tmp_path}/model"), spark.read.parquet(predictions.path)
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, gold.path)
     assert run.source == "gold" and model.stages[-1].getNumTrees == 3 and "season_idx" in stored.columns
     assert stored.count() + run.train.count() == 266
     scored_again = MAX_TEMP.score(model, stored.drop("features", "prediction"))
@@ -204,3 +208,11 @@ def test_every_station_is_nearest_to_its_own_zone(spark, data_dir):
 def test_there_are_no_more_zones_than_distinct_profiles(spark, levels, sizes):
     rows = [report(f"s{s}", n, mean_temp=t, prcp=0.1, wdsp=2.0) for s, t in enumerate(levels) for n in range(30)]
     assert values(climate_zones(reports(spark, rows)).groupBy("zone").count(), "count") == sizes
+
+
+def test_a_zone_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("cinderwind.ml.zones._ATTEMPTS", 2)
+    monkeypatch.setattr("cinderwind.ml.zones.KMeans", lambda k, **settings: KMeans(k=k - 1, **settings))
+    rows = [report(f"s{s}", n, mean_temp=float(s), prcp=0.1, wdsp=2.0) for s in range(3) for n in range(30)]
+    with pytest.raises(RuntimeError, match="3 zones empty"):
+        climate_zones(reports(spark, rows))
