@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderwind.llm.copies import each_copy
 from cinderwind.llm.cube import LANDING_UNITS, fly, land
 from cinderwind.llm.identity import document_key, one_row_per_key
 from cinderwind.llm.texts import word_count
@@ -45,16 +46,18 @@ def plan_mix(
     if block_docs < 2 * LANDING_UNITS:
         raise ValueError(f"A block must hold at least {2 * LANDING_UNITS} documents.")
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sized = materialize(docs.select(_mix_key().alias("key"), "source", size.alias("size")), "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    sized = docs.select(_mix_key().alias("key"), "source", size.alias("size"))
+    sized = materialize(sized.groupBy(*sized.columns).count(), "sizes")
+    source_size = F.sum(F.col("size") * F.col("count"))
+    totals = sized.groupBy("source").agg(source_size.alias("source_size"), F.sum("count").alias("n_docs"))
     sources = _with_targets(totals, weights, budget_share, max_repeats)
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_repeats))
     n_blocks = F.ceil(F.col("n_docs") / block_docs)
-    units = salted_join(sized, sources, ["source"], spread_by=["key"], null_safe=True).select(
+    units = each_copy(salted_join(sized, sources, ["source"], spread_by=["key"], null_safe=True)).select(
         *("key", "source", "size", "source_size", "target"),
         F.floor(rate).alias("whole"),
         (rate - F.floor(rate)).alias("chance"),
-        F.xxhash64(F.lit(seed), "key").alias("draw"),
+        F.xxhash64(F.lit(seed), "key", "copy").alias("draw"),
         n_blocks.alias("n_blocks"),
     )
     copies = (F.col("whole") + F.col("chance")).cast("long")
@@ -68,9 +71,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Of rows that are equal in id, text and source, one stands for all.
     """
-    taken = plan.where(F.col("copies") > 0).select("key", "copies")
-    repeated = taken.join(one_row_per_key(docs, _mix_key()), "key")
-    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = plan.groupBy("key").agg(F.sum("copies").alias("count"))
+    return each_copy(taken.join(one_row_per_key(docs, _mix_key()), "key")).select("row.*")
 
 
 def _mix_key() -> Column:

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderwind.llm.copies import each_copy
 from cinderwind.workspace import materialize, ship_code_with_tasks
 
 GROUP_PIECES = 8192
 
-_COPIES_PER_ROW = 10_000
 _BINS_PER_GROUP = 2**24
 
 
@@ -57,7 +57,7 @@ def pack_documents(
     counted = materialize(described.groupBy(*described.columns).count(), "lengths").where(F.col("length") > 0)
     n_pieces = counted.agg(F.sum(F.col("count") * F.ceil(F.col("length") / rules.capacity))).first()[0] or 0
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(rules.capacity))
-    pieces = _each_copy(counted).withColumn("token_start", F.explode(starts))
+    pieces = each_copy(counted).withColumn("token_start", F.explode(starts))
     identity = ["doc_id", "source", "cluster", "copy", "token_start"]
     n_tokens = F.least(F.col("length") - F.col("token_start"), F.lit(rules.capacity))
     group = F.pmod(F.xxhash64(*identity), max(1, math.ceil(n_pieces / group_pieces)))
@@ -67,7 +67,8 @@ def pack_documents(
     def pack_group(members: pa.Table) -> pa.Table:
         ties = ["cluster", "source", "doc_id", "copy", "token_start"]
         members = members.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in ties)])
-        bins, offsets = zip(*best_fit(*(members[name].to_pylist() for name in ("n_tokens", "source", "cluster")), rules))
+        sizes, sources, clusters = (members[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
+        bins, offsets = zip(*best_fit(sizes, sources, clusters, rules))
         first_id = members["group"][0].as_py() * _BINS_PER_GROUP
         placed = members.drop_columns("group").append_column("bin_id", pa.array([first_id + n for n in bins]))
         return placed.append_column("bin_offset", pa.array(offsets))
@@ -110,11 +111,3 @@ def best_fit(
             insort(open_bins, (room - size, number, held_sources | own_source, held_clusters | own_cluster))
         previous, resume_at = (size, source, own_cluster) if own_cluster else None, (room, number)
         yield number, rules.capacity - room
-
-
-def _each_copy(counted: DataFrame) -> DataFrame:
-    """A row for each ``copy``. A row that is repeated very often is multiplied by several tasks."""
-    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(_COPIES_PER_ROW)))
-    runs = counted.withColumn("first", first).repartition("doc_id", "cluster", "first")
-    last = F.least(F.col("first") + _COPIES_PER_ROW, "count") - 1
-    return runs.withColumn("copy", F.explode(F.sequence("first", last)))

@@ -15,9 +15,7 @@ def weights(spark, by_source):
     return frame(spark, "source string, weight double", by_source.items())
 
 
-@pytest.mark.parametrize(
-    "sizes", [np.random.default_rng(1).lognormal(5, 1, 3000).astype(int), np.full(500, 7), np.r_[9000, np.zeros(60, int)]]
-)
+@pytest.mark.parametrize("sizes", [np.arange(3000) ** 2 % 7919, np.full(500, 7), np.r_[9000, np.zeros(60, int)]])
 def test_the_flight_keeps_both_totals_and_leaves_few_open(sizes):
     rng = np.random.default_rng(2)
     chances = rng.random(len(sizes))
@@ -64,6 +62,13 @@ def test_odd_rows_are_taken_as_planned(spark):
     assert Counter(values(mixed, "doc_id")) == {**dict.fromkeys(range(len(ODD_TEXTS)), 3), 20: 6, None: 3}
 
 
+def test_one_row_repeated_very_often_is_drawn_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("cinderwind.llm.copies.COPIES_PER_RUN", 70)
+    docs = documents(spark, [(1, "again", None, "a")] * 1000)
+    plan = plan_mix(docs, weights(spark, {"a": 1}), budget_share=1.5, block_docs=100)
+    assert Counter(values(plan, "copies")) == {1: 500, 2: 500} and apply_mix(docs, plan).count() == 1500
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = documents(spark, [(n, "", None, name) for n, name in enumerate([None, "b", "🔥", "B", "￮", "b"])])
     found = dict(values(cycling_weights(docs), "source", "weight"))
