@@ -1,4 +1,4 @@
-"""Quality filtering: two fixed rules, then rejecting texts that are statistical outliers in their language and source."""
+"""Quality filtering: two fixed rules, then rejecting the statistical outliers of each language and source."""
 
 from __future__ import annotations
 

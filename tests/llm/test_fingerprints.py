@@ -45,7 +45,8 @@ def test_the_difference_is_the_bounded_sum_of_steps(spark):
     rng = random.Random(3)
     digests = [rng.randbytes(35).hex() for _ in range(40)] + [digest(prose(n, 50 * n).encode()) for n in range(20)]
     pairs = [*zip(digests, digests[1:]), ("00" * 35, "ff" * 35), (digests[0], digests[0])]
-    given = frame(spark, "n int, a string, b string", [(n, *pair) for n, pair in enumerate([*pairs, (None, "00" * 35)])])
+    rows = [(n, *pair) for n, pair in enumerate([*pairs, (None, "00" * 35)])]
+    given = frame(spark, "n int, a string, b string", rows)
     found = values(given.withColumn("score", difference("a", "b")), "score", by="n")
     assert found == [*(plain_difference(*pair) for pair in pairs), None]
     assert found[-3:-1] == [MAX_DIFFERENCE, 0]

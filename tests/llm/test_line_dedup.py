@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 
 from cinderwind.llm.line_dedup import remove_repeated_lines, without_repeated_lines
-from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import values
 
 
@@ -28,13 +28,14 @@ def test_later_occurrences_go_as_in_a_sequential_scan(spark, without_broadcasts,
     rng = random.Random(1)
     texts = ["\n".join(rng.choices([*"abcdefgh", "", " a\r"], k=rng.randint(0, 25))) for _ in range(120)]
     texts += [*ODD_TEXTS, "\n".join(str(n if n % 7 < 3 else n % 7) for n in range(40_000))]
-    found = rows_of(remove_repeated_lines(documents(spark, texts).repartition(4), width))
-    assert [(row["text"], row["removed_spans"], row["n_lines_removed"]) for row in found] == [*plain_dedup(texts, width)]
+    found = remove_repeated_lines(documents(spark, texts).repartition(4), width)
+    assert values(found, "text", "removed_spans", "n_lines_removed", by="doc_id") == list(plain_dedup(texts, width))
 
 
 def test_repeated_rows_missing_ids_and_emptied_documents(spark):
     passage = "one\ntwo\nthree"
-    rows = [(None, f"{passage}\nno id"), (5, f"a\n{passage}"), (5, f"a\n{passage}"), (6, f"{passage}\n"), (7, ""), (8, None)]
+    rows = [(None, f"{passage}\nno id"), (5, f"a\n{passage}"), (5, f"a\n{passage}")]
+    rows += [(6, f"{passage}\n"), (7, ""), (8, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = without_repeated_lines(docs)
     assert kept.columns == docs.columns and set(values(kept, "key", "spans")) == {("key", "spans")}

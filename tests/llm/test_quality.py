@@ -36,8 +36,8 @@ def test_the_search_finds_the_subset_that_trying_all_of_them_finds():
 
 def test_the_fit_recovers_the_bulk_despite_outliers_and_copies(spark, without_broadcasts):
     rng, covariance = np.random.default_rng(2), np.array([[1, 0.8], [0.8, 2]])
-    points = [*rng.multivariate_normal([5, -1], covariance, 6000), *rng.normal([12, -9], 1, (2000, 2)), *[[0, 0]] * 9000]
-    rows = [("big", list(point)) for point in points] + [("tiny", [1, 2])]
+    points = [*rng.multivariate_normal([5, -1], covariance, 6000), *rng.normal([12, -9], 1, (2000, 2))]
+    rows = [("big", list(point)) for point in points] + [("big", [0, 0])] * 9000 + [("tiny", [1, 2])]
     vectors = frame(spark, "stratum string, vector array<double>", rows)
     ((stratum, model),) = fit_strata(vectors, [0.01, 0.01], 10, block_vectors=1500).collect()
     whitener = np.reshape(model.whitener, (2, 2))

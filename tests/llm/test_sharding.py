@@ -15,7 +15,8 @@ from tests.support import physical_plan, values
 def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
     shuffle = FeistelPermutation(size, seed=7)
     there = spark.range(size).withColumn("position", shuffle.forward(F.col("id")))
-    positions, back = zip(*values(there.withColumn("back", shuffle.backward(F.col("position"))), "position", "back", by="id"))
+    both_ways = there.withColumn("back", shuffle.backward(F.col("position")))
+    positions, back = zip(*values(both_ways, "position", "back", by="id"))
     assert sorted(positions) == list(back) == list(range(size))
     if size > 1000:
         assert abs(np.corrcoef(positions, back)[0, 1]) < 0.05 > abs(np.corrcoef(positions[1:], positions[:-1])[0, 1])
