@@ -3,5 +3,6 @@
 The operators take DataFrames with a ``doc_id`` and a ``text``, some also with ``lang`` and ``source``.
 Throughout, a null text counts as an empty one, texts are processed whole, and an empty table gives an
 empty result. Further input columns never disturb an operator, whatever their names; where the result
-keeps them, a result column takes the place of an input column of the same name.
+keeps them, a result column takes the place of an input column of the same name. A task's memory grows
+with the longest text, never with the size of the corpus or of a group in it.
 """

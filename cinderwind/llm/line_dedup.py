@@ -27,9 +27,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     with the lowest ``doc_id``, nulls last, and then the lowest line. Adds ``removed_spans``, the merged runs of
     cut lines as ``first_line`` and ``last_line`` counted from 0, and ``n_lines_removed``.
 
-    Every row is returned. A text with too few lines for a window, an empty or a null one is unchanged, and one
-    that loses all its lines becomes empty. Rows equal in id and text are one document and get one result;
-    different texts under one id are ordered by their hash.
+    Every row is returned, even if no line is left of it. A text with too few lines for a window, an empty or a null
+    one is unchanged. Rows equal in id and text are one document and get one result; different texts under one id
+    are ordered by their hash.
     """
     spans = F.coalesce("spans", F.array())
     n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.last_line - span.first_line + 1)
