@@ -17,7 +17,8 @@ class Folder:
         self._gateway = spark.sparkContext._gateway
         self._jvm = self._gateway.jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
-        root = self._hadoop.Path(str(path))
+        self._hadoop_path = self._hadoop.Path
+        root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 
@@ -73,4 +74,4 @@ class Folder:
                 self._files.delete(own._child(""), True)
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")

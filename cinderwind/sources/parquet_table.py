@@ -127,6 +127,10 @@ class ParquetTable(Table):
         self._last_written = rows.schema.toNullable()
         return super()._writer(rows)
 
+    def _append_whole(self, rows: DataFrame) -> None:
+        # A plain append would also commit the finished tasks that a killed one left in the table's folder.
+        self._replace([], rows)
+
     def _replace(self, replaced: list[str], rows: DataFrame, arrange: Change | None = None) -> None:
         with self._staging.new_subfolder(keep_after_error_if=_READY) as folder:
             self._writer(rows).save(folder.path)
@@ -145,8 +149,8 @@ class ParquetTable(Table):
             writer.partitionBy(*layout).parquet(self.path, mode="overwrite")
         for emptied in replaced - filled:
             staged._scan([]).drop(*layout).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
-        for gaining in filled - replaced:
-            for name in staged._folder.glob(f"{gaining}/part-*".lstrip("/")):
+        for name in staged._folder.glob("*=*/" * len(layout) + "part-*"):
+            if name.rpartition("/")[0] not in replaced:
                 staged._folder.move(name, self._folder, name)
 
     def _scan(self, partitions: Collection[str]) -> DataFrame:

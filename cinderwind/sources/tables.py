@@ -63,8 +63,9 @@ class Table(ABC):
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys their partition does not hold yet; null equals null. Safe to stop and repeat."""
+        self.recover()
         stored = self.read(touched=rows).select(F.struct(*keys).alias("_stored_key"))
-        self.append(rows.join(stored, F.struct(*keys) == F.col("_stored_key"), "anti"))
+        self._append_whole(rows.join(stored, F.struct(*keys) == F.col("_stored_key"), "anti"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema by ``rows``, which must come from elsewhere."""
@@ -80,6 +81,10 @@ class Table(ABC):
         """Put ``rows`` in the place of those with the same keys, which must lie in the same partition."""
         self.rewrite(rows, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows))
 
+    def _append_whole(self, rows: DataFrame) -> None:
+        """Append such that nothing of a stopped attempt can turn up later, unless ``recover`` brings all of it."""
+        self.append(rows)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._balanced(rows).write.format(self.format)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer

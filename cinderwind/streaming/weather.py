@@ -112,7 +112,8 @@ def _months_in_reach(counts: DataFrame, new: DataFrame) -> DataFrame:
     news_ends = F.max(F.when(F.col("has_news"), F.col("end"))).over(forward)
     news_starts = F.min(F.when(F.col("has_news"), F.col("start"))).over(backward)
     return (
-        counts.withColumn("is_new", F.lit(False))
+        counts.join(new.select("station").distinct(), "station", "semi")
+        .withColumn("is_new", F.lit(False))
         .unionByName(new.select(*_STATION_MONTH, F.lit(1).alias("n_rows"), F.lit(True).alias("is_new")))
         .groupBy(*_STATION_MONTH)
         .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("is_new").alias("has_news"))

@@ -119,7 +119,8 @@ def test_a_step_that_nothing_attributes_is_flagged_and_left(spark):
     series[0, 100:] += 3
     rows = [report(name, n, mean_temp=value) for name, own in zip("ab", series) for n, value in enumerate(own)]
     result = homogenize(reports(spark, rows), stations(spark, {"a": (50.0, 0.0), "b": (50.1, 0.0)}))
-    assert values(result.where("is_unresolved OR adjustment != 0"), "station", "obs_day") == [(n, day(100)) for n in "ab"]
+    marked = result.where("is_unresolved OR adjustment != 0")
+    assert values(marked, "station", "obs_day") == [("a", day(100)), ("b", day(100))]
 
 
 def test_homogenization_keeps_every_measured_day_of_the_edge_cases(spark, awkward_dir):

@@ -12,14 +12,14 @@ from cinderwind.operators.cleaning import validate
 from cinderwind.operators.messages import decode_messages
 from cinderwind.operators.series import SERIES_FEATURES, series_features
 from cinderwind.plans.statements import with_shared_views
-from cinderwind.plans.streams import fire_stream_dedup
+from cinderwind.plans.streams import fire_stream_closed_windows, fire_stream_dedup
 from cinderwind.sources.parquet_table import ParquetTable, WriterConflictError
 from cinderwind.sources.topics import FileTopic
 from cinderwind.streaming import fires, weather
 from cinderwind.streaming.alerts import LIVE_LAYOUT, REPLAY_LAYOUT, start_alerts
 from cinderwind.streaming.runner import Pace
 from cinderwind.streaming.silver import SilverStream, run_streams, tail_table
-from tests.support import assert_same_rows, day, fire, frame, messages, run_sql, stations, unreadable, values
+from tests.support import assert_same_rows, day, fire, frame, messages, run_sql, stations, unreadable, utc, values
 
 
 def lose_last_commit(checkpoint):
@@ -261,7 +261,8 @@ def closed_after(deliver):
 
     def send(offset, payloads):
         sent = datetime.combine(day(offset), time(12), timezone.utc)
-        return values(deliver(fires.start_closed_days, (), payloads, sent=sent), "acq_date", "n_detections", "n_dropped")
+        closed = deliver(fires.start_closed_days, (), payloads, sent=sent)
+        return values(closed, "acq_date", "n_detections", "n_dropped")
 
     return send
 
@@ -279,6 +280,15 @@ def test_a_message_that_arrives_out_of_order_counts_only_while_its_day_is_open(c
     assert closed_after(4, burning(4)) == [(day(0), 1, 0), (day(1), 1, 0)]
 
 
+def test_an_archive_closes_its_days_in_several_batches_in_the_order_of_sending(spark, tmp_path, monkeypatch):
+    for offset in (8, 0, 4, 2, 6, 1):
+        sent = messages(spark, burning(offset) * 10, 100 - 10 * offset, utc(2024, 1, 1 + offset))
+        sent.write.parquet(f"{tmp_path}/fire_messages.parquet", mode="append")
+    monkeypatch.setattr("cinderwind.plans.streams.scratch_path", lambda *_: f"{tmp_path}/work")
+    assert values(fire_stream_closed_windows(spark, str(tmp_path)), "acq_date") == [day(n) for n in (0, 1, 2, 4)]
+    assert len(list(tmp_path.glob("work/checkpoint/commits/[0-9]"))) > 1
+
+
 def test_late_reports_revise_the_series_across_sparse_months(deliver, topic):
     for offsets, crash in ((range(0, 900, 25), False), ([410, 410, -5], True), ([412, 2000], False)):
         payloads = [reported(offset, TEMP=float(offset % 17), PRCP=float(offset)) for offset in offsets]

@@ -107,7 +107,8 @@ def test_a_fire_takes_the_freshest_report_and_then_the_nearest(spark):
     registry = stations(spark, {"near": (10.625, 20.5), "far": (10.75, 20.5), "beyond": (11.0, 20.5)})
     sent = reports(spark, [report(*when) for when in [("near", 1), ("far", 1), ("far", 2), ("beyond", 6)]])
     detected = detections(fires(spark, [fire(acq_date=str(day(offset))) for offset in (0, 1, 5, 6)]))
-    assert values(fire_weather.freshest_weather(detected, sent, registry), "station", "distance_km", by="record_id") == [
+    joined = fire_weather.freshest_weather(detected, sent, registry)
+    assert values(joined, "station", "distance_km", by="record_id") == [
         (None, None),
         ("near", pytest.approx(KM_PER_DEGREE / 8)),
         ("far", pytest.approx(KM_PER_DEGREE / 4)),
