@@ -79,7 +79,8 @@ def train_toxicity(
     docs = docs.select("doc_id", "text")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     known = confirmed.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_confirmed)
+    drawn = _drawn(materialize(known, "confirmed"), max_confirmed)
+    chosen = drawn.orderBy("draw", "doc_id").limit(max_confirmed)
     positives = materialize(docs.join(F.broadcast(materialize(chosen, "toxic-ids")), "doc_id", "semi"), "toxic")
     n_positives, n_docs = positives.count(), docs.count()
     stems = _telling_stems(positives, docs, n_positives / n_docs, max_stems) if n_positives else ()
@@ -143,6 +144,16 @@ def _stem_totals(docs: DataFrame) -> DataFrame:
     return partial.repartition("stem").groupBy("stem").agg(F.sum("total").alias("total"))
 
 
+def _drawn(rows: DataFrame, n_wanted: int) -> DataFrame:
+    """About ``n_wanted`` rows, or all if there are fewer, by a hashed ``draw``. The lowest draw is always among them.
+
+    Sorting and limiting alone would send that many rows of every partition to one task.
+    """
+    numbered = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), max(rows.count(), 1)))
+    lowest = numbered.agg(F.min("draw")).first()[0] or 0
+    return numbered.where(F.col("draw") < lowest + n_wanted)
+
+
 def _sampled_features(docs: DataFrame, max_docs: int, stems: tuple[int, ...]) -> np.ndarray:
     def rows(texts: pa.Array) -> pa.Array:
         owner, feature, level = _levels(texts, stems)
@@ -150,10 +161,8 @@ def _sampled_features(docs: DataFrame, max_docs: int, stems: tuple[int, ...]) ->
         dense[owner, feature] = level
         return pa.array(map(bytes, dense), pa.binary())
 
-    draw = F.xxhash64("doc_id", "text")
-    cutoff = docs.select(draw.alias("draw")).orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
-    drawn = docs.where(draw <= cutoff).select(draw, over_texts("text", rows, "binary", _SLICE_BYTES))
-    sample = materialize(drawn.toDF("draw", "levels"), "toxicity-sample").orderBy("draw", "levels").limit(max_docs)
+    drawn = _drawn(docs, max_docs).select("draw", over_texts("text", rows, "binary", _SLICE_BYTES).alias("levels"))
+    sample = materialize(drawn, "toxicity-sample").orderBy("draw", "levels").limit(max_docs)
     levels = np.frombuffer(b"".join(sample.toArrow()["levels"].to_pylist()), np.uint8).reshape(-1, len(stems))
     return np.hstack([levels, (levels > 0) * np.uint8(_PRESENT)]) / np.float32(_LEVELS)
 
