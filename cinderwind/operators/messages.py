@@ -108,7 +108,9 @@ def _as_written(value: Column, json: Column, field: Field) -> Column:
         skipped = rf"{other}|[{{\[](?:{skipped})*+[}}\]]"
     # Walks the object's own members, so the group is left with the last value of that name if it is a number.
     written = F.regexp_extract(json, rf"\A\s*\{{(?:{name}(-?\d[\d.eE+-]*+|)|{skipped})*+", 1)
-    may_be_reprinted = value.rlike(r'\A(?:-?\d+\.|0\z|"?-?Infinity)') & json.rlike(rf"{name}-?\d")
+    # The walk is slow, and small whole numbers such as 130.0, the usual case, are printed as they were.
+    looks_printed = value.contains(".") | value.contains("Infinity") | (value == "0")
+    may_be_reprinted = looks_printed & json.rlike(rf"{name}(?!\d{{1,7}}\.0[^\deE])-?\d")
     return F.coalesce(F.when(may_be_reprinted, F.nullif(written, F.lit(""))), value)
 
 

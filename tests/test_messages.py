@@ -46,7 +46,7 @@ def test_numbers_in_text_fields_give_their_text(spark):
 
 
 def test_a_number_keeps_the_very_text_of_its_own_field(spark):
-    written = ["85.50", "1e3", "-0", "0", "1E+400", "0.10000000000000000001"]
+    written = ["85.50", "1e3", "9999999.0", "10000000.0", "1.0e1", "-0", "0", "1E+400", "0.10000000000000000001"]
     cases = {f'{{"confidence" : {number}}}': number for number in written}
     cases['{"x": {"confidence": 1.5000}, "confidence": 1.50, "y": [{"confidence": 1.500}, "]"]}'] = "1.50"
     cases['{"x": {"confidence": 1.50}, "confidence": "1.5"}'] = "1.5"
