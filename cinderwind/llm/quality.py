@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -42,22 +43,24 @@ _SHARES = (
     ("top_word_count", "n_words", 0.04),
 )
 _LEAST_WORD_LENGTH_SPREAD = 0.06
-# Vectors are rounded so that near copies, like exact ones, mostly coincide and count once.
+# Vectors are rounded so that near copies, like exact ones, mostly agree in vector and signature, and count once.
 _DECIMALS = 2
 _WHOLE_CORPUS = ""
 
 
 def text_statistics(text: Column | str) -> Column:
-    """A struct of the ``STATISTICS``, all 0 for an empty or null text.
+    """A struct of the ``STATISTICS`` and a ``signature``, all 0 for an empty or null text.
 
     ``word_chars`` are the code points in words. Lines count if they have a word, and as duplicates if they equal
     an earlier one. ``n_repeat_words`` are the words in any run of three that the text has more than once.
+    The signature is a hash of the run that sorts last, which a near copy usually shares and another text does not.
     """
+    names = [*STATISTICS, "signature"]
 
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(np.array([_count(text) for text in texts.to_pylist()]).T.copy(), STATISTICS)
+        return pa.StructArray.from_arrays(np.array([_count(text) for text in texts.to_pylist()]).T.copy(), names)
 
-    return over_texts(text, describe, ", ".join(f"{name} long" for name in STATISTICS))
+    return over_texts(text, describe, ", ".join(f"{name} long" for name in names))
 
 
 def judge_quality(
@@ -68,8 +71,8 @@ def judge_quality(
     A text fails the base rules with too few words or too many in repeated runs, as empty and null ones do; it has
     no distance and no part in the fit. Any other is kept within the chi-square quantile at ``level`` from the bulk
     of its language and source, of which null is one like any other. A group with fewer than ``min_group`` distinct
-    vectors is measured against the whole corpus; if that has too few as well, there is no distance and the text
-    is kept. Repeated rows count once in the fit and all get the same verdict.
+    texts is measured against the whole corpus; if that has too few as well, there is no distance and the text
+    is kept. Copies count once in the fit and all get the same verdict.
     """
     measured = docs.select(_quality_key().alias("key"), text_statistics("text").alias("counts"))
     measured = materialize(measured.select("key", "counts.*"), "text-statistics")
@@ -81,7 +84,7 @@ def judge_quality(
 
     spreads = [_LEAST_WORD_LENGTH_SPREAD, *(spread for _, _, spread in _SHARES)]
     both_strata = F.explode(F.array("stratum", F.lit(_WHOLE_CORPUS)))
-    vectors = described.where(~base_failed).select(both_strata.alias("stratum"), "vector")
+    vectors = described.where(~base_failed).select(both_strata.alias("stratum"), "vector", "signature")
     models = fit_strata(vectors, spreads, min_group, block_vectors)
     distance = F.sqrt(squared_distance(F.col("vector"), F.col("model"), len(spreads)))
     is_ordinary = F.coalesce(F.col("distance") ** 2 <= chi_square_quantile(level, len(spreads)), F.lit(True))
@@ -117,6 +120,7 @@ def _corpus_model(models: DataFrame) -> Column:
 
 def _count(text: bytes) -> tuple[int, ...]:
     words = text.split()
+    runs = list(zip(words, words[1:], words[2:]))
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words),
@@ -125,13 +129,13 @@ def _count(text: bytes) -> tuple[int, ...]:
         len(text) - len(text.translate(None, _CAPITALS)),
         len(lines),
         len(lines) - len(set(lines)),
-        _count_repeated_words(words),
+        _count_repeated_words(runs),
         max(Counter(words).values(), default=0),
+        zlib.crc32(b" ".join(max(runs, default=()))),
     )
 
 
-def _count_repeated_words(words: list[bytes]) -> int:
-    runs = list(zip(words, words[1:], words[2:]))
+def _count_repeated_words(runs: list[tuple[bytes, ...]]) -> int:
     occurrences = Counter(runs)
     if len(occurrences) == len(runs):
         return 0

@@ -30,16 +30,17 @@ _STARTS, _FINALISTS = 20, 3
 def fit_strata(
     vectors: DataFrame, least_spreads: Sequence[float], min_vectors: int, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
-    """The ``model`` of each ``stratum`` that has at least ``min_vectors`` distinct values of ``vector``.
+    """The ``model`` of the ``vector`` in each ``stratum`` that has at least ``min_vectors`` distinct rows.
 
-    Equal vectors count once, so that a crowd of copies cannot pose as the bulk. The squares of ``least_spreads``
-    are added to the variances, which keeps a coordinate that is constant in the bulk from making them singular.
+    Equal rows count once, so that a crowd of copies cannot pose as the bulk; further columns can tell equal vectors
+    of different origin apart. The squares of ``least_spreads`` are added to the variances, which keeps a
+    coordinate that is constant in the bulk from making them singular.
     """
     ridge = np.diag(np.square(least_spreads))
-    distinct = materialize(vectors.select("stratum", "vector").distinct(), "vectors")
+    distinct = materialize(vectors.distinct(), "vectors")
     sizes = distinct.groupBy("stratum").count().where(F.col("count") >= min_vectors)
-    block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / block_vectors))
-    blocks = salted_join(distinct, materialize(sizes, "strata"), ["stratum"], ["vector"]).withColumn("block", block)
+    sized = salted_join(distinct, materialize(sizes, "strata"), ["stratum"], distinct.columns)
+    blocks = sized.withColumn("block", F.pmod(F.xxhash64(*distinct.columns), F.ceil(F.col("count") / block_vectors)))
     ship_code_with_tasks()
 
     def core_of_block(members: pa.Table) -> pa.Table:
@@ -47,12 +48,12 @@ def fit_strata(
         order = np.lexsort(points.T)
         return members.select(["stratum", "vector"]).take(order[tightest_subset(points[order], ridge)])
 
-    cores = blocks.groupBy("stratum", "block").applyInArrow(core_of_block, distinct.schema.toNullable())
+    cores = blocks.groupBy("stratum", "block").applyInArrow(core_of_block, distinct.select("stratum", "vector").schema)
     models = _models(cores, SUBSET_SHARE, ridge)
     limit = chi_square_quantile(_REWEIGHTING_LEVEL, len(ridge))
     is_accepted = squared_distance(F.col("vector"), F.col("model"), len(ridge)) <= limit
     for _ in range(_REWEIGHTINGS):
-        measured = salted_join(distinct, models, ["stratum"], ["vector"])
+        measured = salted_join(distinct, models, ["stratum"], distinct.columns)
         models = _models(measured.where(is_accepted), _REWEIGHTING_LEVEL, ridge)
     return models
 

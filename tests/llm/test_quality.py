@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from cinderwind.llm.quality import judge_quality, keep_ordinary, text_statistics
+from cinderwind.llm.quality import STATISTICS, judge_quality, keep_ordinary, text_statistics
 from cinderwind.llm.robust import SUBSET_SHARE, chi_square_quantile, fit_strata, tightest_subset
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns, words
 from tests.support import frame, values
@@ -13,7 +13,7 @@ from tests.support import frame, values
 def test_statistics_by_hand(spark):
     texts = ["a b c\n \na b c\n \na b c \né# <Ü> X", "go go go go", "go go go", None]
     found = documents(spark, texts).select("doc_id", text_statistics("text").alias("counts"))
-    assert [tuple(row["counts"].values()) for row in rows_of(found)] == [
+    assert [tuple(row["counts"][name] for name in STATISTICS) for row in rows_of(found)] == [
         (11, 16, 3, 1, 4, 1, 9, 3),
         (4, 8, 0, 0, 1, 0, 4, 4),
         (3, 6, 0, 0, 1, 0, 0, 3),
@@ -62,6 +62,13 @@ def test_texts_are_judged_among_their_own_kind(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [row[0] for row in rows[:902]]
 
 
+def test_a_majority_of_near_copies_does_not_become_the_norm(spark):
+    # The copies are deliberately corrupted text, made up for the test.
+    copies = [f"{prose(0, 400).upper()} {n}" for n in range(900)]
+    verdicts = judge_quality(documents(spark, [*(prose(n, 100) for n in range(100)), *copies]))
+    assert values(verdicts, "kept", by="doc_id") == [True] * 100 + [False] * 900
+
+
 def test_too_few_texts_are_judged_by_the_rules_alone(spark):
     verdicts = judge_quality(documents(spark, [prose(1, 50), prose(2, 49)]))
     assert values(verdicts, "kept", "distance", by="doc_id") == [(True, None), (False, None)]
