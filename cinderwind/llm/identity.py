@@ -13,7 +13,9 @@ def document_key() -> Column:
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Each ``key`` beside its ``row``, a struct in which the caller's columns cannot clash with any others."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Stored keys are nullable throughout. A join would cast this one to match, and shuffle it a second time for that.
+    as_stored = docs.select(key).schema.toNullable()[0].dataType
+    return docs.select(key.cast(as_stored).alias("key"), F.struct("*").alias("row"))
 
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:

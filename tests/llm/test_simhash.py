@@ -10,7 +10,7 @@ from cinderwind.llm import hamming
 from cinderwind.llm.hamming import allocate_thresholds, group_correlated_bits, hamming_components, plan_search
 from cinderwind.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns, words
-from tests.support import frame, groups_of, values
+from tests.support import frame, groups_of, physical_plan, values
 
 
 def plain_simhash(text):
@@ -85,10 +85,12 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
     rows = [(9, long), (4, f"{long} end"), (7, long.encode().upper().decode()), (None, long)]
     rows += [(2, other), (2, other), (2, prose(7, 50)), (6, None), (5, ""), (8, " "), (None, prose(8, 50))]
     docs = with_clashing_columns(documents(spark, rows))
-    groups = [(row["doc_id"], row["component_id"]) for row in rows_of(near_duplicate_groups(docs), "doc_id", "component_id")]
+    found = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    groups = [(row["doc_id"], row["component_id"]) for row in found]
     assert groups == [*[(2, 2)] * 3, (4, 4), (5, 5), (6, 5), (7, 4), (8, 5), (9, 4), (None, 4), (None, None)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [None, 2, 2, 4, 5]
+    assert "hashpartitioning(cast(key" not in physical_plan(kept)
 
 
 def test_an_empty_table_has_no_groups(spark):
