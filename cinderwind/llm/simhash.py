@@ -57,7 +57,7 @@ def _find_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tup
     prints = materialize(prints, "simhashes")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct-simhashes")
     linked = materialize(distinct.join(hamming_components(distinct, max_distance), "fingerprint"), "linked")
-    lowest = linked.groupBy("component").agg(F.min("key").alias("leader"))
+    lowest = materialize(linked.groupBy("component").agg(F.min("key").alias("leader")), "leaders")
     led = salted_join(linked, lowest, ["component"], spread_by=["fingerprint"]).select("fingerprint", "leader")
     return prints, distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "key"))
 
