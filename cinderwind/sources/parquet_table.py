@@ -155,6 +155,8 @@ class ParquetTable(Table):
 
     def _scan(self, partitions: Collection[str]) -> DataFrame:
         """The rows under these folders, with every column that any file there has."""
+        if not self._folder.exists():
+            return self._no_rows(self.declared or self._last_written)
         if not partitions:
             return self._no_rows(self.declared or self._scan(self._partitions()[-1:] or [""]).schema)
         reader = self.spark.read.options(mergeSchema=True)
@@ -163,7 +165,7 @@ class ParquetTable(Table):
         try:
             rows = reader.parquet(*(f"{self.path}/{name}".rstrip("/") for name in partitions))
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND" and "Unable to infer schema" not in str(error):
+            if "Unable to infer schema" not in str(error):
                 raise
             return self._no_rows(self.declared or self._last_written)
         known = [name for name in (self.declared or self._last_written or rows.schema).names if name in rows.columns]
