@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinderwind.functions.geo import chord_of, distance_km, unit_vector
 from cinderwind.operators.graph import connected_components
-from cinderwind.operators.proximity import POSITION, SITE_POSITION, as_sites, box_of, weights_within
+from cinderwind.operators.proximity import POSITION, SITE_POSITION, Crowding, as_sites, box_of, weights_within
 from cinderwind.operators.records import timed_detections
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
@@ -54,10 +54,10 @@ def density_clusters(detected: DataFrame, radius_km: float = 1.0, min_neighbours
     is_core = F.col("n_neighbours") >= min_neighbours
     # Core points act through their knot; any other has few neighbours and acts alone.
     member = F.when(is_core, F.col("knot")).otherwise(F.col("point"))
-    counted = materialize(_count_neighbours(_weighted_points(detected, keys), radius_km), "neighbour-counts")
-    counted = counted.withColumns({"is_core": is_core, "member": member})
+    counted, crowding = _count_neighbours(_weighted_points(detected, keys), radius_km)
+    counted = materialize(counted, "neighbour-counts").withColumns({"is_core": is_core, "member": member})
 
-    clusters = _clusters_of_members(counted, _knots_in_reach(counted, radius_km))
+    clusters = _clusters_of_members(counted, _knots_in_reach(counted, radius_km, crowding))
     kind = F.when(is_core, "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
     points = salted_join(counted, clusters, ["is_core", "member"], ["point"], "left").select(
         *keys, "n_neighbours", kind.alias("point_kind"), "cluster_id"
@@ -108,22 +108,23 @@ def _by_minute(members: DataFrame, max_minutes: int) -> DataFrame:
     )
 
 
-def _count_neighbours(points: DataFrame, radius_km: float) -> DataFrame:
+def _count_neighbours(points: DataFrame, radius_km: float) -> tuple[DataFrame, Crowding]:
     """Add each point's ``n_neighbours`` and its ``knot``, which is named by the lowest point in it."""
     side = chord_of(radius_km) / math.sqrt(3) * 0.999
     boxed = points.withColumn("box", box_of(unit_vector(*POSITION), side))
     sites = as_sites(boxed, "point", "copies", "box", keep=["acq_date"])
     near = weights_within(boxed, sites, radius_km, on=["acq_date"], alike=["site_box"])
-    return near.pairs.groupBy(*points.columns).agg(
+    counted = near.pairs.groupBy(*points.columns).agg(
         F.sum("site_copies").alias("n_neighbours"),
         F.min(F.when(F.col("box") == F.col("site_box"), F.col("site_point"))).alias("knot"),
     )
+    return counted, near.crowding
 
 
-def _knots_in_reach(counted: DataFrame, radius_km: float) -> DataFrame:
+def _knots_in_reach(counted: DataFrame, radius_km: float, crowding: Crowding) -> DataFrame:
     """Each ``member`` with each ``knot`` in which it has a core neighbour; two knots are paired once."""
     cores = as_sites(counted.where("is_core"), "point", "copies", "knot", keep=["acq_date"])
-    near = weights_within(counted, cores, radius_km, on=["acq_date"], alike=["site_knot"])
+    near = weights_within(counted, cores, radius_km, on=["acq_date"], alike=["site_knot"], known=crowding)
     region = F.xxhash64("acq_date", *(F.floor(name) for name in POSITION))
     reach = near.pairs.select("is_core", "member", F.col("site_knot").alias("knot"), region.alias("region"))
     return materialize(reach.where(~F.col("is_core") | (F.col("member") < F.col("knot"))).distinct(), "reach")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderwind.functions.geo import chord_of, distance_km, squared_chord, unit_vector
-from cinderwind.operators.skew import salted_join
+from cinderwind.operators.skew import hot_keys, join_with_hot_keys, salted_join
 from cinderwind.workspace import materialize
 
 POSITION = ("latitude", "longitude")
@@ -43,11 +43,19 @@ _SMALLEST_BOX = chord_of(0.002)
 _ROUNDING_SLACK = 1e-13
 
 
+class Crowding(NamedTuple):
+    """What a search learned from its samples. It decides how the work is shared out, never what is found."""
+
+    has_bundles: bool
+    hot_cubes: DataFrame | None
+
+
 class Found(NamedTuple):
     """``pairs`` of a point and a site or a whole ``bundle``, and the sites that are ``members`` of each bundle."""
 
     pairs: DataFrame
     members: DataFrame
+    crowding: Crowding
 
 
 def as_sites(points: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +70,8 @@ def box_of(vector: Sequence[Column], side: float) -> Column:
 
 def pairs_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Every point with every site within the radius, and their ``distance_km``. For points that are sparse."""
-    return _finished(_meet(_with_vector(points), _unbundled(sites), chord_of(radius_km), (), None)).drop("bundle")
+    pairs, _ = _meet(_with_vector(points), _unbundled(sites), chord_of(radius_km), (), None)
+    return _finished(pairs).drop("bundle")
 
 
 def weights_within(
@@ -72,16 +81,19 @@ def weights_within(
     on: Sequence[str] = (),
     alike: Sequence[str] = (),
     condition: Column | None = None,
+    known: Crowding | None = None,
 ) -> Found:
     """Every point with the sites within the radius that equal it ``on`` some columns, for adding up.
 
     Sites have an id, ``site_point``, and a weight, ``site_copies``. Those that agree in ``alike`` may
     come as one ``bundle``, with their total weight and otherwise the columns of their lowest id.
+    A second search, of the same points and radius among the same or fewer sites, need not sample
+    them again if it is given the first one's crowding as ``known``.
     """
     reach = chord_of(radius_km)
     tie_up = partial(_bundle, alike=[*on, *alike], site_id="site_point", sums=["site_copies"])
     crosses_the_radius = _chord() + F.col("_slack") > reach
-    return _search(points, sites, reach, on, condition, tie_up, reach / 4, crosses_the_radius)
+    return _search(points, sites, reach, on, condition, tie_up, reach / 4, crosses_the_radius, known)
 
 
 def nearest_within(
@@ -133,11 +145,15 @@ def _search(
     tie_up: Callable[[DataFrame, float, int], tuple[DataFrame, DataFrame | None]],
     side: float,
     worth_opening: Column,
+    known: Crowding | None = None,
 ) -> Found:
     """Pair points with the largest bundles, then open those worth it until none is left to open."""
     points, members = _with_vector(points), _unbundled(sites).limit(0)
-    outermost, inside = tie_up(_unbundled(sites), side, 0)
-    pairs, settled = _meet(points, outermost, reach, on, condition), []
+    outermost, inside = _unbundled(sites), None
+    if known is None or known.has_bundles:
+        outermost, inside = tie_up(outermost, side, 0)
+    pairs, hot_cubes = _meet(points, outermost, reach, on, condition, known)
+    crowding, settled = Crowding(inside is not None, hot_cubes), []
     while inside is not None:
         members = members.unionByName(inside)
         marked = pairs.withColumn("_opens", F.col("bundle").isNotNull() & worth_opening)
@@ -145,29 +161,44 @@ def _search(
         opened = marked.where("_opens").select(*points.columns, F.col("bundle").alias("_parent"))
         side /= _OPENING
         contents, inside = tie_up(inside, side, len(settled))
-        pairs = _join_in_reach(materialize(opened, "opened"), contents.drop(*on), ["_parent"], reach, condition)
+        opened = materialize(opened, "opened")
+        hot_bundles = hot_keys(opened, ["_parent"], _POINTS_PER_TASK)
+        pairs = _join_in_reach(opened, contents.drop(*on), ["_parent"], hot_bundles, reach, condition)
     members = members.select(F.col("_parent").alias("bundle"), *sites.columns)
-    return Found(_finished(reduce(DataFrame.unionByName, settled, pairs)), members)
+    return Found(_finished(reduce(DataFrame.unionByName, settled, pairs)), members, crowding)
 
 
-def _meet(points: DataFrame, sites: DataFrame, reach: float, on: Sequence[str], condition: Column | None) -> DataFrame:
+def _meet(
+    points: DataFrame,
+    sites: DataFrame,
+    reach: float,
+    on: Sequence[str],
+    condition: Column | None,
+    known: Crowding | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs in reach, and the cubes that hold too many points for one task."""
     side, extent = _CUBE_RADII * reach, reach + F.col("_slack")
     for index, axis in zip(_CUBE_INDEX, map(F.col, _SITE_VECTOR)):
         span = F.sequence(F.floor((axis - extent) / side), F.floor((axis + extent) / side))
         sites = sites.withColumn(index, F.explode(span))
     sites = sites.withColumn("_cube", F.xxhash64(*_CUBE_INDEX)).drop(*_CUBE_INDEX)
     points = points.withColumn("_cube", box_of([F.col(axis) for axis in _POINT_VECTOR], side))
-    return _join_in_reach(points, sites, ["_cube", *on], reach, condition).drop("_cube")
+    keys = ["_cube", *on]
+    hot = hot_keys(points, keys, _POINTS_PER_TASK) if known is None else known.hot_cubes
+    return _join_in_reach(points, sites, keys, hot, reach, condition).drop("_cube"), hot
 
 
 def _join_in_reach(
-    points: DataFrame, sites: DataFrame, keys: Sequence[str], reach: float, condition: Column | None
+    points: DataFrame,
+    sites: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    reach: float,
+    condition: Column | None,
 ) -> DataFrame:
     in_reach = _chord() <= reach + F.col("_slack")
     wanted = in_reach if condition is None else condition & in_reach
-    return salted_join(
-        points, sites, keys, points.columns, condition=wanted, rows_per_task=_POINTS_PER_TASK, may_broadcast=False
-    )
+    return join_with_hot_keys(points, sites, keys, hot, points.columns, condition=wanted, may_broadcast=False)
 
 
 def _bundle(

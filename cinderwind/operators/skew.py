@@ -56,10 +56,42 @@ def salted_join(
 
     Turn ``may_broadcast`` off for a lookup that was exploded, which Spark's size estimate overlooks.
     """
+    hot = None if may_broadcast and _will_broadcast(lookup) else hot_keys(rows, keys, rows_per_task)
+    return join_with_hot_keys(rows, lookup, keys, hot, spread_by, how, condition, null_safe, may_broadcast)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The hash and shard count of up to ``_MAX_HOT_KEYS`` of the hottest keys, or None without any."""
+    if estimated_bytes(rows) < rows_per_task * _LEAST_BYTES_PER_ROW:
+        return None
+    spark = rows.sparkSession
+    shards = F.least(F.floor(F.count("*") / _SAMPLED_PER_TASK), F.lit(4 * task_slots(spark)))
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("_hot_key"))
+        .sample(min(1.0, _SAMPLED_PER_TASK / rows_per_task), seed=0)
+        .groupBy("_hot_key")
+        .agg(shards.alias("_shards"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"))
+        .limit(_MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return F.broadcast(spark.createDataFrame(hottest)) if hottest.num_rows else None
+
+
+def join_with_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    null_safe: bool = False,
+    may_broadcast: bool = True,
+) -> DataFrame:
+    """A ``salted_join`` whose ``hot_keys`` are known, so that several joins of the same rows can share a sample."""
     keys = list(keys)
-    fits_one_task = estimated_bytes(rows) < rows_per_task * _LEAST_BYTES_PER_ROW
-    needs_no_salt = fits_one_task or (may_broadcast and _will_broadcast(lookup))
-    hot = None if needs_no_salt else _hot_keys(rows, keys, rows_per_task)
     if hot is not None:
         shards = F.coalesce("_shards", F.lit(1))
         rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*spread_by), shards))
@@ -97,23 +129,6 @@ def _will_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
-    """The hash and shard count of up to ``_MAX_HOT_KEYS`` of the hottest keys, or None without any."""
-    spark = rows.sparkSession
-    shards = F.least(F.floor(F.count("*") / _SAMPLED_PER_TASK), F.lit(4 * task_slots(spark)))
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("_hot_key"))
-        .sample(min(1.0, _SAMPLED_PER_TASK / rows_per_task), seed=0)
-        .groupBy("_hot_key")
-        .agg(shards.alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"))
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(hottest)) if hottest.num_rows else None
-
-
 def _with_salt(df: DataFrame, hot: DataFrame, keys: list[str], salt: Column) -> DataFrame:
     marked = df.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
     return marked.withColumn("_salt", salt).drop("_hot_key", "_shards")

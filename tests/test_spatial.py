@@ -51,6 +51,19 @@ def test_bundled_weights_add_up_exactly_with_far_fewer_rows(spark):
     assert sum(n_rows) < near.sum() / 4
 
 
+def test_a_second_search_reuses_the_samples_of_the_first(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_POINTS_PER_TASK", 16)
+    spots = scatter(14, 400, 0.02)
+    points = points_at(spark, spots).withColumns({"point": F.col("id"), "copies": F.lit(1)})
+    sites = proximity.as_sites(points, "point", "copies")
+    crowding = proximity.weights_within(points, sites, 1).crowding
+    assert crowding.hot_cubes is not None and not crowding.has_bundles
+
+    monkeypatch.setattr(type(points), "sample", lambda *_, **__: pytest.fail("The points were sampled again."))
+    pairs = proximity.weights_within(points, sites.where("site_point < 250"), 1, known=crowding).pairs
+    assert values(pairs, "id", "site_point") == list(map(tuple, np.argwhere(distances(spots, spots[:250]) <= 1)))
+
+
 def test_nearest_within_keeps_to_its_group_and_preference_among_bundles(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_CROWD", 4)
     a, b = scatter(11, 300, 0.4), np.concatenate([scatter(12, 900, 0.01), scatter(13, 60, 0.4)])
