@@ -13,7 +13,7 @@ from cinderwind.llm.packing import pack_documents
 from cinderwind.llm.quality import judge_quality
 from cinderwind.llm.sharding import assign_shards
 from cinderwind.llm.simhash import near_duplicate_groups
-from cinderwind.llm.texts import utf8
+from cinderwind.llm.texts import on_all_cores, utf8
 from cinderwind.llm.token_counts import token_count
 from cinderwind.llm.token_shards import write_token_shards
 from cinderwind.llm.toxicity import ToxicityModel, train_toxicity
@@ -29,14 +29,19 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def load_for_text_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for a job that works through every text before its first shuffle."""
+    return on_all_cores(load_documents(spark, data_dir))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's similarity digest, to compare later versions of it with."""
-    return load_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+    return load_for_text_work(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a short context."""
-    counted = load_documents(spark, data_dir).select(
+    counted = load_for_text_work(spark, data_dir).select(
         "doc_id", F.length(utf8("text")).cast("long").alias("n_bytes"), token_count(spark, "text").alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
@@ -44,7 +49,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hex, and the group of near duplicates that it belongs to."""
-    groups = near_duplicate_groups(load_documents(spark, data_dir))
+    groups = near_duplicate_groups(load_for_text_work(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -52,13 +57,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with ``cycling_weights`` takes from each document."""
     docs = load_documents(spark, data_dir)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    plan = plan_mix(docs, cycling_weights(docs))
+    plan = plan_mix(on_all_cores(docs), cycling_weights(docs))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
-    return pack_texts(load_documents(spark, data_dir))
+    return pack_texts(load_for_text_work(spark, data_dir))
 
 
 def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
-    docs = load_documents(spark, data_dir)
+    docs = load_for_text_work(spark, data_dir)
     model = toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
@@ -89,12 +94,13 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules and its distance from its peers let it stay."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(load_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    verdicts = judge_quality(load_for_text_work(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that came before, and the spans of lines that were cut."""
-    return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
+    return remove_repeated_lines(load_for_text_work(spark, data_dir).select("doc_id", "text"))
 
 
 JOBS = {

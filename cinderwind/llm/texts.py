@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinderwind.operators.skew import estimated_bytes
 from cinderwind.workspace import ship_code_with_tasks
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
@@ -16,6 +17,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 2**22
 
+_ROW_GROUP_BYTES = 2**27
+_BYTES_WORTH_A_TASK = 2**20
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan whose files would leave most cores idle, before costly work on each text.
+
+    One task reads a whole row group, however finely Spark splits the file. A table with files or bytes enough
+    for half of the cores is returned as it is, without a shuffle.
+    """
+    size = estimated_bytes(scanned)
+    n_tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    is_spread = 2 * size >= n_tasks * _ROW_GROUP_BYTES or 2 * len(scanned.inputFiles()) >= n_tasks
+    return scanned if is_spread else scanned.repartition(n_tasks)
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; a null text has none."""
