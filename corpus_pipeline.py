@@ -55,7 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null texts count as empty, further columns are carried up to the packing, and an empty table stays empty.
     """
-    docs = jobs.load_documents(spark, sf_dir)
+    docs = jobs.load_for_text_work(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
