@@ -40,7 +40,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     condition: Column | None = None,
     null_safe: bool = False,
@@ -84,7 +84,7 @@ def join_with_hot_keys(
     lookup: DataFrame,
     keys: Sequence[str],
     hot: DataFrame | None,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     condition: Column | None = None,
     null_safe: bool = False,
