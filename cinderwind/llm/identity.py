@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinderwind.operators import skew
+
 
 def document_key() -> Column:
     """Orders documents by ``doc_id``, nulls last, and still parts different texts whose id is null or repeated."""
     return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def origin() -> Column:
+    """A salt for rows that may be equal in every column: their partition, which a task that is run again keeps."""
+    return F.spark_partition_id()
+
+
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Each ``key`` beside its ``row``, a struct in which the caller's columns cannot clash with any others."""
     # Stored keys are nullable throughout. A join would cast this one to match, and shuffle it a second time for that.
@@ -18,6 +25,18 @@ def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.cast(as_stored).alias("key"), F.struct("*").alias("row"))
 
 
+def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """As ``keyed_rows``, beside the columns that ``decisions`` has for the key, or nulls.
+
+    A row that is repeated very often is salted. Its id is then frequent too, so the texts are read to find it
+    only if a sample of the ids alone shows that there may be one.
+    """
+    rows = keyed_rows(docs, key)
+    if skew.hot_keys(docs, ["doc_id"], skew.ROWS_PER_TASK) is None:
+        return rows.join(decisions, "key", "left")
+    return skew.salted_join(rows, decisions, ["key"], [origin()], "left")
+
+
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """As ``keyed_rows``, but of the rows with one key only one is left, the same in every run."""
     tiebreak = F.xxhash64(F.col("row").dropFields("text").cast("string"))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwind.llm.identity import document_key, keyed_rows
+from cinderwind.llm.identity import document_key, origin, with_decisions
 from cinderwind.llm.texts import WORD
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
@@ -52,12 +52,12 @@ def _cut_rows(docs: DataFrame, window_lines: int) -> DataFrame:
     place = F.struct("key", "first_line")
     repeated = windows.groupBy(*_WINDOW_HASH).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     repeated = materialize(repeated.where(F.col("n") > 1).drop("n"), "repeated-windows")
-    later = salted_join(windows, repeated, _WINDOW_HASH, ["key", "first_line"], condition=place > F.col("earliest"))
+    later = salted_join(windows, repeated, _WINDOW_HASH, [place, origin()], condition=place > F.col("earliest"))
     covered = later.groupBy("key").agg(F.collect_set(F.struct("first_line", "last_line")).alias("windows"))
     cuts = covered.select("key", _once(F.sort_array("windows"), _merged).alias("spans"))
     text, spans = F.col("row.text"), F.col("spans")
     row = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(_without(text, spans)))
-    return keyed_rows(docs, document_key()).join(cuts, "key", "left").select(row.alias("row"), "spans")
+    return with_decisions(docs, document_key(), cuts).select(row.alias("row"), "spans")
 
 
 def _windows(text: Column, window_lines: int) -> Column:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderwind.llm.identity import document_key, keyed_rows
+from cinderwind.llm.identity import document_key, origin, with_decisions
 from cinderwind.llm.robust import BLOCK_VECTORS, chi_square_quantile, fit_strata, squared_distance
 from cinderwind.llm.texts import over_texts
 from cinderwind.operators.skew import salted_join
@@ -89,7 +89,7 @@ def judge_quality(
     distance = F.sqrt(squared_distance(F.col("vector"), F.col("model"), len(spreads)))
     is_ordinary = F.coalesce(F.col("distance") ** 2 <= chi_square_quantile(level, len(spreads)), F.lit(True))
     return (
-        salted_join(described, models, ["stratum"], spread_by=["key"], how="left")
+        salted_join(described, models, ["stratum"], spread_by=["key", origin()], how="left")
         .withColumn("model", F.coalesce("model", _corpus_model(models)))
         .select("key.document.doc_id", "key", *STATISTICS, "base_failed", distance.alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & is_ordinary)
@@ -98,8 +98,8 @@ def judge_quality(
 
 def keep_ordinary(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their ``judge_quality`` keeps, with all their columns."""
-    rejected = verdicts.where(~F.col("kept")).select("key").distinct()
-    return keyed_rows(docs, _quality_key()).join(rejected, "key", "anti").select("row.*")
+    rejected = verdicts.where(~F.col("kept")).select("key", "kept").distinct()
+    return with_decisions(docs, _quality_key(), rejected).where(F.isnull("kept")).select("row.*")
 
 
 def _quality_key() -> Column:

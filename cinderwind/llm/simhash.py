@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.llm.hamming import N_BITS, hamming_components
-from cinderwind.llm.identity import document_key, one_row_per_key
+from cinderwind.llm.identity import document_key, one_row_per_key, origin
 from cinderwind.llm.texts import over_texts
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Repeated rows are all returned. A null id names a group only if it has no other.
     """
     prints, leaders = _find_leaders(docs, shingle_words, max_distance)
-    grouped = salted_join(prints, leaders.drop("key"), ["fingerprint"], spread_by=["key"])
+    grouped = salted_join(prints, leaders.drop("key"), ["fingerprint"], spread_by=["key", origin()])
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
