@@ -37,7 +37,8 @@ def null_sentinels(cells: DataFrame, columns: Sequence[str], overrides: Sentinel
     Markers are compared as text, so ``999.90`` survives. Columns named in ``overrides`` use their
     own markers instead of ``SENTINELS``.
     """
-    markers = {name: F.lit(list((overrides or {}).get(name, SENTINELS))) for name in columns}
+    markers = dict.fromkeys(columns, F.lit(list(SENTINELS)))
+    markers |= {name: F.lit(list(own)) for name, own in (overrides or {}).items()}
     return cells.withColumns({name: strip(name) for name in columns}).withColumns(
         {name: F.when(~F.array_contains(markers[name], F.col(name)), F.col(name)) for name in columns}
     )

@@ -26,13 +26,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
+def spread_out(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
     """Deal the rows of a scan to all cores if its files are too small to give each core a split.
 
     For use before costly work per row. Large inputs are split by Spark anyway and are left as they are.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, size // bytes_worth_a_task)
     return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _LEAST_SPLIT_BYTES) else rows
 
 

@@ -18,15 +18,18 @@ from cinderwind.sources.datasets import load
 from cinderwind.sources.topics import FileTopic
 from cinderwind.workspace import scratch_path
 
+# This much compressed CSV holds about a thousand records to clean and encode.
+_CSV_BYTES_WORTH_A_TASK = 2**15
+
 
 def fire_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the fire CSV files and publish each record, keyed by date; returns the topic, decoded."""
-    return _published(file_records(load(spark, data_dir, "fire_files"), FIRE), FIRE)
+    return _published_files(load(spark, data_dir, "fire_files"), FIRE)
 
 
 def weather_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the weather CSV files and publish each record, keyed by station; returns the topic, decoded."""
-    return _published(file_records(load(spark, data_dir, "weather_files"), WEATHER), WEATHER)
+    return _published_files(load(spark, data_dir, "weather_files"), WEATHER)
 
 
 def fire_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,10 @@ def for_both_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def _published_files(files: DataFrame, feed: Feed) -> DataFrame:
+    return _published(file_records(spread_out(files, _CSV_BYTES_WORTH_A_TASK), feed), feed)
+
+
 def _published(records: DataFrame, feed: Feed) -> DataFrame:
     topic = FileTopic(records.sparkSession, scratch_path(records.sparkSession, f"{feed.name}-topic"))
     traced, _ = publish_records(records, feed, topic)

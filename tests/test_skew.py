@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cinderwind.operators.quantiles import exact_median
 from cinderwind.operators.series import over_trailing_rows, series_columns, series_features
-from cinderwind.operators.skew import fan_out, salted_join
+from cinderwind.operators.skew import estimated_bytes, fan_out, salted_join, spread_out
+from cinderwind.workspace import materialize
 from tests.support import assert_same_rows, configured, frame, physical_plan, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +46,14 @@ def test_a_small_lookup_is_broadcast_instead(spark, lopsided):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_small_scan_is_spread_only_if_its_bytes_are_worth_several_tasks(spark, monkeypatch, lopsided):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    scanned = materialize(lopsided.coalesce(1), "one-file")
+    dealt = spread_out(scanned, estimated_bytes(scanned) // 4)
+    assert_same_rows(dealt, scanned)
+    assert largest_share(dealt) == 0.25 and spread_out(scanned) is scanned
+
+
 def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark, without_broadcasts):
     requests = spark.range(300).select(F.col("id").alias("request"), F.floor(F.col("id") / 290).alias("key"))
     items = spark.range(200).select(F.col("id").alias("item"), (F.floor(F.col("id") / 190) * 2).alias("key"))
