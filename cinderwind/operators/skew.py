@@ -19,6 +19,7 @@ _MAX_HOT_KEYS = 10_000
 _LEAST_BYTES_PER_ROW = 4
 _BYTES_WORTH_A_TASK = 2**18
 _LEAST_SPLIT_BYTES = 2**22
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -26,6 +27,17 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def likely_bytes(df: DataFrame) -> int:
+    """As ``estimated_bytes``, but no more than the inputs of known size hold together.
+
+    The optimizer multiplies the sizes in a join and takes unknown ones for endless. That is safe for ruling out
+    a broadcast, but would cut a few rows into countless tasks.
+    """
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return min(estimated_bytes(df), sum(size for size in sizes if size < _UNKNOWN_BYTES))
+
+
 def spread_out(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
     """Deal the rows of a scan to all cores if its files are too small to give each core a split.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinderwind.operators.quantiles import exact_median
 from cinderwind.operators.series import over_trailing_rows, series_columns, series_features
-from cinderwind.operators.skew import estimated_bytes, fan_out, salted_join, spread_out
+from cinderwind.operators.skew import estimated_bytes, fan_out, likely_bytes, salted_join, spread_out
 from cinderwind.workspace import materialize
 from tests.support import assert_same_rows, configured, frame, physical_plan, values
 
@@ -93,3 +93,10 @@ def test_exact_median(spark):
     rows = frame(spark, "id int, value float", [(n, v) for n, group in enumerate(groups) for v in [*group, None]])
     expected = [statistics.median(np.float32(group).tolist()) for group in groups]
     assert values(exact_median(rows, ["id"], "value"), "median", by="id") == expected
+
+
+def test_the_likely_size_adds_up_known_inputs_instead_of_multiplying_them(spark):
+    left, right = spark.range(1000), spark.range(500).toDF("other")
+    assert likely_bytes(left) == 8000
+    assert likely_bytes(left.join(right, left.id == right.other)) == 12_000
+    assert likely_bytes(left.union(spark.createDataFrame([(1,)], "id long"))) < 9000
