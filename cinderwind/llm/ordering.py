@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinderwind.llm.identity import origin
+from cinderwind.operators.skew import likely_bytes
 from cinderwind.workspace import materialize, task_slots
 
+PART_BYTES = 2**27
 # Bounds the table of offsets, which has a row for each sorted part and is broadcast.
 MAX_PARTS = 200_000
 
@@ -17,9 +21,12 @@ _COUNTER_BITS = 33
 
 
 def in_sorted_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The rows in global order, over at most ``MAX_PARTS`` partitions."""
-    n_parts = min(task_slots(rows.sparkSession), MAX_PARTS)
-    return rows.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    """The rows in global order, in a partition for each task slot or each ``PART_BYTES``, up to ``MAX_PARTS``.
+
+    Rows that tie may lie in several neighbouring partitions, so one that is repeated very often fills no single task.
+    """
+    n_parts = max(task_slots(rows.sparkSession), math.ceil(likely_bytes(rows) / PART_BYTES))
+    return rows.repartitionByRange(min(n_parts, MAX_PARTS), *order, origin()).sortWithinPartitions(*order)
 
 
 def with_part_starts(rows: DataFrame, amount: Column) -> DataFrame:

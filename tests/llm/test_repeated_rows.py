@@ -1,11 +1,16 @@
 """One row that makes up most of a table must be spread over tasks, although no column tells its repeats apart."""
 
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinderwind.llm.line_dedup import remove_repeated_lines
+from cinderwind.llm.ordering import in_sorted_parts
 from cinderwind.llm.quality import judge_quality, keep_ordinary
+from cinderwind.llm.sharding import assign_shards
 from cinderwind.llm.simhash import near_duplicate_groups
+from cinderwind.llm.token_shards import write_token_shards
 from cinderwind.operators import skew
 from cinderwind.workspace import materialize
 from tests.llm.corpus import documents, prose
@@ -47,3 +52,17 @@ def test_quality_verdicts_and_filter(docs):
     kept = keep_ordinary(docs, verdicts)
     assert values(kept, "doc_id") == [0, *range(1, N_OTHERS, 2), *[REPEATED_ID] * N_REPEATS]
     assert largest_share(verdicts) < 0.6 and largest_share(kept) < 0.6
+
+
+def test_row_numbers_for_sharding(docs):
+    assert largest_share(in_sorted_parts(docs, ["doc_id"])) < 0.6
+    ids = [*range(N_OTHERS), *[REPEATED_ID] * N_REPEATS]
+    assert values(assign_shards(docs, 7), "row_number", "doc_id") == list(enumerate(ids))
+
+
+def test_token_shards(spark, docs, tmp_path):
+    shards = write_token_shards(docs, str(tmp_path / "tokens"))
+    ids, starts, lengths = zip(*values(shards.documents(), "doc_id", "start", "n_tokens", by="start"))
+    assert list(ids) == [*range(N_OTHERS), *[REPEATED_ID] * N_REPEATS]
+    assert list(starts) == [0, *accumulate(lengths[:-1])]
+    assert max(values(spark.read.parquet(shards.path), "n_tokens")) < 0.6 * sum(lengths)
