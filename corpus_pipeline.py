@@ -11,8 +11,9 @@ from cinderwind.llm import jobs
 from cinderwind.llm.line_dedup import without_repeated_lines
 from cinderwind.llm.mixing import apply_mix, plan_mix
 from cinderwind.llm.simhash import drop_near_duplicates
+from cinderwind.llm.stages import run_stages
 from cinderwind.session import build_session
-from cinderwind.workspace import materialize, temporary_scratch
+from cinderwind.workspace import temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,25 +51,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet table that the one before it wrote.
 
     Null texts count as empty, further columns are carried up to the packing, and an empty table stays empty.
+    With a ``work_dir`` the tables are kept there, and another run goes on after the last stage that finished.
     """
-    docs = jobs.load_for_text_work(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(STAGES, jobs.load_for_text_work(spark, sf_dir), sf_dir, work_dir)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's table, to resume a stopped run from")
     args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
     with temporary_scratch(spark):
-        run(spark, args.data).write.parquet(args.output)
+        run(spark, args.data, args.work).write.parquet(args.output)
 
 
 if __name__ == "__main__":
