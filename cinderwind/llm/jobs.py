@@ -17,7 +17,7 @@ from cinderwind.llm.texts import on_all_cores, utf8
 from cinderwind.llm.token_counts import token_count
 from cinderwind.llm.token_shards import write_token_shards
 from cinderwind.llm.toxicity import ToxicityModel, train_toxicity
-from cinderwind.workspace import scratch_path
+from cinderwind.workspace import materialize, scratch_path
 
 TOKEN_LIMIT = 512
 N_SHARDS = 40
@@ -87,6 +87,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(utf8("text")).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
     )
+    # A global sort reads its input twice, which should not be the texts.
+    records = materialize(records, "records")
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(records, N_SHARDS).select(*records.columns, law, "shard", "slot", grown_shard, "row_number")
 
