@@ -150,8 +150,11 @@ def _drawn(rows: DataFrame, n_wanted: int) -> DataFrame:
     Sorting and limiting alone would send that many rows of every partition to one task.
     """
     numbered = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), max(rows.count(), 1)))
-    lowest = numbered.agg(F.min("draw")).first()[0] or 0
-    return numbered.where(F.col("draw") < lowest + n_wanted)
+    drawn = numbered.where(F.col("draw") < n_wanted)
+    # Looking for one drawn row ends early, while finding the lowest draw takes a pass over all of them.
+    if not drawn.isEmpty():
+        return drawn
+    return numbered.where(F.col("draw") == numbered.agg(F.min("draw")).first()[0])
 
 
 def _sampled_features(docs: DataFrame, max_docs: int, stems: tuple[int, ...]) -> np.ndarray:

@@ -57,3 +57,9 @@ def test_without_examples_every_text_scores_the_prior(spark, docs):
     model = train_toxicity(docs, nothing, 0.2)
     assert values(docs.select(model.score("text").alias("score")).distinct(), "score") == [pytest.approx(0.2)]
     assert nothing.select(train_toxicity(nothing, docs, 0.2).score("text")).collect() == []
+
+
+def test_a_corpus_of_two_repeated_rows_still_gives_a_sample_to_fit(spark):
+    rows = [(1, rude(1))] * 50 + [(2, prose(2, 120))] * 450
+    model = train_toxicity(documents(spark, rows), frame(spark, "doc_id long", [(1,)]), 0.1, max_unlabelled=1)
+    assert model.stems and np.isfinite([*model.weights, model.bias]).all()
