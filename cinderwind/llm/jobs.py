@@ -136,7 +136,10 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the toxic labels outside the held-out fifth. Clean labels serve only to estimate the prior."""
     usable = labels.select("doc_id", "toxic").where(~_is_held_out())
-    prior = usable.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    # The fit counts the copies of a text once, so the prior has to as well.
+    labelled = docs.select("doc_id", F.xxhash64(utf8("text")).alias("text_hash")).distinct().join(usable, "doc_id")
+    verdicts = labelled.groupBy("text_hash").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
     return train_toxicity(docs, usable.where(F.col("toxic") == 1), prior)
 
 

@@ -31,6 +31,7 @@ _FULL_SHARE, _EXTRA_WORDS = 0.01, 20
 _LEVELS = 255
 # A second feature has this level wherever the stem occurs at all, so a long text cannot dilute a toxic passage.
 _PRESENT = 128
+_USE = np.dtype([("feature", "<i4"), ("level", "u1")])
 
 _LEAST_EVIDENCE = 2.0
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.2, 0.005
@@ -58,50 +59,93 @@ class ToxicityModel:
         return over_texts(text, scores, "double", _SLICE_BYTES)
 
 
+class _SparseFeatures:
+    """A matrix of texts by stem shares and then stem presences, which holds only the stems that each text uses."""
+
+    # Makes NumPy leave ``vector @ self`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, rows: pa.ChunkedArray, n_stems: int):
+        """Each of the ``rows`` is a text's ``_USE`` records, end to end."""
+        self.shape = len(rows), 2 * n_stems
+        self._slices = [flat_bytes(chunk[some]) for chunk in rows.chunks for some in slices(chunk, _SLICE_BYTES)]
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        (of_share, of_presence), margins = weights.reshape(2, -1), np.zeros(len(self))
+        for owners, n_uses, feature, level in self._uses():
+            terms = of_share[feature] * level + of_presence[feature] * _PRESENT
+            margins[owners] = np.add.reduceat(terms, np.cumsum(n_uses) - n_uses)
+        return margins / _LEVELS
+
+    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
+        sums = np.zeros((2, self.shape[1] // 2))
+        for owners, n_uses, feature, level in self._uses():
+            factor = np.repeat(factors[owners], n_uses)
+            np.add.at(sums[0], feature, factor * level)
+            np.add.at(sums[1], feature, factor * _PRESENT)
+        return sums.ravel() / _LEVELS
+
+    def _uses(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """A slice at a time: the texts with any stem, how many each has, and those stems' places and levels."""
+        first = 0
+        for data, offsets in self._slices:
+            uses, n_uses = data.view(_USE), np.diff(offsets) // _USE.itemsize
+            owners = np.flatnonzero(n_uses)
+            yield first + owners, n_uses[owners], uses["feature"].astype(np.intp), uses["level"]
+            first += len(n_uses)
+
+
 def train_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_stems: int = 256,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all of ``docs`` as the unlabelled text.
 
-    ``prior`` is the share of toxic documents believed to be in ``docs``. Stems are counted in every document.
-    The fit takes at most ``max_confirmed`` and ``max_unlabelled`` of them, chosen by a hash so that reruns
-    agree, and ``max_stems`` bytes for each are all that leaves the cluster. Null and unknown ids in ``confirmed``
-    are ignored, and a repeated document counts as often as it occurs. With nothing confirmed, or no stem that
-    stands out, every text scores the prior.
+    Copies of a text count once, and as confirmed if any of them is. ``prior`` is the share of the distinct texts
+    believed to be toxic. Stems are counted in every text, and all that stand out get weights. The fit takes at
+    most ``max_confirmed`` and ``max_unlabelled`` texts, chosen by a hash so that reruns agree, and five bytes for
+    each such stem in them are all that leaves the cluster. Null and unknown ids in ``confirmed`` are ignored.
+    With nothing confirmed, or no stem that stands out, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
     docs = docs.select("doc_id", "text")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    known = confirmed.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = _drawn(materialize(known, "confirmed"), max_confirmed)
-    chosen = drawn.orderBy("draw", "doc_id").limit(max_confirmed)
-    positives = materialize(docs.join(F.broadcast(materialize(chosen, "toxic-ids")), "doc_id", "semi"), "toxic")
-    n_positives, n_docs = positives.count(), docs.count()
-    stems = _telling_stems(positives, docs, n_positives / n_docs, max_stems) if n_positives else ()
+    known = docs.join(materialize(confirmed.select("doc_id").distinct(), "confirmed"), "doc_id", "semi")
+    positives = materialize(known.select(_text()).distinct(), "toxic")
+    n_positives, (texts, n_texts) = positives.count(), _distinct_texts(docs)
+    stems = _telling_stems(positives, texts, n_positives / n_texts) if n_positives else ()
     if not stems:
         return ToxicityModel((), (), math.log(prior / (1 - prior)))
-    samples = _sampled_features(positives, max_confirmed, stems), _sampled_features(docs, max_unlabelled, stems)
-    weights, bias = fit_non_negative_pu(*samples, prior)
+    weights, bias = fit_non_negative_pu(
+        _sampled_features(positives, n_positives, max_confirmed, stems),
+        _sampled_features(texts, n_texts, max_unlabelled, stems),
+        prior,
+    )
     return ToxicityModel(stems, tuple(weights.tolist()), bias)
 
 
-def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def fit_non_negative_pu(
+    positive: np.ndarray | _SparseFeatures, unlabelled: np.ndarray | _SparseFeatures, prior: float
+) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear classifier under the sigmoid loss, by full-batch Adam.
 
     The risk on clean text is estimated as that on unlabelled text less the prior's share of that on toxic text.
     A true risk is never negative, so once the estimate nearly is, the model is overfitting and the step climbs back.
+    No weight falls below 0: every feature is a sign of toxicity, and among thousands of rare ones, negative weights
+    would serve to memorize unconfirmed toxic texts as clean.
     """
     weights = np.zeros(positive.shape[1] + 1, np.float32)
     weights[-1] = math.log(prior / (1 - prior))
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
 
-    def mean_score(features: np.ndarray) -> tuple[float, np.ndarray]:
+    def mean_score(features: np.ndarray | _SparseFeatures) -> tuple[float, np.ndarray]:
         """The loss of calling all these texts clean, and its gradient."""
         scores = _sigmoid(features @ weights[:-1] + weights[-1])
         slopes = scores * (1 - scores)
@@ -115,16 +159,36 @@ def fit_non_negative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: flo
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-4)
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights[:-1], float(weights[-1])
 
 
-def _telling_stems(positives: DataFrame, docs: DataFrame, share: float, max_stems: int) -> tuple[int, ...]:
-    """The stems whose use in ``positives``, a ``share`` of ``docs``, most exceeds chance by a likelihood ratio."""
+def _text() -> Column:
+    return F.coalesce("text", F.lit("")).alias("text")
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Hashes find the repeated texts, so only those are compared in full."""
+    texts = docs.select(_text()).withColumn("hash", F.xxhash64("text"))
+    repeated = materialize(texts.groupBy("hash").count().where(F.col("count") > 1), "repeated-hashes")
+    merged = materialize(texts.join(repeated, "hash", "semi").select("text").distinct(), "repeated-texts")
+    n_single = docs.count() - (repeated.agg(F.sum("count")).first()[0] or 0)
+    return texts.join(repeated, "hash", "anti").select("text").union(merged), n_single + merged.count()
+
+
+def _telling_stems(positives: DataFrame, docs: DataFrame, share: float) -> tuple[int, ...]:
+    """All stems whose use in ``positives``, a ``share`` of ``docs``, exceeds chance by a likelihood ratio.
+
+    A handful of distinct texts cannot give that much evidence. If no stem has it, those that only ``positives``
+    use are taken.
+    """
     totals = _stem_totals(positives).toDF("stem", "seen").join(_stem_totals(docs), "stem")
     seen, expected = F.col("seen") / _LEVELS, F.col("total") / _LEVELS * share
     evidence = seen * F.log(seen / expected) - seen + expected
-    telling = totals.where((seen > expected) & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "stem")
-    return tuple(row.stem for row in telling.limit(max_stems).collect())
+    is_evident, is_exclusive = evidence >= _LEAST_EVIDENCE, F.col("seen") == F.col("total")
+    telling = totals.where((seen > expected) & (is_evident | is_exclusive))
+    stems, evident = telling.select("stem", is_evident.alias("is_evident")).toArrow().columns
+    return tuple(sorted(stems.filter(evident).to_pylist() or stems.to_pylist()))
 
 
 def _stem_totals(docs: DataFrame) -> DataFrame:
@@ -144,12 +208,12 @@ def _stem_totals(docs: DataFrame) -> DataFrame:
     return partial.repartition("stem").groupBy("stem").agg(F.sum("total").alias("total"))
 
 
-def _drawn(rows: DataFrame, n_wanted: int) -> DataFrame:
+def _drawn(rows: DataFrame, n_rows: int, n_wanted: int) -> DataFrame:
     """About ``n_wanted`` rows, or all if there are fewer, by a hashed ``draw``. The lowest draw is always among them.
 
     Sorting and limiting alone would send that many rows of every partition to one task.
     """
-    numbered = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), max(rows.count(), 1)))
+    numbered = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), n_rows))
     drawn = numbered.where(F.col("draw") < n_wanted)
     # Looking for one drawn row ends early, while finding the lowest draw takes a pass over all of them.
     if not drawn.isEmpty():
@@ -157,17 +221,18 @@ def _drawn(rows: DataFrame, n_wanted: int) -> DataFrame:
     return numbered.where(F.col("draw") == numbered.agg(F.min("draw")).first()[0])
 
 
-def _sampled_features(docs: DataFrame, max_docs: int, stems: tuple[int, ...]) -> np.ndarray:
+def _sampled_features(docs: DataFrame, n_docs: int, max_docs: int, stems: tuple[int, ...]) -> _SparseFeatures:
     def rows(texts: pa.Array) -> pa.Array:
         owner, feature, level = _levels(texts, stems)
-        dense = np.zeros((len(texts), len(stems)), np.uint8)
-        dense[owner, feature] = level
-        return pa.array(map(bytes, dense), pa.binary())
-
-    drawn = _drawn(docs, max_docs).select("draw", over_texts("text", rows, "binary", _SLICE_BYTES).alias("levels"))
-    sample = materialize(drawn, "toxicity-sample").orderBy("draw", "levels").limit(max_docs)
-    levels = np.frombuffer(b"".join(sample.toArrow()["levels"].to_pylist()), np.uint8).reshape(-1, len(stems))
-    return np.hstack([levels, (levels > 0) * np.uint8(_PRESENT)]) / np.float32(_LEVELS)
+        uses = np.empty(len(owner), _USE)
+        uses["feature"], uses["level"] = feature, level
+        of_each_text = np.split(uses, np.searchsorted(owner, np.arange(1, len(texts))))
+        return pa.array([own.tobytes() for own in of_each_text], pa.binary())
+
+    packed = over_texts("text", rows, "binary", _SLICE_BYTES)
+    drawn = _drawn(docs, n_docs, max_docs).select("draw", packed.alias("uses"))
+    sample = materialize(drawn, "toxicity-sample").orderBy("draw", "uses").limit(max_docs)
+    return _SparseFeatures(sample.toArrow()["uses"], len(stems))
 
 
 def _levels(texts: pa.Array, only: tuple[int, ...] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -37,6 +37,26 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_left(spark, docs):
     assert train_toxicity(docs.repartition(5), confirmed, 0.1, max_confirmed=60, max_unlabelled=1200) == model
 
 
+def test_hundreds_of_insults_are_all_learned(spark):
+    # The insults are random consonants, made up for the test.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(400)]
+    toxic = [f"{prose(n, 40)} {insults[n % 400]}" for n in range(3200)]
+    corpus = documents(spark, [*toxic, *(prose(n, 41) for n in range(3200, 16_000))])
+    model = train_toxicity(corpus, corpus.where("doc_id < 2000"), 0.2)
+    assert values(corpus.where(model.score("text") >= 0.5), "doc_id") == list(range(3200))
+
+
+@pytest.mark.parametrize("copied, text, toxic", [(20, rude(20), 1), (1, prose(1, 120), 0)], ids=["toxic", "clean"])
+def test_thousands_of_copies_leave_the_model_as_it_is(spark, docs, without_broadcasts, copied, text, toxic):
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    assert values(docs.where(F.col("text") == text), "doc_id") == [copied]
+    copies = documents(spark, [(n, text) for n in range(10_000, 13_000)])
+    more_labels = labels.union(copies.where("doc_id % 3 = 0").select("doc_id", F.lit(toxic)))
+    crowded = docs.unionByName(copies, allowMissingColumns=True)
+    assert toxicity_model(crowded, more_labels) == toxicity_model(docs, labels)
+
+
 def test_the_clean_risk_stays_near_zero_under_too_high_a_prior():
     positive, unlabelled = np.ones((50, 1), np.float32), (np.arange(1000) < 100).astype(np.float32)[:, None]
     (weight,), bias = fit_non_negative_pu(positive, unlabelled, prior=0.3)
