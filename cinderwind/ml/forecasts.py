@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -106,8 +107,12 @@ def forecast_fire_occurrence(risk: DataFrame, test_from: datetime.date) -> DataF
     stats = training_stats(train, names)
     if stats.n_rows:
         learner = LogisticRegression(labelCol="fire_next_day", family="binomial", regParam=0.01, tol=1e-4)
-        test = fit_learner(learner, train, names, stats).transform(test)
-        probability = vector_to_array("probability")[1]
+        *to_vectors, fitted = fit_learner(learner, train, names, stats).stages
+        # The fitted model holds on to the session, which cannot be sent to tasks once any job has observed
+        # metrics in it. So only its coefficients are sent.
+        test = PipelineModel(to_vectors).transform(test).withColumn("entries", vector_to_array("features"))
+        terms = (F.col("entries")[n] * weight for n, weight in enumerate(fitted.coefficients.toArray().tolist()))
+        probability = 1 / (1 + F.exp(-(sum(terms) + fitted.intercept)))
     else:
         probability = F.lit(0.5)
     return test.select("station", "obs_day", "fire_next_day", probability.alias("probability"))

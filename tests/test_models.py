@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cinderwind.feeds import WEATHER
 from cinderwind.ml import preparation
@@ -188,6 +190,12 @@ def test_fire_occurrence_ranks_fire_days_above_others(spark, data_dir):
     assert result.probability.between(0, 1).all() and area_under_curve > 0.7
 
 
+def test_fire_occurrence_is_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    probabilities = values(jobs.fire_occurrence_model(spark, sample_data("sf0.001")), "probability")
+    assert 0 <= probabilities[0] < probabilities[-1] <= 1
+
+
 def test_every_station_is_nearest_to_its_own_zone(spark, data_dir):
     result = jobs.station_climate_zones(spark, data_dir)
     profiles = """
