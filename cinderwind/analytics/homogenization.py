@@ -8,13 +8,14 @@ Menne and Williams, "Homogenization of temperature series via pairwise compariso
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinderwind.analytics.station_network import neighbour_days, neighbour_links
+from cinderwind.analytics.station_network import neighbour_links, neighbourhood_months, own_days, temp_that_day
 from cinderwind.functions.numbers import clamp
 from cinderwind.operators.records import in_metric, measured_days
 from cinderwind.workspace import materialize
@@ -34,6 +35,12 @@ _FEW_DAYS = 10
 # Weather lasts for about this many days, so only one in so many is an independent measurement.
 _SPELL_DAYS = 5
 
+# Series are stored and shuffled as lists. A task unpacks about this many days of them, which it can sort in memory.
+_DAYS_PER_TASK = 1_000_000
+
+# Stations are picked out by one of this many hashes before a shuffle, which bounds what is broadcast for it.
+_STATION_HASHES = 2**20
+
 
 @dataclass(frozen=True)
 class ShiftCriteria:
@@ -75,7 +82,8 @@ def homogenize(
     measured = measured_days(reports, "mean_temp").join(units, "station", "left")
     days = materialize(measured.withColumn("mean_temp", in_metric("mean_temp")).drop("unit_system"), "days")
     links = neighbour_links(stations, criteria.neighbours, criteria.radius_km).drop("rank")
-    found = _all_shifts(materialize(_differences(days, links), "differences"), links, criteria)
+    differences = _differences(days, links, _tasks(days, days.count() * criteria.neighbours))
+    found = _all_shifts(materialize(differences, "differences"), links, criteria)
     shifts = materialize(_attributed(found, days), "shifts")
 
     day = F.col("obs_day")
@@ -95,17 +103,23 @@ def homogenize(
     )
 
 
-def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
-    """Each station day minus each neighbour's; null where the neighbour lacks it or either has a spike."""
+def _differences(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """One row per pair that shares a day, with lists of the station's ``obs_day`` and ``difference``.
+
+    That is the station's temperature minus the neighbour's; null where the neighbour lacks it or either has a spike.
+    """
     series, value = Window.partitionBy(*_PAIR).orderBy("obs_day"), F.col("difference")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rise, fall = F.col("rise"), F.col("fall")
     typical = F.greatest(F.percentile_approx(F.abs(rise), 0.5, 100).over(whole), F.lit(_RESOLUTION))
     is_spike = (rise * fall > 0) & (F.least(F.abs(rise), F.abs(fall)) > _SPIKE * typical)
+    theirs = F.get("around", F.array_position("around.neighbour", F.col("neighbour")).cast("int") - 1)
     return (
-        days.join(links, "station")
-        .join(neighbour_days(days, links), [*_PAIR, "obs_day"], "left")
-        .withColumn("difference", F.col("mean_temp") - F.col("neighbour_temp"))
+        neighbourhood_months(days, links, tasks)
+        .join(links.hint("shuffle_hash"), "station")
+        .select(*_PAIR, "own", theirs.alias("theirs"))
+        .select(*_PAIR, own_days(), "theirs")
+        .select(*_PAIR, "obs_day", (F.col("mean_temp") - temp_that_day(F.col("theirs"))).alias("difference"))
         .withColumns(
             {
                 "rise": value - F.last(value, ignorenulls=True).over(series.rowsBetween(-3, -1)),
@@ -113,6 +127,10 @@ def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
             }
         )
         .select(*_PAIR, "obs_day", F.when(is_spike, None).otherwise(value).alias("difference"))
+        .groupBy(*_PAIR)
+        .agg(F.collect_list(F.struct("obs_day", "difference")).alias("days"), F.count(value).alias("n_shared"))
+        .where(F.col("n_shared") > 0)
+        .select(*_PAIR, F.size("days").alias("n_days"), "days.obs_day", "days.difference")
     )
 
 
@@ -124,16 +142,17 @@ def _all_shifts(differences: DataFrame, links: DataFrame, criteria: ShiftCriteri
     entered in halves, as ``is_shared``, which levels their difference for the rest of the search.
     """
     shifts = differences.sparkSession.createDataFrame([], _SHIFTS).limit(0)
-    unsettled = differences
+    unsettled = _unpacked(_by_station(differences))
     while True:
         proposals = materialize(_proposals(_steps(unsettled, criteria.min_days), shifts, criteria), "proposals")
         if proposals.isEmpty():
             return shifts
         rivals = links.join(proposals.select(F.col("station").alias("neighbour"), "score"), "neighbour")
         shifts = materialize(shifts.unionByName(_accepted(proposals, rivals)), "shifts")
-        shifts = materialize(_resized(shifts, differences), "shifts")
-        affected = proposals.select("station").union(rivals.select("station"))
-        unsettled = _adjusted(differences.join(affected, "station", "semi"), shifts)
+        affected = materialize(proposals.select("station").union(rivals.select("station")).distinct(), "affected")
+        shifted = affected.join(shifts, "station", "semi")
+        shifts = materialize(_resized(shifts, _with_both_shifts(differences, shifted, links, shifts)), "shifts")
+        unsettled = _adjusted(_with_both_shifts(differences, affected, links, shifts))
 
 
 def _attributed(shifts: DataFrame, days: DataFrame) -> DataFrame:
@@ -180,8 +199,7 @@ def _steps(differences: DataFrame, min_days: int) -> DataFrame:
     explained = F.max(F.col("leverage") * F.pow("step", 2)).over(whole) / n
     persistence = clamp(1 - F.col("jitter") / (2 * F.col("noise")), 0.0, 0.99)
     return (
-        differences.repartition("station")
-        .withColumns(
+        differences.withColumns(
             {
                 "n": F.count(value).over(whole),
                 "total": F.sum(value).over(whole),
@@ -236,7 +254,8 @@ def _accepted(proposals: DataFrame, rivals: DataFrame) -> DataFrame:
 def _resized(shifts: DataFrame, differences: DataFrame) -> DataFrame:
     """The shifts, each measured anew between the stretches just before and after it that have no other.
 
-    The size at which a shift is found is biased by any that have not been found yet.
+    The size at which a shift is found is biased by any that have not been found yet. Shifts of stations
+    that are not among the ``differences`` keep their size.
     """
     value, stretches = F.col("difference"), Window.partitionBy(*_PAIR).orderBy("segment", "their_segment")
 
@@ -245,7 +264,7 @@ def _resized(shifts: DataFrame, differences: DataFrame) -> DataFrame:
 
     mean_error = F.greatest(F.var_samp(value), F.lit(_RESOLUTION**2)) / F.count(value)
     steps = (
-        _with_both_shifts(differences.join(shifts, "station", "semi").where(value.isNotNull()), shifts)
+        differences.where(value.isNotNull())
         .groupBy(*_PAIR, _segment("own").alias("segment"), _segment("theirs").alias("their_segment"))
         .agg(F.avg(value).alias("level"), F.when(F.count(value) >= _FEW_DAYS, mean_error).alias("error"))
         .withColumns(
@@ -266,10 +285,10 @@ def _resized(shifts: DataFrame, differences: DataFrame) -> DataFrame:
     )
 
 
-def _adjusted(differences: DataFrame, shifts: DataFrame) -> DataFrame:
-    known, day = _with_both_shifts(differences, shifts), F.col("obs_day")
+def _adjusted(differences: DataFrame) -> DataFrame:
+    day = F.col("obs_day")
     own, theirs = (_sum_of_shifts(whose, lambda starts: starts > day) for whose in ("own", "theirs"))
-    return known.select(*_PAIR, day, (F.col("difference") + own - theirs).alias("difference"))
+    return differences.select(*_PAIR, day, (F.col("difference") + own - theirs).alias("difference"))
 
 
 def _with_shifts(rows: DataFrame, shifts: DataFrame, station: str, name: str) -> DataFrame:
@@ -279,8 +298,31 @@ def _with_shifts(rows: DataFrame, shifts: DataFrame, station: str, name: str) ->
     return rows.join(listed, station, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _with_both_shifts(differences: DataFrame, shifts: DataFrame) -> DataFrame:
-    return _with_shifts(_with_shifts(differences, shifts, "station", "own"), shifts, "neighbour", "theirs")
+def _with_both_shifts(differences: DataFrame, chosen: DataFrame, links: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The daily differences of the ``chosen`` stations, with their ``own`` shifts and the neighbour's, ``theirs``."""
+    around = (
+        _with_shifts(links.join(chosen, "station", "semi").distinct(), shifts, "neighbour", "theirs")
+        .groupBy("station")
+        .agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "theirs"))).alias("around"))
+    )
+    hashed = F.pmod(F.xxhash64("station"), _STATION_HASHES).alias("hashed")
+    likely = differences.select("*", hashed).join(F.broadcast(chosen.select(hashed).distinct()), "hashed", "semi")
+    known = _by_station(likely).join(_with_shifts(around, shifts, "station", "own").hint("shuffle_hash"), "station")
+    return _unpacked(known.withColumn("theirs", F.col("around")[F.col("neighbour")]), "own", "theirs")
+
+
+def _by_station(differences: DataFrame) -> DataFrame:
+    """Each station's pairs in one task, so that their days need no shuffle once they are unpacked."""
+    n_days = differences.agg(F.sum("n_days")).first()[0] or 0
+    return differences.repartition(_tasks(differences, n_days), "station")
+
+
+def _unpacked(differences: DataFrame, *kept: str) -> DataFrame:
+    return differences.select(*_PAIR, F.inline(F.arrays_zip("obs_day", "difference")), *kept)
+
+
+def _tasks(rows: DataFrame, n_days: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_days / _DAYS_PER_TASK))
 
 
 def _segment(shifts: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderwind.functions.numbers import clamp, double
@@ -21,6 +21,43 @@ def neighbour_links(stations: DataFrame, count: int, radius_km: float) -> DataFr
     return materialize(nearest.select("station", "neighbour", "rank"), "links")
 
 
+def neighbourhood_months(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Each ``station`` and month with its ``own`` series, and those ``around`` it of the neighbours that reported.
+
+    A series is two lists, ``obs_day`` and ``mean_temp``, so a station's days reach its neighbours a month at a
+    time and not as a row each. The result is partitioned by station.
+    """
+    own = F.struct(F.col("days.obs_day").alias("obs_day"), F.col("days.mean_temp").alias("mean_temp"))
+    months = (
+        days.repartition(tasks, "station")
+        .groupBy("station", F.trunc("obs_day", "month").alias("month"))
+        .agg(F.collect_list(F.struct("obs_day", "mean_temp")).alias("days"))
+        .withColumn("days", F.sort_array("days"))
+        .select("station", "month", own.alias("own"))
+        .transform(materialize, "months")
+    )
+    theirs = months.withColumnRenamed("station", "neighbour")
+    theirs = salted_join(links, theirs, ["neighbour"], spread_by=["station"], rows_per_task=_LINKS_PER_TASK)
+    theirs = theirs.select("station", "month", F.col("own").withField("neighbour", F.col("neighbour")).alias("theirs"))
+    return (
+        months.unionByName(theirs, allowMissingColumns=True)
+        .repartition(tasks, "station")
+        .groupBy("station", "month")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("theirs").alias("around"))
+        .where(F.col("own").isNotNull())
+    )
+
+
+def own_days() -> Column:
+    """A row of ``obs_day`` and ``mean_temp`` for each day in the ``own`` series of ``neighbourhood_months``."""
+    return F.inline(F.arrays_zip("own.obs_day", "own.mean_temp")).alias("obs_day", "mean_temp")
+
+
+def temp_that_day(series: Column) -> Column:
+    """The temperature in a series on the row's ``obs_day``; null if it has none."""
+    return F.get(series["mean_temp"], F.array_position(series["obs_day"], F.col("obs_day")).cast("int") - 1)
+
+
 def neighbour_days(days: DataFrame, links: DataFrame) -> DataFrame:
     """Each link with the neighbour's ``mean_temp`` of every day, as ``neighbour_temp``."""
     theirs = days.withColumnsRenamed({"station": "neighbour", "mean_temp": "neighbour_temp"})

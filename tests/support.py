@@ -134,6 +134,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(df: DataFrame, name: str) -> list[int]:
+    """Run the query, and give the metric of this name from every step that has it."""
+    df.collect()
+    found, steps = [], [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.metrics().contains(name):
+            found.append(step.metrics().apply(name).value())
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return found
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
