@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinderwind.functions.numbers import clamp, double
 from cinderwind.operators.proximity import pairs_within, station_neighbours
 from cinderwind.operators.records import located_stations, measured_days
-from cinderwind.operators.skew import salted_join
+from cinderwind.operators.skew import salted_join, tasks_for
 from cinderwind.workspace import materialize
 
 # Each link to a neighbour fetches a whole series, so few of them fill a task.
@@ -58,12 +58,6 @@ def temp_that_day(series: Column) -> Column:
     return F.get(series["mean_temp"], F.array_position(series["obs_day"], F.col("obs_day")).cast("int") - 1)
 
 
-def neighbour_days(days: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link with the neighbour's ``mean_temp`` of every day, as ``neighbour_temp``."""
-    theirs = days.withColumnsRenamed({"station": "neighbour", "mean_temp": "neighbour_temp"})
-    return salted_join(links, theirs, ["neighbour"], spread_by=["station"], rows_per_task=_LINKS_PER_TASK)
-
-
 def neighbour_check(
     reports: DataFrame, stations: DataFrame, count: int = 5, radius_km: float = 100, tolerance: float = 10
 ) -> DataFrame:
@@ -72,20 +66,15 @@ def neighbour_check(
     A value is suspect if at least two neighbours reported and it is more than ``tolerance`` off.
     """
     days = measured_days(reports, "mean_temp").join(located_stations(stations), "station", "semi")
-    around = neighbour_days(days, neighbour_links(stations, count, radius_km))
-    by_rank = [F.max(F.when(F.col("rank") == rank + 1, double("neighbour_temp"))) for rank in range(count)]
+    months = neighbourhood_months(days, neighbour_links(stations, count, radius_km), tasks_for(reports))
+    theirs = [double(temp_that_day(F.get("around", place))) for place in range(count)]
     middle = [F.get("warmest_first", F.shiftright(F.col("n_neighbours") - less, 1)) for less in (0, 1)]
     return (
-        days.unionByName(around, allowMissingColumns=True)
-        .groupBy("station", "obs_day")
-        .agg(
-            F.max("mean_temp").alias("mean_temp"),
-            F.count("neighbour_temp").cast("int").alias("n_neighbours"),
-            F.sort_array(F.array(*by_rank), asc=False).alias("warmest_first"),
-        )
-        .where(F.col("mean_temp").isNotNull())
+        months.select("station", own_days(), "around")
+        .withColumn("warmest_first", F.sort_array(F.array(*theirs), asc=False))
+        .withColumn("n_neighbours", F.size(F.array_compact("warmest_first")))
         .withColumn("neighbour_median", sum(middle) / 2)
-        .drop("warmest_first")
+        .drop("around", "warmest_first")
         .withColumn("difference", F.col("mean_temp") - F.col("neighbour_median"))
         .withColumn("is_suspect", (F.col("n_neighbours") >= 2) & (F.abs("difference") > tolerance))
     )

@@ -19,6 +19,7 @@ _MAX_HOT_KEYS = 10_000
 _LEAST_BYTES_PER_ROW = 4
 _BYTES_WORTH_A_TASK = 2**18
 _LEAST_SPLIT_BYTES = 2**22
+_STORED_BYTES_PER_TASK = 2**23
 _UNKNOWN_BYTES = 2**63 - 1
 
 
@@ -38,6 +39,17 @@ def likely_bytes(df: DataFrame) -> int:
     return min(estimated_bytes(df), sum(size for size in sizes if size < _UNKNOWN_BYTES))
 
 
+def tasks_for(source: DataFrame) -> int:
+    """How many tasks give each a share of the stored ``source`` that stays the same however large it grows.
+
+    Spark sizes tasks by their compressed input, which is too few for steps that unpack or multiply their rows.
+    """
+    spark, size = source.sparkSession, likely_bytes(source)
+    if not size:
+        return task_slots(spark)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / _STORED_BYTES_PER_TASK))
+
+
 def spread_out(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
     """Deal the rows of a scan to all cores if its files are too small to give each core a split.
 
