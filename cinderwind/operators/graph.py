@@ -13,12 +13,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinderwind.operators.chunks import CHUNK_ROWS, map_chunks
+from cinderwind.operators.chunks import map_chunks
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
 
+# Shrinking a chunk takes many times the memory of its edges, and every core of an executor holds one chunk.
+_WORKING_BYTES, _WORKING_BYTES_PER_EDGE = 2**25, 2**8
+_CHUNK_EDGES = _WORKING_BYTES // _WORKING_BYTES_PER_EDGE
 
-def connected_components(edges: DataFrame, region: Column, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+
+def connected_components(edges: DataFrame, region: Column, chunk_rows: int = _CHUNK_EDGES) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b`` with its ``component``, named after one of its members.
 
     ``region`` should be equal for edges that lie close together; it affects only the speed.
@@ -26,7 +30,7 @@ def connected_components(edges: DataFrame, region: Column, chunk_rows: int = CHU
     return _components(_by_region(edges, region, "a", "b"), 0, chunk_rows)
 
 
-def tree_roots(links: DataFrame, region: Column, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def tree_roots(links: DataFrame, region: Column, chunk_rows: int = _CHUNK_EDGES) -> DataFrame:
     """For each ``node`` that has a ``parent``, the ``root`` of its tree and the ``steps`` up to it."""
     hops = _by_region(links, region, "node", "parent").withColumn("steps", F.lit(1).cast("long"))
     return _roots(hops, chunk_rows).withColumnRenamed("parent", "root")

@@ -1,10 +1,12 @@
 """Tiny chunks and useless regions force the many passes that only huge graphs would otherwise need."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinderwind.operators import graph
 from cinderwind.operators.graph import connected_components, tree_roots
 from cinderwind.operators.recurrence import carry_state
 from tests.support import frame, groups_of, values
@@ -37,6 +39,23 @@ def test_roots_of_a_deep_and_a_bushy_tree(spark, chunk_rows):
     assert values(roots, "node", "root", "steps") == sorted((node, *answer) for node, answer in expected.items())
 
 
+def test_a_large_region_is_labelled_in_little_memory(spark, monkeypatch):
+    label_chunk = graph._label_chunk
+
+    def within_memory(*edges):
+        tracemalloc.start()
+        labels = label_chunk(*edges)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 2**25:
+            raise MemoryError(f"Labelling took {peak} bytes.")
+        return labels
+
+    monkeypatch.setattr(graph, "_label_chunk", within_memory)
+    chain = spark.range(600_000).selectExpr("id AS a", "id + 1 AS b")
+    assert values(connected_components(chain, F.lit(0)).groupBy("component").count(), "count") == [600_001]
+
+
 def test_graphs_without_edges(spark):
     assert connected_components(frame(spark, "a long, b long", []), F.col("a")).isEmpty()
     assert tree_roots(frame(spark, "node long, parent long", []), F.col("node")).isEmpty()
