@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinderwind.functions.geo import chord_of, distance_km, unit_vector
 from cinderwind.operators.graph import connected_components
-from cinderwind.operators.proximity import POSITION, SITE_POSITION, Crowding, as_sites, box_of, weights_within
+from cinderwind.operators.proximity import POSITION, SITE_POSITION, Crowding, as_sites, local_box_of, weights_within
 from cinderwind.operators.records import timed_detections
 from cinderwind.operators.skew import salted_join
 from cinderwind.workspace import materialize
@@ -59,10 +59,13 @@ def density_clusters(detected: DataFrame, radius_km: float = 1.0, min_neighbours
 
     clusters = _clusters_of_members(counted, _knots_in_reach(counted, radius_km, crowding))
     kind = F.when(is_core, "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    points = salted_join(counted, clusters, ["is_core", "member"], ["point"], "left").select(
-        *keys, "n_neighbours", kind.alias("point_kind"), "cluster_id"
+    # A point without copies is its own detection, so only the others have to look theirs up.
+    singles = counted.where(F.col("copies") == 1).withColumn("record_id", F.col("point"))
+    repeats = salted_join(detected.select("record_id", *keys), counted.where(F.col("copies") > 1), keys, ["record_id"])
+    records = singles.unionByName(materialize(repeats, "repeats"))
+    return salted_join(records, clusters, ["is_core", "member"], ["record_id"], "left").select(
+        "record_id", "acq_date", "n_neighbours", kind.alias("point_kind"), "cluster_id"
     )
-    return salted_join(detected.select("record_id", *keys), points, keys, ["record_id"]).drop(*POSITION)
 
 
 def _weighted_points(detected: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,7 +114,8 @@ def _by_minute(members: DataFrame, max_minutes: int) -> DataFrame:
 def _count_neighbours(points: DataFrame, radius_km: float) -> tuple[DataFrame, Crowding]:
     """Add each point's ``n_neighbours`` and its ``knot``, which is named by the lowest point in it."""
     side = chord_of(radius_km) / math.sqrt(3) * 0.999
-    boxed = points.withColumn("box", box_of(unit_vector(*POSITION), side))
+    # Only neighbours compare their boxes, and those are at most two steps apart.
+    boxed = points.withColumn("box", local_box_of(unit_vector(*POSITION), side, bits=2))
     sites = as_sites(boxed, "point", "copies", "box", keep=["acq_date"])
     near = weights_within(boxed, sites, radius_km, on=["acq_date"], alike=["site_box"])
     counted = near.pairs.groupBy(*points.columns).agg(
@@ -124,7 +128,8 @@ def _count_neighbours(points: DataFrame, radius_km: float) -> tuple[DataFrame, C
 def _knots_in_reach(counted: DataFrame, radius_km: float, crowding: Crowding) -> DataFrame:
     """Each ``member`` with each ``knot`` in which it has a core neighbour; two knots are paired once."""
     cores = as_sites(counted.where("is_core"), "point", "copies", "knot", keep=["acq_date"])
-    near = weights_within(counted, cores, radius_km, on=["acq_date"], alike=["site_knot"], known=crowding)
+    accompanied = counted.where(F.col("n_neighbours") > F.col("copies"))
+    near = weights_within(accompanied, cores, radius_km, on=["acq_date"], alike=["site_knot"], known=crowding)
     region = F.xxhash64("acq_date", *(F.floor(name) for name in POSITION))
     reach = near.pairs.select("is_core", "member", F.col("site_knot").alias("knot"), region.alias("region"))
     return materialize(reach.where(~F.col("is_core") | (F.col("member") < F.col("knot"))).distinct(), "reach")

@@ -34,6 +34,7 @@ _CUBE_INDEX = ("_cube_x", "_cube_y", "_cube_z")
 # At eight radii, a site reaches into two cubes on average. Smaller cubes shuffle more copies of it,
 # larger ones compare more pairs.
 _CUBE_RADII = 8
+_CUBE_LABEL_BITS = 10
 _POINTS_PER_TASK = 5_000
 
 # A box with this many sites is crowded. Opening it gives boxes a sixth as wide, down to the smallest.
@@ -68,6 +69,11 @@ def box_of(vector: Sequence[Column], side: float) -> Column:
     return F.xxhash64(*(F.floor(coordinate / side) for coordinate in vector))
 
 
+def local_box_of(vector: Sequence[Column], side: float, bits: int) -> Column:
+    """As ``box_of``, but short: the label tells cubes apart only if they are under ``2**bits`` steps apart."""
+    return _label([F.floor(coordinate / side) for coordinate in vector], bits)
+
+
 def pairs_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Every point with every site within the radius, and their ``distance_km``. For points that are sparse."""
     pairs, _ = _meet(_with_vector(points), _unbundled(sites), chord_of(radius_km), (), None)
@@ -87,7 +93,7 @@ def weights_within(
 
     Sites have an id, ``site_point``, and a weight, ``site_copies``. Those that agree in ``alike`` may
     come as one ``bundle``, with their total weight and otherwise the columns of their lowest id.
-    A second search, of the same points and radius among the same or fewer sites, need not sample
+    A second search, of the same radius with the same or fewer points and sites, need not sample
     them again if it is given the first one's crowding as ``known``.
     """
     reach = chord_of(radius_km)
@@ -181,8 +187,8 @@ def _meet(
     for index, axis in zip(_CUBE_INDEX, map(F.col, _SITE_VECTOR)):
         span = F.sequence(F.floor((axis - extent) / side), F.floor((axis + extent) / side))
         sites = sites.withColumn(index, F.explode(span))
-    sites = sites.withColumn("_cube", F.xxhash64(*_CUBE_INDEX)).drop(*_CUBE_INDEX)
-    points = points.withColumn("_cube", box_of([F.col(axis) for axis in _POINT_VECTOR], side))
+    sites = sites.withColumn("_cube", _label(_CUBE_INDEX, _CUBE_LABEL_BITS)).drop(*_CUBE_INDEX)
+    points = points.withColumn("_cube", local_box_of([F.col(axis) for axis in _POINT_VECTOR], side, _CUBE_LABEL_BITS))
     keys = ["_cube", *on]
     hot = hot_keys(points, keys, _POINTS_PER_TASK) if known is None else known.hot_cubes
     return _join_in_reach(points, sites, keys, hot, reach, condition).drop("_cube"), hot
@@ -198,7 +204,12 @@ def _join_in_reach(
 ) -> DataFrame:
     in_reach = _chord() <= reach + F.col("_slack")
     wanted = in_reach if condition is None else condition & in_reach
-    return join_with_hot_keys(points, sites, keys, hot, points.columns, condition=wanted, may_broadcast=False)
+    # Vectors would be half of what is shuffled, so they are worked out again from the positions afterwards.
+    points, sites = points.drop(*_POINT_VECTOR), sites.drop(*_SITE_VECTOR)
+    vectors = (_with_vector, _with_site_vector)
+    return join_with_hot_keys(
+        points, sites, keys, hot, points.columns, condition=wanted, may_broadcast=False, after_shuffle=vectors
+    )
 
 
 def _bundle(
@@ -239,10 +250,17 @@ def _with_vector(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_POINT_VECTOR, unit_vector(*POSITION))))
 
 
+def _with_site_vector(sites: DataFrame) -> DataFrame:
+    return sites.withColumns(dict(zip(_SITE_VECTOR, unit_vector(*SITE_POSITION))))
+
+
 def _unbundled(sites: DataFrame) -> DataFrame:
     none = F.lit(None).cast("long")
-    vector = dict(zip(_SITE_VECTOR, unit_vector(*SITE_POSITION)))
-    return sites.withColumns({**vector, "_slack": F.lit(0.0), "bundle": none, "_parent": none})
+    return _with_site_vector(sites).withColumns({"_slack": F.lit(0.0), "bundle": none, "_parent": none})
+
+
+def _label(indexes: Sequence[Column | str], bits: int) -> Column:
+    return sum(F.shiftleft(F.pmod(index, 2**bits), axis * bits) for axis, index in enumerate(indexes))
 
 
 def _chord() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -113,14 +113,20 @@ def join_with_hot_keys(
     condition: Column | None = None,
     null_safe: bool = False,
     may_broadcast: bool = True,
+    after_shuffle: Sequence[Callable[[DataFrame], DataFrame]] = (),
 ) -> DataFrame:
-    """A ``salted_join`` whose ``hot_keys`` are known, so that several joins of the same rows can share a sample."""
+    """A ``salted_join`` whose ``hot_keys`` are known, so that several joins of the same rows can share a sample.
+
+    ``after_shuffle`` may hold a function for each side, to add columns that are cheaper to compute than to move.
+    """
     keys = list(keys)
     if hot is not None:
         shards = F.coalesce("_shards", F.lit(1))
         rows = _with_salt(rows, hot, keys, F.pmod(F.xxhash64(*spread_by), shards))
         lookup = _with_salt(lookup, hot, keys, F.explode(F.sequence(F.lit(0), shards - 1)))
         keys.append("_salt")
+    if after_shuffle:
+        rows, lookup = (widen(side.repartition(*keys)) for widen, side in zip(after_shuffle, (rows, lookup)))
     twins = {key: f"_lookup_{key}" for key in keys}
     equal = (lambda a, b: a.eqNullSafe(b)) if null_safe else operator.eq
     matches = reduce(operator.and_, (equal(F.col(key), F.col(twin)) for key, twin in twins.items()))

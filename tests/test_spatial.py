@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cinderwind.operators import nearest, proximity
 from cinderwind.operators.nearest import nearest_station
-from tests.support import frame, great_circle_km, stations, values
+from tests.support import frame, great_circle_km, plan_metrics, stations, values
 
 PLACES = [(0, 0), (30, 180), (89.99, 0), (-90, 0), (45, 7)]
 
@@ -119,3 +119,10 @@ def test_neighbours_in_dense_and_sparse_networks(spark, monkeypatch, crowded_fro
         if row[other] <= 100
     ]
     assert values(proximity.station_neighbours(stations_at(spark, network), 5, 100), "station", "neighbour") == expected
+
+
+def test_a_search_shuffles_positions_but_not_their_vectors(spark):
+    points = spark.range(100).selectExpr("float(id / 1000) AS latitude", "float(id / 1000) AS longitude")
+    pairs = proximity.pairs_within(points, proximity.as_sites(points), 0.2)
+    assert 0 < min(plan_metrics(pairs, "dataSize")) <= 100 * 32
+    assert pairs.count() == 100 + 2 * 99
