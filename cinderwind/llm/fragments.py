@@ -70,6 +70,8 @@ def cut_into_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[gaps] = _STARTS_WORD[data[gaps + 1]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[text_offsets[text_offsets > 0] - 1] = False
     before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[before_stops + 1] = _ENDS_WORD[data[before_stops]]
     is_cut[text_offsets] = True

@@ -50,6 +50,13 @@ def test_counts_and_ids_are_those_of_the_library(counter, encoder, library_ids,
     assert [ids.tolist() for ids in encoder.encode(raw)] == expected
 
 
+def test_trailing_space_is_not_cut_by_the_next_text(counter, encoder, library_ids):
+    texts = ["", "  ", "a", "a\n\n", "", "the end \n", "7."]
+    raw, expected = pa.array([text.encode() for text in texts]), [library_ids(text) for text in texts]
+    assert counter.count(raw).to_pylist() == [len(ids) for ids in expected]
+    assert [ids.tolist() for ids in encoder.encode(raw)] == expected
+
+
 def test_slices_and_a_full_memo_change_nothing(tokenizer_file, library_ids, monkeypatch):
     monkeypatch.setattr(fragments, "_MEMO_FRAGMENTS", 20)
     counter, texts = TokenCounter(tokenizer_file.read_text()), [prose(n, 10 * n) for n in range(30)]
