@@ -13,7 +13,7 @@ from cinderwind.functions.dates import leading_date, parse_timestamp, season_of
 from cinderwind.functions.numbers import double, finite, is_finite
 from cinderwind.functions.text import strip
 from cinderwind.operators.records import dated_reports, in_metric, station_days
-from cinderwind.operators.skew import salted_join
+from cinderwind.operators.skew import salted_join, tasks_for
 from cinderwind.operators.weather_features import EXTREME_FLAGS, weather_extremes
 
 _AMOUNTS = ("prcp", "sndp", "visib", "wdsp", "mxspd", "gust")
@@ -144,16 +144,22 @@ def reconcile_sources(readings: DataFrame, reports: DataFrame, tolerance: float
     A difference is API minus archive, in whatever units each has, and a conflict if it exceeds ``tolerance``.
     """
     names, key = list(_DATATYPES.values()), ["station", "obs_day"]
-    from_api = pivot_readings(readings).select(*key, F.array(*names).alias("api"))
-    archived = station_days(reports, *names).select(*key, F.array(*names).alias("archive"))
-    pairs = (
-        F.struct(F.lit(code).alias("datatype"), F.col("api")[n].alias("api"), F.col("archive")[n].alias("archive"))
-        for n, code in enumerate(_DATATYPES)
-    )
+    from_api = pivot_readings(readings).select(*key, *names, F.lit("api").alias("source"))
+    archived = station_days(reports, *names).withColumn("source", F.lit("archive"))
+
+    def by_source(name: str) -> list[Column]:
+        return [F.max(F.when(F.col("source") == source, F.col(name))).alias(source) for source in ("api", "archive")]
+
+    pairs = (F.struct(F.lit(code).alias("datatype"), *by_source(name)) for code, name in _DATATYPES.items())
     difference = double("api") - double("archive")
+    # With whole months in a task, it keeps one total for each month instead of one for nearly each day.
     return (
-        from_api.join(archived, key, "full")
-        .select("station", F.trunc("obs_day", "month").alias("month_start"), F.inline(F.array(*pairs)))
+        from_api.unionByName(archived)
+        .withColumn("month_start", F.trunc("obs_day", "month"))
+        .repartition(max(tasks_for(readings), tasks_for(reports)), "station", "month_start")
+        .groupBy(*key, "month_start")
+        .agg(F.array(*pairs).alias("pairs"))
+        .select("station", "month_start", F.inline_outer("pairs"))
         .where(F.coalesce("api", "archive").isNotNull())
         .groupBy("station", "month_start", "datatype")
         .agg(
